@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcube.analytics.selection import with_members
 from starcube.analytics.views import code_counts
-from starcube.functions.text import surrogate_key
+from starcube.functions.text import surrogate_key, text_array
 from starcube.model import (
     CODES,
     DIMENSION_TABLES,
@@ -47,7 +47,7 @@ def integrity(star: Star) -> DataFrame:
         .count()
         .selectExpr("table_name", "count AS n_members", "if(count > 1, count, 0) AS shared_titles")
     )
-    every_table = members.sparkSession.range(1).select(F.explode(F.lit(list(DIMENSION_TABLES))).alias("table_name"))
+    every_table = members.sparkSession.range(1).select(F.explode(text_array(DIMENSION_TABLES)).alias("table_name"))
     tallies = union_all([every_table, usage, titles])
     per_dimension = (
         tallies.groupBy("table_name")

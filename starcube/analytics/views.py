@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcube.analytics.selection import total, with_titles
 from starcube.etl.validation import used_codes
+from starcube.functions.text import text_array
 from starcube.model import FIGURES, MARGIN, MEASURES, MODE, MOTIVE, PERIOD, POPULATION, REGION, SEGMENT, codes_except
 from starcube.sources.tables import Star
 
@@ -81,7 +82,7 @@ def member_usage(star: Star) -> DataFrame:
 
 def search_members(star: Star, words: Sequence[str]) -> DataFrame:
     """The members whose title holds each word, with their number of facts. A word without any keeps one blank row."""
-    each_word = F.explode(F.lit(list(dict.fromkeys(words))).cast("array<string>")).alias("word")
+    each_word = F.explode(text_array(dict.fromkeys(words))).alias("word")
     matches = (
         star.members.select(each_word, "table_name", "member_key", "title")
         .where(F.contains(F.lower("title"), F.lower("word")))

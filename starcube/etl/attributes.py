@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType
 
 from starcube.etl.cleaning import add_fact_id, has_all_codes, strip_columns
 from starcube.etl.extraction import records_with_codes
-from starcube.functions.text import strip
+from starcube.functions.text import strip, text_array
 from starcube.model import CODES, FACT_HEADERS, LOAD_ORDER, schema_of
 from starcube.operators.tuning import filter_computed
 from starcube.sinks.keyed_table import KeyedTable
@@ -45,12 +45,12 @@ def attribute_table(warehouse: Warehouse) -> KeyedTable:
 
 def delivered_attributes(exports: Exports) -> DataFrame:
     """One row per record with six filled codes and per column of its file that the model does not know."""
-    names = F.array_except(F.array_compact("header"), F.lit(_NOT_ATTRIBUTES))
+    names = F.array_except(F.array_compact("header"), text_array(_NOT_ATTRIBUTES))
     records = strip_columns(records_with_codes(exports).where(F.size(names) > 0), CODES)
     return (
         add_fact_id(filter_computed(records, has_all_codes()))
         .withColumn("attribute_name", F.explode(names))
-        .withColumn("attribute_value", field(F.col("attribute_name")))
+        .withColumn("attribute_value", field("attribute_name"))
         .withColumns(
             {
                 "attribute_value": F.nullif(strip("attribute_value"), F.lit("")),

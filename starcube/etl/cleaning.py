@@ -21,7 +21,7 @@ from starcube.model import (
     MEASURES,
     MEMBER_HEADERS,
 )
-from starcube.operators.tuning import filter_computed
+from starcube.operators.tuning import filter_computed, out_of_line
 
 
 def stamp(rows: DataFrame, run_at: datetime) -> DataFrame:
@@ -96,7 +96,8 @@ def parse_figures(facts: DataFrame) -> DataFrame:
 
 def round_figures(facts: DataFrame) -> DataFrame:
     """Figures as the decimals that the fact table stores. Oversize ones must have been dealt with before."""
-    return facts.withColumns({each.column: stored_figure(each.column, each.stored_type) for each in MEASURES})
+    rounded = {each.column: out_of_line(stored_figure(each.column, each.stored_type)) for each in MEASURES}
+    return facts.withColumns(rounded)
 
 
 def keep_model_columns(facts: DataFrame, also: Iterable[str] = ()) -> DataFrame:

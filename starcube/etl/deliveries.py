@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcube.etl.cleaning import clean_member_text, route_sections, strip_facts
+from starcube.functions.text import sql_text, text_array
 from starcube.model import FACT_HEADERS, FACT_TABLE, MEMBER_HEADERS, RAW_MEMBERS_SCHEMA, STAR_TABLES
 from starcube.operators.reshape import union_all
 from starcube.scratch import materialize
@@ -80,25 +81,24 @@ def from_exports(exports: Exports) -> Deliveries:
             f"if(n_rows IS NULL OR layout IS NOT NULL, 1, if(table_name = '{FACT_TABLE}', n_rows, 0)) AS n",
         )
     )
-    records = "record_no > 0 AND layout IS NULL"
-    return Deliveries(members.where(records), facts.where(records), findings)
+    return Deliveries(members.where("record_no > 0"), facts.where("record_no > 0"), findings)
 
 
 def expected_tables(exports: Exports) -> DataFrame:
     """The seven tables that each export must bring, as ``export_id`` and ``table_name``."""
-    return exports.index.select("export_id", F.explode(F.lit(list(STAR_TABLES))).alias("table_name"))
+    return exports.index.select("export_id", F.explode(text_array(STAR_TABLES)).alias("table_name"))
 
 
 def standard_fields(headers: Mapping[str, str]) -> dict[str, Column]:
     """The fields of a parsed record under the warehouse names of their headers, for ``withColumns``."""
-    return {column: field(header) for header, column in headers.items()}
+    return {column: field(sql_text(header)) for header, column in headers.items()}
 
 
 def _conform(parsed: DataFrame, headers: Mapping[str, str], exports: Exports) -> DataFrame:
     lacks_columns = F.size(missing_headers(headers)) > 0
     layout = F.when(F.expr("status = 'broken'"), "broken").when(lacks_columns, "missing_columns")
     return (
-        parsed.withColumns({"layout": layout, **standard_fields(headers)})
+        parsed.withColumns({"layout": F.when(F.expr("record_no = 0"), layout), **standard_fields(headers)})
         .join(exports.index.select("export_id", "issued_at"), "export_id")
         .selectExpr(
             "export_id AS delivery_id",

@@ -12,7 +12,7 @@ from starcube.etl.cleaning import clean_facts, clean_member_text, route_sections
 from starcube.etl.deliveries import expected_tables, standard_fields
 from starcube.functions.delimited import field_text
 from starcube.functions.figures import clean_figure
-from starcube.functions.text import strip
+from starcube.functions.text import strip, text_array
 from starcube.model import DIMENSIONS, FACT_HEADERS, FACT_TABLE, MEMBER_HEADERS
 from starcube.operators.reshape import one_row_each
 from starcube.operators.tuning import filter_computed
@@ -86,7 +86,7 @@ def infer_column_types(parsed: DataFrame) -> DataFrame:
         .withColumn("value", strip("value"))
         .groupBy("export_id", "column_no", "column_name")
         .agg(
-            F.get(F.lit(_COLUMN_TYPES), F.max(width)).alias("inferred_type"),
+            F.get(text_array(_COLUMN_TYPES), F.max(width)).alias("inferred_type"),
             F.expr("count_if(record_no > 0 AND value IS NULL) AS n_null"),
         )
     )
@@ -111,7 +111,7 @@ def _one_row_per_field(parsed: DataFrame) -> DataFrame:
         "record_no",
         F.expr("place + 1 AS column_no"),
         "column_name",
-        field_text(F.get("fields", "place")).alias("field_text"),
+        F.expr(field_text("get(fields, place)")).alias("field_text"),
     )
 
 
@@ -153,7 +153,7 @@ def header_differences(exports: Exports) -> DataFrame:
     sections = route_sections(tables_of(exports.parse_metadata()).where("status <> 'repeat'"))
     fact_files = tables_of(exports.parse_facts()).withColumn("table_name", F.lit(FACT_TABLE))
     is_fact_file = F.col("table_name") == FACT_TABLE
-    standard = F.when(is_fact_file, F.lit(list(FACT_HEADERS))).otherwise(F.lit(list(MEMBER_HEADERS)))
+    standard = F.when(is_fact_file, text_array(FACT_HEADERS)).otherwise(text_array(MEMBER_HEADERS))
     names = F.array_compact(F.coalesce("header", F.array()))
     differences = {"missing": F.array_except(standard, names), "extra": F.array_except(names, standard)}
     return (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starcube.etl import validation
 from starcube.etl.cleaning import stamp, storable_facts
 from starcube.etl.deliveries import Deliveries
+from starcube.functions.text import text_array
 from starcube.model import DIMENSION_TABLES, FACT_TABLE, STAR_TABLES
 from starcube.operators.reshape import union_all
 from starcube.scratch import materialize
@@ -95,7 +96,7 @@ def upsert_summary(before: Star, after: Star, member_changes: DataFrame, fact_ch
     def per_table(members: DataFrame, facts: DataFrame, *counts: str) -> list[DataFrame]:
         return [members.selectExpr("table_name", *counts), facts.selectExpr(f"'{FACT_TABLE}' AS table_name", *counts)]
 
-    every_table = before.facts.sparkSession.range(1).select(F.explode(F.lit(list(STAR_TABLES))).alias("table_name"))
+    every_table = before.facts.sparkSession.range(1).select(F.explode(text_array(STAR_TABLES)).alias("table_name"))
     tallies = [
         every_table,
         *per_table(before.members, before.facts, "1 AS before"),

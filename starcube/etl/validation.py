@@ -1,6 +1,6 @@
 """Validation of deliveries. Each is judged on its own, and against its own member lists only.
 
-Facts are never joined to members row by row. Both are first reduced to the codes that they use or list,
+Facts are never joined to members row by row. Both are reduced to one ledger of the codes that they use or list,
 so a delivery or a code that holds a large share of the rows costs no more than any other.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcube.etl.cleaning import has_oversize_figure
 from starcube.etl.deliveries import ROWS, Deliveries
 from starcube.functions.figures import is_oversize
-from starcube.functions.text import any_of, look_up
+from starcube.functions.text import any_of, look_up, text_array
 from starcube.model import (
     CODES,
     DIMENSION_TABLES,
@@ -24,7 +24,7 @@ from starcube.model import (
     STAR_TABLES,
 )
 from starcube.operators.reshape import one_row_each, union_all
-from starcube.operators.tuning import filter_computed
+from starcube.operators.tuning import computed_once, filter_computed
 
 PASSED = "passed"
 
@@ -36,6 +36,17 @@ STAGES = {
     "storage": ("long_keys", "long_titles", "oversize_figures"),
 }
 
+# How many faults one entry of the ledger stands for.
+_FAULTS_OF_CODE = {
+    "null_keys": "if(code IS NULL, listed, 0)",
+    "null_titles": "untitled",
+    "repeated_keys": "bigint(code IS NOT NULL AND listed > 1)",
+    "null_codes": "if(code IS NULL, used, 0)",
+    "unknown_codes": "if(code IS NOT NULL AND listed = 0, used, 0)",
+    "long_keys": f"if(length(code) > {MAX_KEY_LENGTH}, listed, 0)",
+    "long_titles": "long_titled",
+}
+
 _COLUMN_OF_TABLE = {dimension.table: dimension.column for dimension in DIMENSIONS}
 _PER_TABLE = ("delivery_id", "table_name")
 
@@ -46,73 +57,56 @@ class ValidationError(ValueError):
 
 def used_codes(facts: DataFrame, *also: str) -> DataFrame:
     """One row per fact and dimension, with its ``table_name`` and ``code``."""
-    per_dimension = one_row_each({"table_name": F.lit(each.table), "code": each.column} for each in DIMENSIONS)
-    return facts.select(*also, per_dimension)
+    pairs = ", ".join(f"struct('{each.table}' AS table_name, {each.column} AS code)" for each in DIMENSIONS)
+    return facts.selectExpr(*also, f"inline(array({pairs}))")
 
 
-def member_checks(members: DataFrame) -> DataFrame:
-    """Per delivery and dimension with members: how many there are, and how many have each fault."""
-    per_key = members.groupBy(*_PER_TABLE, "member_key").agg(
-        F.expr("count(*) AS n"),
-        F.expr("count_if(title IS NULL) AS null_titles"),
-        F.expr(f"count_if(length(title) > {MAX_TITLE_LENGTH}) AS long_titles"),
-    )
-    return per_key.groupBy(*_PER_TABLE).agg(
-        F.expr(f"sum(n) AS {ROWS}"),
-        F.expr("sum(if(member_key IS NULL, n, 0)) AS null_keys"),
-        F.expr("sum(null_titles) AS null_titles"),
-        F.expr("count_if(member_key IS NOT NULL AND n > 1) AS repeated_keys"),
-        F.expr(f"sum(if(length(member_key) > {MAX_KEY_LENGTH}, n, 0)) AS long_keys"),
-        F.expr("sum(long_titles) AS long_titles"),
+def _listings(members: DataFrame) -> DataFrame:
+    return members.selectExpr(
+        *_PER_TABLE,
+        "member_key AS code",
+        "1 AS listed",
+        "int(title IS NULL) AS untitled",
+        f"int(length(title) > {MAX_TITLE_LENGTH}) AS long_titled",
     )
 
 
-def _code_usage(facts: DataFrame, members: DataFrame) -> DataFrame:
-    """Per delivery, dimension and code in use: in how many facts, when, and whether the delivery lists it."""
-    usage = (
-        used_codes(facts, "delivery_id", "issued_at")
-        .groupBy(*_PER_TABLE, "code")
-        .agg(F.expr("count(*) AS n"), F.expr("min(issued_at) AS first_seen"), F.expr("max(issued_at) AS last_seen"))
-    )
-    listed = members.selectExpr(*_PER_TABLE, "member_key AS code").distinct().withColumn("is_listed", F.lit(True))
-    return usage.join(listed, [*_PER_TABLE, "code"], "left").withColumn(
-        "is_unknown", F.expr("code IS NOT NULL AND is_listed IS NULL")
-    )
+def _uses(facts: DataFrame, *also: str) -> DataFrame:
+    return used_codes(facts, "delivery_id", "1 AS used", *also)
 
 
-def code_checks(facts: DataFrame, members: DataFrame) -> DataFrame:
-    """Per delivery with facts and dimension: how many facts there are, and how many have a null or unlisted code."""
-    return (
-        _code_usage(facts, members)
-        .groupBy(*_PER_TABLE)
-        .agg(
-            F.expr("sum(n) AS n_facts"),
-            F.expr("sum(if(code IS NULL, n, 0)) AS null_codes"),
-            F.expr("sum(if(is_unknown, n, 0)) AS unknown_codes"),
-        )
-    )
+def _ledger(*mentions: DataFrame) -> DataFrame:
+    """The counts in ``_listings`` and ``_uses``, summed per delivery, dimension and code."""
+    entries = union_all(mentions)
+    counts = (name for name in entries.columns if name not in (*_PER_TABLE, "code"))
+    return entries.groupBy(*_PER_TABLE, "code").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
+
+
+def _per_table(ledger: DataFrame, n_rows: str, stage: str) -> DataFrame:
+    faults = (F.expr(f"sum({_FAULTS_OF_CODE[fault]}) AS {fault}") for fault in STAGES[stage])
+    return ledger.groupBy(*_PER_TABLE).agg(F.sum(n_rows).alias("n_rows"), *faults)
 
 
 def dimension_report(members: DataFrame, delivery_ids: DataFrame) -> DataFrame:
     """For each of the deliveries and all six dimensions: are keys filled and unique, and titles filled?"""
-    expected = delivery_ids.distinct().withColumn("table_name", F.explode(F.lit(list(DIMENSION_TABLES))))
+    expected = delivery_ids.distinct().withColumn("table_name", F.explode(text_array(DIMENSION_TABLES)))
     faults = STAGES["dimensions"]
     return (
-        expected.join(member_checks(members), list(_PER_TABLE), "left")
-        .fillna(0, [ROWS, *faults])
-        .selectExpr(*_PER_TABLE, f"{ROWS} AS n_rows", *faults, f"{' + '.join(faults)} = 0 AS passed")
+        expected.join(_per_table(_ledger(_listings(members)), "listed", "dimensions"), list(_PER_TABLE), "left")
+        .fillna(0, ["n_rows", *faults])
+        .selectExpr(*_PER_TABLE, "n_rows", *faults, f"{' + '.join(faults)} = 0 AS passed")
     )
 
 
 def fact_report(facts: DataFrame, members: DataFrame) -> DataFrame:
     """For each delivery with facts and each code column: is every code filled and listed by that delivery?"""
     return (
-        code_checks(facts, members)
+        _per_table(_ledger(_listings(members), _uses(facts)), "used", "facts")
         .withColumn("column_name", look_up("table_name", _COLUMN_OF_TABLE))
         .selectExpr(
             "delivery_id",
             "column_name",
-            "n_facts AS n_rows",
+            "n_rows",
             "null_codes AS n_null",
             "unknown_codes AS n_unknown",
             "null_codes + unknown_codes = 0 AS passed",
@@ -123,8 +117,11 @@ def fact_report(facts: DataFrame, members: DataFrame) -> DataFrame:
 def orphan_codes(facts: DataFrame, members: DataFrame, stored_members: DataFrame) -> DataFrame:
     """The codes that facts use although their delivery does not list them, and whether the warehouse knows them."""
     orphans = (
-        _code_usage(facts, members)
-        .where("is_unknown")
+        used_codes(facts, "delivery_id", "issued_at")
+        .where("code IS NOT NULL")
+        .groupBy(*_PER_TABLE, "code")
+        .agg(F.expr("count(*) AS n"), F.expr("min(issued_at) AS first_seen"), F.expr("max(issued_at) AS last_seen"))
+        .join(_listings(members).select(*_PER_TABLE, "code").distinct(), [*_PER_TABLE, "code"], "left_anti")
         .groupBy("table_name", "code")
         .agg(
             F.expr("sum(n) AS n_rows"),
@@ -172,14 +169,13 @@ def storage_violations(facts: DataFrame, members: DataFrame) -> DataFrame:
 
 def findings(deliveries: Deliveries) -> DataFrame:
     """Row counts and faults of all deliveries, as ``delivery_id``, ``table_name``, ``finding`` and ``n``."""
-    checks = [member_checks(deliveries.members), code_checks(deliveries.facts, deliveries.members).drop("n_facts")]
-    oversize = (
-        deliveries.facts.groupBy("delivery_id")
-        .agg(F.count_if(has_oversize_figure()).alias("oversize_figures"))
-        .withColumn("table_name", F.lit(FACT_TABLE))
-    )
-    counted = (each.unpivot(list(_PER_TABLE), None, "finding", "n") for each in (*checks, oversize))
-    return union_all([deliveries.findings, *counted])
+    facts = deliveries.facts.withColumn("oversize", computed_once(has_oversize_figure().cast("int")))
+    per_code = [("table_name", name, count) for name, count in {ROWS: "listed", **_FAULTS_OF_CODE}.items()]
+    # A fact is in the ledger once for each dimension, and its figures are counted under the first.
+    per_code.append((f"'{FACT_TABLE}'", "oversize_figures", f"if(table_name = '{DIMENSION_TABLES[0]}', oversize, 0)"))
+    entries = ", ".join(f"struct({table} AS table_name, '{name}' AS finding, {n} AS n)" for table, name, n in per_code)
+    ledger = _ledger(_listings(deliveries.members), _uses(facts, "oversize"))
+    return deliveries.findings.unionByName(ledger.selectExpr("delivery_id", f"inline(array({entries}))").where("n > 0"))
 
 
 def verdicts(deliveries: Deliveries) -> DataFrame:

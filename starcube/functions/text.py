@@ -17,34 +17,42 @@ _ASCII_WHITESPACE = "".join(filter(str.isascii, WHITESPACE))
 NULL_PLACEHOLDERS = ("", "nan", "None")
 
 
-def strip(text: Column | str) -> Column:
+def strip(column: str) -> Column:
     """Remove leading and trailing white space of any kind; ``trim`` alone removes only plain spaces."""
     # btrim searches its whole character list at each end of a value, so ASCII values get the short list.
-    is_ascii = F.equal_null(F.octet_length(text), F.length(text))
-    return F.btrim(F.trim(text), F.when(is_ascii, _ASCII_WHITESPACE).otherwise(WHITESPACE))
+    characters = f"if(octet_length({column}) = length({column}), '{_ASCII_WHITESPACE}', '{WHITESPACE}')"
+    return F.expr(f"btrim(trim({column}), {characters})")
 
 
 def null_if_placeholder(column: str) -> Column:
-    text = F.col(column)
-    return F.when(~text.isin(*NULL_PLACEHOLDERS), text)
+    return F.expr(f"if({column} IN {NULL_PLACEHOLDERS}, NULL, {column})")
+
+
+def sql_text(value: str) -> str:
+    """``value`` as a string literal of Spark SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(values: Iterable[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(map(sql_text, values))}) AS array<string>)")
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+    return reduce(or_, conditions)
 
 
-def contains_any(text: Column | str, words: Iterable[str]) -> Column:
+def contains_any(column: str, words: Iterable[str]) -> Column:
     """Whether the text holds one of the words, in any case and also inside a longer word."""
-    lowered = F.lower(text)
-    return any_of(F.contains(lowered, F.lit(word.lower())) for word in words)
+    return F.expr(" OR ".join(f"contains(lower({column}), {sql_text(word.lower())})" for word in words) or "false")
 
 
-def look_up(key: Column | str, mapping: Mapping[str, str]) -> Column:
+def look_up(column: str, mapping: Mapping[str, str]) -> Column:
     """Translate a value by a fixed mapping; values outside it become null."""
-    return F.try_element_at(F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry)), key)
+    cases = " ".join(f"WHEN {sql_text(key)} THEN {sql_text(value)}" for key, value in mapping.items())
+    return F.expr(f"CASE {column} {cases} END")
 
 
 def surrogate_key(columns: Iterable[str]) -> Column:
     """The hex MD5 of the columns joined by a vertical bar. A null is written ``nan``, so that it keeps its place."""
-    missing = F.lit("nan")
-    return F.md5(F.concat_ws("|", *(F.coalesce(column, missing) for column in columns)))
+    parts = ", ".join(f"coalesce({column}, 'nan')" for column in columns)
+    return F.expr(f"md5(concat_ws('|', {parts}))")

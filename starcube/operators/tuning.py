@@ -16,11 +16,21 @@ def computed_once(value: Column) -> Column:
     """``value``, shielded from filter pushdown.
 
     Pushing a filter through a projection copies the projection's expressions into it, once for each mention.
-    That multiplies the cost of parsing text, and no filter is pushed through the generator that is used here.
+    That multiplies the cost of parsing text. The condition used here always holds, but it counts as
+    non-deterministic, and the optimizer neither copies such an expression nor pushes a filter below it.
     """
-    return F.explode(F.array(value))
+    return F.when(F.expr("spark_partition_id() >= 0"), value)
+
+
+def out_of_line(value: Column) -> Column:
+    """``value``, compiled into a method of its own, as Spark does for an expression that a projection uses twice.
+
+    Otherwise parsing a dozen columns ends up in one method of over 8,000 bytes. The JVM does not compile
+    a method of that size but interprets it, at about half the speed.
+    """
+    return F.greatest(value, value)
 
 
 def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """``rows.where(condition)`` for a condition on columns that are expensive to compute."""
-    return rows.withColumn("_keep", computed_once(condition)).where("_keep").drop("_keep")
+    """``rows.where(condition)`` for a long condition on columns that are expensive to compute."""
+    return rows.withColumn("_keep", out_of_line(condition) & computed_once(F.lit(True))).where("_keep").drop("_keep")

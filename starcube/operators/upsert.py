@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,13 +16,12 @@ def collapse(
     ``n_records`` counts the key's rows. This is an aggregate rather than a window, so a key that holds
     a large share of the rows is reduced in every task before the shuffle.
     """
-    position = F.struct(*order)
-    picks = {"_last": (F.max_by, last), "_first": (F.min_by, first)}
-    picked = {name: pick(F.struct(*columns), position) for name, (pick, columns) in picks.items() if columns}
+    picks = {name: columns for name, columns in {"max_by": last, "min_by": first}.items() if columns}
+    picked = (F.expr(f"{pick}({_struct(columns)}, {_struct(order)}) AS _{pick}") for pick, columns in picks.items())
     return (
         rows.groupBy(*keys)
-        .agg(F.count("*").alias("n_records"), *(row.alias(name) for name, row in picked.items()))
-        .select(*keys, *(f"{name}.*" for name in picked), "n_records")
+        .agg(F.expr("count(*) AS n_records"), *picked)
+        .select(*keys, *(f"_{pick}.*" for pick in picks), "n_records")
     )
 
 
@@ -58,21 +57,20 @@ def apply_changes(
     With ``unless_older``, a change is ignored if it comes before the target's row in the order of those columns.
     """
     values = [column for column in target.columns if column not in keys]
-    old = target.select(*keys, F.struct(*values).alias("_old"))
-    new = changes.select(*keys, F.struct(*values).alias("_new"))
+    old = target.select(*keys, F.expr(f"{_struct(values)} AS _old"))
+    new = changes.select(*keys, F.expr(f"{_struct(values)} AS _new"))
+    applies = "_new IS NOT NULL"
+    if unless_older:
+        applies += f" AND {_struct(unless_older, '_new.')} >= {_struct(unless_older, '_old.')}"
 
-    def position(side: str) -> Column:
-        return F.struct(*(f"{side}.{column}" for column in unless_older))
+    def merged(column: str) -> str:
+        if column in keys:
+            return f"`{column}`"
+        takes_new = applies if column in update_columns else "_old IS NULL"
+        return f"if({takes_new}, _new.`{column}`, _old.`{column}`) AS `{column}`"
 
-    inserts = F.isnull("_old")
-    updates = F.isnotnull("_new")
-    if unless_older:
-        updates &= inserts | (position("_new") >= position("_old"))
-    chosen = old.join(new, list(keys), "full").withColumns(
-        {
-            "_updated": F.when(updates, F.col("_new")).otherwise(F.col("_old")),
-            "_kept": F.coalesce("_old", "_new"),
-        }
-    )
-    origin = {column: f"_updated.{column}" if column in update_columns else f"_kept.{column}" for column in values}
-    return chosen.select(*(origin.get(column, column) for column in target.columns))
+    return old.join(new, list(keys), "full").selectExpr(*map(merged, target.columns))
+
+
+def _struct(columns: Sequence[str], prefix: str = "") -> str:
+    return f"struct({', '.join(f'{prefix}`{column}`' for column in columns)})"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starcube.filesystem import Folder
+from starcube.functions.text import sql_text
 
 _DEFAULTS = {"ingested_at": " DEFAULT current_timestamp()"}
 
@@ -21,7 +22,7 @@ class Namespace:
         self._location = Folder(spark, location).uri
 
     def create(self) -> None:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(self.name)} LOCATION {_text(self._location)}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(self.name)} LOCATION {sql_text(self._location)}")
 
     def create_table(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table unless one of this name exists."""
@@ -31,19 +32,19 @@ class Namespace:
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({', '.join(columns)}) "
-            f"USING parquet {partitioning} LOCATION {_text(folder.uri)}"
+            f"USING parquet {partitioning} LOCATION {sql_text(folder.uri)}"
         )
 
     def point_table(self, table: str, location: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION {_text(location)}")
+        self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION {sql_text(location)}")
 
     def point_partitions(self, table: str, column: str, locations: Mapping[str, str]) -> None:
         """Add or move partitions. The catalog has no empty partition value and shows that one as null."""
         for value, location in locations.items():
-            partition = f"PARTITION ({column} = {_text(value) if value else 'NULL'})"
+            partition = f"PARTITION ({column} = {sql_text(value) if value else 'NULL'})"
             alter = f"ALTER TABLE {self._qualified(table)}"
-            self.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION {_text(location)}")
-            self.spark.sql(f"{alter} {partition} SET LOCATION {_text(location)}")
+            self.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION {sql_text(location)}")
+            self.spark.sql(f"{alter} {partition} SET LOCATION {sql_text(location)}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
@@ -54,7 +55,3 @@ class Namespace:
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

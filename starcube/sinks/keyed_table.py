@@ -125,13 +125,13 @@ class KeyedTable(VersionedTable):
 
     def _change_set(self, rows: DataFrame) -> DataFrame:
         numbered = rows.withColumn("version", F.expr(f"{self._next_number()}L"))
-        return collapse(numbered, self._keys, LOAD_ORDER, self._updated, self._fixed)
+        return collapse(numbered, self._keys, LOAD_ORDER, [*self._fixed, *self._updated])
 
     def _combine(self, pending: Sequence[str]) -> DataFrame:
         changes = self._read(pending)
         if len(pending) == 1:
             return changes
-        return collapse(changes, self._keys, [*_AGE, "version"], self._updated, self._fixed)
+        return collapse(changes, self._keys, [*_AGE, "version"], [*self._fixed, *self._updated])
 
     def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return apply_changes(stored, changes, self._keys, [*self._updated, "n_records"], unless_older=_AGE)

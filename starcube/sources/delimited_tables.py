@@ -31,8 +31,9 @@ from starcube.functions.delimited import (
     split_fields,
     split_records,
 )
+from starcube.functions.text import text_array
 from starcube.operators.ordered import running_total
-from starcube.operators.tuning import computed_once
+from starcube.operators.tuning import computed_once, out_of_line
 from starcube.scratch import materialize
 from starcube.sources.text_files import TextFiles
 
@@ -59,20 +60,20 @@ def records_of(parsed: DataFrame) -> DataFrame:
     return parsed.where("record_no > 0 AND status = 'ok'")
 
 
-def field(name: Column | str) -> Column:
-    """A record's text under the first header of this exact name; null if there is none."""
-    return field_text(F.get("fields", F.try_subtract(F.array_position("header", name), F.lit(1)).cast("int")))
+def field(name: str) -> Column:
+    """A record's text under the first header that equals the SQL expression ``name``; null if there is none."""
+    return out_of_line(F.expr(field_text(f"get(fields, int(array_position(header, {name})) - 1)")))
 
 
 def missing_headers(names: Iterable[str]) -> Column:
     """Those of ``names`` that a table's header lacks; all of them if there is no such table."""
-    return F.array_except(F.array(*map(F.lit, names)), F.coalesce("header", F.array()))
+    return F.array_except(text_array(names), F.coalesce("header", F.array()))
 
 
 def _describe(tables: DataFrame) -> DataFrame:
     return tables.withColumns(
         {
-            "header": F.coalesce(F.transform("first_fields", field_text), F.array()),
+            "header": F.expr(f"coalesce(transform(first_fields, name -> {field_text('name')}), array())"),
             "n_rows": F.expr("greatest(n_records - 1L, 0L)"),
             "status": F.expr("""
                 CASE WHEN is_repeat THEN 'repeat'
@@ -93,7 +94,7 @@ def _parse_whole_files(texts: DataFrame, sectioned: bool) -> DataFrame:
         {
             "first_fields": F.get("split", 0),
             "n_records": F.size("split"),
-            "widest": F.array_max(F.transform("split", lambda fields: F.size(fields))),
+            "widest": F.expr("array_max(transform(split, fields -> size(fields)))"),
             "is_unclosed": has_unpaired_quote(F.try_element_at("records", F.lit(-1))),
         }
     )

@@ -10,9 +10,10 @@ from starcube.etl.cleaning import has_all_codes, has_oversize_figure, rename_fac
 from starcube.etl.deliveries import landed_members
 from starcube.etl.validation import used_codes
 from starcube.functions.figures import figure_kind
+from starcube.functions.text import text_array
 from starcube.model import CODES, DIMENSION_TABLES, FIGURES
 from starcube.operators.reshape import union_all
-from starcube.operators.tuning import spread
+from starcube.operators.tuning import out_of_line, spread
 from starcube.scratch import materialize
 from starcube.sinks.versions import AppendTable, SnapshotTable
 from starcube.streaming.runner import StreamOptions, for_each_batch
@@ -24,7 +25,7 @@ def daily_quality(raw_facts: DataFrame) -> DataFrame:
     """Per UTC day of issue, the rows landed and how many have each kind of flaw. Works on streams and on tables."""
     return (
         strip_facts(raw_facts)
-        .withColumn("kinds", F.array(*map(figure_kind, FIGURES)))
+        .withColumn("kinds", F.array(*(out_of_line(figure_kind(figure)) for figure in FIGURES)))
         .groupBy(F.window("issued_at", "1 day")["start"].alias("window_start"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -66,13 +67,13 @@ class ForeignKeyWatch:
 
     def waiting_facts(self) -> DataFrame:
         """The facts still held back, with their number of unmatched codes and the first column that has one."""
-        place = F.array_position(F.lit(list(DIMENSION_TABLES)), F.col("table_name")).cast("int")
+        place = F.array_position(text_array(DIMENSION_TABLES), F.col("table_name")).cast("int")
         return (
             self.waiting.read()
             .groupBy("row_id", "delivery_id")
             .agg(
                 F.count("*").cast("int").alias("n_unmatched"),
-                F.element_at(F.lit(list(CODES)), F.min(place)).alias("first_column"),
+                F.element_at(text_array(CODES), F.min(place)).alias("first_column"),
             )
         )
 

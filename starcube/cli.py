@@ -8,6 +8,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from starcube.session import session_builder
 from starcube.sinks.database import Database
 from starcube.sinks.database_star import DatabaseStar
 from starcube.sinks.warehouse import StarStore, Warehouse
+from starcube.sources.archive import read_archive, unpack_archive
 from starcube.sources.exports import ExportFormat, Exports, read_export_folder, read_export_pair
 from starcube.sources.tables import read_star
 from starcube.streaming.runner import StreamOptions
@@ -78,9 +80,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
-    warehouse = _store(spark, options)
-    if not isinstance(warehouse, Warehouse):
-        raise ValueError("a folder can only be watched into a Parquet warehouse")
+    warehouse = _warehouse(spark, options, options.namespace)
     warehouse.create()
     stream = StreamOptions(f"{options.target}/checkpoints/exports", options.interval, options.manifests_per_batch)
     watch_export_folder(options.input, warehouse, stream, _file_format(options)).awaitTermination()
@@ -94,6 +94,29 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    name = options.namespace or "mobility"
+    warehouse = _warehouse(spark, options, f"{name}_stored")
+    warehouse.create()
+    warehouse.create_views(name, options.key_column)
+    spark.catalog.setCurrentDatabase(name)
+    for file in options.files:
+        _deliver(file.stem, spark.sql(file.read_text(encoding="utf-8")), options)
+    return 0
+
+
+def _unpack(spark: SparkSession, options: argparse.Namespace) -> int:
+    unpack_archive(read_archive(spark, options.data), options.into)
+    return 0
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = _warehouse(spark, options, None)
+    for location in [*warehouse.members.superseded_locations(), *warehouse.facts.superseded_locations()]:
+        print(location)
+    return 0
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> int:
     _deliver(options.name, jobs()[options.name](spark, options.data), options)
     return 0
@@ -118,7 +141,13 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> StarStore:
         settings = {name: os.environ[variable] for name, variable in _JDBC_VARIABLES.items() if variable in os.environ}
         settings |= dict(setting.split("=", 1) for setting in options.jdbc_option)
         return DatabaseStar(Database(spark, options.target, options.namespace, settings), options.key_column)
-    return Warehouse(spark, options.target, options.base and read_star(spark, options.base), options.namespace)
+    return _warehouse(spark, options, options.namespace)
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace, namespace: str | None) -> Warehouse:
+    if options.target.startswith("jdbc:"):
+        raise ValueError("this command needs a warehouse folder as its target, not a database")
+    return Warehouse(spark, options.target, options.base and read_star(spark, options.base), namespace)
 
 
 def _file_format(options: argparse.Namespace) -> ExportFormat:
@@ -136,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--target", required=True, help="a warehouse folder, or the JDBC URL of a database")
     target.add_argument("--namespace", help="the catalog namespace or database schema of the tables")
     target.add_argument("--base", help="a folder of stored tables that a warehouse continues from")
-    target.add_argument("--key-column", default="member_key", help="the key of the dimension tables in a database")
+    target.add_argument("--key-column", default="member_key", help="the dimension key in a database or in SQL files")
     target.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE")
 
     file_format = argparse.ArgumentParser(add_help=False)
@@ -175,6 +204,15 @@ def _parser() -> argparse.ArgumentParser:
     reporting = command(_report, "run the standard reports", target, output)
     reporting.add_argument("--only", nargs="+", choices=list(REPORTS))
 
+    querying = command(_sql, "run SQL files of one query each against a warehouse", target, output)
+    querying.add_argument("files", nargs="+", type=Path, metavar="FILE")
+
+    command(_superseded, "list the warehouse folders that a retention job may remove", target)
+
+    unpacking = command(_unpack, "write the archived exports of a data folder back to files")
+    unpacking.add_argument("--data", required=True, help="a folder with the table export_files.parquet")
+    unpacking.add_argument("--into", required=True, help="the export folder to write")
+
     running = command(_job, "run a ready-made job on a folder of Parquet tables", output)
     running.add_argument("name", choices=sorted(jobs()), metavar="NAME", help="one of: %(choices)s")
     running.add_argument("--data", required=True, help="a folder of <table>.parquet tables")

@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcube.functions.figures import clean_figure, is_oversize, stored_figure
-from starcube.functions.text import any_of, look_up, null_if_placeholder, strip, surrogate_key
+from starcube.functions.figures import clean_figure, is_oversize, rounded_figure
+from starcube.functions.text import look_up, null_if_placeholder, strip, surrogate_key
 from starcube.model import (
     CODES,
     DIMENSIONS,
@@ -21,12 +21,18 @@ from starcube.model import (
     MEASURES,
     MEMBER_HEADERS,
 )
-from starcube.operators.tuning import filter_computed, out_of_line
+from starcube.operators.reshape import with_elements
+from starcube.operators.tuning import filter_computed
+
+
+def instant(time: datetime) -> Column:
+    """A time as a column. One without a zone is taken as UTC."""
+    return F.lit(time if time.tzinfo else time.replace(tzinfo=UTC))
 
 
 def stamp(rows: DataFrame, run_at: datetime) -> DataFrame:
-    """Add the audit time ``ingested_at``. A time without a zone is taken as UTC."""
-    return rows.withColumn("ingested_at", F.lit(run_at if run_at.tzinfo else run_at.replace(tzinfo=UTC)))
+    """Add the audit time ``ingested_at``."""
+    return rows.withColumn("ingested_at", instant(run_at))
 
 
 def strip_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -81,8 +87,8 @@ def rename_fact_columns(facts: DataFrame) -> DataFrame:
 
 
 def strip_facts(facts: DataFrame) -> DataFrame:
-    """Raw facts under warehouse names, with codes and figures as stripped text. The other fact steps start here."""
-    return strip_columns(rename_fact_columns(facts), (*CODES, *FIGURES))
+    """Raw facts under warehouse names, with clean codes. The other fact steps start here."""
+    return strip_columns(rename_fact_columns(facts), CODES)
 
 
 def add_fact_id(facts: DataFrame) -> DataFrame:
@@ -91,13 +97,14 @@ def add_fact_id(facts: DataFrame) -> DataFrame:
 
 def parse_figures(facts: DataFrame) -> DataFrame:
     """Figures as unrounded doubles. Withheld, provisional and unreadable ones become null."""
-    return facts.withColumns({figure: clean_figure(figure) for figure in FIGURES})
+    present = set(facts.columns)
+    return facts.withColumns({figure: clean_figure(F.col(figure)) for figure in FIGURES if figure in present})
 
 
 def round_figures(facts: DataFrame) -> DataFrame:
     """Figures as the decimals that the fact table stores. Oversize ones must have been dealt with before."""
-    rounded = {each.column: out_of_line(stored_figure(each.column, each.stored_type)) for each in MEASURES}
-    return facts.withColumns(rounded)
+    rounded = with_elements(facts, F.transform(F.array(*FIGURES), rounded_figure), FIGURES)
+    return rounded.withColumns({each.column: F.col(each.column).try_cast(each.stored_type) for each in MEASURES})
 
 
 def keep_model_columns(facts: DataFrame, also: Iterable[str] = ()) -> DataFrame:
@@ -126,8 +133,13 @@ def has_all_codes() -> Column:
     return F.expr(" AND ".join(f"({code} <> '') IS TRUE" for code in CODES))
 
 
+def oversize_flags() -> Column:
+    """For each figure of a stripped fact, in table order, whether its stored column could not hold it."""
+    return F.zip_with(F.array(*FIGURES), F.lit([measure.whole_digits for measure in MEASURES]), is_oversize)
+
+
 def has_oversize_figure() -> Column:
-    return any_of(is_oversize(measure.column, measure.stored_type) for measure in MEASURES)
+    return F.array_contains(oversize_flags(), True)
 
 
 def usable_facts(facts: DataFrame) -> DataFrame:

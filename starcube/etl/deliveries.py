@@ -1,19 +1,21 @@
-"""Deliveries in one shape, whether they came as files or were landed as rows."""
+"""Deliveries in one shape, whether they came as files, as landed rows or as DataFrames."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcube.etl.cleaning import clean_member_text, route_sections, strip_facts
-from starcube.functions.text import sql_text, text_array
-from starcube.model import FACT_HEADERS, FACT_TABLE, MEMBER_HEADERS, RAW_MEMBERS_SCHEMA, STAR_TABLES
+from starcube.etl.cleaning import clean_member_text, instant, rename_member_columns, route_sections, strip_facts
+from starcube.functions.text import text_array
+from starcube.model import DIMENSION_HEADERS, FACT_HEADERS, FACT_TABLE, MEMBER_HEADERS, RAW_MEMBERS_SCHEMA, STAR_TABLES
+from starcube.operators.constraints import SchemaError, require_columns
 from starcube.operators.reshape import union_all
 from starcube.scratch import materialize
-from starcube.sources.delimited_tables import field, missing_headers
+from starcube.sources.delimited_tables import missing_headers, with_fields
 from starcube.sources.exports import Exports
 
 ROWS = "rows"
@@ -61,12 +63,34 @@ def from_landed_rows(raw_members: DataFrame, raw_facts: DataFrame) -> Deliveries
     return Deliveries(members, landed_facts(raw_facts), findings)
 
 
+def from_frames(sections: Mapping[str, DataFrame], facts: DataFrame, issued_at: datetime) -> Deliveries:
+    """One delivery, numbered 0, from DataFrames under their file headers. Sections that are no dimension are skipped.
+
+    Raises ``SchemaError`` if a dimension or a standard column is missing. Of repeated cells, the one that the
+    DataFrame gives last wins.
+    """
+    if absent := [name for name in DIMENSION_HEADERS if name not in sections]:
+        raise SchemaError(f"missing sections: {', '.join(absent)}")
+
+    def as_text(rows: DataFrame, headers: Iterable[str], name: str) -> DataFrame:
+        texts = (f"string({header}) AS {header}" for header in headers)
+        order = ("0L AS delivery_id", "0L AS source_id", "monotonically_increasing_id() AS record_no")
+        numbered = require_columns(rows, headers, name).selectExpr(*texts, *order, f"'{name}' AS section_name")
+        return numbered.withColumn("issued_at", instant(issued_at))
+
+    members = union_all(as_text(sections[name], MEMBER_HEADERS, name) for name in DIMENSION_HEADERS)
+    facts = materialize(strip_facts(as_text(facts, FACT_HEADERS, FACT_TABLE)), "facts")
+    counted = ("0L AS delivery_id", f"'{FACT_TABLE}' AS table_name", f"'{ROWS}' AS finding", "count(*) AS n")
+    members = clean_member_text(rename_member_columns(route_sections(members)))
+    return Deliveries(members, facts, facts.selectExpr(*counted))
+
+
 def from_exports(exports: Exports) -> Deliveries:
     """Exports as deliveries. The files are parsed once into scratch tables, so the load writes what was validated."""
-    sections = route_sections(exports.parse_metadata().where("status <> 'repeat'"))
+    sections = route_sections(exports.parse_metadata(*DIMENSION_HEADERS).where("status <> 'repeat'"))
     fact_files = exports.parse_facts().withColumn("table_name", F.lit(FACT_TABLE))
-    members = materialize(clean_member_text(_conform(sections, MEMBER_HEADERS, exports)), "members")
-    facts = materialize(strip_facts(_conform(fact_files, FACT_HEADERS, exports)), "facts")
+    members = materialize(clean_member_text(_conform(sections, MEMBER_HEADERS)), "members")
+    facts = materialize(strip_facts(_conform(fact_files, FACT_HEADERS)), "facts")
 
     shape = ["delivery_id", "table_name", "layout", "n_rows"]
     found = union_all(staged.where("record_no = 0").select(*shape) for staged in (members, facts))
@@ -89,25 +113,17 @@ def expected_tables(exports: Exports) -> DataFrame:
     return exports.index.select("export_id", F.explode(text_array(STAR_TABLES)).alias("table_name"))
 
 
-def standard_fields(headers: Mapping[str, str]) -> dict[str, Column]:
-    """The fields of a parsed record under the warehouse names of their headers, for ``withColumns``."""
-    return {column: field(sql_text(header)) for header, column in headers.items()}
-
-
-def _conform(parsed: DataFrame, headers: Mapping[str, str], exports: Exports) -> DataFrame:
+def _conform(parsed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Records with their standard fields and, as record 0 of each table, what is wrong with its ``layout``."""
     lacks_columns = F.size(missing_headers(headers)) > 0
     layout = F.when(F.expr("status = 'broken'"), "broken").when(lacks_columns, "missing_columns")
-    return (
-        parsed.withColumns({"layout": F.when(F.expr("record_no = 0"), layout), **standard_fields(headers)})
-        .join(exports.index.select("export_id", "issued_at"), "export_id")
-        .selectExpr(
-            "export_id AS delivery_id",
-            "issued_at",
-            "export_id AS source_id",
-            "record_no",
-            "table_name",
-            "layout",
-            "n_rows",
-            *headers.values(),
-        )
+    return with_fields(parsed.withColumn("layout", F.when(F.expr("record_no = 0"), layout)), headers).selectExpr(
+        "export_id AS delivery_id",
+        "issued_at",
+        "export_id AS source_id",
+        "record_no",
+        "table_name",
+        "layout",
+        "n_rows",
+        *headers.values(),
     )

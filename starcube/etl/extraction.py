@@ -9,22 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcube.etl.cleaning import clean_facts, clean_member_text, route_sections, strip_columns
-from starcube.etl.deliveries import expected_tables, standard_fields
+from starcube.etl.deliveries import expected_tables
 from starcube.functions.delimited import field_text
-from starcube.functions.figures import clean_figure
+from starcube.functions.figures import is_number
 from starcube.functions.text import strip, text_array
-from starcube.model import DIMENSIONS, FACT_HEADERS, FACT_TABLE, MEMBER_HEADERS
+from starcube.model import DIMENSION_HEADERS, FACT_HEADERS, FACT_TABLE, MEMBER_HEADERS
 from starcube.operators.reshape import one_row_each
 from starcube.operators.tuning import filter_computed
 from starcube.operators.upsert import collapse
 from starcube.scratch import materialize
-from starcube.sources.delimited_tables import missing_headers, records_of, tables_of
+from starcube.sources.delimited_tables import missing_headers, records_of, tables_of, with_fields
 from starcube.sources.exports import Exports
 
 log = logging.getLogger(__name__)
 
-CODE_HEADERS = tuple(dimension.header for dimension in DIMENSIONS)
-
 # From narrow to wide: a column has the widest type that any of its values needs.
 _COLUMN_TYPES = ["empty", "long", "double", "string"]
 
@@ -56,14 +54,14 @@ def log_problems(problems: DataFrame, at_most: int = 20) -> None:
 def fact_records(exports: Exports) -> DataFrame:
     """The records of the readable fact files, with the twelve standard columns as text, just as they are written."""
     columns = {header: header.lower() for header in FACT_HEADERS}
-    records = records_of(exports.parse_facts()).withColumns(standard_fields(columns))
+    records = with_fields(records_of(exports.parse_facts()), columns)
     return records.select("export_id", "record_no", *columns.values())
 
 
 def records_with_codes(exports: Exports) -> DataFrame:
     """The parsed records of the readable fact files that have all six code columns, with their standard fields."""
-    records = records_of(exports.parse_facts()).where(F.size(missing_headers(CODE_HEADERS)) == 0)
-    return records.withColumns(standard_fields(FACT_HEADERS))
+    records = records_of(exports.parse_facts()).where(F.size(missing_headers(DIMENSION_HEADERS)) == 0)
+    return with_fields(records, FACT_HEADERS)
 
 
 def conformed_facts(exports: Exports) -> DataFrame:
@@ -77,7 +75,7 @@ def infer_column_types(parsed: DataFrame) -> DataFrame:
     width = (
         F.when(value.isNull(), 0)
         .when(value.rlike(r"\A[+-]?\d{1,18}\z"), 1)
-        .when(clean_figure("value").isNotNull(), 2)
+        .when(is_number(value), 2)
         .otherwise(3)
     )
     return (
@@ -111,20 +109,20 @@ def _one_row_per_field(parsed: DataFrame) -> DataFrame:
         "record_no",
         F.expr("place + 1 AS column_no"),
         "column_name",
-        F.expr(field_text("get(fields, place)")).alias("field_text"),
+        field_text(F.get("fields", "place")).alias("field_text"),
     )
 
 
 def section_table(exports: Exports, section: str, columns: Mapping[str, str]) -> DataFrame:
     """One section of all exports as a table. ``columns`` maps its headers to names; text is stripped, null if empty."""
-    records = records_of(exports.parse_metadata()).where(F.col("section_name") == section)
-    stripped = strip_columns(records.withColumns(standard_fields(columns)), columns.values())
-    return stripped.selectExpr("export_id", "record_no", *(f"nullif({name}, '') AS {name}" for name in columns.values()))
+    stripped = strip_columns(with_fields(records_of(exports.parse_metadata(section)), columns), columns.values())
+    texts = (f"nullif({name}, '') AS {name}" for name in columns.values())
+    return stripped.selectExpr("export_id", "issued_at", "record_no", *texts)
 
 
 def dimension_members(exports: Exports) -> DataFrame:
     """The records of the six dimension sections as clean members. Nothing is validated."""
-    members = route_sections(records_of(exports.parse_metadata())).withColumns(standard_fields(MEMBER_HEADERS))
+    members = with_fields(route_sections(records_of(exports.parse_metadata(*DIMENSION_HEADERS))), MEMBER_HEADERS)
     return clean_member_text(members).select("export_id", "table_name", "record_no", *MEMBER_HEADERS.values())
 
 
@@ -136,7 +134,7 @@ def summarize_exports(exports: Exports) -> DataFrame:
         .agg(
             F.expr("count_if(status = 'ok') AS n_sections"),
             F.expr("count_if(status = 'broken') AS n_broken_sections"),
-            F.expr(f"sum(n_rows) FILTER (WHERE status = 'ok' AND section_name IN {CODE_HEADERS}) AS member_rows"),
+            F.expr(f"sum(n_rows) FILTER (WHERE status = 'ok' AND section_name IN {DIMENSION_HEADERS}) AS member_rows"),
         )
     )
     facts = tables_of(exports.parse_facts()).where("status = 'ok'").selectExpr("export_id", "n_rows AS fact_rows")
@@ -150,7 +148,7 @@ def summarize_exports(exports: Exports) -> DataFrame:
 
 def header_differences(exports: Exports) -> DataFrame:
     """The standard columns that a table's header lacks (``missing``) and the other names that it has (``extra``)."""
-    sections = route_sections(tables_of(exports.parse_metadata()).where("status <> 'repeat'"))
+    sections = route_sections(tables_of(exports.parse_metadata(*DIMENSION_HEADERS)).where("status <> 'repeat'"))
     fact_files = tables_of(exports.parse_facts()).withColumn("table_name", F.lit(FACT_TABLE))
     is_fact_file = F.col("table_name") == FACT_TABLE
     standard = F.when(is_fact_file, text_array(FACT_HEADERS)).otherwise(text_array(MEMBER_HEADERS))
@@ -168,8 +166,12 @@ def dataset_catalog(exports: Exports) -> DataFrame:
     """One row per published data set, described by the information section of its latest export."""
     columns = {"Identifier": "dataset_id", "Title": "title", "Frequency": "frequency", "Modified": "modified"}
     infos = section_table(exports, "TableInfos", columns).where("record_no = 1")
-    infos = filter_computed(infos, F.isnotnull("dataset_id")).join(exports.index, "export_id")
-    latest = collapse(infos, ["dataset_id"], ["issued_at", "export_id"], ["export_id", "title", "frequency", "modified"])
+    latest = collapse(
+        filter_computed(infos, F.isnotnull("dataset_id")),
+        keys=["dataset_id"],
+        order=["issued_at", "export_id"],
+        last=["export_id", "title", "frequency", "modified"],
+    )
     well_formed = r"modified RLIKE r'\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z'"
     return latest.selectExpr(
         "dataset_id",

@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from starcube.etl import validation
 from starcube.etl.cleaning import stamp, storable_facts
 from starcube.etl.deliveries import Deliveries
-from starcube.functions.text import text_array
 from starcube.model import DIMENSION_TABLES, FACT_TABLE, STAR_TABLES
 from starcube.operators.reshape import union_all
 from starcube.scratch import materialize
-from starcube.sinks.warehouse import StarStore
-from starcube.sources.tables import Star
+from starcube.sinks.warehouse import StarStore, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -90,18 +88,24 @@ def export_outcomes(batch: ValidatedBatch) -> DataFrame:
     )
 
 
-def upsert_summary(before: Star, after: Star, member_changes: DataFrame, fact_changes: DataFrame) -> DataFrame:
-    """Per table of the star, the rows that two change sets submitted, inserted and updated, and its final size."""
+def load_with_summary(deliveries: Deliveries, warehouse: Warehouse, run_at: datetime) -> DataFrame:
+    """Like ``load``. Returns per table of the star the rows submitted, inserted and updated, and its final size."""
 
-    def per_table(members: DataFrame, facts: DataFrame, *counts: str) -> list[DataFrame]:
-        return [members.selectExpr("table_name", *counts), facts.selectExpr(f"'{FACT_TABLE}' AS table_name", *counts)]
+    def tally(members: DataFrame, facts: DataFrame, name: str) -> list[DataFrame]:
+        one = f"1 AS {name}"
+        return [members.selectExpr("table_name", one), facts.selectExpr(f"'{FACT_TABLE}' AS table_name", one)]
 
-    every_table = before.facts.sparkSession.range(1).select(F.explode(text_array(STAR_TABLES)).alias("table_name"))
+    before = warehouse.star()
+    batch = validate(deliveries, run_at)
+    written = warehouse.upsert_members(batch.members), warehouse.upsert_facts(batch.facts)
+    after = warehouse.star()
+
+    submitted = ", ".join(f"('{table}', {n_rows}L)" for table, n_rows in batch.rows_submitted.items())
     tallies = [
-        every_table,
-        *per_table(before.members, before.facts, "1 AS before"),
-        *per_table(after.members, after.facts, "1 AS after"),
-        *per_table(member_changes, fact_changes, "1 AS written", "n_records AS submitted"),
+        warehouse.spark.sql(f"VALUES {submitted} AS tables(table_name, submitted)"),
+        *tally(before.members, before.facts, "before"),
+        *tally(after.members, after.facts, "after"),
+        *tally(*written, "written"),
     ]
     sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("before", "after", "written", "submitted"))
     return (

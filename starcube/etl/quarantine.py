@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from starcube.etl.cleaning import stamp, storable_facts, usable_members
+from starcube.etl.cleaning import oversize_flags, stamp, storable_facts, usable_members
 from starcube.etl.deliveries import landed_facts, landed_members
-from starcube.functions.figures import is_oversize
-from starcube.model import CODES, DIMENSIONS, FACT_HEADERS, MEASURES, RAW_FACTS_SCHEMA, schema_of
+from starcube.functions.text import text_array
+from starcube.model import CODES, DIMENSIONS, FACT_HEADERS, FIGURES, RAW_FACTS_SCHEMA, schema_of
 from starcube.operators.tuning import computed_once
 from starcube.sinks.versions import SnapshotTable
 from starcube.sinks.warehouse import Warehouse
@@ -21,6 +21,13 @@ QUARANTINE_SCHEMA = StructType(
     [*RAW_FACTS_SCHEMA, *schema_of(reason=StringType(), column_name=StringType(), raw_value=StringType())]
 )
 
+# Every reason to set a fact aside, with the column that it concerns, in the order in which they are tried.
+_FAULTS = [
+    *(("null_code", code) for code in CODES),
+    *(("unknown_code", code) for code in CODES),
+    *(("oversize", figure) for figure in FIGURES),
+]
+
 
 def quarantine_table(warehouse: Warehouse) -> SnapshotTable:
     return SnapshotTable(warehouse.spark, f"{warehouse.root}/quarantine", QUARANTINE_SCHEMA)
@@ -36,14 +43,17 @@ def load_with_quarantine(
     """
     warehouse.upsert_members(stamp(usable_members(landed_members(raw_members)), run_at))
     judged = _judge(raw_facts, warehouse.star())
-    warehouse.upsert_facts(stamp(storable_facts(judged.where("fault IS NULL")), run_at))
+    warehouse.upsert_facts(stamp(storable_facts(judged.where("fault = 0")), run_at))
 
     raw_values = ", ".join(f"'{column}', {header.lower()}" for header, column in FACT_HEADERS.items())
     set_aside = (
-        judged.where("fault IS NOT NULL")
-        .select("landed.*", "fault.*")
+        judged.where("fault > 0")
+        .select("landed.*", "fault")
         .distinct()
+        .withColumn("reason", F.element_at(text_array(reason for reason, _ in _FAULTS), F.col("fault")))
+        .withColumn("column_name", F.element_at(text_array(column for _, column in _FAULTS), F.col("fault")))
         .withColumn("raw_value", F.expr(f"map({raw_values})[column_name]"))
+        .drop("fault")
     )
     quarantine = quarantine_table(warehouse)
     earlier = quarantine.read()
@@ -53,20 +63,11 @@ def load_with_quarantine(
 
 
 def _judge(raw_facts: DataFrame, star: Star) -> DataFrame:
-    """Stripped facts with the ``landed`` row and its first ``fault``, which is null for a good fact."""
+    """Stripped facts with the ``landed`` row and the place of its first ``fault`` in ``_FAULTS``; 0 for none."""
     facts = landed_facts(raw_facts.withColumn("landed", F.struct(*RAW_FACTS_SCHEMA.names)))
     for dimension in DIMENSIONS:
         members = star.keys(dimension).withColumn(f"known_{dimension.column}", F.lit(True))
         facts = facts.join(members, dimension.column, "left")
-    faults = [
-        *(("null_code", code, F.isnull(code)) for code in CODES),
-        *(("unknown_code", code, F.isnull(f"known_{code}")) for code in CODES),
-        *(("oversize", each.column, is_oversize(each.column, each.stored_type)) for each in MEASURES),
-    ]
-    first = F.coalesce(
-        *(
-            F.when(applies, F.expr(f"struct('{reason}' AS reason, '{column}' AS column_name)"))
-            for reason, column, applies in faults
-        )
-    )
-    return facts.withColumn("fault", computed_once(first))
+    code_flags = F.array(*map(F.isnull, CODES), *(F.isnull(f"known_{code}") for code in CODES))
+    first = F.array_position(F.concat(code_flags, oversize_flags()), True)
+    return facts.withColumn("fault", computed_once(first.cast("int")))

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcube.model import FIGURES, LOAD_ORDER
+from starcube.functions.figures import ratio
+from starcube.model import FIGURES, LOAD_ORDER, PERIOD
 from starcube.operators.history import version_history
-from starcube.operators.reshape import union_all
+from starcube.operators.reshape import one_row_each, union_all
 from starcube.operators.upsert import collapse
 
 
@@ -31,6 +32,33 @@ def change_feed(stored_facts: DataFrame, delivered_facts: DataFrame) -> DataFram
     )
 
 
+def revision_sizes(stored_facts: DataFrame, delivered_facts: DataFrame) -> DataFrame:
+    """Per period and figure, how far the latest values lie from those first published.
+
+    Only cells stated by more than one source count. A figure is ``revised`` from one number to another,
+    ``filled`` from null or ``withdrawn`` to null; the sizes are those of the revised ones.
+    """
+    statement = ["fact_id", f"struct({PERIOD.column}, {', '.join(FIGURES)}) AS earliest"]
+    statements = union_all([stored_facts.selectExpr(*statement), delivered_facts.selectExpr(*statement, *LOAD_ORDER)])
+    statements = statements.selectExpr("*", "earliest AS latest", "source_id AS first_source")
+    cells = collapse(statements, ["fact_id"], LOAD_ORDER, ["latest", "source_id"], first=["earliest", "first_source"])
+    pairs = ({"measure": F.lit(name), "old": f"earliest.{name}", "new": f"latest.{name}"} for name in FIGURES)
+    return (
+        cells.where("NOT source_id <=> first_source")
+        .select(f"earliest.{PERIOD.column}", one_row_each(pairs))
+        .withColumn("revision", F.expr("nullif(new - old, 0)"))
+        .groupBy(PERIOD.column, "measure")
+        .agg(
+            F.expr("count(*) AS n_restated"),
+            F.expr("count(revision) AS n_revised"),
+            F.expr("count_if(old IS NULL AND new IS NOT NULL) AS n_filled"),
+            F.expr("count_if(old IS NOT NULL AND new IS NULL) AS n_withdrawn"),
+            ratio(F.sum("revision"), F.count("revision")).alias("mean_revision"),
+            ratio(F.sum(F.abs("revision")), F.count("revision")).alias("mean_absolute_revision"),
+        )
+    )
+
+
 def fact_history(stored_facts: DataFrame, delivered_facts: DataFrame) -> DataFrame:
     """Every version of each cell's figures."""
     return _history(stored_facts, delivered_facts, ["fact_id"], FIGURES)

@@ -6,25 +6,24 @@ so a delivery or a code that holds a large share of the rows costs no more than
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcube.etl.cleaning import has_oversize_figure
+from starcube.etl.cleaning import has_oversize_figure, oversize_flags
 from starcube.etl.deliveries import ROWS, Deliveries
-from starcube.functions.figures import is_oversize
-from starcube.functions.text import any_of, look_up, text_array
+from starcube.functions.text import look_up, strip, text_array
 from starcube.model import (
     CODES,
     DIMENSION_TABLES,
     DIMENSIONS,
     FACT_TABLE,
+    FIGURES,
     MAX_KEY_LENGTH,
     MAX_TITLE_LENGTH,
-    MEASURES,
     STAR_TABLES,
 )
-from starcube.operators.reshape import one_row_each, union_all
-from starcube.operators.tuning import computed_once, filter_computed
+from starcube.operators.reshape import union_all
+from starcube.operators.tuning import computed_once
 
 PASSED = "passed"
 
@@ -102,6 +101,7 @@ def fact_report(facts: DataFrame, members: DataFrame) -> DataFrame:
     """For each delivery with facts and each code column: is every code filled and listed by that delivery?"""
     return (
         _per_table(_ledger(_listings(members), _uses(facts)), "used", "facts")
+        .where("n_rows > 0")
         .withColumn("column_name", look_up("table_name", _COLUMN_OF_TABLE))
         .selectExpr(
             "delivery_id",
@@ -144,27 +144,33 @@ def orphan_codes(facts: DataFrame, members: DataFrame, stored_members: DataFrame
 
 def storage_violations(facts: DataFrame, members: DataFrame) -> DataFrame:
     """One row per landed value that its stored column could not hold."""
-    long_codes = {code: ("too_long", F.expr(f"length({code}) > {MAX_KEY_LENGTH}")) for code in CODES}
-    oversize = {each.column: ("oversize", is_oversize(each.column, each.stored_type)) for each in MEASURES}
-    long_texts = {
-        column: ("too_long", F.expr(f"length({column}) > {limit}"))
-        for column, limit in (("member_key", MAX_KEY_LENGTH), ("title", MAX_TITLE_LENGTH))
-    }
-
-    def violations(rows: DataFrame, source_table: str, limits: dict) -> DataFrame:
-        values = one_row_each(
-            {"column_name": F.lit(column), "problem": F.lit(problem), "bad_value": column, "offends": offends}
-            for column, (problem, offends) in limits.items()
-        )
-        return (
-            filter_computed(rows, any_of(offends for _, offends in limits.values()))
-            .select(F.lit(source_table).alias("source_table"), "row_id", "delivery_id", values)
-            .where("offends")
-            .select("source_table", "row_id", "column_name", "delivery_id", "problem", "bad_value")
-        )
+    fact_flags = F.concat(_too_long(dict.fromkeys(CODES, MAX_KEY_LENGTH)), oversize_flags())
+    member_limits = {"member_key": MAX_KEY_LENGTH, "title": MAX_TITLE_LENGTH}
+    in_facts = _flagged_values(facts, "raw_facts", [*CODES, *FIGURES], fact_flags)
+    in_members = _flagged_values(members, "raw_members", list(member_limits), _too_long(member_limits))
+    return in_facts.union(in_members).distinct()
+
 
-    in_facts = violations(facts, "raw_facts", long_codes | oversize)
-    return in_facts.union(violations(members, "raw_members", long_texts)).distinct()
+def _too_long(limits: dict[str, int]) -> Column:
+    return F.array(*(F.length(column) > limit for column, limit in limits.items()))
+
+
+def _flagged_values(rows: DataFrame, source_table: str, columns: list[str], flags: Column) -> DataFrame:
+    return (
+        rows.withColumn("flags", computed_once(flags))
+        .where("array_contains(flags, true)")
+        .select("*", F.posexplode("flags").alias("place", "is_flagged"))
+        .where("is_flagged")
+        .withColumns({"column_name": F.get(text_array(columns), "place"), "text": F.get(F.array(*columns), "place")})
+        .select(
+            F.lit(source_table).alias("source_table"),
+            "row_id",
+            "column_name",
+            "delivery_id",
+            F.when(F.col("column_name").isin(*FIGURES), "oversize").otherwise("too_long").alias("problem"),
+            strip("text").alias("bad_value"),
+        )
+    )
 
 
 def findings(deliveries: Deliveries) -> DataFrame:
@@ -178,6 +184,24 @@ def findings(deliveries: Deliveries) -> DataFrame:
     return deliveries.findings.unionByName(ledger.selectExpr("delivery_id", f"inline(array({entries}))").where("n > 0"))
 
 
+def fault_counts(deliveries: Deliveries) -> DataFrame:
+    """What is wrong with each delivery that fails: per table and ``fault``, its ``stage`` and ``n_faults``.
+
+    Where the layout is at fault nothing else is listed, as a missing column makes every row look wrong.
+    """
+    stage_of = {fault: stage for stage, faults in STAGES.items() for fault in faults}
+    in_layout = F.col("stage") == "layout"
+    return (
+        findings(deliveries)
+        .where(F.col("finding") != ROWS)
+        .groupBy(*_PER_TABLE, F.col("finding").alias("fault"), look_up("finding", stage_of).alias("stage"))
+        .agg(F.sum("n").alias("n_faults"))
+        .withColumn("is_noise", F.bool_or(in_layout).over(Window.partitionBy("delivery_id")) & ~in_layout)
+        .where("NOT is_noise")
+        .drop("is_noise")
+    )
+
+
 def verdicts(deliveries: Deliveries) -> DataFrame:
     """One row per delivery.
 

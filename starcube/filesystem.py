@@ -26,6 +26,10 @@ class Folder:
         matches = self._files.globStatus(self._new_path(self._location, pattern)) or []
         return sorted(match.getPath().toString()[len(self.uri) + 1 :] for match in matches)
 
+    def size_of(self, relative_path: str) -> int:
+        """The bytes in all files under a path inside this folder."""
+        return self._files.getContentSummary(self._new_path(self._location, relative_path)).getLength()
+
 
 class TemporaryFolder(Folder):
     """A folder that this run makes under a new name, and removes again at the latest when Spark ends."""

@@ -45,6 +45,6 @@ def split_fields(record: Column | str, separator: Column | str, pattern: Column
     return F.regexp_extract_all(F.concat(record, separator), pattern, 1)
 
 
-def field_text(field: str) -> str:
-    """SQL for the text of a split field: doubled quotes made single, and null if it is empty."""
-    return f"""if({field} <> '', replace({field}, '""', '"'), NULL)"""
+def field_text(field: Column) -> Column:
+    """The text of a split field: doubled quotes made single, and null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

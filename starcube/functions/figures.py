@@ -1,74 +1,74 @@
-"""Reading figures from text, and exact arithmetic on stored figures.
-
-The parsers take the name of a column that holds stripped text.
-"""
+"""Reading figures from text as it is delivered, padding included, and exact arithmetic on stored figures."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+
+from starcube.functions.text import padded
 
 # A cast alone would also accept texts such as 1d, 0x1p3 and NaN.
-NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 # The publisher's symbols: a dot for a withheld figure, one or two trailing stars on a provisional one.
-WITHHELD = "."
-PROVISIONAL_MARK = r"\*{1,2}\z"
-
-
-def _as_double(text: str) -> str:
-    # Zero times infinity is NaN, which singles out the numbers beyond the range of a double.
-    value = f"try_cast(if({text} RLIKE r'{NUMBER}', {text}, NULL) AS double)"
-    return f"nanvl({value} + 0 * {value}, NULL)"
+WITHHELD = r"\."
+PROVISIONAL_MARK = r"\*{1,2}"
 
 
-def clean_figure(column: str) -> Column:
+def clean_figure(text: Column) -> Column:
     """The text as a double, or null unless it is a plain, finite decimal number."""
-    return F.expr(_as_double(column))
+    value = _digits(text).try_cast("double")
+    # Zero times infinity is NaN, which singles out the numbers beyond the range of a double.
+    return F.nanvl(value + 0 * value, F.lit(None))
 
 
-def stored_figure(column: str, stored_type: DecimalType) -> Column:
-    """The text rounded to its stored type, halves away from zero; null if it is no number or does not fit.
+def rounded_figure(text: Column) -> Column:
+    """The text rounded to two decimals, halves away from zero; null if it is no number or has over 16 whole digits.
 
     The digits are rounded as written, without the detour over a double that would turn 1.005 into 1.00.
     """
     # A decimal cast refuses 0e99 and works through every digit of 1e-999999, though both are plainly zero.
-    return F.expr(f"""
-        CASE WHEN NOT {column} RLIKE r'{NUMBER}' THEN NULL
-             WHEN {_has_exponent(column)} AND abs(try_cast({column} AS double)) < 1e-{stored_type.scale + 1}
-                  THEN CAST(0 AS {stored_type.simpleString()})
-             ELSE try_cast({column} AS {stored_type.simpleString()}) END""")
+    vanishes = _has_exponent(text) & (_magnitude(text) < 0.001)
+    return F.when(vanishes, "0").otherwise(_digits(text)).try_cast("decimal(18,2)")
 
 
-def is_oversize(column: str, stored_type: DecimalType) -> Column:
-    """Whether the text is a number that, once rounded, does not fit its stored type. Never null."""
-    whole_digits = stored_type.precision - stored_type.scale
+def is_oversize(text: Column, whole_digits: Column) -> Column:
+    """Whether the text is a number that, once rounded, has more than ``whole_digits`` before the point. Never null."""
     # Nearly all figures are too short to overflow and are cleared without being parsed.
-    return F.expr(f"""
-        ((octet_length({column}) > {whole_digits} OR {_has_exponent(column)})
-         AND {column} RLIKE r'{NUMBER}'
-         AND abs(try_cast({column} AS double)) BETWEEN 1 AND 1.7976931348623157e308
-         AND try_cast({column} AS {stored_type.simpleString()}) IS NULL) IS TRUE""")
+    may_overflow = (F.octet_length(F.trim(text)) > whole_digits) | _has_exponent(text)
+    fits = F.floor(F.abs(rounded_figure(text))) < F.pow(10, whole_digits)
+    return (may_overflow & is_number(text) & ~fits.eqNullSafe(True)).eqNullSafe(True)
+
+
+def is_number(text: Column, mark: str = "") -> Column:
+    """True if the text is a plain, finite decimal number, followed by the pattern ``mark``; else false or null."""
+    return _magnitude(text, mark) < math.inf
+
+
+def figure_kind(text: Column) -> Column:
+    """What the text is: a ``number``, ``withheld``, ``empty``, a ``provisional`` number or ``junk``."""
+    return (
+        F.when(is_number(text), "number")
+        .when(text.rlike(padded(WITHHELD)), "withheld")
+        .when(text.isNull() | text.rlike(padded("")), "empty")
+        .when(is_number(text, PROVISIONAL_MARK), "provisional")
+        .otherwise("junk")
+    )
 
 
-def _has_exponent(text: str) -> str:
-    return f"(contains({text}, 'e') OR contains({text}, 'E'))"
+def _digits(text: Column, mark: str = "") -> Column:
+    # Unlike regexp_extract this gives null for no match, and casting a null does not cost an exception.
+    return F.get(F.regexp_extract_all(text, F.lit(padded(f"({NUMBER}){mark}")), 1), 0)
 
 
-def figure_kind(column: str) -> Column:
-    """What the text is: ``empty``, ``withheld``, a ``number``, a ``provisional`` number or ``junk``."""
-    unmarked = f"regexp_replace({column}, r'{PROVISIONAL_MARK}', '')"
-    return F.expr(f"""
-        CASE WHEN {column} IS NULL OR {column} = '' THEN 'empty'
-             WHEN {column} = '{WITHHELD}' THEN 'withheld'
-             WHEN {_is_number(column)} THEN 'number'
-             WHEN {_is_number(unmarked)} THEN 'provisional'
-             ELSE 'junk' END""")
+def _magnitude(text: Column, mark: str = "") -> Column:
+    return F.abs(_digits(text, mark).try_cast("double"))
 
 
-def _is_number(text: str) -> str:
-    return f"{text} RLIKE r'{NUMBER}' AND abs(try_cast({text} AS double)) < double('inf')"
+def _has_exponent(text: Column) -> Column:
+    return text.contains("e") | text.contains("E")
 
 
 def rounded_mean(column: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # Unicode white space, no-break spaces and the separators U+001C to U+001F included. None lies above U+3000.
 WHITESPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 _ASCII_WHITESPACE = "".join(filter(str.isascii, WHITESPACE))
+_PADDING = r"[\s\x1c-\x1f\x85\p{Z}]*+"
 
 # What upstream tools write where a member has no value.
 NULL_PLACEHOLDERS = ("", "nan", "None")
@@ -24,6 +25,11 @@ def strip(column: str) -> Column:
     return F.expr(f"btrim(trim({column}), {characters})")
 
 
+def padded(pattern: str) -> str:
+    """A regular expression for the texts that match ``pattern`` as a whole once they are stripped."""
+    return rf"\A{_PADDING}{pattern}{_PADDING}\z"
+
+
 def null_if_placeholder(column: str) -> Column:
     return F.expr(f"if({column} IN {NULL_PLACEHOLDERS}, NULL, {column})")
 

@@ -34,6 +34,10 @@ class Measure:
     def stored_type(self) -> DecimalType:
         return DecimalType(self.precision, 2)
 
+    @property
+    def whole_digits(self) -> int:
+        return self.precision - 2
+
 
 # The publisher's header names with their warehouse names. The order is the one in which fact_id hashes the codes.
 MOTIVE = Dimension("TravelMotives", "dim_travel_motives", "travel_motive_key")
@@ -55,6 +59,7 @@ MEASURES = (
 
 FACT_TABLE = "fact_mobility"
 DIMENSION_TABLES = tuple(dimension.table for dimension in DIMENSIONS)
+DIMENSION_HEADERS = tuple(dimension.header for dimension in DIMENSIONS)
 STAR_TABLES = (*DIMENSION_TABLES, FACT_TABLE)
 CODES = tuple(dimension.column for dimension in DIMENSIONS)
 FIGURES = tuple(measure.column for measure in MEASURES)
@@ -67,6 +72,7 @@ MEMBER_HEADERS = {"Key": "member_key", "Title": "title", "Description": "descrip
 # Later records overwrite earlier ones. source_id is the row_id of a landed row or the export_id of a file.
 LOAD_ORDER = ("issued_at", "source_id", "record_no")
 
+FACT_ID_LENGTH = 32
 MAX_KEY_LENGTH = 20
 MAX_TITLE_LENGTH = 255
 

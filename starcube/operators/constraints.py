@@ -1,7 +1,9 @@
-"""Table constraints as checks, since Parquet files enforce none of them."""
+"""Checks of a table's columns and types, and a profile of how they are filled."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -10,27 +12,20 @@ class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
-def missing_columns(rows: DataFrame, declared: StructType) -> list[str]:
-    return [name for name in declared.names if name not in rows.columns]
-
-
-def mistyped_columns(rows: DataFrame, declared: StructType) -> list[str]:
-    """The declared columns that are there with another type. Nothing is coerced: an int is no double."""
-    return [
-        field.name
-        for field in declared
-        if field.name in rows.columns and rows.schema[field.name].dataType != field.dataType
-    ]
+def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> DataFrame:
+    """Return ``rows`` if they have all of the named columns. Extra columns are allowed."""
+    present = set(rows.columns)
+    if missing := [name for name in names if name not in present]:
+        raise SchemaError(f"{table} lacks {', '.join(missing)}")
+    return rows
 
 
 def require_schema(rows: DataFrame, declared: StructType, table: str) -> DataFrame:
-    """Return ``rows`` if they have all declared columns with their types. Extra columns are allowed."""
-    problems = [f"{name} is missing" for name in missing_columns(rows, declared)] + [
-        f"{name} is {rows.schema[name].dataType.simpleString()}, not {declared[name].dataType.simpleString()}"
-        for name in mistyped_columns(rows, declared)
-    ]
-    if problems:
-        raise SchemaError(f"{table}: {'; '.join(problems)}")
+    """Return ``rows`` if they have all declared columns with their types. Nothing is coerced: an int is no bigint."""
+    found = dict(require_columns(rows, declared.names, table).dtypes)
+    wanted = {field.name: field.dataType.simpleString() for field in declared}
+    if mistyped := [f"{name} is {found[name]}, not {kind}" for name, kind in wanted.items() if found[name] != kind]:
+        raise SchemaError(f"in {table}, {'; '.join(mistyped)}")
     return rows
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starcube.operators.ordered import running_total
 from starcube.scratch import materialize
 
+# A key counts as hot if it has more rows than an average task, within these bounds.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 25_000, 1_000_000
 _SAMPLED_ROWS_PER_TASK = 1_000
 
 
@@ -18,7 +20,7 @@ def version_history(
     keys: Sequence[str],
     order: Sequence[str],
     tracked: Sequence[str],
-    rows_per_task: int = 1_000_000,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """One row per key and ``version_no``, with the ``tracked`` columns, ``valid_from`` and ``valid_to``.
 
@@ -26,14 +28,16 @@ def version_history(
     ``states`` must have a filled ``valid_from``. Keys with more than about ``rows_per_task`` states are cut into
     consecutive slices that different tasks work on.
     """
-    log = materialize(
-        states.select(*keys, F.struct(*order).alias("position"), F.struct(*tracked).alias("state"), "valid_from"),
-        "states",
+    log = materialize(states.select(*dict.fromkeys([*keys, *order, *tracked, "valid_from"])), "states").select(
+        *keys, F.struct(*order).alias("position"), F.struct(*tracked).alias("state"), "valid_from"
     )
-    hot_keys, hot_rows = _hot_keys(log, keys, rows_per_task)
+    n_rows = log.count()
+    average = n_rows // int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_task = rows_per_task or min(max(average, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
+    hot_keys, hot_rows = _hot_keys(log, keys, rows_per_task) if n_rows > rows_per_task else (None, 0)
     if hot_rows:
         ordinary = _versions(log.join(hot_keys, list(keys), "left_anti"), keys)
-        sliced = _sliced_versions(log.join(hot_keys, list(keys), "left_semi"), keys, hot_rows // rows_per_task + 1)
+        sliced = _sliced_versions(log.join(hot_keys, list(keys), "left_semi"), keys, 2 * hot_rows // rows_per_task)
         versions = ordinary.unionByName(sliced.select(*ordinary.columns))
     else:
         versions = _versions(log, keys)
@@ -45,12 +49,11 @@ def _hot_keys(log: DataFrame, keys: Sequence[str], rows_per_task: int) -> tuple[
 
     They are estimated from a sample. A key that is misjudged takes the other route, to the same result.
     """
-    if log.count() <= rows_per_task:
-        return None, 0
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    counts = log.sample(fraction, seed=0).groupBy(*keys).count()
-    hot = materialize(counts.where(F.col("count") > rows_per_task * fraction), "hot_keys")
-    return hot.drop("count"), int((hot.agg(F.sum("count")).first()[0] or 0) / fraction)
+    counts = log.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    hot = counts.where(F.col("count") > rows_per_task * fraction)
+    n_sampled = hot.agg(F.sum("count")).first()[0]
+    return (materialize(hot.drop("count"), "hot_keys"), int(n_sampled / fraction)) if n_sampled else (None, 0)
 
 
 def _versions(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,7 +66,9 @@ def _versions(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _sliced_versions(log: DataFrame, keys: Sequence[str], n_slices: int) -> DataFrame:
-    sliced = materialize(log.repartitionByRange(n_slices, *keys, "position").withColumn("slice", F.spark_partition_id()))
+    # Copies of one state could not be cut apart, so they are folded first.
+    in_ranges = materialize(log.distinct()).repartitionByRange(n_slices, *keys, "position")
+    sliced = materialize(in_ranges.withColumn("slice", F.spark_partition_id()))
     starts = materialize(_neighbour(sliced, keys, "state", -1, "previous").where("NOT state <=> previous"))
     with_ends = _neighbour(starts, keys, "valid_from", 1, "valid_to")
     return running_total(with_ends, keys, "slice", ["position"], F.lit(1), "version_no")

@@ -1,4 +1,4 @@
-"""Stacking tables on each other and turning columns into rows."""
+"""Stacking tables on each other, and turning columns into rows and arrays into columns."""
 
 from __future__ import annotations
 
@@ -14,6 +14,16 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
+def with_elements(rows: DataFrame, values: Column, names: Iterable[str]) -> DataFrame:
+    """Add or replace one column per name, filled from the array ``values`` in order.
+
+    A long expression is best applied to many columns as one ``transform`` over an array. Spelt out per column,
+    it is compiled into a method of over 8,000 bytes, which the JVM only interprets, at a third of the speed.
+    """
+    elements = {name: F.expr(f"_values[{place}]") for place, name in enumerate(names)}
+    return rows.withColumn("_values", values).withColumns(elements).drop("_values")
+
+
 def one_row_each(variants: Iterable[Mapping[str, Column | str]]) -> Column:
     """A generator for ``select`` that gives one row per variant. A variant maps output names to columns."""
     structs = (

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a file scan out over all cores if it has fewer partitions than that. Larger scans are not shuffled."""
+def spread(scan: DataFrame, key: Column | str) -> DataFrame:
+    """Deal a file scan out over all cores if it would leave most of them idle. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def computed_once(value: Column) -> Column:
@@ -22,15 +22,6 @@ def computed_once(value: Column) -> Column:
     return F.when(F.expr("spark_partition_id() >= 0"), value)
 
 
-def out_of_line(value: Column) -> Column:
-    """``value``, compiled into a method of its own, as Spark does for an expression that a projection uses twice.
-
-    Otherwise parsing a dozen columns ends up in one method of over 8,000 bytes. The JVM does not compile
-    a method of that size but interprets it, at about half the speed.
-    """
-    return F.greatest(value, value)
-
-
 def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """``rows.where(condition)`` for a long condition on columns that are expensive to compute."""
-    return rows.withColumn("_keep", out_of_line(condition) & computed_once(F.lit(True))).where("_keep").drop("_keep")
+    """``rows.where(condition)`` for a condition on columns that are expensive to compute."""
+    return rows.withColumn("_keep", computed_once(condition)).where("_keep").drop("_keep")

@@ -1,7 +1,7 @@
 """The results of the jobs in ``files``, stated in DuckDB SQL."""
 
 from starcube.model import FACT_HEADERS, FIGURES, MEMBER_HEADERS
-from starcube.plans.inputs_sql import ALL_CODES, field, number, strip, with_inputs
+from starcube.plans.inputs_sql import ALL_CODES, code_rows, field, number, strip, with_inputs
 
 
 def _text(header: str) -> str:
@@ -61,6 +61,37 @@ CHECK_REQUIRED_COLUMNS = with_inputs(f"""
     UNION ALL SELECT *, 'extra' FROM (FROM found EXCEPT FROM expected)
     WHERE table_name IS NOT NULL AND column_name IS NOT NULL""")
 
+EXPORT_FAULTS = with_inputs(f"""
+    WITH expected AS (SELECT export_id, section_name, table_name, {list(MEMBER_HEADERS)} AS names, true AS may_be_absent
+                      FROM export_files, dimension_sections
+                      UNION ALL SELECT export_id, '', 'fact_mobility', {list(FACT_HEADERS)}, facts_text IS NULL
+                      FROM export_files),
+         found AS (SELECT export_id, coalesce(section_name, '') AS section_name, status, header
+                   FROM file_tables WHERE status <> 'repeat'),
+         in_layout AS (
+             SELECT export_id, table_name, 'layout' AS stage,
+                    CASE WHEN status IS NULL AND may_be_absent THEN 'absent'
+                         WHEN status IS DISTINCT FROM 'ok' THEN 'broken'
+                         WHEN NOT list_has_all(header, names) THEN 'missing_columns' END AS fault
+             FROM expected LEFT JOIN found USING (export_id, section_name)),
+         in_content AS (
+             SELECT export_id, table_name, 'dimensions',
+                    unnest([if(member_key IS NULL, 'null_keys', NULL), if(title IS NULL, 'null_titles', NULL)])
+             FROM exported_members
+             UNION ALL SELECT export_id, table_name, 'dimensions', 'repeated_keys' FROM exported_members
+                       GROUP BY export_id, table_name, member_key HAVING count(member_key) > 1
+             UNION ALL SELECT export_id, table_name, 'facts', if(member_key IS NULL, 'null_codes', 'unknown_codes')
+                       FROM ({code_rows("exported_facts")})
+                       ANTI JOIN exported_members USING (export_id, table_name, member_key)
+             UNION ALL SELECT export_id, table_name, 'storage', unnest([if(length(member_key) > 20, 'long_keys', NULL),
+                                                                        if(length(title) > 255, 'long_titles', NULL)])
+                       FROM exported_members
+             UNION ALL SELECT export_id, 'fact_mobility', 'storage', 'oversize_figures'
+                       FROM exported_facts WHERE is_oversize)
+    SELECT export_id, table_name, fault, stage, count(*) AS n_faults
+    FROM (FROM in_layout UNION ALL FROM in_content WHERE export_id IN (FROM well_laid_out))
+    WHERE fault IS NOT NULL GROUP BY ALL""")
+
 DATASET_CATALOG = with_inputs(rf"""
     SELECT dataset_id, count(*) OVER (PARTITION BY dataset_id) AS n_exports, export_id AS latest_export_id,
            {_text("Title")} AS title, {_text("Frequency")} AS frequency,

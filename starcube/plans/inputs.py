@@ -11,7 +11,7 @@ from starcube.etl.cleaning import usable_facts, usable_members
 from starcube.etl.deliveries import Deliveries, from_landed_rows, landed_facts, landed_members
 from starcube.scratch import scratch_path
 from starcube.sinks.warehouse import Warehouse
-from starcube.sources.archive import restore_export_folder
+from starcube.sources.archive import export_folder
 from starcube.sources.exports import Exports, read_export_folder
 from starcube.sources.tables import read_raw_facts, read_raw_members, read_star
 
@@ -19,9 +19,8 @@ from starcube.sources.tables import read_raw_facts, read_raw_members, read_star
 DEFAULT_RUN_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
 
-def archived_exports(spark: SparkSession, data_dir: str) -> Exports:
-    """The archived exports, restored to a folder and read from there."""
-    return read_export_folder(spark, restore_export_folder(spark, data_dir))
+def delivered_exports(spark: SparkSession, data_dir: str) -> Exports:
+    return read_export_folder(spark, export_folder(spark, data_dir))
 
 
 def landed_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:

@@ -93,7 +93,7 @@ def code_rows(facts: str) -> str:
     )
 
 
-def _upserted_facts(delivered: str) -> str:
+def upserted_facts(delivered: str) -> str:
     keys = ", ".join(f"coalesce(s.{code}, d.{code}) AS {code}" for code in CODES)
     figures = ", ".join(f"if(d.source_id IS NULL, s.{name}, d.{name}) AS {name}" for name in FIGURES)
     return f"""
@@ -102,7 +102,7 @@ def _upserted_facts(delivered: str) -> str:
         FROM fact_mobility s FULL JOIN ({latest(delivered, "fact_id")}) d USING (fact_id)"""
 
 
-def _upserted_members(delivered: str) -> str:
+def upserted_members(delivered: str) -> str:
     return f"""
         SELECT table_name, member_key, title, description, {RUN_TIME} AS ingested_at, source_id
         FROM ({latest(delivered, "table_name, member_key")})
@@ -137,8 +137,8 @@ _TABLES = {
         "distinct_members",
         "distinct_facts",
     ),
-    "facts_after_landing": _upserted_facts("usable_facts"),
-    "members_after_landing": _upserted_members("usable_members"),
+    "facts_after_landing": upserted_facts("usable_facts"),
+    "members_after_landing": upserted_members("usable_members"),
     "file_lines": r"""
         SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
         FROM (SELECT export_id, kind, sep, regexp_split_to_array(regexp_replace(text, '^\x{feff}', ''), '\r\n|\r|\n')
@@ -197,8 +197,8 @@ _TABLES = {
         WHERE verdict = 'passed'""",
     "loaded_facts": "SELECT * FROM exported_facts SEMI JOIN loaded_exports USING (delivery_id)",
     "loaded_members": "SELECT * FROM exported_members SEMI JOIN loaded_exports USING (delivery_id)",
-    "facts_after_exports": _upserted_facts("loaded_facts"),
-    "members_after_exports": _upserted_members("loaded_members"),
+    "facts_after_exports": upserted_facts("loaded_facts"),
+    "members_after_exports": upserted_members("loaded_members"),
 }
 
 

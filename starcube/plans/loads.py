@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +12,15 @@ from starcube.analytics.standard_reports import all_reports
 from starcube.analytics.views import member_usage
 from starcube.etl import loading, revisions
 from starcube.etl.attributes import load_attributes
-from starcube.etl.cleaning import stamp
-from starcube.etl.deliveries import from_exports, landed_members
+from starcube.etl.cleaning import instant, stamp, usable_facts, usable_members
+from starcube.etl.deliveries import from_exports, landed_facts, landed_members
 from starcube.etl.quarantine import load_with_quarantine
 from starcube.etl.totals import TripTotals
 from starcube.model import LOAD_ORDER, MODE, MOTIVE, PERIOD, REGION
 from starcube.operators.upsert import upsert
 from starcube.plans.inputs import (
     DEFAULT_RUN_TIME,
-    archived_exports,
+    delivered_exports,
     continued_warehouse,
     landed_deliveries,
     unused_namespace,
@@ -38,7 +38,7 @@ def etl_run(
     spark: SparkSession, data_dir: str, target: str | None = None, run_at: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Read, clean, validate and upsert every export, and report what was loaded."""
-    deliveries = from_exports(archived_exports(spark, data_dir))
+    deliveries = from_exports(delivered_exports(spark, data_dir))
     return loading.export_outcomes(loading.load(deliveries, continued_warehouse(spark, data_dir, target), run_at))
 
 
@@ -46,7 +46,7 @@ def etl_restart(
     spark: SparkSession, data_dir: str, target: str | None = None, run_at: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Rehearse a recovery: stop a load after its dimensions, run it again, and return the fact table."""
-    deliveries = from_exports(archived_exports(spark, data_dir))
+    deliveries = from_exports(delivered_exports(spark, data_dir))
     stopped = continued_warehouse(spark, data_dir, target)
     stopped.upsert_members(loading.validate(deliveries, run_at).members)
 
@@ -73,7 +73,7 @@ def warehouse_rebuild(
     """Rebuild the star from nothing by replaying every export, and return its members with their number of facts."""
     warehouse = Warehouse(spark, target or scratch_path(spark, "warehouse"), namespace=unused_namespace())
     warehouse.create()
-    loading.load(from_exports(archived_exports(spark, data_dir)), warehouse, run_at)
+    loading.load(from_exports(delivered_exports(spark, data_dir)), warehouse, run_at)
     return member_usage(warehouse.star())
 
 
@@ -83,7 +83,7 @@ def load_and_report(
     """Go from files to answers: create the schema, load the exports, then run the four standard reports."""
     warehouse = continued_warehouse(spark, data_dir, target, unused_namespace())
     warehouse.create()
-    loading.load(from_exports(archived_exports(spark, data_dir)), warehouse, run_at)
+    loading.load(from_exports(delivered_exports(spark, data_dir)), warehouse, run_at)
     return all_reports(warehouse.star())
 
 
@@ -92,11 +92,7 @@ def landed_delivery_load(
 ) -> DataFrame:
     """Validate the landed deliveries, upsert those that pass, and summarise the load per table."""
     warehouse = continued_warehouse(spark, data_dir, target)
-    before = warehouse.star()
-    batch = loading.validate(landed_deliveries(spark, data_dir), run_at)
-    member_changes = warehouse.upsert_members(batch.members)
-    fact_changes = warehouse.upsert_facts(batch.facts)
-    return loading.upsert_summary(before, warehouse.star(), member_changes, fact_changes)
+    return loading.load_with_summary(landed_deliveries(spark, data_dir), warehouse, run_at)
 
 
 def upsert_dimensions(
@@ -163,7 +159,7 @@ def quarantine_load(
 
 def schema_evolution_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the additional columns that fact files bring, and return them per cell."""
-    return load_attributes(archived_exports(spark, data_dir), continued_warehouse(spark, data_dir, target))
+    return load_attributes(delivered_exports(spark, data_dir), continued_warehouse(spark, data_dir, target))
 
 
 def report_incremental_refresh(
@@ -191,6 +187,20 @@ def fact_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.fact_history(read_star(spark, data_dir).facts, usable_landed_facts(spark, data_dir))
 
 
+def revision_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often and how far figures move after their first publication, and so how far to trust new ones."""
+    return revisions.revision_sizes(read_star(spark, data_dir).facts, usable_landed_facts(spark, data_dir))
+
+
+def reports_as_of(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 4, 1, tzinfo=UTC)) -> DataFrame:
+    """Reproduce the four standard reports as they stood once the deliveries issued before ``as_of`` were loaded."""
+    past = continued_warehouse(spark, data_dir)
+    was_issued = F.col("issued_at") < instant(as_of)
+    past.upsert_members(usable_members(landed_members(read_raw_members(spark, data_dir).where(was_issued))))
+    past.upsert_facts(usable_facts(landed_facts(read_raw_facts(spark, data_dir).where(was_issued))))
+    return all_reports(past.star())
+
+
 def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every wording that each member has had."""
     return revisions.member_history(read_star(spark, data_dir).members, usable_landed_members(spark, data_dir))

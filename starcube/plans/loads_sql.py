@@ -2,7 +2,17 @@
 
 from starcube.model import DIMENSION_TABLES, DIMENSIONS, FACT_HEADERS, FIGURES, MEASURES, STAR_SCHEMAS
 from starcube.plans import reports_sql
-from starcube.plans.inputs_sql import ALL_CODES, ALL_FIGURES, code_rows, latest, strip, total, with_inputs
+from starcube.plans.inputs_sql import (
+    ALL_CODES,
+    ALL_FIGURES,
+    code_rows,
+    latest,
+    strip,
+    total,
+    upserted_facts,
+    upserted_members,
+    with_inputs,
+)
 
 ETL_RUN = with_inputs("""
     SELECT export_id, if(verdict IS NULL, 'rejected', 'loaded') AS status,
@@ -24,16 +34,25 @@ WAREHOUSE_REBUILD = with_inputs(f"""
     FROM ({latest("loaded_members", "table_name, member_key")})
     LEFT JOIN ({code_rows("cells")}) USING (table_name, member_key) GROUP BY ALL""")
 
-_UPDATED_DIMENSIONS = ", ".join(
-    f"{table} AS (FROM members_after_exports WHERE table_name = '{table}')" for table in DIMENSION_TABLES
+
+def _all_reports(facts: str, members: str) -> str:
+    dimensions = ", ".join(f"{table} AS (FROM members WHERE table_name = '{table}')" for table in DIMENSION_TABLES)
+    return with_inputs(f"""
+        WITH facts AS ({facts}), members AS ({members})
+        FROM (WITH fact_mobility AS (FROM facts), {dimensions}
+              SELECT 'q1' AS report, travel_mode AS label_1, urbanization_level AS label_2, '' AS label_3,
+                     '' AS label_4, total_trips AS amount FROM ({reports_sql.SHOPPING_TRIPS})
+              UNION ALL SELECT 'q2', * FROM ({reports_sql.WEST_BIKE_KM})
+              UNION ALL SELECT 'q3', travel_reason, '', '', '', total_trips FROM ({reports_sql.RARE_MOTIVES})
+              UNION ALL SELECT 'q4', year, '', '', '', avg_trips FROM ({reports_sql.EDUCATION_AVG_TRIPS}))""")
+
+
+LOAD_AND_REPORT = _all_reports("FROM facts_after_exports", "FROM members_after_exports")
+
+_BEFORE_APRIL = "WHERE issued_at < TIMESTAMPTZ '2024-04-01 00:00:00+00'"
+REPORTS_AS_OF = _all_reports(
+    upserted_facts(f"(FROM usable_facts {_BEFORE_APRIL})"), upserted_members(f"(FROM usable_members {_BEFORE_APRIL})")
 )
-LOAD_AND_REPORT = with_inputs(f"""
-    WITH fact_mobility AS (FROM facts_after_exports), {_UPDATED_DIMENSIONS}
-    SELECT 'q1' AS report, travel_mode AS label_1, urbanization_level AS label_2, '' AS label_3, '' AS label_4,
-           total_trips AS amount FROM ({reports_sql.SHOPPING_TRIPS})
-    UNION ALL SELECT 'q2', * FROM ({reports_sql.WEST_BIKE_KM})
-    UNION ALL SELECT 'q3', travel_reason, '', '', '', total_trips FROM ({reports_sql.RARE_MOTIVES})
-    UNION ALL SELECT 'q4', year, '', '', '', avg_trips FROM ({reports_sql.EDUCATION_AVG_TRIPS})""")
 
 LANDED_DELIVERY_LOAD = with_inputs("""
     WITH submitted AS (
@@ -125,3 +144,19 @@ def _history(stored: str, delivered: str, keys: str, tracked: str) -> str:
 FACT_REVISION_HISTORY = _history("fact_mobility", "usable_facts", "fact_id", ALL_FIGURES)
 
 DIMENSION_HISTORY = _history("stored_members", "usable_members", "table_name, member_key", "title, description")
+
+_OLD_AND_NEW = " UNION ALL ".join(
+    f"SELECT a.period_key, '{name}' AS measure, a.{name} AS old, b.{name} AS new "
+    "FROM statements a JOIN statements b USING (fact_id) WHERE a.place = 1 AND b.place = b.n AND b.n > 1"
+    for name in FIGURES
+)
+REVISION_ANALYSIS = with_inputs(f"""
+    WITH statements AS (
+        SELECT *, row_number() OVER (PARTITION BY fact_id ORDER BY issued_at NULLS FIRST, row_id) AS place,
+               count(*) OVER (PARTITION BY fact_id) AS n
+        FROM (FROM fact_mobility UNION ALL BY NAME FROM usable_facts))
+    SELECT period_key, measure, count(*) AS n_restated, count(*) FILTER (WHERE old <> new) AS n_revised,
+           count(new) FILTER (WHERE old IS NULL) AS n_filled, count(old) FILTER (WHERE new IS NULL) AS n_withdrawn,
+           avg(new - old) FILTER (WHERE old <> new) AS mean_revision,
+           avg(abs(new - old)) FILTER (WHERE old <> new) AS mean_absolute_revision
+    FROM ({_OLD_AND_NEW}) GROUP BY ALL""")

@@ -13,7 +13,7 @@ from starcube.model import PERIOD, REGION
 from starcube.plans.inputs import continued_warehouse
 from starcube.scratch import scratch_path
 from starcube.sinks.keyed_table import KeyedTable
-from starcube.sources.archive import restore_export_folder
+from starcube.sources.archive import export_folder
 from starcube.sources.tables import read_star
 from starcube.streaming.archive import archive_fact_stream, fact_archive
 from starcube.streaming.quality import ForeignKeyWatch, daily_quality_table, monitor_quality
@@ -26,7 +26,7 @@ def stream_export_ingest(spark: SparkSession, data_dir: str, target: str | None
     """Load exports as they arrive in a folder, and sum up the fact table per region and period."""
     target, options = _workplace(spark, target, "exports")
     warehouse = continued_warehouse(spark, data_dir, target)
-    watch_export_folder(restore_export_folder(spark, data_dir), warehouse, options).awaitTermination()
+    watch_export_folder(export_folder(spark, data_dir), warehouse, options).awaitTermination()
     cells = warehouse.facts.read().groupBy(REGION.column, PERIOD.column)
     return cells.agg(F.count("*").alias("n_facts"), total("trips_yearly", "total_trips"))
 

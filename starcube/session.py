@@ -20,3 +20,8 @@ SETTINGS = {
 def session_builder(app_name: str = "starcube") -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and partition counts are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -46,6 +46,12 @@ class Namespace:
             self.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION {sql_text(location)}")
             self.spark.sql(f"{alter} {partition} SET LOCATION {sql_text(location)}")
 
+    def create_view(self, source: Namespace, table: str, columns: Mapping[str, str]) -> None:
+        """Show a table of another namespace in this one. ``columns`` maps its columns to their names in the view."""
+        renamed = ", ".join(f"{_identifier(column)} AS {_identifier(name)}" for column, name in columns.items())
+        query = f"SELECT {renamed} FROM {source._qualified(table)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(table)} AS {query}")
+
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampType
 
@@ -16,18 +16,22 @@ from starcube.sinks.versions import VersionedTable, empty_table
 LINEAGE = schema_of(issued_at=TimestampType(), source_id=LongType(), version=LongType(), n_records=LongType())
 _AGE = ("issued_at", "source_id")
 _CHANGES, _MERGED = "changes", "merged"
+_HASHED = "md5-"
 
 
 class KeyedTable(VersionedTable):
     """A table in which, per key, the row that is last in load order wins, in whatever order the rows are written.
 
-    An upsert reduces its rows to a change set with one row per key, and merges that into the partitions that it
+    An upsert reduces its rows to a change set with one row per key, and joins that to the partitions that it
     touches. Other partitions stay in the folders of earlier writes. Streams ``enqueue`` change sets, at a cost that
     does not depend on the size of the table, and merge many of them at once; reads apply those still pending.
 
     ``base`` reads the rows from before the first write. They stay where they are and are never changed.
     """
 
+    # The keys of change sets up to this size on disk are broadcast, which spares the stored rows a shuffle.
+    max_broadcast_bytes = 8 * 1024 * 1024
+
     def __init__(
         self,
         spark: SparkSession,
@@ -47,17 +51,12 @@ class KeyedTable(VersionedTable):
         self._base = base
 
     def read(self) -> DataFrame:
-        return self.read_with_lineage().select(*self.columns)
+        return self.read_with_lineage().drop(*LINEAGE.names)
 
     def read_with_lineage(self) -> DataFrame:
         merged, pending = self._state()
         stored = self._read(self._partition_folders(merged).values()) if merged else self._base_rows()
-        if not pending:
-            return stored
-        # Split like this, the stored rows need no shuffle as long as the pending keys are few enough to broadcast.
-        pending_keys = self._read(pending).select(*self._keys)
-        changed = self._apply(stored.join(pending_keys, self._keys, "left_semi"), self._combine(pending))
-        return changed.unionByName(stored.join(pending_keys, self._keys, "left_anti"))
+        return self._apply_pending(stored, pending) if pending else stored
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Upsert rows that have the table's columns and those of the load order. Returns the change set."""
@@ -65,9 +64,17 @@ class KeyedTable(VersionedTable):
             changes = self.enqueue(rows)
             self.merge_pending()
             return changes
-        self._write_merged(self._base_rows(), self._change_set(rows))
+        self._write_merged(self._apply(self._base_rows(), self._change_set(rows)))
         return self.read_with_lineage().where("version IS NOT NULL")
 
+    def copy_from(self, rows: DataFrame) -> None:
+        """Upsert another table's rows, which have unique keys. They count as older than any delivery."""
+        rows = rows.selectExpr(*self.columns, "timestamp(NULL) AS issued_at", "bigint(NULL) AS source_id")
+        if self._base or self.versions():
+            self.upsert(rows.withColumn("record_no", F.lit(0)))
+        else:
+            self._write_merged(rows.selectExpr("*", f"{self._next_number()}L AS version", "1L AS n_records"))
+
     def enqueue(self, rows: DataFrame) -> DataFrame:
         """Like ``upsert``, but leaves the change set pending."""
         return self._read([self._write(self._change_set(rows), _CHANGES)])
@@ -77,18 +84,18 @@ class KeyedTable(VersionedTable):
         merged, pending = self._state()
         if len(pending) < max(at_least, 1):
             return False
-        if merged:
-            folders = self._partition_folders(merged)
-            stored = self._read(folders[value] for value in self._touched(self._read(pending), folders))
-        else:
-            stored = self._base_rows()
-        self._write_merged(stored, self._combine(pending))
+        stored = self._read(self._touched_folders(merged, pending)) if merged else self._base_rows()
+        self._write_merged(self._apply_pending(stored, pending))
         return True
 
     def partition_locations(self) -> dict[str, str]:
         """Where each partition's merged rows are now, by the value of the partition column."""
+
+        def value_of(name: str, folder: str) -> str:
+            return self._read([folder]).first()[self._partition_by] if name.startswith(_HASHED) else name
+
         folders = self._partition_folders(self._state()[0])
-        return {value: f"{self.folder.uri}/{folder}" for value, folder in folders.items()}
+        return {value_of(name, folder): f"{self.folder.uri}/{folder}" for name, folder in folders.items()}
 
     def superseded_locations(self) -> list[str]:
         """The folders that no new read will use. A retention job may remove them once older reads have ended."""
@@ -99,25 +106,40 @@ class KeyedTable(VersionedTable):
         return [f"{self.folder.uri}/{folder}" for folder in sorted({*partitions, *change_sets} - live)]
 
     def _state(self) -> tuple[list[str], list[str]]:
+        """The completed merges, and the change sets written since the last of them."""
         versions = self.versions()
         merged = [version for version in versions if version.endswith(_MERGED)]
         return merged, [version for version in versions if not merged or version > merged[-1]]
 
     def _partition_folders(self, merged: Sequence[str]) -> dict[str, str]:
+        """The latest folder of every partition, by its name."""
         latest = {}
         for folder in self.folder.glob(f"*-{_MERGED}/partition=*"):
             version, name = folder.split("/partition=")
             if version in merged:
-                latest[bytes.fromhex(name[1:]).decode() if name.startswith("-") else name] = folder
+                latest[name] = folder
         return latest
 
-    def _touched(self, changes: DataFrame, folders: dict[str, str]) -> list[str]:
-        """The stored partitions that ``changes`` insert into or update. A stored row never changes partition."""
-        values = changes.select(self._partition_by)
-        if self._partition_by not in self._keys:
-            stored = self._read(folders.values())
-            values = values.union(stored.join(changes, self._keys, "left_semi").select(self._partition_by))
-        return [value for (value,) in values.where(F.col(self._partition_by).isin(*folders)).distinct().collect()]
+    def _touched_folders(self, merged: Sequence[str], pending: Sequence[str]) -> list[str]:
+        """The stored partitions that the change sets insert into or update."""
+        folders, changes = self._partition_folders(merged), self._read(pending)
+
+        def folders_of(rows: DataFrame) -> list[str]:
+            names = rows.select(self._partition_name()).distinct().where(F.col("partition").isin(*folders))
+            return [folders[row.partition] for row in names.take(len(folders))]
+
+        touched = folders_of(changes)
+        others = set(folders.values()) - set(touched)
+        if others and self._partition_by not in self._keys:
+            # A stored row stays in its partition even if a change to it names another one.
+            touched += folders_of(self._read(others).join(changes, self._keys, "left_semi"))
+        return touched
+
+    def _partition_name(self) -> Column:
+        # Values that would not survive as a folder name, the empty text among them, are hashed.
+        value = F.col(self._partition_by)
+        name = F.when(value.rlike(r"\A[A-Za-z0-9]\w{0,63}\z"), value).otherwise(F.concat(F.lit(_HASHED), F.md5(value)))
+        return name.alias("partition")
 
     def _base_rows(self) -> DataFrame:
         nothing = empty_table(self.spark, self.schema)
@@ -127,17 +149,18 @@ class KeyedTable(VersionedTable):
         numbered = rows.withColumn("version", F.expr(f"{self._next_number()}L"))
         return collapse(numbered, self._keys, LOAD_ORDER, [*self._fixed, *self._updated])
 
-    def _combine(self, pending: Sequence[str]) -> DataFrame:
+    def _apply_pending(self, stored: DataFrame, pending: Sequence[str]) -> DataFrame:
         changes = self._read(pending)
-        if len(pending) == 1:
-            return changes
-        return collapse(changes, self._keys, [*_AGE, "version"], [*self._fixed, *self._updated])
+        if len(pending) > 1:
+            changes = collapse(changes, self._keys, [*_AGE, "version"], [*self._fixed, *self._updated])
+        if sum(map(self.folder.size_of, pending)) > self.max_broadcast_bytes:
+            return self._apply(stored, changes)
+        changed_keys = F.broadcast(self._read(pending).select(*self._keys))
+        changed = self._apply(stored.join(changed_keys, self._keys, "left_semi"), changes)
+        return changed.unionByName(stored.join(changed_keys, self._keys, "left_anti"))
 
     def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return apply_changes(stored, changes, self._keys, [*self._updated, "n_records"], unless_older=_AGE)
 
-    def _write_merged(self, stored: DataFrame, changes: DataFrame) -> None:
-        # Values that would not survive as a folder name, the empty text among them, are spelt in hexadecimal.
-        value = self._partition_by
-        name = F.expr(rf"if({value} RLIKE r'\A[A-Za-z0-9]\w*\z', {value}, concat('-', hex({value})))")
-        self._write(self._apply(stored, changes).withColumn("partition", name), _MERGED, partition_by="partition")
+    def _write_merged(self, rows: DataFrame) -> None:
+        self._write(rows.select("*", self._partition_name()), _MERGED, partition_by="partition")

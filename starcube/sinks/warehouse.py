@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcube.model import (
     DIMENSION_SCHEMA,
@@ -14,6 +15,7 @@ from starcube.model import (
     FIGURES,
     MEMBERS_SCHEMA,
     PERIOD,
+    STAR_SCHEMAS,
     STAR_TABLES,
     CodeBook,
 )
@@ -44,6 +46,11 @@ class StarStore(Protocol):
     def star(self) -> Star: ...
 
 
+def with_audit_time(rows: DataFrame) -> DataFrame:
+    """``ingested_at`` defaults to the time of writing."""
+    return rows if "ingested_at" in rows.columns else rows.withColumn("ingested_at", F.current_timestamp())
+
+
 class Warehouse:
     """A star schema under ``root``.
 
@@ -87,6 +94,14 @@ class Warehouse:
         self._publish_members()
         self._publish_facts()
 
+    def create_views(self, name: str, key_column: str = "member_key") -> None:
+        """Show the catalog tables in a second namespace, for SQL that knows the dimension key by another name."""
+        views = Namespace(self.spark, name, f"{self.root}/views")
+        views.create()
+        for table, schema in STAR_SCHEMAS.items():
+            columns = {column: key_column if column == "member_key" else column for column in schema.names}
+            views.create_view(self.namespace, table, columns)
+
     def star(self, codes: CodeBook = CodeBook()) -> Star:
         """The tables as they are now. Later writes do not change what this star reads."""
         members, facts = self.members.read(), self.facts.read()
@@ -98,21 +113,22 @@ class Warehouse:
 
     def upsert_members(self, members: DataFrame) -> DataFrame:
         """Upsert members into the dimension that their ``table_name`` names. Returns the change set."""
-        changes = self.members.upsert(members)
+        changes = self.members.upsert(with_audit_time(members))
         self._publish_members()
         return changes
 
     def upsert_facts(self, facts: DataFrame) -> DataFrame:
         """Upsert facts by ``fact_id``. Returns the change set."""
-        changes = self.facts.upsert(facts)
+        changes = self.facts.upsert(with_audit_time(facts))
         self._publish_facts()
         return changes
 
     def copy_from(self, star: Star) -> None:
         """Upsert all rows of another star with their audit times. They count as older than any delivery."""
-        no_order = ("*", "timestamp(NULL) AS issued_at", "bigint(NULL) AS source_id", "0L AS record_no")
-        self.upsert_members(star.members.selectExpr(*no_order))
-        self.upsert_facts(star.facts.selectExpr(*no_order))
+        self.members.copy_from(star.members)
+        self._publish_members()
+        self.facts.copy_from(star.facts)
+        self._publish_facts()
 
     def describe(self) -> DataFrame:
         """One row per table and column, with its type and how many of the table's rows fill it."""

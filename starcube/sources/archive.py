@@ -59,8 +59,14 @@ def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield batch.select(["export_id"])
 
 
-def restore_export_folder(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the ``export_files`` table of a data folder into a new scratch folder, and return that folder."""
-    folder = scratch_path(spark, "exports")
-    unpack_archive(spark.read.schema(ARCHIVE_SCHEMA).parquet(table_path(data_dir, "export_files")), folder)
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(table_path(data_dir, "export_files"))
+
+
+def export_folder(spark: SparkSession, data_dir: str) -> str:
+    """A data folder's ``exports`` folder or, if it has none, a scratch folder with its archive unpacked."""
+    folder = f"{data_dir}/exports"
+    if not Folder(spark, folder).exists():
+        folder = scratch_path(spark, "exports")
+        unpack_archive(read_archive(spark, data_dir), folder)
     return folder

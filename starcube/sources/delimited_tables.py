@@ -5,6 +5,8 @@ Every table, even one without a header, also has a row with ``record_no`` 0. All
 
 ``export_id``, ``section_no``, ``section_name``
     where the table is; a file of one table has section 1 and no name
+``issued_at``
+    when its export was issued
 ``header``, ``n_rows``
     its column names and its number of data records
 ``status``
@@ -17,7 +19,7 @@ so no file has to fit into one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,20 +35,26 @@ from starcube.functions.delimited import (
 )
 from starcube.functions.text import text_array
 from starcube.operators.ordered import running_total
-from starcube.operators.tuning import computed_once, out_of_line
+from starcube.operators.reshape import with_elements
+from starcube.operators.tuning import computed_once
 from starcube.scratch import materialize
 from starcube.sources.text_files import TextFiles
 
-TABLE_COLUMNS = ("export_id", "section_no", "section_name", "status", "header", "n_rows")
+TABLE_COLUMNS = ("export_id", "issued_at", "section_no", "section_name", "status", "header", "n_rows")
 
 
-def parse_tables(files: TextFiles, separators: DataFrame, sectioned: bool) -> DataFrame:
-    """Parse ``files``. ``separators`` gives the ``separator`` of each ``export_id``."""
-    dialects = separators.select("export_id", "separator", field_pattern("separator").alias("pattern"))
-    parsed = _parse_whole_files(files.small_texts().join(dialects, "export_id"), sectioned)
+def parse_tables(files: TextFiles, exports: DataFrame, sectioned: bool, sections: Sequence[str] = ()) -> DataFrame:
+    """Parse the files of ``exports``, which has ``export_id``, ``issued_at`` and the ``separator`` of each.
+
+    If ``sections`` are named, all other sections are passed over.
+    """
+    dialects = exports.select("export_id", "issued_at", "separator", field_pattern("separator").alias("pattern"))
+    parsed = _parse_whole_files(files.small_texts().join(dialects, "export_id"), sectioned, sections)
     if files.has_large_files():
+        # Large files are far fewer than exports. Once that is measured, their lines are joined without a shuffle.
+        dialects = materialize(dialects.join(files.listing().where("is_large"), "export_id", "left_semi"), "dialects")
         records = _records_from_lines(files.large_lines()).join(dialects, "export_id")
-        parsed = parsed.unionByName(_parse_blocks(records, sectioned))
+        parsed = parsed.unionByName(_only(_parse_blocks(records, sectioned), sections))
     return parsed
 
 
@@ -60,9 +68,19 @@ def records_of(parsed: DataFrame) -> DataFrame:
     return parsed.where("record_no > 0 AND status = 'ok'")
 
 
-def field(name: str) -> Column:
-    """A record's text under the first header that equals the SQL expression ``name``; null if there is none."""
-    return out_of_line(F.expr(field_text(f"get(fields, int(array_position(header, {name})) - 1)")))
+def field(name: Column) -> Column:
+    """A record's text under the first header that equals ``name``; null if there is none."""
+    return field_text(_split_field(name))
+
+
+def with_fields(parsed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add the ``field`` of each header in ``columns``, under the name that it maps to."""
+    picked = F.transform(text_array(columns), _split_field)
+    return with_elements(parsed, F.transform(picked, field_text), columns.values())
+
+
+def _split_field(name: Column) -> Column:
+    return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
 
 def missing_headers(names: Iterable[str]) -> Column:
@@ -73,7 +91,7 @@ def missing_headers(names: Iterable[str]) -> Column:
 def _describe(tables: DataFrame) -> DataFrame:
     return tables.withColumns(
         {
-            "header": F.expr(f"coalesce(transform(first_fields, name -> {field_text('name')}), array())"),
+            "header": F.coalesce(F.transform("first_fields", field_text), F.array()),
             "n_rows": F.expr("greatest(n_records - 1L, 0L)"),
             "status": F.expr("""
                 CASE WHEN is_repeat THEN 'repeat'
@@ -83,10 +101,14 @@ def _describe(tables: DataFrame) -> DataFrame:
     )
 
 
-def _parse_whole_files(texts: DataFrame, sectioned: bool) -> DataFrame:
+def _only(tables: DataFrame, sections: Sequence[str]) -> DataFrame:
+    return tables.where(F.col("section_name").isin(*sections)) if sections else tables
+
+
+def _parse_whole_files(texts: DataFrame, sectioned: bool, sections: Sequence[str]) -> DataFrame:
     files = texts.withColumn("records", computed_once(split_records("text")))
     if sectioned:
-        tables = _cut_at_markers(files)
+        tables = _only(_cut_at_markers(files), sections)
     else:
         tables = files.selectExpr("*", "1 AS section_no", "string(NULL) AS section_name", "false AS is_repeat")
     split = F.transform("records", lambda record: split_fields(record, "separator", "pattern"))
@@ -106,12 +128,12 @@ def _parse_whole_files(texts: DataFrame, sectioned: bool) -> DataFrame:
 
 
 def _cut_at_markers(files: DataFrame) -> DataFrame:
-    named = F.transform("records", lambda record: marker_name(record))
     return (
-        files.withColumn("names", computed_once(named))
+        files.withColumn("names", computed_once(F.transform("records", marker_name)))
         .withColumn("starts", F.expr("array_compact(transform(names, (name, i) -> if(name IS NULL, NULL, i + 1)))"))
         .selectExpr(
             "export_id",
+            "issued_at",
             "separator",
             "pattern",
             """inline(transform(starts, (start, i) -> struct(
@@ -163,6 +185,7 @@ def _parse_blocks(records: DataFrame, sectioned: bool) -> DataFrame:
     records = materialize(
         records.select(
             "export_id",
+            "issued_at",
             "block",
             "position",
             (marker_name("record") if sectioned else F.lit(None).cast("string")).alias("marker"),
@@ -176,7 +199,7 @@ def _parse_blocks(records: DataFrame, sectioned: bool) -> DataFrame:
     else:
         records = records.withColumn("section_no", F.lit(1))
 
-    table_key = ["export_id", "section_no"]
+    table_key = ["export_id", "issued_at", "section_no"]
     stretches = materialize(
         records.groupBy(*table_key, "block").agg(
             F.expr("max(marker) AS section_name"),

@@ -51,10 +51,10 @@ class Exports:
     fact_files: TextFiles
     metadata_separator: str
 
-    def parse_metadata(self) -> DataFrame:
-        """All sections of the metadata files, in the layout that ``parse_tables`` gives."""
-        separators = self.index.withColumn("separator", F.lit(self.metadata_separator))
-        return parse_tables(self.metadata_files, separators, sectioned=True)
+    def parse_metadata(self, *sections: str) -> DataFrame:
+        """The named sections of the metadata files, or all of them, in the layout that ``parse_tables`` gives."""
+        exports = self.index.withColumn("separator", F.lit(self.metadata_separator))
+        return parse_tables(self.metadata_files, exports, sectioned=True, sections=sections)
 
     def parse_facts(self) -> DataFrame:
         """The fact files, in the layout that ``parse_tables`` gives."""
@@ -86,19 +86,18 @@ def read_export_pair(
     spark: SparkSession, metadata_path: str, facts_path: str, file_format: ExportFormat = ExportFormat()
 ) -> Exports:
     """One export, numbered 0 and issued now, from two files of any name. A file that does not exist is an error."""
-    metadata_files, fact_files = (
-        TextFiles(spark, path, "*", F.expr("0L"), file_format.charset, file_format.whole_file_bytes)
-        for path in (metadata_path, facts_path)
-    )
+    files = (_text_files(spark, path, "*", F.expr("0L"), file_format) for path in (metadata_path, facts_path))
     manifest = spark.sql("SELECT 0L AS export_id, current_timestamp() AS issued_at, string(NULL) AS field_sep")
-    return _index(metadata_files, fact_files, manifest, file_format)
+    return _index(*files, manifest, file_format)
 
 
 def _folder_files(spark: SparkSession, folder: str, export_id: Column, file_format: ExportFormat) -> list[TextFiles]:
-    return [
-        TextFiles(spark, folder, f"*{suffix}{{,.gz,.bz2}}", export_id, file_format.charset, file_format.whole_file_bytes)
-        for suffix in (METADATA_SUFFIX, FACTS_SUFFIX)
-    ]
+    names = (f"*{suffix}{{,.gz,.bz2}}" for suffix in (METADATA_SUFFIX, FACTS_SUFFIX))
+    return [_text_files(spark, folder, name_glob, export_id, file_format) for name_glob in names]
+
+
+def _text_files(spark: SparkSession, path: str, names: str, export_id: Column, file_format: ExportFormat) -> TextFiles:
+    return TextFiles(spark, path, names, export_id, file_format.charset, file_format.whole_file_bytes)
 
 
 def _index(

@@ -13,7 +13,7 @@ from starcube.functions.figures import figure_kind
 from starcube.functions.text import text_array
 from starcube.model import CODES, DIMENSION_TABLES, FIGURES
 from starcube.operators.reshape import union_all
-from starcube.operators.tuning import out_of_line, spread
+from starcube.operators.tuning import spread
 from starcube.scratch import materialize
 from starcube.sinks.versions import AppendTable, SnapshotTable
 from starcube.streaming.runner import StreamOptions, for_each_batch
@@ -25,14 +25,14 @@ def daily_quality(raw_facts: DataFrame) -> DataFrame:
     """Per UTC day of issue, the rows landed and how many have each kind of flaw. Works on streams and on tables."""
     return (
         strip_facts(raw_facts)
-        .withColumn("kinds", F.array(*(out_of_line(figure_kind(figure)) for figure in FIGURES)))
+        .withColumns({"kinds": F.transform(F.array(*FIGURES), figure_kind), "is_oversize": has_oversize_figure()})
         .groupBy(F.window("issued_at", "1 day")["start"].alias("window_start"))
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(~has_all_codes()).alias("n_missing_code"),
             F.expr("count_if(array_contains(kinds, 'withheld')) AS n_withheld"),
             F.expr("count_if(arrays_overlap(kinds, array('provisional', 'junk'))) AS n_unreadable"),
-            F.count_if(has_oversize_figure()).alias("n_oversize"),
+            F.count_if("is_oversize").alias("n_oversize"),
         )
     )
 
@@ -84,10 +84,15 @@ class ForeignKeyWatch:
         facts = materialize(strip_columns(arrived.distinct().fillna("", CODES), CODES), "facts")
         held_back = self.waiting.read()
         open_codes = held_back.unionByName(used_codes(facts, "row_id", "delivery_id"))
-        unlisted = open_codes.select(*_LISTING).distinct().join(self.listed.read(), _LISTING, "left_anti")
-        waiting = materialize(open_codes.join(materialize(unlisted, "unlisted"), _LISTING), "waiting")
+        waiting = materialize(open_codes.join(self._unlisted(open_codes), _LISTING, "left_semi").distinct(), "waiting")
 
         # Facts are released before they leave the waiting table, so that a stop in between loses none.
         candidates = held_back.select("row_id", "delivery_id").union(facts.select("row_id", "delivery_id")).distinct()
         self.released.append_new(candidates.join(waiting, "row_id", "left_anti"), "row_id")
         self.waiting.replace(waiting)
+
+    def _unlisted(self, codes: DataFrame) -> DataFrame:
+        # The distinct codes of a batch are few beside all members so far, which are then scanned but not shuffled.
+        wanted = materialize(codes.select(*_LISTING).distinct(), "wanted")
+        found = self.listed.read().join(wanted, _LISTING, "left_semi")
+        return materialize(wanted.join(found, _LISTING, "left_anti"), "unlisted")

@@ -10,8 +10,18 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starcube.cli import jobs
+from starcube.plans import analyses_sql, files_sql, loads_sql, quality_sql, reports_sql, streams_sql
 from tests.builders import SCHEMAS
 
+# The jobs whose result is stated in SQL, each with that statement.
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for module in (files_sql, quality_sql, loads_sql, reports_sql, analyses_sql, streams_sql)
+    for name in jobs()
+    if hasattr(module, name.upper())
+}
+
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -20,12 +30,12 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
             path = f"{data_dir}/{table}.parquet"
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return connection.execute(query).to_arrow_table()
+        return connection.sql(query).to_arrow_table()
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first. Timestamps keep their zone."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _computed(result)
     return in_order(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
 
 
@@ -44,8 +54,17 @@ def assert_close(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, query: str) -> None:
     """Same column names, same types and same rows, in any order."""
-    actual, expected = result.toArrow(), run_sql(data_dir, query)
+    actual, expected = _computed(result), run_sql(data_dir, query)
     assert [(each.name, each.type) for each in actual.schema] == [(each.name, each.type) for each in expected.schema]
     assert_close(rows(actual), rows(expected))
+
+
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` would print."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
+
+
+def _computed(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()

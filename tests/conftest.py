@@ -13,16 +13,15 @@ from tests.builders import write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         session_builder("starcube-tests")
-        .master("local[4]")
-        .config("spark.sql.shuffle.partitions", "4")
+        .master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # No result may depend on the session's time zone, so the tests run in an unusual one.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.driver.memory", "4g")
-        # The jobs here are too short for the JVM's optimising compiler to pay off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -33,15 +32,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> str:
-    """A folder of full-sized sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """A folder of small tables that are full of edge cases."""
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def data_folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """Folders with all ten tables: realistic ones of two sizes, small ones full of edge cases, and empty ones."""
+    return {
+        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture

@@ -1,21 +1,33 @@
-"""Every job whose result can be stated in SQL gives the same rows as DuckDB does for that statement."""
+"""Every job whose result can be stated in SQL gives the same rows as DuckDB does, by a plan that scales."""
+
+import re
 
 import pytest
 
 from starcube.cli import jobs
-from starcube.plans import analyses_sql, files_sql, loads_sql, quality_sql, reports_sql, streams_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import STATEMENTS, assert_matches_sql, plan_of
+from tests.parallel import side_by_side
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_folders):
+    def run(data, name):
+        result = jobs()[name](spark, data_folders[data])
+        return plan_of(result), result.toArrow()
 
-STATEMENTS = {
-    name: getattr(module, name.upper())
-    for module in (files_sql, quality_sql, loads_sql, reports_sql, analyses_sql, streams_sql)
-    for name in jobs()
-    if hasattr(module, name.upper())
-}
+    yield from side_by_side(request, run)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("data", ["awkward", "empty", "sample"])
+def test_job_matches_its_sql(results, data_folders, data, name):
+    _, result = results[data, name].result()
+    assert_matches_sql(result, data_folders[data], STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data", ["awkward_data", "sample_data"])
-def test_job_matches_its_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(jobs()[name](spark, data_dir), data_dir, STATEMENTS[name])
+@pytest.mark.parametrize("data", ["sample"])
+def test_job_needs_no_cross_join_no_python_and_no_global_window(results, data, name):
+    plan, _ = results[data, name].result()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+    assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)

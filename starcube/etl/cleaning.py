@@ -36,9 +36,10 @@ def stamp(rows: DataFrame, run_at: datetime) -> DataFrame:
 
 
 def strip_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Turn those of the columns that are there into stripped text."""
-    present = set(rows.columns)
-    return rows.withColumns({column: strip(column) for column in columns if column in present})
+    """Turn those of the columns that are there into stripped text. A floating-point NaN counts as null."""
+    types = dict(rows.dtypes)
+    values = {name: f"nanvl({name}, NULL)" if types.get(name) in ("float", "double") else name for name in columns}
+    return rows.withColumns({name: strip(value) for name, value in values.items() if name in types})
 
 
 def route_sections(members: DataFrame) -> DataFrame:

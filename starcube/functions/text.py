@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
@@ -36,7 +37,8 @@ def null_if_placeholder(column: str) -> Column:
 
 def sql_text(value: str) -> str:
     """``value`` as a string literal of Spark SQL."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # The brace is escaped because Spark would replace ${name} by the value of a setting, even inside quotes.
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
 
 def text_array(values: Iterable[str]) -> Column:

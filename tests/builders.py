@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -10,6 +11,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starcube.model import (
@@ -79,6 +82,28 @@ def members_of_default_cell(delivery_id: int = 1) -> list[dict]:
     ]
 
 
+def fact_frame(spark: SparkSession, *facts: Mapping[str, str | None]) -> DataFrame:
+    """Facts under their file headers, with values given under their warehouse names."""
+    columns = {header: [(CELL | fact).get(column) for fact in facts] for header, column in FACT_HEADERS.items()}
+    return spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(FACT_HEADERS, pa.string()))))
+
+
+def section_frames(spark: SparkSession) -> dict[str, DataFrame]:
+    """The six dimension sections, listing the members of the default cell."""
+    member = "SELECT ? AS Key, 'Title' AS Title, NULL AS Description"
+    return {each.header: spark.sql(member, [CELL[each.column]]) for each in DIMENSIONS}
+
+
+def delivered_facts(spark: SparkSession, issued: float, period: str = "Y2022", **trips: int | None) -> DataFrame:
+    """Facts ready to be upserted: the default cell in each of the regions named by keyword, with its yearly trips."""
+    facts = [
+        stored_fact(region_key=region, period_key=period, trips_yearly=n_trips, ingested_at=RUN_AT)
+        for region, n_trips in trips.items()
+    ]
+    order = {"issued_at": F.lit(day(issued)), "source_id": F.expr("0L"), "record_no": F.lit(0)}
+    return spark.createDataFrame(pa.Table.from_pylist(facts, SCHEMAS["fact_mobility"])).withColumns(order)
+
+
 def delimited(records: Iterable[Sequence[str | None]], separator: str = ";") -> str:
     """Records as text, with quotes around the fields that need them."""
 
@@ -110,14 +135,16 @@ def export(export_id: int, metadata: str | None, facts: str | None, issued: floa
     return dict(zip(SCHEMAS["export_files"].names, (export_id, day(issued), sep, metadata, facts)))
 
 
-def write_export(folder: Path, export_id: int, metadata: str, facts: str, issued: float | None = None) -> str:
+def write_export(
+    folder: Path, export_id: int, metadata: str, facts: str, issued: float | None = None, separator: str | None = None
+) -> str:
     """Put an export's files into a folder and, if it has a day of issue, its manifest after them."""
     folder.mkdir(exist_ok=True)
     (folder / f"{export_id}.metadata.csv").write_bytes(metadata.encode())
     (folder / f"{export_id}.facts.csv").write_bytes(facts.encode())
     if issued is not None:
-        manifest = f'{{"export_id": {export_id}, "issued_at": "{day(issued).isoformat()}"}}'
-        (folder / f"{export_id}.manifest.json").write_text(manifest)
+        manifest = {"export_id": export_id, "issued_at": day(issued).isoformat(), "field_sep": separator}
+        (folder / f"{export_id}.manifest.json").write_text(json.dumps(manifest))
     return str(folder)
 
 

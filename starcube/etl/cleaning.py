@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcube.functions.figures import clean_figure, is_oversize, rounded_figure
-from starcube.functions.text import look_up, null_if_placeholder, strip, surrogate_key
+from starcube.functions.figures import is_oversize, number_texts
+from starcube.functions.text import any_of, look_up, null_if_placeholder, strip, surrogate_key
 from starcube.model import (
     CODES,
     DIMENSIONS,
@@ -87,25 +87,43 @@ def rename_fact_columns(facts: DataFrame) -> DataFrame:
     return facts.toDF(*(names.get(column.lower(), column) for column in facts.columns))
 
 
-def strip_facts(facts: DataFrame) -> DataFrame:
-    """Raw facts under warehouse names, with clean codes. The other fact steps start here."""
+def strip_codes(facts: DataFrame) -> DataFrame:
+    """Raw facts under warehouse names, with clean codes."""
     return strip_columns(rename_fact_columns(facts), CODES)
 
 
+def strip_facts(facts: DataFrame) -> DataFrame:
+    """Like ``strip_codes``, and with each figure as the text of its number. The other fact steps start here.
+
+    Withheld, provisional and unreadable figures have no number and become null.
+    """
+    facts = strip_codes(facts)
+    types = {name: kind for name, kind in facts.dtypes if name in FIGURES}
+    texts = [name if kind == "string" else f"string({name})" for name, kind in types.items()]
+    return with_elements(facts, number_texts(texts), types) if texts else facts
+
+
 def add_fact_id(facts: DataFrame) -> DataFrame:
     return facts.withColumn("fact_id", surrogate_key(CODES))
 
 
 def parse_figures(facts: DataFrame) -> DataFrame:
-    """Figures as unrounded doubles. Withheld, provisional and unreadable ones become null."""
-    present = set(facts.columns)
-    return facts.withColumns({figure: clean_figure(F.col(figure)) for figure in FIGURES if figure in present})
+    """The figures of stripped facts as unrounded doubles."""
+    return facts.withColumns({name: F.expr(f"try_cast({name} AS double)") for name in facts.columns if name in FIGURES})
+
+
+def parse_with_symbols(facts: DataFrame) -> DataFrame:
+    """Raw facts, stripped and parsed, with ``is_oversize``. A null figure keeps its text in ``<figure>_symbol``."""
+    texts = {f"{name}_symbol": F.col(name) for name in FIGURES}
+    stripped = strip_facts(rename_fact_columns(facts).withColumns(texts))
+    parsed = parse_figures(stripped.withColumn("is_oversize", has_oversize_figure()))
+    return parsed.withColumns({text: F.when(figure.isNull(), strip(text)) for text, figure in texts.items()})
 
 
 def round_figures(facts: DataFrame) -> DataFrame:
-    """Figures as the decimals that the fact table stores. Oversize ones must have been dealt with before."""
-    rounded = with_elements(facts, F.transform(F.array(*FIGURES), rounded_figure), FIGURES)
-    return rounded.withColumns({each.column: F.col(each.column).try_cast(each.stored_type) for each in MEASURES})
+    """The figures of stripped facts as they are stored, with halves rounded away from zero. Oversize ones are null."""
+    casts = {each.column: f"try_cast({each.column} AS {each.stored_type.simpleString()})" for each in MEASURES}
+    return facts.withColumns({name: F.expr(cast) for name, cast in casts.items()})
 
 
 def keep_model_columns(facts: DataFrame, also: Iterable[str] = ()) -> DataFrame:
@@ -134,13 +152,13 @@ def has_all_codes() -> Column:
     return F.expr(" AND ".join(f"({code} <> '') IS TRUE" for code in CODES))
 
 
-def oversize_flags() -> Column:
+def oversize_flags() -> list[Column]:
     """For each figure of a stripped fact, in table order, whether its stored column could not hold it."""
-    return F.zip_with(F.array(*FIGURES), F.lit([measure.whole_digits for measure in MEASURES]), is_oversize)
+    return [is_oversize(measure.column, measure.stored_type) for measure in MEASURES]
 
 
 def has_oversize_figure() -> Column:
-    return F.array_contains(oversize_flags(), True)
+    return any_of(oversize_flags())
 
 
 def usable_facts(facts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from starcube.model import DIMENSION_HEADERS, FACT_HEADERS, FACT_TABLE, MEMBER_H
 from starcube.operators.constraints import SchemaError, require_columns
 from starcube.operators.reshape import union_all
 from starcube.scratch import materialize
-from starcube.sources.delimited_tables import missing_headers, with_fields
+from starcube.sources.delimited_tables import missing_headers
 from starcube.sources.exports import Exports
 
 ROWS = "rows"
@@ -87,8 +87,8 @@ def from_frames(sections: Mapping[str, DataFrame], facts: DataFrame, issued_at:
 
 def from_exports(exports: Exports) -> Deliveries:
     """Exports as deliveries. The files are parsed once into scratch tables, so the load writes what was validated."""
-    sections = route_sections(exports.parse_metadata(*DIMENSION_HEADERS).where("status <> 'repeat'"))
-    fact_files = exports.parse_facts().withColumn("table_name", F.lit(FACT_TABLE))
+    sections = route_sections(exports.parse_metadata(DIMENSION_HEADERS, MEMBER_HEADERS).where("status <> 'repeat'"))
+    fact_files = exports.parse_facts(FACT_HEADERS).withColumn("table_name", F.lit(FACT_TABLE))
     members = materialize(clean_member_text(_conform(sections, MEMBER_HEADERS)), "members")
     facts = materialize(strip_facts(_conform(fact_files, FACT_HEADERS)), "facts")
 
@@ -117,7 +117,7 @@ def _conform(parsed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Records with their standard fields and, as record 0 of each table, what is wrong with its ``layout``."""
     lacks_columns = F.size(missing_headers(headers)) > 0
     layout = F.when(F.expr("status = 'broken'"), "broken").when(lacks_columns, "missing_columns")
-    return with_fields(parsed.withColumn("layout", F.when(F.expr("record_no = 0"), layout)), headers).selectExpr(
+    return parsed.withColumn("layout", F.when(F.expr("record_no = 0"), layout)).selectExpr(
         "export_id AS delivery_id",
         "issued_at",
         "export_id AS source_id",

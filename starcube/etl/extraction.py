@@ -18,7 +18,7 @@ from starcube.operators.reshape import one_row_each
 from starcube.operators.tuning import filter_computed
 from starcube.operators.upsert import collapse
 from starcube.scratch import materialize
-from starcube.sources.delimited_tables import missing_headers, records_of, tables_of, with_fields
+from starcube.sources.delimited_tables import missing_headers, records_of, tables_of
 from starcube.sources.exports import Exports
 
 log = logging.getLogger(__name__)
@@ -54,14 +54,12 @@ def log_problems(problems: DataFrame, at_most: int = 20) -> None:
 def fact_records(exports: Exports) -> DataFrame:
     """The records of the readable fact files, with the twelve standard columns as text, just as they are written."""
     columns = {header: header.lower() for header in FACT_HEADERS}
-    records = with_fields(records_of(exports.parse_facts()), columns)
-    return records.select("export_id", "record_no", *columns.values())
+    return records_of(exports.parse_facts(columns)).select("export_id", "record_no", *columns.values())
 
 
 def records_with_codes(exports: Exports) -> DataFrame:
     """The parsed records of the readable fact files that have all six code columns, with their standard fields."""
-    records = records_of(exports.parse_facts()).where(F.size(missing_headers(DIMENSION_HEADERS)) == 0)
-    return with_fields(records, FACT_HEADERS)
+    return records_of(exports.parse_facts(FACT_HEADERS)).where(F.size(missing_headers(DIMENSION_HEADERS)) == 0)
 
 
 def conformed_facts(exports: Exports) -> DataFrame:
@@ -109,20 +107,20 @@ def _one_row_per_field(parsed: DataFrame) -> DataFrame:
         "record_no",
         F.expr("place + 1 AS column_no"),
         "column_name",
-        field_text(F.get("fields", "place")).alias("field_text"),
+        F.expr(field_text("get(fields, place)")).alias("field_text"),
     )
 
 
 def section_table(exports: Exports, section: str, columns: Mapping[str, str]) -> DataFrame:
     """One section of all exports as a table. ``columns`` maps its headers to names; text is stripped, null if empty."""
-    stripped = strip_columns(with_fields(records_of(exports.parse_metadata(section)), columns), columns.values())
+    stripped = strip_columns(records_of(exports.parse_metadata([section], columns)), columns.values())
     texts = (f"nullif({name}, '') AS {name}" for name in columns.values())
     return stripped.selectExpr("export_id", "issued_at", "record_no", *texts)
 
 
 def dimension_members(exports: Exports) -> DataFrame:
     """The records of the six dimension sections as clean members. Nothing is validated."""
-    members = with_fields(route_sections(records_of(exports.parse_metadata(*DIMENSION_HEADERS))), MEMBER_HEADERS)
+    members = route_sections(records_of(exports.parse_metadata(DIMENSION_HEADERS, MEMBER_HEADERS)))
     return clean_member_text(members).select("export_id", "table_name", "record_no", *MEMBER_HEADERS.values())
 
 
@@ -148,7 +146,7 @@ def summarize_exports(exports: Exports) -> DataFrame:
 
 def header_differences(exports: Exports) -> DataFrame:
     """The standard columns that a table's header lacks (``missing``) and the other names that it has (``extra``)."""
-    sections = route_sections(tables_of(exports.parse_metadata(*DIMENSION_HEADERS)).where("status <> 'repeat'"))
+    sections = route_sections(tables_of(exports.parse_metadata(DIMENSION_HEADERS)).where("status <> 'repeat'"))
     fact_files = tables_of(exports.parse_facts()).withColumn("table_name", F.lit(FACT_TABLE))
     is_fact_file = F.col("table_name") == FACT_TABLE
     standard = F.when(is_fact_file, text_array(FACT_HEADERS)).otherwise(text_array(MEMBER_HEADERS))

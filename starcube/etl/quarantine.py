@@ -68,6 +68,5 @@ def _judge(raw_facts: DataFrame, star: Star) -> DataFrame:
     for dimension in DIMENSIONS:
         members = star.keys(dimension).withColumn(f"known_{dimension.column}", F.lit(True))
         facts = facts.join(members, dimension.column, "left")
-    code_flags = F.array(*map(F.isnull, CODES), *(F.isnull(f"known_{code}") for code in CODES))
-    first = F.array_position(F.concat(code_flags, oversize_flags()), True)
-    return facts.withColumn("fault", computed_once(first.cast("int")))
+    flags = F.array(*map(F.isnull, CODES), *(F.isnull(f"known_{code}") for code in CODES), *oversize_flags())
+    return facts.withColumn("fault", computed_once(F.array_position(flags, True).cast("int")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcube.etl.cleaning import has_oversize_figure, oversize_flags
 from starcube.etl.deliveries import ROWS, Deliveries
-from starcube.functions.text import look_up, strip, text_array
+from starcube.functions.text import look_up, text_array
 from starcube.model import (
     CODES,
     DIMENSION_TABLES,
@@ -144,7 +144,7 @@ def orphan_codes(facts: DataFrame, members: DataFrame, stored_members: DataFrame
 
 def storage_violations(facts: DataFrame, members: DataFrame) -> DataFrame:
     """One row per landed value that its stored column could not hold."""
-    fact_flags = F.concat(_too_long(dict.fromkeys(CODES, MAX_KEY_LENGTH)), oversize_flags())
+    fact_flags = F.concat(_too_long(dict.fromkeys(CODES, MAX_KEY_LENGTH)), F.array(*oversize_flags()))
     member_limits = {"member_key": MAX_KEY_LENGTH, "title": MAX_TITLE_LENGTH}
     in_facts = _flagged_values(facts, "raw_facts", [*CODES, *FIGURES], fact_flags)
     in_members = _flagged_values(members, "raw_members", list(member_limits), _too_long(member_limits))
@@ -161,14 +161,15 @@ def _flagged_values(rows: DataFrame, source_table: str, columns: list[str], flag
         .where("array_contains(flags, true)")
         .select("*", F.posexplode("flags").alias("place", "is_flagged"))
         .where("is_flagged")
-        .withColumns({"column_name": F.get(text_array(columns), "place"), "text": F.get(F.array(*columns), "place")})
+        .withColumn("column_name", F.get(text_array(columns), "place"))
+        .withColumn("bad_value", F.get(F.array(*columns), "place"))
         .select(
             F.lit(source_table).alias("source_table"),
             "row_id",
             "column_name",
             "delivery_id",
             F.when(F.col("column_name").isin(*FIGURES), "oversize").otherwise("too_long").alias("problem"),
-            strip("text").alias("bad_value"),
+            "bad_value",
         )
     )
 

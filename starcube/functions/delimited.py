@@ -2,6 +2,9 @@
 
 Spark's CSV reader needs one separator and one header for all files of a scan. Here every file,
 and every section of a file, has its own, so separator and header are columns like any other.
+
+Most text can simply be cut at every line break and separator. Only where quotes get in the way
+is it matched against a regular expression, which takes several times as long.
 """
 
 from __future__ import annotations
@@ -9,16 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All quantifiers are possessive: the patterns never backtrack and need no stack, however long a field is.
+# All quantifiers are possessive: the patterns need no stack, however long a field is. %1$s is the separator.
 _RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
-_FIELD = r'"?((?<=")(?:[^"]++|"")*+|[^\x{%1$x}]*+)"?\x{%1$x}'
+_FIELD = r'"?((?<=")(?:[^"]++|"")*+|[^%1$s]*+)"?%1$s'
+_FIELD_THAT_NEEDS_ITS_QUOTES = r'%1$s"[^"%1$s]*+(?!"%1$s)'
 _MARKER = r'\A *+"([^"]++)" *+\z'
 
 
-def split_records(text: Column | str) -> Column:
+def split_records(text: str) -> Column:
     """The records of a text. They end at line breaks outside quotes; blank ones and a byte order mark are dropped."""
-    text = F.regexp_replace(F.regexp_replace(text, "\\A\ufeff", ""), "\r\n?", "\n")
-    return F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 0), is_filled)
+    unmarked = f"if(startswith({text}, '\N{BYTE ORDER MARK}'), substring({text}, 2), {text})"
+    plain = F.expr(rf"replace(replace({unmarked}, '\r\n', '\n'), '\r', '\n')")
+
+    def records_of(lines: Column) -> Column:
+        matched = F.regexp_extract_all(plain, F.lit(_RECORD), 0)
+        return F.when(F.exists(lines, has_unpaired_quote), matched).otherwise(lines)
+
+    # Passing the lines through an array of one keeps the text from being split twice.
+    return F.filter(F.transform(F.array(F.split(plain, "\n")), records_of)[0], is_filled)
 
 
 def is_filled(record: Column | str) -> Column:
@@ -27,7 +38,7 @@ def is_filled(record: Column | str) -> Column:
 
 def has_unpaired_quote(line: Column | str) -> Column:
     """Whether a quoted field that spans lines begins or ends on this one."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    return _bytes_of(F.lit('"'), line) % 2 == 1
 
 
 def marker_name(record: Column | str) -> Column:
@@ -35,16 +46,33 @@ def marker_name(record: Column | str) -> Column:
     return F.get(F.regexp_extract_all(record, F.lit(_MARKER), 1), 0)
 
 
-def field_pattern(separator: Column | str) -> Column:
-    """The pattern that ``split_fields`` needs for a one-character separator."""
-    return F.format_string(_FIELD, F.ascii(separator))
+def dialect_of(separator: str) -> Column:
+    """A one-character separator with the patterns that follow from it, as the struct that the splitters take."""
+    escaped = F.regexp_replace(separator, r"\p{Punct}", r"\\$0")
+    return F.struct(
+        F.col(separator).alias("separator"),
+        escaped.alias("at_separator"),
+        F.format_string(_FIELD, escaped).alias("field"),
+        F.format_string(_FIELD_THAT_NEEDS_ITS_QUOTES, escaped).alias("needs_quotes"),
+    )
 
 
-def split_fields(record: Column | str, separator: Column | str, pattern: Column | str) -> Column:
+def split_fields(record: Column | str, dialect: Column) -> Column:
     """The fields of a record without their outer quotes. ``field_text`` finishes the ones that are needed."""
-    return F.regexp_extract_all(F.concat(record, separator), pattern, 1)
+    is_simple = F.regexp_instr(F.concat(dialect.separator, record, dialect.separator), dialect.needs_quotes) == 0
+    matched = F.regexp_extract_all(F.concat(record, dialect.separator), dialect.field, 1)
+    return F.when(is_simple, F.split(F.replace(record, F.lit('"')), dialect.at_separator)).otherwise(matched)
+
+
+def has_more_fields(record: Column, dialect: Column, n_fields: Column) -> Column:
+    """Whether a record has more than ``n_fields``. It is split only if it has enough separators for that."""
+    return (_bytes_of(dialect.separator, record) >= n_fields) & (F.size(split_fields(record, dialect)) > n_fields)
+
+
+def field_text(field: str) -> str:
+    """SQL for the text of a split field: doubled quotes made single, and null if it is empty."""
+    return f"""nullif(replace({field}, '""', '"'), '')"""
 
 
-def field_text(field: Column) -> Column:
-    """The text of a split field: doubled quotes made single, and null if it is empty."""
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+def _bytes_of(character: Column, text: Column | str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, character))

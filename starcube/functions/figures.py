@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from starcube.functions.text import padded
 
@@ -13,64 +15,63 @@ from starcube.functions.text import padded
 NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 # The publisher's symbols: a dot for a withheld figure, one or two trailing stars on a provisional one.
-WITHHELD = r"\."
+WITHHELD = "."
 PROVISIONAL_MARK = r"\*{1,2}"
 
+# Without an exponent, a number of this many characters fits every stored figure.
+_SHORT = 8
 
-def clean_figure(text: Column) -> Column:
-    """The text as a double, or null unless it is a plain, finite decimal number."""
-    value = _digits(text).try_cast("double")
-    # Zero times infinity is NaN, which singles out the numbers beyond the range of a double.
-    return F.nanvl(value + 0 * value, F.lit(None))
 
+def number_text(text: Column) -> Column:
+    """The plain, finite decimal number that the text holds, as text that is safe to cast; null if it holds none.
+
+    Casting this to a decimal rounds the digits as written. The detour over a double would turn 1.005 into 1.00.
+    """
+    number = _number_before("", text)
+    value = number.try_cast("double")
+    # A decimal cast refuses 0e99 and works through every digit of 1e-999999, so zeros are written anew.
+    return F.when(value == 0, value.cast("string")).when(F.abs(value) < math.inf, number)
 
-def rounded_figure(text: Column) -> Column:
-    """The text rounded to two decimals, halves away from zero; null if it is no number or has over 16 whole digits.
 
-    The digits are rounded as written, without the detour over a double that would turn 1.005 into 1.00.
+def number_texts(columns: Sequence[str]) -> Column:
+    """The ``number_text`` of each text column, as an array. Read its elements with ``try_cast``.
+
+    Nearly all rows have only short figures of digits and points. Those skip the regular expression per figure,
+    which would take several times as long as the rest of the cleaning. The cast turns away a text such as 1.2.3.
     """
-    # A decimal cast refuses 0e99 and works through every digit of 1e-999999, though both are plainly zero.
-    vanishes = _has_exponent(text) & (_magnitude(text) < 0.001)
-    return F.when(vanishes, "0").otherwise(_digits(text)).try_cast("decimal(18,2)")
+    are_short = " AND ".join(f"coalesce(octet_length(trim({column})), 0) <= {_SHORT}" for column in columns)
+    are_plain = F.expr(rf"{are_short} AND concat_ws('', {', '.join(columns)}) RLIKE r'\A[0-9. ]*\z'")
+    # Casting the common symbols would give null as well, but only by way of a costly exception.
+    trimmed = (F.expr(f"if(trim({column}) IN ('', '{WITHHELD}'), NULL, trim({column}))") for column in columns)
+    return F.when(are_plain, F.array(*trimmed)).otherwise(F.transform(F.array(*map(F.expr, columns)), number_text))
 
 
-def is_oversize(text: Column, whole_digits: Column) -> Column:
-    """Whether the text is a number that, once rounded, has more than ``whole_digits`` before the point. Never null."""
-    # Nearly all figures are too short to overflow and are cleared without being parsed.
-    may_overflow = (F.octet_length(F.trim(text)) > whole_digits) | _has_exponent(text)
-    fits = F.floor(F.abs(rounded_figure(text))) < F.pow(10, whole_digits)
-    return (may_overflow & is_number(text) & ~fits.eqNullSafe(True)).eqNullSafe(True)
+def is_oversize(number: str, stored_type: DecimalType) -> Column:
+    """Whether a column from ``number_texts``, once rounded, does not fit its stored type. Never null."""
+    return F.expr(f"""
+        ((octet_length({number}) > {_SHORT} OR contains({number}, 'e') OR contains({number}, 'E'))
+         AND try_cast({number} AS {stored_type.simpleString()}) IS NULL) IS TRUE""")
 
 
 def is_number(text: Column, mark: str = "") -> Column:
     """True if the text is a plain, finite decimal number, followed by the pattern ``mark``; else false or null."""
-    return _magnitude(text, mark) < math.inf
+    return F.abs(_number_before(mark, text).try_cast("double")) < math.inf
 
 
-def figure_kind(text: Column) -> Column:
-    """What the text is: a ``number``, ``withheld``, ``empty``, a ``provisional`` number or ``junk``."""
+def symbol_kind(symbol: Column) -> Column:
+    """What a stripped text that is no number stands for: ``empty``, ``withheld``, ``provisional`` or ``junk``."""
     return (
-        F.when(is_number(text), "number")
-        .when(text.rlike(padded(WITHHELD)), "withheld")
-        .when(text.isNull() | text.rlike(padded("")), "empty")
-        .when(is_number(text, PROVISIONAL_MARK), "provisional")
+        F.when(symbol.isNull() | (symbol == ""), "empty")
+        .when(symbol == WITHHELD, "withheld")
+        .when(is_number(symbol, PROVISIONAL_MARK), "provisional")
         .otherwise("junk")
     )
 
 
-def _digits(text: Column, mark: str = "") -> Column:
-    # Unlike regexp_extract this gives null for no match, and casting a null does not cost an exception.
+def _number_before(mark: str, text: Column) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(padded(f"({NUMBER}){mark}")), 1), 0)
 
 
-def _magnitude(text: Column, mark: str = "") -> Column:
-    return F.abs(_digits(text, mark).try_cast("double"))
-
-
-def _has_exponent(text: Column) -> Column:
-    return text.contains("e") | text.contains("E")
-
-
 def rounded_mean(column: str) -> Column:
     """Aggregate: the exact mean of a stored figure, rounded once to two decimals, halves away from zero.
 

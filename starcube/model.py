@@ -34,10 +34,6 @@ class Measure:
     def stored_type(self) -> DecimalType:
         return DecimalType(self.precision, 2)
 
-    @property
-    def whole_digits(self) -> int:
-        return self.precision - 2
-
 
 # The publisher's header names with their warehouse names. The order is the one in which fact_id hashes the codes.
 MOTIVE = Dimension("TravelMotives", "dim_travel_motives", "travel_motive_key")

@@ -15,11 +15,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_elements(rows: DataFrame, values: Column, names: Iterable[str]) -> DataFrame:
-    """Add or replace one column per name, filled from the array ``values`` in order.
-
-    A long expression is best applied to many columns as one ``transform`` over an array. Spelt out per column,
-    it is compiled into a method of over 8,000 bytes, which the JVM only interprets, at a third of the speed.
-    """
+    """Add or replace one column per name, filled from the array ``values`` in order."""
     elements = {name: F.expr(f"_values[{place}]") for place, name in enumerate(names)}
     return rows.withColumn("_values", values).withColumns(elements).drop("_values")
 

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(scan: DataFrame, key: Column | str) -> DataFrame:
-    """Deal a file scan out over all cores if it would leave most of them idle. Larger scans are not shuffled."""
+def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal a file scan out over all cores if it would leave most of them idle. Larger scans are not shuffled.
+
+    Dealing ``by`` a key that is known to be even saves the sort that Spark puts before dealing rows in turn.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def computed_once(value: Column) -> Column:

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default every file counts as 4 MB, which gives a task only 32 exports however small they are.
+    "spark.sql.files.openCostInBytes": "512k",
     # Unlike the default INT96, this encoding has statistics by which readers can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression takes longer than a small load itself.

@@ -25,17 +25,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcube.functions.delimited import (
-    field_pattern,
+    dialect_of,
     field_text,
+    has_more_fields,
     has_unpaired_quote,
     is_filled,
     marker_name,
     split_fields,
     split_records,
 )
-from starcube.functions.text import text_array
+from starcube.functions.text import sql_text, text_array
 from starcube.operators.ordered import running_total
-from starcube.operators.reshape import with_elements
 from starcube.operators.tuning import computed_once
 from starcube.scratch import materialize
 from starcube.sources.text_files import TextFiles
@@ -43,19 +43,28 @@ from starcube.sources.text_files import TextFiles
 TABLE_COLUMNS = ("export_id", "issued_at", "section_no", "section_name", "status", "header", "n_rows")
 
 
-def parse_tables(files: TextFiles, exports: DataFrame, sectioned: bool, sections: Sequence[str] = ()) -> DataFrame:
+def parse_tables(
+    files: TextFiles,
+    exports: DataFrame,
+    sectioned: bool,
+    sections: Sequence[str] = (),
+    columns: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Parse the files of ``exports``, which has ``export_id``, ``issued_at`` and the ``separator`` of each.
 
-    If ``sections`` are named, all other sections are passed over.
+    If ``sections`` are named, all others are passed over. ``columns`` maps headers to the names under which
+    their ``field`` is added.
     """
-    dialects = exports.select("export_id", "issued_at", "separator", field_pattern("separator").alias("pattern"))
-    parsed = _parse_whole_files(files.small_texts().join(dialects, "export_id"), sectioned, sections)
-    if files.has_large_files():
+    columns = columns or {}
+    dialects = exports.select("export_id", "issued_at", dialect_of("separator").alias("dialect"))
+    parsed = _parse_whole_files(files.small_texts().join(dialects, "export_id"), sectioned, sections, columns)
+    if files.has_large_files:
         # Large files are far fewer than exports. Once that is measured, their lines are joined without a shuffle.
         dialects = materialize(dialects.join(files.listing().where("is_large"), "export_id", "left_semi"), "dialects")
         records = _records_from_lines(files.large_lines()).join(dialects, "export_id")
-        parsed = parsed.unionByName(_only(_parse_blocks(records, sectioned), sections))
-    return parsed
+        parsed = parsed.unionByName(_only(_parse_blocks(records, sectioned, columns), sections))
+    picks = (f"{field_text(f'get(fields, places[{n}])')} AS {name}" for n, name in enumerate(columns.values()))
+    return parsed.selectExpr(*TABLE_COLUMNS, "record_no", "fields", *picks)
 
 
 def tables_of(parsed: DataFrame) -> DataFrame:
@@ -68,19 +77,9 @@ def records_of(parsed: DataFrame) -> DataFrame:
     return parsed.where("record_no > 0 AND status = 'ok'")
 
 
-def field(name: Column) -> Column:
-    """A record's text under the first header that equals ``name``; null if there is none."""
-    return field_text(_split_field(name))
-
-
-def with_fields(parsed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add the ``field`` of each header in ``columns``, under the name that it maps to."""
-    picked = F.transform(text_array(columns), _split_field)
-    return with_elements(parsed, F.transform(picked, field_text), columns.values())
-
-
-def _split_field(name: Column) -> Column:
-    return F.get("fields", F.array_position("header", name).cast("int") - 1)
+def field(name: str) -> Column:
+    """A record's text under the first header that equals the SQL expression ``name``; null if there is none."""
+    return F.expr(field_text(f"get(fields, {_place_of(name)})"))
 
 
 def missing_headers(names: Iterable[str]) -> Column:
@@ -88,42 +87,44 @@ def missing_headers(names: Iterable[str]) -> Column:
     return F.array_except(text_array(names), F.coalesce("header", F.array()))
 
 
-def _describe(tables: DataFrame) -> DataFrame:
-    return tables.withColumns(
-        {
-            "header": F.coalesce(F.transform("first_fields", field_text), F.array()),
-            "n_rows": F.expr("greatest(n_records - 1L, 0L)"),
-            "status": F.expr("""
-                CASE WHEN is_repeat THEN 'repeat'
-                     WHEN n_records = 0 OR widest > size(first_fields) OR is_unclosed THEN 'broken'
-                     ELSE 'ok' END"""),
-        }
-    )
+def _place_of(name: str) -> str:
+    return f"int(array_position(header, {name})) - 1"
+
+
+def _describe(tables: DataFrame, headers: Iterable[str]) -> DataFrame:
+    """Add what all rows of a table share, and the ``places`` of the wanted headers among its fields."""
+    status = """CASE WHEN is_repeat THEN 'repeat'
+                     WHEN n_records = 0 OR has_long_record OR is_unclosed THEN 'broken'
+                     ELSE 'ok' END AS status"""
+    header = f"coalesce(transform(first_fields, name -> {field_text('name')}), array()) AS header"
+    places = ", ".join(_place_of(sql_text(name)) for name in headers)
+    described = tables.selectExpr("*", status, header, "greatest(n_records - 1L, 0L) AS n_rows")
+    return described.selectExpr("*", f"CAST(array({places}) AS array<int>) AS places")
 
 
 def _only(tables: DataFrame, sections: Sequence[str]) -> DataFrame:
     return tables.where(F.col("section_name").isin(*sections)) if sections else tables
 
 
-def _parse_whole_files(texts: DataFrame, sectioned: bool, sections: Sequence[str]) -> DataFrame:
-    files = texts.withColumn("records", computed_once(split_records("text")))
+def _parse_whole_files(texts: DataFrame, sectioned: bool, sections: Sequence[str], headers: Iterable[str]) -> DataFrame:
+    files, dialect = texts.withColumn("records", computed_once(split_records("text"))), F.col("dialect")
     if sectioned:
         tables = _only(_cut_at_markers(files), sections)
     else:
         tables = files.selectExpr("*", "1 AS section_no", "string(NULL) AS section_name", "false AS is_repeat")
-    split = F.transform("records", lambda record: split_fields(record, "separator", "pattern"))
-    tables = tables.withColumn("split", computed_once(split)).withColumns(
+    has_long_record = F.exists("records", lambda record: has_more_fields(record, dialect, F.size("first_fields")))
+    tables = tables.withColumn("first_fields", split_fields(F.get("records", 0), dialect)).withColumns(
         {
-            "first_fields": F.get("split", 0),
-            "n_records": F.size("split"),
-            "widest": F.expr("array_max(transform(split, fields -> size(fields)))"),
+            "n_records": F.size("records"),
+            "has_long_record": computed_once(has_long_record),
             "is_unclosed": has_unpaired_quote(F.try_element_at("records", F.lit(-1))),
         }
     )
     return (
-        _describe(tables)
-        .select(*TABLE_COLUMNS, F.posexplode_outer("split").alias("record_no", "fields"))
-        .withColumn("record_no", F.expr("coalesce(record_no, 0L)"))
+        _describe(tables, headers)
+        .selectExpr(*TABLE_COLUMNS, "places", "dialect", "posexplode_outer(records) AS (record_no, record)")
+        .withColumns({"record_no": F.expr("coalesce(record_no, 0L)"), "fields": split_fields("record", dialect)})
+        .drop("dialect", "record")
     )
 
 
@@ -134,8 +135,7 @@ def _cut_at_markers(files: DataFrame) -> DataFrame:
         .selectExpr(
             "export_id",
             "issued_at",
-            "separator",
-            "pattern",
+            "dialect",
             """inline(transform(starts, (start, i) -> struct(
                    i + 1 AS section_no,
                    element_at(names, start) AS section_name,
@@ -180,7 +180,7 @@ def _count_so_far(rows: DataFrame, amount: Column, name: str) -> DataFrame:
     return running_total(rows, ["export_id"], "block", ["position"], amount, name)
 
 
-def _parse_blocks(records: DataFrame, sectioned: bool) -> DataFrame:
+def _parse_blocks(records: DataFrame, sectioned: bool, headers: Iterable[str]) -> DataFrame:
     # Blocks and positions depend on how a scan is split, so they are fixed before anything reads them twice.
     records = materialize(
         records.select(
@@ -189,7 +189,7 @@ def _parse_blocks(records: DataFrame, sectioned: bool) -> DataFrame:
             "block",
             "position",
             (marker_name("record") if sectioned else F.lit(None).cast("string")).alias("marker"),
-            split_fields("record", "separator", "pattern").alias("fields"),
+            split_fields("record", F.col("dialect")).alias("fields"),
             has_unpaired_quote("record").alias("is_unclosed"),
         )
     )
@@ -218,7 +218,11 @@ def _parse_blocks(records: DataFrame, sectioned: bool) -> DataFrame:
         F.expr("bool_or(is_unclosed) AS is_unclosed"),
     )
     first_of_its_name = F.min("section_no").over(Window.partitionBy("export_id", "section_name"))
-    tables = _describe(tables.withColumn("is_repeat", F.col("section_no") > first_of_its_name)).select(*TABLE_COLUMNS)
+    flaws = {
+        "is_repeat": F.col("section_no") > first_of_its_name,
+        "has_long_record": F.expr("widest > size(first_fields)"),
+    }
+    tables = _describe(tables.withColumns(flaws), headers).select(*TABLE_COLUMNS, "places")
 
     records_so_far = F.sum("n_records").over(Window.partitionBy(*table_key).orderBy("block"))
     shifts = stretches.select(
@@ -227,7 +231,7 @@ def _parse_blocks(records: DataFrame, sectioned: bool) -> DataFrame:
     data_rows = (
         records.where("marker IS NULL")
         .join(materialize(shifts.join(tables, table_key)), [*table_key, "block"])
-        .selectExpr(*TABLE_COLUMNS, "position + shift AS record_no", "fields")
+        .selectExpr(*TABLE_COLUMNS, "places", "position + shift AS record_no", "fields")
         .where("record_no > 0")
     )
     return data_rows.unionByName(tables.withColumn("record_no", F.lit(0)), allowMissingColumns=True)

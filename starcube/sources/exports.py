@@ -7,6 +7,7 @@ An export that no manifest lists is taken to be issued when its files were last
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,14 +52,14 @@ class Exports:
     fact_files: TextFiles
     metadata_separator: str
 
-    def parse_metadata(self, *sections: str) -> DataFrame:
-        """The named sections of the metadata files, or all of them, in the layout that ``parse_tables`` gives."""
+    def parse_metadata(self, sections: Sequence[str] = (), columns: Mapping[str, str] | None = None) -> DataFrame:
+        """The named sections of the metadata files, or all of them, as ``parse_tables`` gives them."""
         exports = self.index.withColumn("separator", F.lit(self.metadata_separator))
-        return parse_tables(self.metadata_files, exports, sectioned=True, sections=sections)
+        return parse_tables(self.metadata_files, exports, sectioned=True, sections=sections, columns=columns)
 
-    def parse_facts(self) -> DataFrame:
-        """The fact files, in the layout that ``parse_tables`` gives."""
-        return parse_tables(self.fact_files, self.index, sectioned=False)
+    def parse_facts(self, columns: Mapping[str, str] | None = None) -> DataFrame:
+        """The fact files, as ``parse_tables`` gives them."""
+        return parse_tables(self.fact_files, self.index, sectioned=False, columns=columns)
 
 
 def read_export_folder(spark: SparkSession, folder: str, file_format: ExportFormat = ExportFormat()) -> Exports:

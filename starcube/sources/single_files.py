@@ -51,5 +51,6 @@ def read_sections(
 
 def _under_header(section: DataFrame, header: list[str | None]) -> DataFrame:
     """Of a repeated name the first column counts. Columns without a name are left out."""
-    names = dict.fromkeys(filter(None, header))
-    return records_of(section).select(*(field_text(F.get("fields", header.index(name))).alias(name) for name in names))
+    places = {name: header.index(name) for name in header if name}
+    texts = (F.expr(field_text(f"get(fields, {place})")).alias(name) for name, place in places.items())
+    return records_of(section).select(*texts)

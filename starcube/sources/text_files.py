@@ -6,16 +6,12 @@ import codecs
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COMPRESSED = r"\.(gz|bz2)\z"
 _WIDE_CHARSETS = {"utf-16": "UTF-16", "utf-16-le": "UTF-16LE", "utf-16-be": "UTF-16BE", "utf-32": "UTF-32"}
 
-# Spark would start a task for every 32 files, however small. A task gets up to this many bytes or files instead.
-_BYTES_PER_TASK = 32 * 1024 * 1024
-_FILES_PER_TASK = 1_000
-
 
 @dataclass(frozen=True)
 class TextFiles:
@@ -32,26 +28,19 @@ class TextFiles:
     whole_file_bytes: int
 
     def listing(self) -> DataFrame:
-        """``export_id``, ``modified_at``, ``length`` and ``is_large`` of every file. Spark sees none of zero bytes."""
-        return self._contents.select(
-            self.export_id.alias("export_id"),
-            F.col("modificationTime").alias("modified_at"),
-            "length",
-            self._is_large.alias("is_large"),
-        ).coalesce(self.spark.sparkContext.defaultParallelism)
+        """``export_id``, ``modified_at`` and ``is_large`` of every file. Spark does not see files of zero bytes."""
+        columns = {"export_id": self.export_id, "modified_at": F.col("modificationTime"), "is_large": self._is_large}
+        # No file is opened for this, so one task per core is plenty.
+        return self._contents.withColumns(columns).select(*columns).coalesce(self.spark.sparkContext.defaultParallelism)
 
     def small_texts(self) -> DataFrame:
         """``export_id`` and ``text`` of the files that are small enough to be parsed in one piece."""
-        n_tasks = max(
-            self.spark.sparkContext.defaultParallelism,
-            self._census.small_bytes // _BYTES_PER_TASK,
-            self._census.n_small // _FILES_PER_TASK,
-        )
-        text = decode(F.col("content"), self.charset).alias("text")
-        return self._contents.where(~self._is_large).select(self.export_id.alias("export_id"), text).coalesce(n_tasks)
+        text = decode(F.col("content"), self.charset)
+        return self._contents.where(~self._is_large).select(self.export_id.alias("export_id"), text.alias("text"))
 
+    @cached_property
     def has_large_files(self) -> bool:
-        return self._census.n_large > 0
+        return not self._contents.where(self._is_large).isEmpty()
 
     def large_lines(self) -> DataFrame:
         """``export_id``, ``block`` and ``line`` of all other files. A block is read by one task, in file order."""
@@ -69,15 +58,6 @@ class TextFiles:
     def _contents(self) -> DataFrame:
         return self._scan("binaryFile")
 
-    @cached_property
-    def _census(self) -> Row:
-        sizes = (
-            "count_if(is_large) AS n_large",
-            "count_if(NOT is_large) AS n_small",
-            "coalesce(sum(length) FILTER (WHERE NOT is_large), 0) AS small_bytes",
-        )
-        return self.listing().selectExpr(*sizes).first()
-
     @cached_property
     def _is_large(self) -> Column:
         # Line ends cannot be found in the bytes of a wide character set, and a compressed file hides its true size.

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starcube.etl.cleaning import clean_facts
 from starcube.model import CODES, FIGURES
-from starcube.operators.tuning import spread
 from starcube.sinks.versions import AppendTable
 from starcube.streaming.runner import StreamOptions, for_each_batch
 
@@ -30,7 +29,6 @@ def archive_fact_stream(raw_facts: DataFrame, archive: AppendTable, options: Str
     """
 
     def append(batch: DataFrame) -> None:
-        rows = spread(batch, "row_id").distinct()
-        archive.append_new(clean_facts(rows, also=["row_id", "delivery_id", "issued_at"]), "row_id")
+        archive.append_new(clean_facts(batch.distinct(), also=["row_id", "delivery_id", "issued_at"]), "row_id")
 
     return for_each_batch(raw_facts, append, options)

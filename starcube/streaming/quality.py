@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starcube.etl.cleaning import has_all_codes, has_oversize_figure, rename_fact_columns, strip_columns, strip_facts
+from starcube.etl import cleaning
 from starcube.etl.deliveries import landed_members
 from starcube.etl.validation import used_codes
-from starcube.functions.figures import figure_kind
-from starcube.functions.text import text_array
+from starcube.functions.figures import WITHHELD
+from starcube.functions.text import any_of, text_array
 from starcube.model import CODES, DIMENSION_TABLES, FIGURES
 from starcube.operators.reshape import union_all
-from starcube.operators.tuning import spread
 from starcube.scratch import materialize
 from starcube.sinks.versions import AppendTable, SnapshotTable
 from starcube.streaming.runner import StreamOptions, for_each_batch
@@ -23,15 +22,15 @@ _LISTING = ["delivery_id", "table_name", "code"]
 
 def daily_quality(raw_facts: DataFrame) -> DataFrame:
     """Per UTC day of issue, the rows landed and how many have each kind of flaw. Works on streams and on tables."""
+    symbols = [F.col(f"{figure}_symbol") for figure in FIGURES]
     return (
-        strip_facts(raw_facts)
-        .withColumns({"kinds": F.transform(F.array(*FIGURES), figure_kind), "is_oversize": has_oversize_figure()})
+        cleaning.parse_with_symbols(raw_facts)
         .groupBy(F.window("issued_at", "1 day")["start"].alias("window_start"))
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(~has_all_codes()).alias("n_missing_code"),
-            F.expr("count_if(array_contains(kinds, 'withheld')) AS n_withheld"),
-            F.expr("count_if(arrays_overlap(kinds, array('provisional', 'junk'))) AS n_unreadable"),
+            F.count_if(~cleaning.has_all_codes()).alias("n_missing_code"),
+            F.count_if(any_of(symbol == WITHHELD for symbol in symbols)).alias("n_withheld"),
+            F.count_if(any_of(~symbol.isin("", WITHHELD) for symbol in symbols)).alias("n_unreadable"),
             F.count_if("is_oversize").alias("n_oversize"),
         )
     )
@@ -61,7 +60,7 @@ class ForeignKeyWatch:
         self.released = AppendTable(spark, f"{path}/released", "row_id bigint, delivery_id bigint")
 
     def start(self, raw_facts: DataFrame, raw_members: DataFrame, options: StreamOptions) -> StreamingQuery:
-        facts = rename_fact_columns(raw_facts).select("row_id", "delivery_id", *CODES)
+        facts = cleaning.rename_fact_columns(raw_facts).select("row_id", "delivery_id", *CODES)
         members = landed_members(raw_members).selectExpr("row_id", "delivery_id", "table_name", "member_key AS code")
         return for_each_batch(union_all([facts, members]), self._match, options)
 
@@ -79,9 +78,9 @@ class ForeignKeyWatch:
 
     def _match(self, batch: DataFrame) -> None:
         self.listed.append(batch.where("code IS NOT NULL").select(*_LISTING).distinct())
-        arrived = spread(batch, "row_id").where("table_name IS NULL").select("row_id", "delivery_id", *CODES)
+        arrived = batch.where("table_name IS NULL").select("row_id", "delivery_id", *CODES)
         # No member has an empty key, so a null code can wait as an empty one and still be joined on.
-        facts = materialize(strip_columns(arrived.distinct().fillna("", CODES), CODES), "facts")
+        facts = materialize(cleaning.strip_codes(arrived.distinct().fillna("", CODES)), "facts")
         held_back = self.waiting.read()
         open_codes = held_back.unionByName(used_codes(facts, "row_id", "delivery_id"))
         waiting = materialize(open_codes.join(self._unlisted(open_codes), _LISTING, "left_semi").distinct(), "waiting")

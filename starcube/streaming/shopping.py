@@ -45,7 +45,7 @@ class LiveShoppingReport:
 
     def start(self, raw_facts: DataFrame, options: StreamOptions) -> StreamingQuery:
         def revise(batch: DataFrame) -> None:
-            self._cells.enqueue(usable_facts(self._shopping(landed_facts(spread(batch, "row_id")))))
+            self._cells.enqueue(usable_facts(self._shopping(landed_facts(spread(batch)))))
             self._cells.merge_pending(options.merge_every)
             self._refresh()
 

@@ -26,7 +26,7 @@ def upsert_fact_stream(raw_facts: DataFrame, warehouse: Warehouse, options: Stre
     """Upsert the usable rows of a stream of landed facts."""
 
     def upsert(batch: DataFrame) -> None:
-        warehouse.facts.enqueue(stamp(usable_facts(landed_facts(spread(batch, "row_id"))), datetime.now(UTC)))
+        warehouse.facts.enqueue(stamp(usable_facts(landed_facts(spread(batch))), datetime.now(UTC)))
         warehouse.merge_pending_facts(options.merge_every)
 
     return for_each_batch(raw_facts, upsert, options)

@@ -9,8 +9,9 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from starcube.functions.figures import clean_figure, figure_kind, is_oversize, rounded_figure, rounded_mean
+from starcube.functions.figures import is_oversize, number_texts, rounded_mean, symbol_kind
 from starcube.functions.text import contains_any, padded, sql_text, strip, surrogate_key
 from tests.awkward_data import GOOD_FIGURES, OVERSIZE_FIGURES
 from tests.comparison import rows
@@ -38,21 +39,22 @@ def kind(text):
     return {"": "empty", ".": "withheld"}.get(text, "junk")
 
 
-@pytest.fixture(scope="module")
-def figures(spark):
+@pytest.fixture(scope="module", params=["1", "-1"], ids=["beside a plain figure", "beside another kind"])
+def figures(spark, request):
     chance = random.Random(1)
     pieces = ["0", "1", "5", "99999999", "995", ".", ".", "e", "E", "-", "+", " ", " ", "*", "d"]
     texts = {"".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(30_000)}
     texts |= {*GOOD_FIGURES, *OVERSIZE_FIGURES, "1e-999999999", "0e99999999999", "9" * 400, "0" * 60 + "1." + "5" * 60}
-    text = F.col("text")
-    parsed = spark.createDataFrame([(each,) for each in texts], "text string").select(
+    table = spark.createDataFrame([(each, request.param) for each in texts], "text string, other string")
+    numbers = table.withColumn("number", number_texts(["text", "other"])[0])
+    value = F.col("number").try_cast("double")
+    return numbers.select(
         "text",
-        clean_figure(text).alias("clean"),
-        rounded_figure(text).alias("rounded"),
-        is_oversize(text, F.lit(8)).alias("oversize"),
-        figure_kind(text).alias("kind"),
-    )
-    return parsed.collect()
+        value.alias("clean"),
+        F.col("number").try_cast("decimal(18,2)").alias("rounded"),
+        is_oversize("number", DecimalType(10, 2)).alias("oversize"),
+        F.when(value.isNull(), symbol_kind(strip("text"))).otherwise("number").alias("kind"),
+    ).collect()
 
 
 def test_only_plain_finite_numbers_are_figures(figures):

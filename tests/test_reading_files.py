@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from starcube.etl import extraction
 from starcube.sources.archive import export_folder
-from starcube.sources.delimited_tables import TABLE_COLUMNS, records_of, with_fields
+from starcube.sources.delimited_tables import TABLE_COLUMNS, records_of
 from starcube.sources.exports import ExportFormat, read_announced_exports, read_export_folder, read_export_pair
 from starcube.sources.single_files import read_delimited, read_sections
 from tests.builders import day, facts_text, metadata_text, write_export
@@ -81,7 +81,7 @@ def test_what_the_csv_module_writes_is_read_back(spark, configure, tmp_path, who
         expected += [(export_id, n, *(field or None for field in record)) for n, record in enumerate(records, 1)]
 
     exports = read_export_folder(spark, str(tmp_path), ExportFormat(whole_file_bytes=whole_file_bytes))
-    records = with_fields(records_of(exports.parse_facts()), dict(zip("abc", "abc")))
+    records = records_of(exports.parse_facts(dict(zip("abc", "abc"))))
     assert rows(records, "export_id", "record_no", *"abc") == expected
 
 

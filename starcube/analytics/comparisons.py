@@ -90,9 +90,10 @@ def region_vs_country(star: Star) -> DataFrame:
 def distance_quantiles(star: Star, accuracy: int = 1_000) -> DataFrame:
     """Per motive, mode and period, three quantiles of yearly distance, with a rank error of ``1 / accuracy``."""
     groups = [MOTIVE.column, MODE.column, PERIOD.column]
+    quantiles = F.percentile_approx("distance_yearly", [0.1, 0.5, 0.9], accuracy)
     return (
         star.estimates.where("distance_yearly IS NOT NULL")
         .groupBy(*groups)
-        .agg(F.count("*").alias("n_values"), F.percentile_approx("distance_yearly", [0.1, 0.5, 0.9], accuracy).alias("q"))
+        .agg(F.count("*").alias("n_values"), quantiles.alias("q"))
         .selectExpr(*groups, "n_values", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90")
     )

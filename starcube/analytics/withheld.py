@@ -82,7 +82,7 @@ def _expose(n_motives: int, n_modes: int, cells: pd.DataFrame) -> pa.RecordBatch
     exposed_in = np.zeros(len(cells), dtype=np.int32)
     while True:
         unknown = withheld & (exposed_in == 0)
-        alone = unknown & np.any([is_complete & (_line_sums(line, unknown) == 1) for line, is_complete in lines], axis=0)
+        alone = unknown & np.any([complete & (_line_sums(line, unknown) == 1) for line, complete in lines], axis=0)
         if not alone.any():
             break
         exposed_in[alone] = exposed_in.max() + 1

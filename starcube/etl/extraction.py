@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcube.etl.cleaning import clean_facts, clean_member_text, route_sections, strip_columns
@@ -27,39 +27,36 @@ log = logging.getLogger(__name__)
 _COLUMN_TYPES = ["empty", "long", "double", "string"]
 
 
-def unreadable_fact_files(exports: Exports, required: Iterable[str] = ()) -> DataFrame:
-    """The exports whose fact file is absent, broken or lacks a ``required`` header, with that ``problem``."""
+def readable_facts(exports: Exports, columns: Mapping[str, str], required: Iterable[str] = ()) -> DataFrame:
+    """The records of the readable fact files that have the ``required`` headers. Logs the files left out."""
+    parsed = exports.parse_facts(columns)
+    lacks_columns = F.size(missing_headers(required)) > 0
     problem = (
         F.when(F.isnull("status"), "fact file absent")
         .when(F.col("status") == "broken", "fact file broken")
-        .when(F.size(missing_headers(required)) > 0, "fact file lacks required columns")
+        .when(lacks_columns, "fact file lacks required columns")
     )
-    files = exports.index.join(tables_of(exports.parse_facts()), "export_id", "left")
-    return files.select("export_id", problem.alias("problem")).dropna()
+    _log_problems(exports.index.join(tables_of(parsed), "export_id", "left"), problem)
+    return records_of(parsed).where(~lacks_columns)
 
 
-def broken_sections(exports: Exports) -> DataFrame:
-    """The metadata sections that cannot be read as a table, as ``export_id`` and ``problem``."""
-    broken = tables_of(exports.parse_metadata()).where("status = 'broken'")
-    return broken.selectExpr("export_id", "concat('section ', section_name, ' broken') AS problem")
-
-
-def log_problems(problems: DataFrame, at_most: int = 20) -> None:
-    """Warn of the most frequent problems, each with its count and an export that has it."""
+def _log_problems(rows: DataFrame, problem: Column, at_most: int = 20) -> None:
+    """Warn of the most frequent values of ``problem``, each with its count and an export that has it."""
+    problems = rows.select("export_id", problem.alias("problem")).dropna()
     counted = problems.groupBy("problem").agg(F.count("*").alias("n"), F.min("export_id"))
-    for problem, n_exports, example in counted.orderBy(F.desc("n"), "problem").take(at_most):
-        log.warning("left out: %s in %d exports, such as %d", problem, n_exports, example)
+    for text, n_exports, example in counted.orderBy(F.desc("n"), "problem").take(at_most):
+        log.warning("left out: %s in %d exports, such as %d", text, n_exports, example)
 
 
 def fact_records(exports: Exports) -> DataFrame:
     """The records of the readable fact files, with the twelve standard columns as text, just as they are written."""
     columns = {header: header.lower() for header in FACT_HEADERS}
-    return records_of(exports.parse_facts(columns)).select("export_id", "record_no", *columns.values())
+    return readable_facts(exports, columns).select("export_id", "record_no", *columns.values())
 
 
 def records_with_codes(exports: Exports) -> DataFrame:
     """The parsed records of the readable fact files that have all six code columns, with their standard fields."""
-    return records_of(exports.parse_facts(FACT_HEADERS)).where(F.size(missing_headers(DIMENSION_HEADERS)) == 0)
+    return readable_facts(exports, FACT_HEADERS, required=DIMENSION_HEADERS)
 
 
 def conformed_facts(exports: Exports) -> DataFrame:
@@ -96,8 +93,10 @@ def section_shapes(exports: Exports) -> DataFrame:
 
 
 def section_fields(exports: Exports) -> DataFrame:
-    """Every field of every readable section, under that section's own header."""
-    return _one_row_per_field(records_of(exports.parse_metadata()))
+    """Every field of every readable section, under that section's own header. Logs the broken sections."""
+    parsed = exports.parse_metadata()
+    _log_problems(tables_of(parsed).where("status = 'broken'"), F.expr("concat('section ', section_name, ' broken')"))
+    return _one_row_per_field(records_of(parsed))
 
 
 def _one_row_per_field(parsed: DataFrame) -> DataFrame:
@@ -137,11 +136,14 @@ def summarize_exports(exports: Exports) -> DataFrame:
     )
     facts = tables_of(exports.parse_facts()).where("status = 'ok'").selectExpr("export_id", "n_rows AS fact_rows")
     counts = (f"if(has_metadata, coalesce({name}, 0), NULL) AS {name}" for name in sections.columns[1:])
-    return (
-        exports.index.join(sections, "export_id", "left")
-        .join(facts, "export_id", "left")
-        .selectExpr("export_id", *counts, "fact_rows")
-    )
+    found = exports.index.join(sections, "export_id", "left").join(facts, "export_id", "left")
+    summary = materialize(found.selectExpr("export_id", *counts, "fact_rows", "has_facts"), "summary")
+    problems = """array(CASE WHEN n_sections IS NULL THEN 'metadata file absent'
+                             WHEN n_broken_sections > 0 THEN 'section broken' END,
+                        CASE WHEN NOT has_facts THEN 'fact file absent'
+                             WHEN fact_rows IS NULL THEN 'fact file broken' END)"""
+    _log_problems(summary, F.explode(F.expr(problems)))
+    return summary.drop("has_facts")
 
 
 def header_differences(exports: Exports) -> DataFrame:

@@ -77,6 +77,12 @@ def load(deliveries: Deliveries, target: StarStore, run_at: datetime, strict: bo
     return batch
 
 
+def record_rejections(batch: ValidatedBatch, warehouse: Warehouse) -> None:
+    """Note in the warehouse which deliveries were turned away and why, each once however often it is offered."""
+    if batch.n_rejected:
+        warehouse.rejections.append_new(validation.rejections(batch.verdicts), "delivery_id")
+
+
 def export_outcomes(batch: ValidatedBatch) -> DataFrame:
     """Per export, whether it was loaded and how many records it submitted."""
     passed = f"verdict = '{validation.PASSED}'"
@@ -97,6 +103,7 @@ def load_with_summary(deliveries: Deliveries, warehouse: Warehouse, run_at: date
 
     before = warehouse.star()
     batch = validate(deliveries, run_at)
+    record_rejections(batch, warehouse)
     written = warehouse.upsert_members(batch.members), warehouse.upsert_facts(batch.facts)
     after = warehouse.star()
 

@@ -18,8 +18,8 @@ def ancestors(links: DataFrame) -> DataFrame:
     reach = 1
     while not (frontier := paths.where(F.col("depth") == reach)).isEmpty():
         onward = paths.selectExpr("node AS via", "ancestor", f"depth + {reach} AS depth")
-        longer = frontier.selectExpr("node", "ancestor AS via").join(onward, "via").where("node <> ancestor").drop("via")
+        longer = frontier.selectExpr("node", "ancestor AS via").join(onward, "via").drop("via")
         shortest = paths.unionByName(longer).groupBy("node", "ancestor").agg(F.min("depth").alias("depth"))
-        paths = materialize(shortest, "paths")
+        paths = materialize(shortest.where("node <> ancestor"), "paths")
         reach *= 2
     return paths

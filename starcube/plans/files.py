@@ -6,67 +6,61 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcube.etl import extraction, validation
 from starcube.etl.deliveries import from_exports
-from starcube.model import DIMENSION_HEADERS
 from starcube.plans.inputs import delivered_exports
+from starcube.sources.exports import STANDARD, ExportFormat
 
 
-def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_summary(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Count the sections, members and fact records of every export."""
-    return extraction.summarize_exports(delivered_exports(spark, data_dir))
+    return extraction.summarize_exports(delivered_exports(spark, data_dir, file_format))
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Read all fact files, each by its own header and separator, into one table of text."""
-    exports = delivered_exports(spark, data_dir)
-    extraction.log_problems(extraction.unreadable_fact_files(exports))
-    return extraction.fact_records(exports)
+    return extraction.fact_records(delivered_exports(spark, data_dir, file_format))
 
 
-def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_infer_types(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Infer the type of every column of every fact file from all of its values."""
-    return extraction.infer_column_types(delivered_exports(spark, data_dir).parse_facts())
+    return extraction.infer_column_types(delivered_exports(spark, data_dir, file_format).parse_facts())
 
 
-def fact_files_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_files_conform(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Bring fact files of differing layouts to the columns of the model."""
-    exports = delivered_exports(spark, data_dir)
-    extraction.log_problems(extraction.unreadable_fact_files(exports, required=DIMENSION_HEADERS))
-    return extraction.conformed_facts(exports)
+    return extraction.conformed_facts(delivered_exports(spark, data_dir, file_format))
 
 
-def section_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_split(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Split the metadata files at their markers and report the shape of each section."""
-    return extraction.section_shapes(delivered_exports(spark, data_dir))
+    return extraction.section_shapes(delivered_exports(spark, data_dir, file_format))
 
 
-def section_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_tables(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Parse every section of every metadata file, and return it field by field."""
-    exports = delivered_exports(spark, data_dir)
-    extraction.log_problems(extraction.broken_sections(exports))
-    return extraction.section_fields(exports)
+    return extraction.section_fields(delivered_exports(spark, data_dir, file_format))
 
 
-def dimension_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_extract(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Pull the six dimensions out of the metadata files as clean member lists."""
-    return extraction.dimension_members(delivered_exports(spark, data_dir))
+    return extraction.dimension_members(delivered_exports(spark, data_dir, file_format))
 
 
-def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_required_columns(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """List the missing columns, which block a load, and the extra ones, which do not."""
-    return extraction.header_differences(delivered_exports(spark, data_dir))
+    return extraction.header_differences(delivered_exports(spark, data_dir, file_format))
 
 
-def export_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_faults(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Count everything that keeps each export from loading, so that its sender can correct it in one go."""
-    faults = validation.fault_counts(from_exports(delivered_exports(spark, data_dir)))
+    faults = validation.fault_counts(from_exports(delivered_exports(spark, data_dir, file_format)))
     return faults.withColumnRenamed("delivery_id", "export_id")
 
 
-def dataset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_catalog(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Catalogue the published data sets with the latest version of each."""
-    return extraction.dataset_catalog(delivered_exports(spark, data_dir))
+    return extraction.dataset_catalog(delivered_exports(spark, data_dir, file_format))
 
 
-def measure_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_catalog(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """List how each export declares its measures, so that a changed unit shows before figures are mixed."""
-    return extraction.measure_catalog(delivered_exports(spark, data_dir))
+    return extraction.measure_catalog(delivered_exports(spark, data_dir, file_format))

@@ -12,15 +12,15 @@ from starcube.etl.deliveries import Deliveries, from_landed_rows, landed_facts,
 from starcube.scratch import scratch_path
 from starcube.sinks.warehouse import Warehouse
 from starcube.sources.archive import export_folder
-from starcube.sources.exports import Exports, read_export_folder
+from starcube.sources.exports import STANDARD, ExportFormat, Exports, read_export_folder
 from starcube.sources.tables import read_raw_facts, read_raw_members, read_star
 
 # The audit time of a job that is given none. It is fixed, so that the job's result can be reproduced.
 DEFAULT_RUN_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
 
-def delivered_exports(spark: SparkSession, data_dir: str) -> Exports:
-    return read_export_folder(spark, export_folder(spark, data_dir))
+def delivered_exports(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> Exports:
+    return read_export_folder(spark, export_folder(spark, data_dir), file_format)
 
 
 def landed_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:

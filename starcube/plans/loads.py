@@ -38,8 +38,10 @@ def etl_run(
     spark: SparkSession, data_dir: str, target: str | None = None, run_at: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Read, clean, validate and upsert every export, and report what was loaded."""
-    deliveries = from_exports(delivered_exports(spark, data_dir))
-    return loading.export_outcomes(loading.load(deliveries, continued_warehouse(spark, data_dir, target), run_at))
+    warehouse = continued_warehouse(spark, data_dir, target)
+    batch = loading.load(from_exports(delivered_exports(spark, data_dir)), warehouse, run_at)
+    loading.record_rejections(batch, warehouse)
+    return loading.export_outcomes(batch)
 
 
 def etl_restart(

@@ -23,12 +23,15 @@ from starcube.operators.constraints import column_profile
 from starcube.operators.reshape import union_all
 from starcube.sinks.catalog import Namespace
 from starcube.sinks.keyed_table import KeyedTable
+from starcube.sinks.versions import AppendTable
 from starcube.sources.tables import Star
 
 # An upsert overwrites these columns. Keys, and the codes that a fact_id stands for, stay as they were first stored.
 MEMBER_UPDATES = ("title", "description", "ingested_at")
 FACT_UPDATES = (*FIGURES, "ingested_at")
 
+REJECTIONS_SCHEMA = "delivery_id bigint, verdict string, reasons array<string>"
+
 
 class StarStore(Protocol):
     """What a load needs from its target.
@@ -81,6 +84,7 @@ class Warehouse:
             partition_by=PERIOD.column,
             base=base and (lambda: base.facts),
         )
+        self.rejections = AppendTable(spark, f"{root}/rejections", REJECTIONS_SCHEMA)
 
     def create(self) -> None:
         """Create the folders, the namespace and the seven tables where they are absent. Stored rows are kept."""

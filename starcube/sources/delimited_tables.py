@@ -41,6 +41,8 @@ from starcube.scratch import materialize
 from starcube.sources.text_files import TextFiles
 
 TABLE_COLUMNS = ("export_id", "issued_at", "section_no", "section_name", "status", "header", "n_rows")
+_TABLE_KEY = ["export_id", "section_no"]
+_DESCRIPTION = (*TABLE_COLUMNS, "places", "dialect")
 
 
 def parse_tables(
@@ -61,8 +63,9 @@ def parse_tables(
     if files.has_large_files:
         # Large files are far fewer than exports. Once that is measured, their lines are joined without a shuffle.
         dialects = materialize(dialects.join(files.listing().where("is_large"), "export_id", "left_semi"), "dialects")
-        records = _records_from_lines(files.large_lines()).join(dialects, "export_id")
-        parsed = parsed.unionByName(_only(_parse_blocks(records, sectioned, columns), sections))
+        in_blocks = _parse_blocks(_records_from_lines(files.large_lines()), dialects, sectioned, columns)
+        parsed = parsed.unionByName(_only(in_blocks, sections))
+    parsed = parsed.withColumn("fields", split_fields("record", F.col("dialect")))
     picks = (f"{field_text(f'get(fields, places[{n}])')} AS {name}" for n, name in enumerate(columns.values()))
     return parsed.selectExpr(*TABLE_COLUMNS, "record_no", "fields", *picks)
 
@@ -122,9 +125,8 @@ def _parse_whole_files(texts: DataFrame, sectioned: bool, sections: Sequence[str
     )
     return (
         _describe(tables, headers)
-        .selectExpr(*TABLE_COLUMNS, "places", "dialect", "posexplode_outer(records) AS (record_no, record)")
-        .withColumns({"record_no": F.expr("coalesce(record_no, 0L)"), "fields": split_fields("record", dialect)})
-        .drop("dialect", "record")
+        .selectExpr(*_DESCRIPTION, "posexplode_outer(records) AS (record_no, record)")
+        .withColumn("record_no", F.expr("coalesce(record_no, 0L)"))
     )
 
 
@@ -180,58 +182,56 @@ def _count_so_far(rows: DataFrame, amount: Column, name: str) -> DataFrame:
     return running_total(rows, ["export_id"], "block", ["position"], amount, name)
 
 
-def _parse_blocks(records: DataFrame, sectioned: bool, headers: Iterable[str]) -> DataFrame:
+def _parse_blocks(records: DataFrame, dialects: DataFrame, sectioned: bool, headers: Iterable[str]) -> DataFrame:
     # Blocks and positions depend on how a scan is split, so they are fixed before anything reads them twice.
-    records = materialize(
-        records.select(
-            "export_id",
-            "issued_at",
-            "block",
-            "position",
-            (marker_name("record") if sectioned else F.lit(None).cast("string")).alias("marker"),
-            split_fields("record", F.col("dialect")).alias("fields"),
-            has_unpaired_quote("record").alias("is_unclosed"),
-        )
-    )
+    marker = marker_name("record") if sectioned else F.lit(None).cast("string")
+    records = materialize(records.withColumn("marker", marker), "records")
     if sectioned:
         records = _count_so_far(records, F.isnotnull("marker").cast("int"), "section_no")
         records = materialize(records.where("section_no > 0").withColumn("section_no", F.expr("int(section_no)")))
     else:
         records = records.withColumn("section_no", F.lit(1))
 
-    table_key = ["export_id", "issued_at", "section_no"]
+    # A stretch is the part of a table that lies in one block.
     stretches = materialize(
-        records.groupBy(*table_key, "block").agg(
+        records.join(dialects, "export_id")
+        .groupBy(*_TABLE_KEY, "block")
+        .agg(
             F.expr("max(marker) AS section_name"),
             F.expr("count_if(marker IS NULL) AS n_records"),
             F.expr("min(position) FILTER (WHERE marker IS NULL) AS first_position"),
-            F.expr("min_by(fields, position) FILTER (WHERE marker IS NULL) AS first_fields"),
-            F.expr("max(size(fields)) AS widest"),
-            F.expr("bool_or(is_unclosed) AS is_unclosed"),
-        )
-    )
-    tables = stretches.groupBy(*table_key).agg(
-        F.expr("max(section_name) AS section_name"),
-        F.expr("sum(n_records) AS n_records"),
-        F.expr("min_by(first_fields, block) FILTER (WHERE n_records > 0) AS first_fields"),
-        F.expr("max(widest) AS widest"),
-        F.expr("bool_or(is_unclosed) AS is_unclosed"),
-    )
-    first_of_its_name = F.min("section_no").over(Window.partitionBy("export_id", "section_name"))
-    flaws = {
-        "is_repeat": F.col("section_no") > first_of_its_name,
-        "has_long_record": F.expr("widest > size(first_fields)"),
-    }
-    tables = _describe(tables.withColumns(flaws), headers).select(*TABLE_COLUMNS, "places")
-
-    records_so_far = F.sum("n_records").over(Window.partitionBy(*table_key).orderBy("block"))
-    shifts = stretches.select(
-        *table_key, "block", (records_so_far - F.col("n_records") - F.col("first_position")).alias("shift")
+            F.expr("min_by(record, position) FILTER (WHERE marker IS NULL) AS first_record"),
+            F.max(F.size(split_fields("record", F.col("dialect")))).alias("widest"),
+            F.bool_or(has_unpaired_quote("record")).alias("is_unclosed"),
+        ),
+        "stretches",
     )
+    tables = materialize(_describe(_join_stretches(stretches, dialects), headers).select(*_DESCRIPTION), "tables")
+    records_so_far = F.sum("n_records").over(Window.partitionBy(*_TABLE_KEY).orderBy("block"))
+    shift = records_so_far - F.col("n_records") - F.col("first_position")
     data_rows = (
         records.where("marker IS NULL")
-        .join(materialize(shifts.join(tables, table_key)), [*table_key, "block"])
-        .selectExpr(*TABLE_COLUMNS, "places", "position + shift AS record_no", "fields")
+        .join(stretches.select(*_TABLE_KEY, "block", shift.alias("shift")), [*_TABLE_KEY, "block"])
+        .join(tables, _TABLE_KEY)
+        .selectExpr(*_DESCRIPTION, "position + shift AS record_no", "record")
         .where("record_no > 0")
     )
     return data_rows.unionByName(tables.withColumn("record_no", F.lit(0)), allowMissingColumns=True)
+
+
+def _join_stretches(stretches: DataFrame, dialects: DataFrame) -> DataFrame:
+    first_of_its_name = F.min("section_no").over(Window.partitionBy("export_id", "section_name"))
+    return (
+        stretches.groupBy(*_TABLE_KEY)
+        .agg(
+            F.expr("max(section_name) AS section_name"),
+            F.expr("sum(n_records) AS n_records"),
+            F.expr("min_by(first_record, block) FILTER (WHERE n_records > 0) AS first_record"),
+            F.expr("max(widest) AS widest"),
+            F.expr("bool_or(is_unclosed) AS is_unclosed"),
+        )
+        .join(dialects, "export_id")
+        .withColumn("is_repeat", F.col("section_no") > first_of_its_name)
+        .withColumn("first_fields", split_fields("first_record", F.col("dialect")))
+        .withColumn("has_long_record", F.expr("widest > size(first_fields)"))
+    )

@@ -30,12 +30,16 @@ _MAX_IDS_IN_FILTER = 2_000
 
 @dataclass(frozen=True)
 class ExportFormat:
-    """How export files are written. ``separator`` applies to the fact files whose manifest names none."""
+    """How export files are written and read.
+
+    ``separator`` applies to the fact files whose manifest names none.
+    A file larger than ``whole_file_bytes`` is parsed in blocks, by as many tasks as it takes.
+    """
 
     separator: str = ";"
     metadata_separator: str = ";"
     charset: str = "utf-8"
-    whole_file_bytes: int = 4 * 1024 * 1024
+    whole_file_bytes: int = 8 * 1024 * 1024
 
     def __post_init__(self) -> None:
         for separator in (self.separator, self.metadata_separator):
@@ -43,6 +47,9 @@ class ExportFormat:
                 raise ValueError(f"a separator must be one character, and no quote or line end: {separator!r}")
 
 
+STANDARD = ExportFormat()
+
+
 @dataclass(frozen=True)
 class Exports:
     """A set of exports. ``index`` has ``export_id``, ``issued_at``, ``separator``, ``has_metadata``, ``has_facts``."""
@@ -62,13 +69,13 @@ class Exports:
         return parse_tables(self.fact_files, self.index, sectioned=False, columns=columns)
 
 
-def read_export_folder(spark: SparkSession, folder: str, file_format: ExportFormat = ExportFormat()) -> Exports:
+def read_export_folder(spark: SparkSession, folder: str, file_format: ExportFormat = STANDARD) -> Exports:
     """All exports in a folder. A folder that does not exist is an error."""
     manifests = spark.read.schema(MANIFEST_SCHEMA).options(**MANIFEST_OPTIONS).json(folder)
     return _index(*_folder_files(spark, folder, F.expr(_ID_IN_FILE_NAME), file_format), manifests, file_format)
 
 
-def read_announced_exports(manifests: DataFrame, folder: str, file_format: ExportFormat = ExportFormat()) -> Exports:
+def read_announced_exports(manifests: DataFrame, folder: str, file_format: ExportFormat = STANDARD) -> Exports:
     """Those exports of a folder that the given manifest rows list.
 
     The file scan is narrowed to their ids or, if these are too many for a filter, to the range of their ids.
@@ -84,7 +91,7 @@ def read_announced_exports(manifests: DataFrame, folder: str, file_format: Expor
 
 
 def read_export_pair(
-    spark: SparkSession, metadata_path: str, facts_path: str, file_format: ExportFormat = ExportFormat()
+    spark: SparkSession, metadata_path: str, facts_path: str, file_format: ExportFormat = STANDARD
 ) -> Exports:
     """One export, numbered 0 and issued now, from two files of any name. A file that does not exist is an error."""
     files = (_text_files(spark, path, "*", F.expr("0L"), file_format) for path in (metadata_path, facts_path))

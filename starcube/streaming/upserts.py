@@ -13,12 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starcube.etl.cleaning import stamp, usable_facts, usable_members
 from starcube.etl.deliveries import from_exports, landed_facts, landed_members
-from starcube.etl.loading import validate
-from starcube.etl.validation import rejections
+from starcube.etl.loading import record_rejections, validate
 from starcube.operators.tuning import spread
-from starcube.sinks.versions import AppendTable
 from starcube.sinks.warehouse import Warehouse
-from starcube.sources.exports import MANIFEST_OPTIONS, MANIFEST_SCHEMA, ExportFormat, read_announced_exports
+from starcube.sources.exports import MANIFEST_OPTIONS, MANIFEST_SCHEMA, STANDARD, ExportFormat, read_announced_exports
 from starcube.streaming.runner import StreamOptions, file_stream, for_each_batch
 
 
@@ -42,24 +40,17 @@ def upsert_member_stream(raw_members: DataFrame, warehouse: Warehouse, options:
     return for_each_batch(raw_members, upsert, options)
 
 
-def rejected_exports(warehouse: Warehouse) -> AppendTable:
-    schema = "export_id bigint, verdict string, reasons array<string>"
-    return AppendTable(warehouse.spark, f"{warehouse.root}/rejected_exports", schema)
-
-
 def watch_export_folder(
-    folder: str, warehouse: Warehouse, options: StreamOptions, file_format: ExportFormat = ExportFormat()
+    folder: str, warehouse: Warehouse, options: StreamOptions, file_format: ExportFormat = STANDARD
 ) -> StreamingQuery:
-    """Run the validated load on exports as they arrive, and record those it rejects in ``rejected_exports``.
+    """Run the validated load on exports as they arrive, and record those it rejects in ``warehouse.rejections``.
 
     An export has arrived once a manifest lists it, so a sender writes the manifest after both files.
     """
 
     def load(manifests: DataFrame) -> None:
         batch = validate(from_exports(read_announced_exports(manifests, folder, file_format)), datetime.now(UTC))
-        if batch.n_rejected:
-            rejected = rejections(batch.verdicts).withColumnRenamed("delivery_id", "export_id")
-            rejected_exports(warehouse).append_new(rejected, "export_id")
+        record_rejections(batch, warehouse)
         if batch.n_passed:
             warehouse.members.enqueue(batch.members)
             warehouse.facts.enqueue(batch.facts)

@@ -34,7 +34,7 @@ MEMBERS = {
 }
 DESCRIPTIONS = {
     "U1": "lies in: C0",
-    "D1": "Text\nLies in: C0\r\nLies in: U1",
+    "D1": "Text\nLies in:\u00a0C0\r\nLies in: U1",
     "D2": "Lies in: D1",
     "D3": " Lies in: C0\nLies in:L5",
     "SELF": "Lies in: SELF",
@@ -46,11 +46,11 @@ DESCRIPTIONS = {
 }
 GOOD_FIGURES = [
     *(None, "", " ", ".", "  .", "5", " 5", "5.0", "5.", "+.5", "-0", "0", "1.005", "-1.005", "2.675", "1e2", "1E-2"),
-    *("0e99", "1e999", "1e-400", "99999999.994", "0.00499999999999999999", "007", " 7\u001f", "3*", "3**", "3***"),
+    *("0e99", "1e999", "1e-400", "99999999.994", "0.00499999999999999999", "007", "\u20037\u001f", "3*", "3**", "3***"),
     *("*", "3 *", "1e999*", "1,5", "1d", "inf", "NaN", "0x1p3", "１２", "1_000", "1e", "-", '5"', "1\n2"),
 ]
 OVERSIZE_FIGURES = ["9999999999.995", "-1e10", "1.5e99", "12345678901"]
-PADDING = ["", "", "", " ", "\t", " ", "　 ", "\u001c"]
+PADDING = ["", "", "", " ", "\t", "\u00a0", "\u3000 ", "\u001c"]
 WORDINGS = [None, "nan", " None ", "", "NA", 'Says "so"; twice\n\n"Periods"\nover', "Plain"]
 
 
@@ -63,7 +63,8 @@ def awkward_tables() -> dict[str, list[dict]]:
 def _star(chance: random.Random) -> dict[str, list[dict]]:
     tables = {d.table: [stored_member(*member) for member in MEMBERS[d.header].items()] for d in DIMENSIONS}
     titles = MEMBERS["RegionCharacteristics"]
-    tables["dim_regions"] = [stored_member(key, titles.get(key), DESCRIPTIONS.get(key)) for key in titles | DESCRIPTIONS]
+    regions = titles | DESCRIPTIONS
+    tables["dim_regions"] = [stored_member(key, titles.get(key), DESCRIPTIONS.get(key)) for key in regions]
 
     codes = {each.column: list(MEMBERS[each.header]) for each in DIMENSIONS}
     codes["region_key"] += ["RING0", "RING3", "unlisted"]
@@ -71,7 +72,9 @@ def _star(chance: random.Random) -> dict[str, list[dict]]:
     cells = [cell for cell in cells if cell["period_key"] == "Y2021" or chance.random() < 0.7]
     cells += [{column: code} for column in codes for code in ("", "stray")]
     values = [None, None, 0, 1, 1, 2, 2.01, 3, 4, 10, -1.5, 365, 25_000.55, 99_999_999.99]
-    facts = {fact_id(**cell): stored_fact(**cell, **{name: chance.choice(values) for name in FIGURES}) for cell in cells}
+    facts = {
+        fact_id(**cell): stored_fact(**cell, **{name: chance.choice(values) for name in FIGURES}) for cell in cells
+    }
     for fact in facts.values():
         if (fact["population_key"], fact["region_key"]) == ("P65", "D3"):
             fact["distance_yearly"] = None
@@ -128,7 +131,8 @@ def _landed(chance: random.Random, deliveries: list) -> dict[str, list[dict]]:
             facts.append(raw_fact(len(facts), delivery_id, issued, **record))
         for section, listed in sections.items():
             for key, title, text in listed or []:
-                members.append(raw_member(len(members), section, key, delivery_id, issued, title=title, description=text))
+                wording = {"title": title, "description": text}
+                members.append(raw_member(len(members), section, key, delivery_id, issued, **wording))
     members.append(raw_member(-1, None, "C0", delivery_id=-1))
     for rows in (facts, members):
         rows += chance.choices(rows, k=len(rows) // 4)
@@ -146,16 +150,18 @@ def _exports(chance: random.Random, deliveries: list) -> list[dict]:
         facts = facts_text(*annotated, separator=separator or ";", headers=headers)
         modified = chance.choice(["2024-03-31T14:05:00", "2024-02-30T00:00:00", "2024-03-31 14:05:00", ""])
         metadata = (
-            f'Preamble;ignored\n "TableInfos"  \nIdentifier;Title;Modified\n set {number % 3};"Run {number}";{modified}\n'
+            'Preamble;ignored\n "TableInfos"  \nIdentifier;Title;Modified\n'
+            f' set {number % 3};"Run {number}";{modified}\n'
             f'second;record\n\n   \n{metadata_text(**sections)}"DataProperties"\nID;ParentID;Type;Key;Title;Decimals\n'
-            "1;;TopicGroup\n1;;TopicGroup;;Second\n2;;TopicGroup;;Daily\n3;1;Topic;A;;02\n4; 2;Topic ;B;b;-1\n5;;Topic\n"
+            "1;;TopicGroup\n1;;TopicGroup;;Second\n2;;TopicGroup;;Daily\n"
+            "3;1;Topic;A;;02\n4; 2;Topic ;B;b;-1\n5;;Topic\n"
         )
-        mark, line_end = chance.choice(["", "﻿"]), chance.choice(["\n", "\r\n", "\r"])
+        mark, line_end = chance.choice(["", "\ufeff"]), chance.choice(["\n", "\r\n", "\r"])
         pairs.append((*(mark + text.replace("\n", line_end) for text in (metadata, facts)), separator))
 
     good_metadata, good_facts = metadata_text(), facts_text({"trips_yearly": "42"})
     odd_metadata = [
-        *(None, "", "﻿", "no marker", '"Periods"'),
+        *(None, "", "\ufeff", "no marker", '"Periods"'),
         good_metadata + '"Periods"\nKey\ntoo;long\n"Notes"\n"More"\na\n1;2\n',
         '"Periods"\n' + good_metadata,
         good_metadata + "one;field;too;many",
@@ -169,4 +175,4 @@ def _exports(chance: random.Random, deliveries: list) -> list[dict]:
         facts_text({"Note": "lost"}, headers=[*list(FACT_HEADERS)[1:], "Note"]),
     ]
     pairs += [(text, good_facts, None) for text in odd_metadata] + [(good_metadata, text, None) for text in odd_facts]
-    return [export(n, metadata, facts, chance.choice([0, 1, 1, 2]), sep) for n, (metadata, facts, sep) in enumerate(pairs)]
+    return [export(n, *texts, chance.choice([0, 1, 1, 2]), sep) for n, (*texts, sep) in enumerate(pairs)]

@@ -40,15 +40,15 @@ def test_clean_facts_have_the_columns_of_the_fact_table_in_its_order(spark):
 
 
 def test_the_id_depends_on_the_codes_but_not_on_padding_or_figures(spark):
-    facts = fact_frame(spark, {}, {"region_key": " C0  ", "trips_daily": "9"}, {"period_key": "Y2023"})
+    facts = fact_frame(spark, {}, {"region_key": "\u00a0C0  ", "trips_daily": "9"}, {"period_key": "Y2023"})
     ids = [row.fact_id for row in cleaning.clean_facts(facts).collect()]
     assert ids == [fact_id(), fact_id(), fact_id(period_key="Y2023")]
 
 
 def test_facts_may_come_typed_and_without_some_figures(spark):
     codes = fact_frame(spark, {}).drop(*list(FACT_HEADERS)[6:], "Periods")
-    facts = codes.selectExpr("*", "2023 AS Periods", "double('nan') AS Trips_1", "38 AS Trips_4", "1e9 AS TimeTravelled_6")
-    cleaned = cleaning.clean_facts(facts)
+    figures = ["double('nan') AS Trips_1", "38 AS Trips_4", "1e9 AS TimeTravelled_6"]
+    cleaned = cleaning.clean_facts(codes.selectExpr("*", "2023 AS Periods", *figures))
     assert rows(cleaned, *cleaned.columns[6:]) == [("2023", None, 38.0, 1e9)]
 
 

@@ -42,7 +42,7 @@ def kind(text):
 @pytest.fixture(scope="module", params=["1", "-1"], ids=["beside a plain figure", "beside another kind"])
 def figures(spark, request):
     chance = random.Random(1)
-    pieces = ["0", "1", "5", "99999999", "995", ".", ".", "e", "E", "-", "+", " ", " ", "*", "d"]
+    pieces = ["0", "1", "5", "99999999", "995", ".", ".", "e", "E", "-", "+", " ", "\u2009", "*", "d"]
     texts = {"".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(30_000)}
     texts |= {*GOOD_FIGURES, *OVERSIZE_FIGURES, "1e-999999999", "0e99999999999", "9" * 400, "0" * 60 + "1." + "5" * 60}
     table = spark.createDataFrame([(each, request.param) for each in texts], "text string, other string")
@@ -90,7 +90,8 @@ def test_surrogate_key_hashes_the_joined_codes_and_keeps_the_place_of_a_null(spa
 
 def test_title_words_match_in_any_case_and_are_no_patterns(spark):
     titles = spark.sql("VALUES ('E-BIKE'), ('Preschool'), ('100%'), ('Walking') AS titles(title)")
-    assert rows(titles.where(contains_any("title", ["Bike", "school", "%"]))) == [("100%",), ("E-BIKE",), ("Preschool",)]
+    matches = titles.where(contains_any("title", ["Bike", "school", "%"]))
+    assert rows(matches) == [("100%",), ("E-BIKE",), ("Preschool",)]
     assert titles.where(contains_any("title", [])).isEmpty()
 
 

@@ -115,7 +115,8 @@ def check_similar_segments(result, data_dir):
     for population, region, peer, distance in result:
         peers[population, region][peer] = distance
     for (population, region), vector in vectors.items():
-        true = {r: np.linalg.norm(vector - other) for (p, r), other in vectors.items() if p == population and r != region}
+        true = {r: np.linalg.norm(vector - other) for (p, r), other in vectors.items() if p == population}
+        del true[region]
         found = peers.pop((population, region), {})
         assert len(found) == min(5, len(true))
         assert found == pytest.approx({peer: true[peer] for peer in found})
@@ -130,7 +131,8 @@ def check_segment_clusters(result, data_dir):
         return
     vectors, clusters = np.array([by_segment[row[:2]] for row in result]), np.array([row[2] for row in result])
     assert set(clusters) == {0, 1, 2, 3}
-    distances = np.stack([np.linalg.norm(vectors - vectors[clusters == each].mean(axis=0), axis=1) for each in range(4)])
+    centres = [vectors[clusters == each].mean(axis=0) for each in range(4)]
+    distances = np.stack([np.linalg.norm(vectors - centre, axis=1) for centre in centres])
     own = distances[clusters, np.arange(len(result))]
     assert [row[3] for row in result] == pytest.approx(own)
     assert np.mean(own <= distances.min(axis=0) + 1e-12) >= 0.95

@@ -26,13 +26,12 @@ def test_upsert_equals_applying_the_rows_one_by_one(spark, updated):
     expected = {key: {"a": a, "b": b} for key, a, b in target}
     for key, a, b, _ in source:
         values = {"a": a, "b": b}
-        expected.setdefault(key, values).update({name: values[name] for name in values if updated is None or name in updated})
+        updates = values if updated is None else {name: values[name] for name in updated}
+        expected.setdefault(key, values).update(updates)
 
-    source = chance.sample(source * 2, 400)
     layout = "key int, a string, b int"
-    merged = upsert(
-        spark.createDataFrame(target, layout), spark.createDataFrame(source, f"{layout}, n int"), ["key"], ["n"], updated
-    )
+    shuffled = spark.createDataFrame(chance.sample(source * 2, 400), f"{layout}, n int")
+    merged = upsert(spark.createDataFrame(target, layout), shuffled, ["key"], ["n"], updated)
     assert rows(merged) == in_order((key, *values.values()) for key, values in expected.items())
 
 
@@ -63,8 +62,8 @@ def test_ranks_and_medians_are_exact_across_slices_of_values(spark):
 @pytest.mark.parametrize("rows_per_task", [None, 60])
 def test_history_is_the_same_whether_or_not_a_hot_key_is_sliced(spark, rows_per_task):
     chance = random.Random(4)
-    keys = ["hot"] * 6 + ["steady"] * 3 + list("abcd")
-    states = [(key := chance.choice(keys), n, 1 if key == "steady" else chance.choice([None, 1, 1]), n) for n in range(600)]
+    keys = chance.choices(["hot"] * 6 + ["steady"] * 3 + list("abcd"), k=600)
+    states = [(key, n, 1 if key == "steady" else chance.choice([None, 1, 1]), n) for n, key in enumerate(keys)]
     expected = defaultdict(list)
     for key, _, value, since in states:
         versions = expected[key]
@@ -122,7 +121,8 @@ def test_clusters_recover_separate_crowds_of_very_different_sizes(spark):
     sizes = [900, 60, 5, 1]
     crowd = np.repeat(np.arange(4), sizes)
     vectors = np.eye(4)[crowd] + np.random.default_rng(6).normal(scale=0.001, size=(len(crowd), 4))
-    _, clusters, distances = zip(*rows(cluster(points_of(spark, {"all": vectors}), 4), "id", "cluster_id", "centre_distance"))
+    clustered = cluster(points_of(spark, {"all": vectors}), 4)
+    _, clusters, distances = zip(*rows(clustered, "id", "cluster_id", "centre_distance"))
 
     assert len(set(clusters)) == len(set(zip(clusters, crowd))) == 4
     centres = np.array([vectors[crowd == each].mean(axis=0) for each in range(4)])

@@ -47,7 +47,7 @@ def test_a_missing_path_is_an_error(spark, tmp_path, file):
 
 
 def test_every_section_has_its_own_header(spark, file):
-    text = '﻿"One"\r\na,b.c,a\r\n1,"Two",x\r\n2,"x\r\n\r\n""Two""\r\n"\n\n "Two" \nc\n"Bad"\nd\n1,2\n"One"\ne\n5'
+    text = '\ufeff"One"\r\na,b.c,a\r\n1,"Two",x\r\n2,"x\r\n\r\n""Two""\r\n"\n\n "Two" \nc\n"Bad"\nd\n1,2\n"One"\ne\n5'
     tables, broken = read_sections(spark, file(text), ",")
     assert {name: table.columns for name, table in tables.items()} == {"One": ["a", "b.c"], "Two": ["c"]}
     assert rows(tables["One"]) == [("1", "Two"), ("2", 'x\n\n"Two"\n')]
@@ -91,7 +91,8 @@ def test_files_read_in_blocks_give_the_same_as_files_read_whole(spark, configure
 
     def parsed(**file_format):
         tables = getattr(read_export_folder(spark, folder, ExportFormat(**file_format)), parse)()
-        return sorted(tables.selectExpr(*TABLE_COLUMNS, "record_no", "if(record_no > 0, fields, NULL)").collect(), key=repr)
+        records = tables.selectExpr(*TABLE_COLUMNS, "record_no", "if(record_no > 0, fields, NULL)")
+        return sorted(records.collect(), key=repr)
 
     whole = parsed()
     configure("spark.sql.files.maxPartitionBytes", 1_000)
@@ -111,7 +112,7 @@ def test_files_that_cannot_be_read_are_reported(spark, tmp_path, caplog):
     write_export(tmp_path, 2, "", "", issued=0)
     write_export(tmp_path, 3, "", "a;b\n", issued=0)
     write_export(tmp_path, 4, "", facts_text({}), issued=0)
-    extraction.log_problems(extraction.unreadable_fact_files(read_export_folder(spark, str(tmp_path)), ["Periods"]))
+    assert rows(extraction.conformed_facts(read_export_folder(spark, str(tmp_path))), "export_id") == [(4,)]
     assert caplog.messages == [
         "left out: fact file absent in 1 exports, such as 2",
         "left out: fact file broken in 1 exports, such as 1",

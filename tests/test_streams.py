@@ -10,7 +10,7 @@ from starcube.sinks.warehouse import Warehouse
 from starcube.sources.archive import read_archive, unpack_archive
 from starcube.streaming.quality import ForeignKeyWatch
 from starcube.streaming.runner import StreamOptions, stream_raw_facts, stream_raw_members
-from starcube.streaming.upserts import rejected_exports, upsert_fact_stream, watch_export_folder
+from starcube.streaming.upserts import upsert_fact_stream, watch_export_folder
 from tests.awkward_data import awkward_tables
 from tests.builders import (
     facts_text,
@@ -64,7 +64,8 @@ def test_upserts_are_merged_every_few_batches(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     options = StreamOptions(str(tmp_path / "checkpoint"), files_per_batch=1, merge_every=2)
     upsert_fact_stream(stream_raw_facts(spark, str(tmp_path), options), warehouse, options).awaitTermination()
-    assert [version.split("-")[1] for version in warehouse.facts.versions()] == ["changes", "changes", "merged", "changes"]
+    writes = [version.split("-")[1] for version in warehouse.facts.versions()]
+    assert writes == ["changes", "changes", "merged", "changes"]
     assert rows(warehouse.facts.read(), "trips_yearly") == [(5,)]
 
 
@@ -89,5 +90,5 @@ def test_an_export_waits_for_its_manifest_and_rejections_are_recorded(spark, tmp
     write_export(tmp_path / "exports", 2, metadata_text(), facts_text({}))
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     watch_export_folder(folder, warehouse, StreamOptions(str(tmp_path / "checkpoint"))).awaitTermination()
-    assert rows(rejected_exports(warehouse).read()) == [(1, "facts", ["dim_regions: unknown_codes"])]
+    assert rows(warehouse.rejections.read()) == [(1, "facts", ["dim_regions: unknown_codes"])]
     assert warehouse.facts.read().isEmpty()

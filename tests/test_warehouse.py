@@ -92,8 +92,9 @@ def test_a_stored_row_keeps_its_codes(spark, tmp_path):
 def test_a_failed_write_leaves_the_table_as_it_was_and_needs_no_clean_up(spark, warehouse):
     warehouse.upsert_facts(delivered_facts(spark, 0, A=1))
     facts = delivered_facts(spark, 1, A=2, B=3)
+    failing = facts.withColumn("trips_daily", F.raise_error("disk full").cast("decimal(10,2)"))
     with pytest.raises(Exception, match="disk full"):
-        warehouse.upsert_facts(facts.withColumn("trips_daily", F.expr("CAST(raise_error('disk full') AS decimal(10,2))")))
+        warehouse.upsert_facts(failing)
     assert trips(warehouse) == {"A": 1}
     warehouse.upsert_facts(facts)
     assert trips(warehouse) == {"A": 2, "B": 3}

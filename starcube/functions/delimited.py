@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 # All quantifiers are possessive: the patterns need no stack, however long a field is. %1$s is the separator.
 _RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
-_FIELD = r'"?((?<=")(?:[^"]++|"")*+|[^%1$s]*+)"?%1$s'
-_FIELD_THAT_NEEDS_ITS_QUOTES = r'%1$s"[^"%1$s]*+(?!"%1$s)'
+_FIELD = r'"?((?<=")(?:[^"]++|"[^"%1$s]*+")*+|[^%1$s]*+)"?%1$s'
+_FIELD_THAT_NEEDS_ITS_QUOTES = r'%1$s(?:"[^"%1$s]*+(?!"%1$s)|[^"%1$s]++")'
 _MARKER = r'\A *+"([^"]++)" *+\z'
 
 

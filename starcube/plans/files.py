@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcube.etl import extraction, validation
 from starcube.etl.deliveries import from_exports
 from starcube.plans.inputs import delivered_exports
+from starcube.sources.archive import FACTS, METADATA
 from starcube.sources.exports import STANDARD, ExportFormat
 
 
@@ -17,32 +18,32 @@ def extract_summary(spark: SparkSession, data_dir: str, file_format: ExportForma
 
 def csv_scan(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Read all fact files, each by its own header and separator, into one table of text."""
-    return extraction.fact_records(delivered_exports(spark, data_dir, file_format))
+    return extraction.fact_records(delivered_exports(spark, data_dir, file_format, [FACTS]))
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Infer the type of every column of every fact file from all of its values."""
-    return extraction.infer_column_types(delivered_exports(spark, data_dir, file_format).parse_facts())
+    return extraction.infer_column_types(delivered_exports(spark, data_dir, file_format, [FACTS]).parse_facts())
 
 
 def fact_files_conform(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Bring fact files of differing layouts to the columns of the model."""
-    return extraction.conformed_facts(delivered_exports(spark, data_dir, file_format))
+    return extraction.conformed_facts(delivered_exports(spark, data_dir, file_format, [FACTS]))
 
 
 def section_split(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Split the metadata files at their markers and report the shape of each section."""
-    return extraction.section_shapes(delivered_exports(spark, data_dir, file_format))
+    return extraction.section_shapes(delivered_exports(spark, data_dir, file_format, [METADATA]))
 
 
 def section_tables(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Parse every section of every metadata file, and return it field by field."""
-    return extraction.section_fields(delivered_exports(spark, data_dir, file_format))
+    return extraction.section_fields(delivered_exports(spark, data_dir, file_format, [METADATA]))
 
 
 def dimension_extract(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Pull the six dimensions out of the metadata files as clean member lists."""
-    return extraction.dimension_members(delivered_exports(spark, data_dir, file_format))
+    return extraction.dimension_members(delivered_exports(spark, data_dir, file_format, [METADATA]))
 
 
 def check_required_columns(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
@@ -58,9 +59,9 @@ def export_faults(spark: SparkSession, data_dir: str, file_format: ExportFormat
 
 def dataset_catalog(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """Catalogue the published data sets with the latest version of each."""
-    return extraction.dataset_catalog(delivered_exports(spark, data_dir, file_format))
+    return extraction.dataset_catalog(delivered_exports(spark, data_dir, file_format, [METADATA]))
 
 
 def measure_catalog(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
     """List how each export declares its measures, so that a changed unit shows before figures are mixed."""
-    return extraction.measure_catalog(delivered_exports(spark, data_dir, file_format))
+    return extraction.measure_catalog(delivered_exports(spark, data_dir, file_format, [METADATA]))

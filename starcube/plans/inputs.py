@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from starcube.etl.cleaning import usable_facts, usable_members
 from starcube.etl.deliveries import Deliveries, from_landed_rows, landed_facts, landed_members
 from starcube.scratch import scratch_path
 from starcube.sinks.warehouse import Warehouse
-from starcube.sources.archive import export_folder
+from starcube.sources.archive import BOTH_FILES, export_folder
 from starcube.sources.exports import STANDARD, ExportFormat, Exports, read_export_folder
 from starcube.sources.tables import read_raw_facts, read_raw_members, read_star
 
@@ -19,8 +20,10 @@ from starcube.sources.tables import read_raw_facts, read_raw_members, read_star
 DEFAULT_RUN_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
 
-def delivered_exports(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> Exports:
-    return read_export_folder(spark, export_folder(spark, data_dir), file_format)
+def delivered_exports(
+    spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD, needed: Sequence[str] = BOTH_FILES
+) -> Exports:
+    return read_export_folder(spark, export_folder(spark, data_dir, needed), file_format)
 
 
 def landed_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:

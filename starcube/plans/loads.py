@@ -31,6 +31,7 @@ from starcube.scratch import materialize, scratch_path
 from starcube.sinks.database import Database, embedded_database
 from starcube.sinks.database_star import DatabaseStar
 from starcube.sinks.warehouse import Warehouse
+from starcube.sources.archive import FACTS
 from starcube.sources.tables import read_raw_facts, read_raw_members, read_star
 
 
@@ -161,7 +162,8 @@ def quarantine_load(
 
 def schema_evolution_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the additional columns that fact files bring, and return them per cell."""
-    return load_attributes(delivered_exports(spark, data_dir), continued_warehouse(spark, data_dir, target))
+    exports = delivered_exports(spark, data_dir, needed=[FACTS])
+    return load_attributes(exports, continued_warehouse(spark, data_dir, target))
 
 
 def report_incremental_refresh(

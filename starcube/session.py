@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Unlike the default INT96, this encoding has statistics by which readers can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One load generates more than the 100 classes that Spark keeps, so a stream would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression takes longer than a small load itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -54,6 +54,10 @@ class SnapshotTable(VersionedTable):
     def replace(self, rows: DataFrame) -> None:
         self._write(rows.select(*self.schema.names), "snapshot")
 
+    def superseded_locations(self) -> list[str]:
+        """The folders of all earlier snapshots. A retention job may remove them once older reads have ended."""
+        return [f"{self.folder.uri}/{version}" for version in self.versions()[:-1]]
+
 
 class AppendTable(VersionedTable):
     """A table that each write adds to, with all of its rows or none."""

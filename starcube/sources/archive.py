@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -21,12 +21,13 @@ from starcube.sources.tables import table_path
 ship_with_tasks(__name__)
 
 ARCHIVE_SCHEMA = f"{MANIFEST_SCHEMA}, metadata_text string, facts_text string"
-_SUFFIXES = {"metadata_text": METADATA_SUFFIX, "facts_text": FACTS_SUFFIX}
+METADATA, FACTS = BOTH_FILES = ("metadata_text", "facts_text")
+_SUFFIXES = {METADATA: METADATA_SUFFIX, FACTS: FACTS_SUFFIX}
 _MANIFEST_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Write archived exports into an export folder, from the executors.
+def unpack_archive(archive: DataFrame, folder: str, files: Sequence[str] = BOTH_FILES) -> None:
+    """Write the given ``files`` of archived exports into an export folder, from the executors.
 
     A file gets its name only once it is whole, and a manifest follows the files that it lists.
     A task that runs again writes the same files again.
@@ -34,7 +35,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     target = Folder(archive.sparkSession, folder)
     target.make()
     manifest = F.to_json(F.struct("export_id", "issued_at", "field_sep"), _MANIFEST_TIME)
-    exports = spread(archive, "export_id").select("export_id", manifest.alias("manifest"), *_SUFFIXES)
+    exports = spread(archive, "export_id").select("export_id", manifest.alias("manifest"), *files)
     written = exports.mapInArrow(partial(_write_files, target.uri), "export_id bigint")
     written.write.format("noop").mode("append").save()
 
@@ -50,11 +51,11 @@ def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator
 
     for batch in filter(len, batches):
         export_ids = batch["export_id"].to_pylist()
-        for column, suffix in _SUFFIXES.items():
+        for column in filter(_SUFFIXES.get, batch.column_names):
             for export_id, text in zip(export_ids, batch[column]):
                 if text.is_valid:
                     # A blank line stands in for an empty text, as a file of zero bytes would count as absent.
-                    publish(f"{export_id}{suffix}", text.as_buffer().to_pybytes() or b"\n")
+                    publish(f"{export_id}{_SUFFIXES[column]}", text.as_buffer().to_pybytes() or b"\n")
         publish(f"{export_ids[0]}{MANIFEST_SUFFIX}", "\n".join(batch["manifest"].to_pylist()).encode())
         yield batch.select(["export_id"])
 
@@ -63,10 +64,10 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(table_path(data_dir, "export_files"))
 
 
-def export_folder(spark: SparkSession, data_dir: str) -> str:
-    """A data folder's ``exports`` folder or, if it has none, a scratch folder with its archive unpacked."""
+def export_folder(spark: SparkSession, data_dir: str, files: Sequence[str] = BOTH_FILES) -> str:
+    """A data folder's ``exports`` folder or, if it has none, a scratch folder with the ``files`` from its archive."""
     folder = f"{data_dir}/exports"
     if not Folder(spark, folder).exists():
         folder = scratch_path(spark, "exports")
-        unpack_archive(read_archive(spark, data_dir), folder)
+        unpack_archive(read_archive(spark, data_dir), folder, files)
     return folder

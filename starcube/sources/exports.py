@@ -7,7 +7,8 @@ An export that no manifest lists is taken to be issued when its files were last
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,14 +17,15 @@ from pyspark.sql import functions as F
 from starcube.operators.reshape import union_all
 from starcube.scratch import materialize
 from starcube.sources.delimited_tables import parse_tables
-from starcube.sources.text_files import TextFiles
+from starcube.sources.text_files import TextFiles, list_files
 
 METADATA_SUFFIX = ".metadata.csv"
 FACTS_SUFFIX = ".facts.csv"
 MANIFEST_SUFFIX = ".manifest.json"
 MANIFEST_SCHEMA = "export_id bigint, issued_at timestamp, field_sep string"
-MANIFEST_OPTIONS = {"pathGlobFilter": f"*{MANIFEST_SUFFIX}", "mode": "FAILFAST", "timeZone": "UTC"}
+MANIFEST_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
 
+_SEPARATOR = r'[^"\r\n]'
 _ID_IN_FILE_NAME = "try_cast(substring_index(_metadata.file_name, '.', 1) AS bigint)"
 _MAX_IDS_IN_FILTER = 2_000
 
@@ -43,7 +45,7 @@ class ExportFormat:
 
     def __post_init__(self) -> None:
         for separator in (self.separator, self.metadata_separator):
-            if len(separator) != 1 or separator in '"\r\n':
+            if not re.fullmatch(_SEPARATOR, separator):
                 raise ValueError(f"a separator must be one character, and no quote or line end: {separator!r}")
 
 
@@ -70,9 +72,15 @@ class Exports:
 
 
 def read_export_folder(spark: SparkSession, folder: str, file_format: ExportFormat = STANDARD) -> Exports:
-    """All exports in a folder. A folder that does not exist is an error."""
-    manifests = spark.read.schema(MANIFEST_SCHEMA).options(**MANIFEST_OPTIONS).json(folder)
-    return _index(*_folder_files(spark, folder, F.expr(_ID_IN_FILE_NAME), file_format), manifests, file_format)
+    """All exports in and below a folder, which is listed only once. A folder that does not exist is an error."""
+    files = list_files(spark, folder)
+    manifests = (
+        files.where(F.col("_metadata.file_name").endswith(MANIFEST_SUFFIX))
+        .selectExpr(r"explode(split(string(content), '\r?\n')) AS line")
+        .where("trim(line) <> ''")
+        .select(F.inline(F.array(F.from_json("line", MANIFEST_SCHEMA, MANIFEST_OPTIONS))))
+    )
+    return _index(*_by_kind(folder, files, F.expr(_ID_IN_FILE_NAME), file_format), manifests, file_format)
 
 
 def read_announced_exports(manifests: DataFrame, folder: str, file_format: ExportFormat = STANDARD) -> Exports:
@@ -81,12 +89,12 @@ def read_announced_exports(manifests: DataFrame, folder: str, file_format: Expor
     The file scan is narrowed to their ids or, if these are too many for a filter, to the range of their ids.
     """
     export_id = F.expr(_ID_IN_FILE_NAME)
-    ids = [row.export_id for row in manifests.select("export_id").take(_MAX_IDS_IN_FILTER + 1)]
-    if len(ids) <= _MAX_IDS_IN_FILTER:
-        wanted = export_id.isin(ids)
+    ids = [row.export_id for row in manifests.select("export_id").dropna().take(_MAX_IDS_IN_FILTER + 1)]
+    if 0 < len(ids) <= _MAX_IDS_IN_FILTER:
+        wanted = F.expr(f"{_ID_IN_FILE_NAME} IN ({', '.join(map(str, ids))})")
     else:
         wanted = export_id.between(*manifests.agg(F.min("export_id"), F.max("export_id")).first())
-    files = _folder_files(manifests.sparkSession, folder, F.when(wanted, export_id), file_format)
+    files = _by_kind(folder, list_files(manifests.sparkSession, folder), F.when(wanted, export_id), file_format)
     return _index(*files, manifests, file_format, listed_only=True)
 
 
@@ -94,18 +102,23 @@ def read_export_pair(
     spark: SparkSession, metadata_path: str, facts_path: str, file_format: ExportFormat = STANDARD
 ) -> Exports:
     """One export, numbered 0 and issued now, from two files of any name. A file that does not exist is an error."""
-    files = (_text_files(spark, path, "*", F.expr("0L"), file_format) for path in (metadata_path, facts_path))
+    files = (single_file(spark, path, file_format) for path in (metadata_path, facts_path))
     manifest = spark.sql("SELECT 0L AS export_id, current_timestamp() AS issued_at, string(NULL) AS field_sep")
     return _index(*files, manifest, file_format)
 
 
-def _folder_files(spark: SparkSession, folder: str, export_id: Column, file_format: ExportFormat) -> list[TextFiles]:
-    names = (f"*{suffix}{{,.gz,.bz2}}" for suffix in (METADATA_SUFFIX, FACTS_SUFFIX))
-    return [_text_files(spark, folder, name_glob, export_id, file_format) for name_glob in names]
+def single_file(spark: SparkSession, path: str, file_format: ExportFormat) -> TextFiles:
+    """A file of any name, as part of export 0."""
+    files = list_files(spark, path)
+    if len(files.inputFiles()) > 1:
+        raise ValueError(f"not a single file: {path}")
+    return TextFiles(path, files, F.expr("0L"), file_format.charset, file_format.whole_file_bytes)
 
 
-def _text_files(spark: SparkSession, path: str, names: str, export_id: Column, file_format: ExportFormat) -> TextFiles:
-    return TextFiles(spark, path, names, export_id, file_format.charset, file_format.whole_file_bytes)
+def _by_kind(folder: str, files: DataFrame, export_id: Column, file_format: ExportFormat) -> Iterator[TextFiles]:
+    for suffix in (METADATA_SUFFIX, FACTS_SUFFIX):
+        is_of_kind = F.col("_metadata.file_name").rlike(rf"\A-?\d+{re.escape(suffix)}(\.gz|\.bz2)?\z")
+        yield TextFiles(folder, files, F.when(is_of_kind, export_id), file_format.charset, file_format.whole_file_bytes)
 
 
 def _index(
@@ -115,6 +128,8 @@ def _index(
     file_format: ExportFormat,
     listed_only: bool = False,
 ) -> Exports:
+    # One manifest with an impossible separator must not stop the other exports.
+    named_separator = F.when(F.col("field_sep").rlike(rf"\A{_SEPARATOR}\z"), F.col("field_sep"))
     mentions = [
         manifests.selectExpr("*", "'manifest' AS kind"),
         metadata_files.listing().selectExpr("*", "'metadata' AS kind"),
@@ -125,7 +140,7 @@ def _index(
         .groupBy("export_id")
         .agg(
             F.expr("coalesce(max(issued_at), max(modified_at)) AS issued_at"),
-            F.coalesce(F.max("field_sep"), F.lit(file_format.separator)).alias("separator"),
+            F.coalesce(F.max(named_separator), F.lit(file_format.separator)).alias("separator"),
             F.expr("bool_or(kind = 'metadata') AS has_metadata"),
             F.expr("bool_or(kind = 'facts') AS has_facts"),
             F.expr("bool_or(kind = 'manifest') AS is_listed"),

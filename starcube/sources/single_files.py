@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from starcube.functions.delimited import field_text
 from starcube.scratch import materialize
 from starcube.sources.delimited_tables import parse_tables, records_of, tables_of
-from starcube.sources.exports import ExportFormat
-from starcube.sources.text_files import TextFiles
+from starcube.sources.exports import ExportFormat, single_file
 
 MAX_SECTIONS = 1_000
 
@@ -33,8 +32,7 @@ def read_sections(
     spark: SparkSession, path: str, separator: str = ";", charset: str = "utf-8"
 ) -> tuple[dict[str, DataFrame], list[str]]:
     """The readable sections of a file by name, as text under their own headers, and the names of the broken ones."""
-    file_format = ExportFormat(metadata_separator=separator, charset=charset)
-    file = TextFiles(spark, path, "*", F.expr("0L"), charset, file_format.whole_file_bytes)
+    file = single_file(spark, path, ExportFormat(metadata_separator=separator, charset=charset))
     export = spark.sql("SELECT 0L AS export_id, current_timestamp() AS issued_at, ? AS separator", [separator])
     parsed = materialize(parse_tables(file, export, sectioned=True), "sections")
 

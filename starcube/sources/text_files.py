@@ -13,51 +13,46 @@ _COMPRESSED = r"\.(gz|bz2)\z"
 _WIDE_CHARSETS = {"utf-16": "UTF-16", "utf-16-le": "UTF-16LE", "utf-16-be": "UTF-16BE", "utf-32": "UTF-32"}
 
 
+def list_files(spark: SparkSession, path: str, file_format: str = "binaryFile") -> DataFrame:
+    """A scan of one file, or of all files in and below a folder. A path that does not exist is an error."""
+    return spark.read.load(path, format=file_format, recursiveFileLookup=True)
+
+
 @dataclass(frozen=True)
 class TextFiles:
-    """The files under ``path`` that match ``name_glob``, each identified by the expression ``export_id``.
+    """Those of the ``files`` listed under ``path`` for which the expression ``export_id`` is not null.
 
-    Files for which that expression is null are skipped. As it depends on file metadata alone, they are never opened.
+    As that expression depends on file metadata alone, the other files are never opened.
     """
 
-    spark: SparkSession
     path: str
-    name_glob: str
+    files: DataFrame
     export_id: Column
     charset: str
     whole_file_bytes: int
 
     def listing(self) -> DataFrame:
         """``export_id``, ``modified_at`` and ``is_large`` of every file. Spark does not see files of zero bytes."""
-        columns = {"export_id": self.export_id, "modified_at": F.col("modificationTime"), "is_large": self._is_large}
+        details = F.col("modificationTime").alias("modified_at"), self._is_large.alias("is_large")
         # No file is opened for this, so one task per core is plenty.
-        return self._contents.withColumns(columns).select(*columns).coalesce(self.spark.sparkContext.defaultParallelism)
+        return self._select(self.files, *details).coalesce(self.files.sparkSession.sparkContext.defaultParallelism)
 
     def small_texts(self) -> DataFrame:
         """``export_id`` and ``text`` of the files that are small enough to be parsed in one piece."""
-        text = decode(F.col("content"), self.charset)
-        return self._contents.where(~self._is_large).select(self.export_id.alias("export_id"), text.alias("text"))
+        return self._select(self.files.where(~self._is_large), decode(F.col("content"), self.charset).alias("text"))
 
     @cached_property
     def has_large_files(self) -> bool:
-        return not self._contents.where(self._is_large).isEmpty()
+        return not self._select(self.files.where(self._is_large)).isEmpty()
 
     def large_lines(self) -> DataFrame:
         """``export_id``, ``block`` and ``line`` of all other files. A block is read by one task, in file order."""
-        return (
-            self._scan("text")
-            .where(self._is_large)
-            .select(
-                self.export_id.alias("export_id"),
-                F.col("_metadata.file_block_start").alias("block"),
-                decode(F.col("value").cast("binary"), self.charset).alias("line"),
-            )
+        return self._select(
+            list_files(self.files.sparkSession, self.path, "text").where(self._is_large),
+            F.col("_metadata.file_block_start").alias("block"),
+            decode(F.col("value").cast("binary"), self.charset).alias("line"),
         )
 
-    @cached_property
-    def _contents(self) -> DataFrame:
-        return self._scan("binaryFile")
-
     @cached_property
     def _is_large(self) -> Column:
         # Line ends cannot be found in the bytes of a wide character set, and a compressed file hides its true size.
@@ -65,9 +60,8 @@ class TextFiles:
             return F.lit(False)
         return F.expr(f"_metadata.file_size > {self.whole_file_bytes} OR _metadata.file_name RLIKE r'{_COMPRESSED}'")
 
-    def _scan(self, file_format: str) -> DataFrame:
-        files = self.spark.read.load(self.path, format=file_format, pathGlobFilter=self.name_glob)
-        return files.where(F.isnotnull(self.export_id))
+    def _select(self, scan: DataFrame, *columns: Column) -> DataFrame:
+        return scan.where(F.isnotnull(self.export_id)).select(self.export_id.alias("export_id"), *columns)
 
 
 def decode(content: Column, charset: str) -> Column:

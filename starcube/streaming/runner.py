@@ -1,4 +1,4 @@
-"""Reading landed tables as streams, and running a function on every micro-batch."""
+"""Reading landed tables and manifests as streams, and running a function on every micro-batch."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from starcube.model import RAW_FACTS_SCHEMA, RAW_MEMBERS_SCHEMA
 from starcube.scratch import scratch_scope
+from starcube.sources.exports import MANIFEST_OPTIONS, MANIFEST_SCHEMA, MANIFEST_SUFFIX
 from starcube.sources.tables import table_path
 
 
@@ -29,10 +30,10 @@ class StreamOptions:
     merge_every: int = 20
 
 
-def file_stream(spark: SparkSession, schema: StructType | str, options: StreamOptions) -> DataStreamReader:
-    # By default Spark ignores a file that is a week older than the newest it has seen. Here none is too late.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", options.files_per_batch) if options.files_per_batch else reader
+def stream_manifests(spark: SparkSession, folder: str, options: StreamOptions) -> DataFrame:
+    """The exports that manifests in and below a folder announce."""
+    reader = _file_stream(spark, MANIFEST_SCHEMA, options).options(**MANIFEST_OPTIONS)
+    return reader.json(folder, pathGlobFilter=f"*{MANIFEST_SUFFIX}", recursiveFileLookup=True)
 
 
 def stream_raw_facts(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
@@ -47,7 +48,13 @@ def _stream_table(
     spark: SparkSession, data_dir: str, table: str, schema: StructType, options: StreamOptions
 ) -> DataFrame:
     # Written as a glob, the path may be a single file as well as a folder that files keep arriving in.
-    return file_stream(spark, schema, options).parquet(table_path(data_dir, f"{{{table}}}"))
+    return _file_stream(spark, schema, options).parquet(table_path(data_dir, f"{{{table}}}"))
+
+
+def _file_stream(spark: SparkSession, schema: StructType | str, options: StreamOptions) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest it has seen. Here none is too late.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", options.files_per_batch) if options.files_per_batch else reader
 
 
 def for_each_batch(

@@ -16,8 +16,8 @@ from starcube.etl.deliveries import from_exports, landed_facts, landed_members
 from starcube.etl.loading import record_rejections, validate
 from starcube.operators.tuning import spread
 from starcube.sinks.warehouse import Warehouse
-from starcube.sources.exports import MANIFEST_OPTIONS, MANIFEST_SCHEMA, STANDARD, ExportFormat, read_announced_exports
-from starcube.streaming.runner import StreamOptions, file_stream, for_each_batch
+from starcube.sources.exports import STANDARD, ExportFormat, read_announced_exports
+from starcube.streaming.runner import StreamOptions, for_each_batch, stream_manifests
 
 
 def upsert_fact_stream(raw_facts: DataFrame, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
@@ -57,5 +57,4 @@ def watch_export_folder(
             warehouse.merge_pending_members(options.merge_every)
             warehouse.merge_pending_facts(options.merge_every)
 
-    manifests = file_stream(warehouse.spark, MANIFEST_SCHEMA, options).options(**MANIFEST_OPTIONS).json(folder)
-    return for_each_batch(manifests, load, options)
+    return for_each_batch(stream_manifests(warehouse.spark, folder, options), load, options)

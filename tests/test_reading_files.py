@@ -55,6 +55,11 @@ def test_every_section_has_its_own_header(spark, file):
     assert broken == ["Bad"]
 
 
+def test_quotes_in_the_middle_of_a_field_are_kept(spark, file):
+    tables, _ = read_sections(spark, file('"Odd"\na;b\n1"2";"x"\n"c","d";3\n'))
+    assert rows(tables["Odd"]) == [('1"2"', "x"), ('c","d', "3")]
+
+
 @pytest.mark.parametrize("charset", ["cp1252", "utf-16"])
 def test_other_character_sets(spark, file, charset):
     tables, _ = read_sections(spark, file('"Prices"\nName;Unit\nCafé;€\n', charset), charset=charset)
@@ -99,8 +104,8 @@ def test_files_read_in_blocks_give_the_same_as_files_read_whole(spark, configure
     assert parsed(whole_file_bytes=10) == whole
 
 
-def test_compressed_files_and_files_without_a_manifest(spark, tmp_path):
-    write_export(tmp_path, 1, metadata_text(), facts_text({"trips_daily": "1"}, separator=","))
+def test_files_may_be_compressed_lie_in_subfolders_and_lack_a_manifest(spark, tmp_path):
+    write_export(tmp_path / "march", 1, metadata_text(), facts_text({"trips_daily": "1"}, separator=","))
     (tmp_path / "2.facts.csv.gz").write_bytes(gzip.compress(facts_text({"trips_daily": "2"}, separator=",").encode()))
     (tmp_path / "notes.facts.csv").write_text("no export")
     exports = read_export_folder(spark, str(tmp_path), ExportFormat(separator=","))
@@ -111,7 +116,7 @@ def test_files_that_cannot_be_read_are_reported(spark, tmp_path, caplog):
     write_export(tmp_path, 1, "", facts_text({}) + '"never closed;', issued=0)
     write_export(tmp_path, 2, "", "", issued=0)
     write_export(tmp_path, 3, "", "a;b\n", issued=0)
-    write_export(tmp_path, 4, "", facts_text({}), issued=0)
+    write_export(tmp_path, 4, "", facts_text({}), issued=0, separator="")
     assert rows(extraction.conformed_facts(read_export_folder(spark, str(tmp_path))), "export_id") == [(4,)]
     assert caplog.messages == [
         "left out: fact file absent in 1 exports, such as 2",

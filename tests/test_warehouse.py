@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcube.etl.attributes import load_attributes, with_attributes
-from starcube.etl.quarantine import load_with_quarantine
+from starcube.etl.quarantine import load_with_quarantine, quarantine_table
 from starcube.etl.totals import TripTotals
 from starcube.model import FACT_HEADERS, RAW_FACTS_SCHEMA, RAW_MEMBERS_SCHEMA
 from starcube.plans.inputs import unused_namespace
@@ -141,6 +141,7 @@ def test_quarantined_facts_are_kept_once_and_load_when_their_member_arrives(spar
     quarantined = load([raw_member(9, "RegionCharacteristics", "NEW")], quarantined)
     assert rows(quarantined, "row_id", "reason") == [(3, "oversize")]
     assert trips(warehouse) == {"C0": None, "NEW": 4}
+    assert len(quarantine_table(warehouse).superseded_locations()) == 1
 
 
 def test_new_attributes_need_no_change_and_are_null_for_earlier_cells(spark, tmp_path, warehouse):

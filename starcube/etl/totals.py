@@ -40,7 +40,8 @@ class TripTotals:
             changed = facts.where(F.col("version") > reflected.version)
             touched = materialize(changed.select(*self._groups).distinct(), "touched_groups")
             kept = totals.drop("version").join(touched, self._groups, "left_anti")
-            refreshed = kept.unionByName(self._add_up(facts.join(touched, self._groups, "left_semi")))
+            # Spark moves this join below the aggregate if the groups are few enough to broadcast, and only then.
+            refreshed = kept.unionByName(self._add_up(facts).join(touched, self._groups, "left_semi"))
         self._table.replace(refreshed.withColumn("version", F.expr(f"{version}L")))
 
     def _add_up(self, facts: DataFrame) -> DataFrame:

@@ -27,11 +27,12 @@ from starcube.plans.inputs import (
     usable_landed_facts,
     usable_landed_members,
 )
-from starcube.scratch import materialize, scratch_path
+from starcube.scratch import materialize, scratch_path, scratch_scope
 from starcube.sinks.database import Database, embedded_database
 from starcube.sinks.database_star import DatabaseStar
 from starcube.sinks.warehouse import Warehouse
-from starcube.sources.archive import FACTS
+from starcube.sources.archive import FACTS, export_folder
+from starcube.sources.exports import read_export_folder
 from starcube.sources.tables import read_raw_facts, read_raw_members, read_star
 
 
@@ -48,13 +49,17 @@ def etl_run(
 def etl_restart(
     spark: SparkSession, data_dir: str, target: str | None = None, run_at: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Rehearse a recovery: stop a load after its dimensions, run it again, and return the fact table."""
-    deliveries = from_exports(delivered_exports(spark, data_dir))
-    stopped = continued_warehouse(spark, data_dir, target)
-    stopped.upsert_members(loading.validate(deliveries, run_at).members)
+    """Rehearse a recovery: stop a load after its dimensions, run it again, and return the fact table.
 
-    restarted = continued_warehouse(spark, data_dir, stopped.root)
-    loading.load(deliveries, restarted, run_at)
+    The second run shares nothing with the first but the export folder and the warehouse folder.
+    """
+    folder, target = export_folder(spark, data_dir), target or scratch_path(spark, "warehouse")
+    with scratch_scope():
+        batch = loading.validate(from_exports(read_export_folder(spark, folder)), run_at)
+        continued_warehouse(spark, data_dir, target).upsert_members(batch.members)
+
+    restarted = continued_warehouse(spark, data_dir, target)
+    loading.load(from_exports(read_export_folder(spark, folder)), restarted, run_at)
     return restarted.facts.read()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StructType, TimestampType
 
 from starcube.model import LOAD_ORDER, schema_of
 from starcube.operators.upsert import apply_changes, collapse
+from starcube.scratch import materialize
 from starcube.sinks.versions import VersionedTable, empty_table
 
 # Kept beside every row: the delivery that last set it, that write's number and how many records it had for the key.
@@ -58,6 +59,16 @@ class KeyedTable(VersionedTable):
         stored = self._read(self._partition_folders(merged).values()) if merged else self._base_rows()
         return self._apply_pending(stored, pending) if pending else stored
 
+    def read_partitions(self, values: Iterable[str]) -> dict[str, DataFrame]:
+        """The partitions with these plain names, each from its own files, so that Spark knows how large it is."""
+        merged, pending = self._state()
+        if merged and not pending:
+            folders = self._partition_folders(merged)
+            return {value: self._read(filter(None, [folders.get(value)])).drop(*LINEAGE.names) for value in values}
+        rows = self.read()
+        partitions = {value: rows.where(F.col(self._partition_by) == value) for value in values}
+        return {value: materialize(each, value) if pending else each for value, each in partitions.items()}
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Upsert rows that have the table's columns and those of the load order. Returns the change set."""
         if self.versions():

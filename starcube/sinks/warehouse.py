@@ -108,12 +108,9 @@ class Warehouse:
 
     def star(self, codes: CodeBook = CodeBook()) -> Star:
         """The tables as they are now. Later writes do not change what this star reads."""
-        members, facts = self.members.read(), self.facts.read()
-
-        def table(name: str) -> DataFrame:
-            return facts if name == FACT_TABLE else members.where(f"table_name = '{name}'").drop("table_name")
-
-        return Star(table, codes)
+        dimensions = self.members.read_partitions(DIMENSION_TABLES)
+        tables = {name: rows.drop("table_name") for name, rows in dimensions.items()} | {FACT_TABLE: self.facts.read()}
+        return Star(tables.__getitem__, codes)
 
     def upsert_members(self, members: DataFrame) -> DataFrame:
         """Upsert members into the dimension that their ``table_name`` names. Returns the change set."""

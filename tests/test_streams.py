@@ -10,7 +10,7 @@ from starcube.sinks.warehouse import Warehouse
 from starcube.sources.archive import read_archive, unpack_archive
 from starcube.streaming.quality import ForeignKeyWatch
 from starcube.streaming.runner import StreamOptions, stream_raw_facts, stream_raw_members
-from starcube.streaming.upserts import upsert_fact_stream, watch_export_folder
+from starcube.streaming.upserts import upsert_fact_stream, upsert_member_stream, watch_export_folder
 from tests.awkward_data import awkward_tables
 from tests.builders import (
     facts_text,
@@ -69,6 +69,13 @@ def test_upserts_are_merged_every_few_batches(spark, tmp_path):
     assert rows(warehouse.facts.read(), "trips_yearly") == [(5,)]
 
 
+def test_members_can_be_read_before_they_are_merged(spark, tmp_path):
+    land(tmp_path, "raw_members", members_of_default_cell())
+    warehouse, options = Warehouse(spark, str(tmp_path / "warehouse")), StreamOptions(str(tmp_path / "checkpoint"))
+    upsert_member_stream(stream_raw_members(spark, str(tmp_path), options), warehouse, options).awaitTermination()
+    assert rows(warehouse.star().table("dim_margins"), "member_key") == [("EST",)]
+
+
 def test_a_waiting_fact_is_released_when_its_last_member_arrives(spark, tmp_path):
     watch, options = ForeignKeyWatch(spark, str(tmp_path / "watch")), StreamOptions(str(tmp_path / "checkpoint"))
 

@@ -5,10 +5,11 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from starcube.analytics.selection import with_members
 from starcube.etl.attributes import load_attributes, with_attributes
 from starcube.etl.quarantine import load_with_quarantine, quarantine_table
 from starcube.etl.totals import TripTotals
-from starcube.model import FACT_HEADERS, RAW_FACTS_SCHEMA, RAW_MEMBERS_SCHEMA
+from starcube.model import FACT_HEADERS, MARGIN, RAW_FACTS_SCHEMA, RAW_MEMBERS_SCHEMA, REGION
 from starcube.plans.inputs import unused_namespace
 from starcube.sinks.warehouse import Warehouse
 from starcube.sources.exports import read_export_folder
@@ -23,6 +24,7 @@ from tests.builders import (
     raw_fact,
     raw_member,
     stored_fact,
+    stored_member,
     write_export,
     write_tables,
 )
@@ -81,6 +83,22 @@ def test_a_small_change_set_does_not_shuffle_the_table(spark, configure, warehou
     assert "Broadcast" not in plan_of(warehouse.facts.read())
 
 
+def test_a_small_dimension_is_broadcast_however_large_the_others_are(spark, configure, tmp_path, warehouse):
+    regions = [stored_member(fact_id(region_key=str(n))) for n in range(20_000)]
+    tables = write_tables(tmp_path, dim_regions=regions, dim_margins=[stored_member("EST")])
+    warehouse.copy_from(read_star(spark, tables))
+    configure("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    star, facts = warehouse.star(), delivered_facts(spark, 0, A=1)
+    assert "Broadcast" in plan_of(with_members(facts, star, MARGIN))
+    assert "Broadcast" not in plan_of(with_members(facts, star, REGION))
+
+
+def test_an_empty_upsert_is_harmless(spark, warehouse):
+    for facts in ({}, {"A": 1}, {}):
+        warehouse.upsert_facts(delivered_facts(spark, 0, **facts))
+    assert trips(warehouse) == {"A": 1}
+
+
 def test_a_stored_row_keeps_its_codes(spark, tmp_path):
     misfiled = stored_fact(fact_id=fact_id(region_key="A"), region_key="old", period_key="Y1999", trips_yearly=1)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))

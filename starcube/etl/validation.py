@@ -206,11 +206,12 @@ def fault_counts(deliveries: Deliveries) -> DataFrame:
 def verdicts(deliveries: Deliveries) -> DataFrame:
     """One row per delivery.
 
-    ``verdict`` is the first stage that fails, or ``passed``; ``reasons`` lists the faults of all stages.
+    ``verdict`` is the first stage that fails, or ``passed``; ``reasons`` lists the faults, as ``fault_counts`` does.
     The rows submitted are counted in a column per table, and again as ``member_rows`` and ``fact_rows``.
     """
     failed = " ".join(f"WHEN bool_or(n > 0 AND finding IN {faults}) THEN '{stage}'" for stage, faults in STAGES.items())
-    reason = f"if(n > 0 AND finding <> '{ROWS}', concat(table_name, ': ', finding), NULL)"
+    reason = f"if(n > 0 AND finding <> '{ROWS}', struct(table_name, finding), NULL)"
+    telling = f"filter(reasons, reason -> verdict <> 'layout' OR reason.finding IN {STAGES['layout']})"
     counts = (
         f"coalesce(sum(n) FILTER (WHERE finding = '{ROWS}' AND table_name = '{table}'), 0) AS {table}"
         for table in STAR_TABLES
@@ -223,6 +224,7 @@ def verdicts(deliveries: Deliveries) -> DataFrame:
             F.expr(f"sort_array(collect_set({reason})) AS reasons"),
             *map(F.expr, counts),
         )
+        .withColumn("reasons", F.expr(f"transform({telling}, each -> concat(each.table_name, ': ', each.finding))"))
         .selectExpr("*", f"{' + '.join(DIMENSION_TABLES)} AS member_rows", f"{FACT_TABLE} AS fact_rows")
     )
 

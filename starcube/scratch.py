@@ -37,7 +37,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, so that a long stream does not pile them up."""
+    """Remove the scratch folders made inside the block when it ends, so that a long session does not pile them up."""
     made: list[TemporaryFolder] = []
     token = _scope.set(made)
     try:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -30,7 +31,7 @@ def unpack_archive(archive: DataFrame, folder: str, files: Sequence[str] = BOTH_
     """Write the given ``files`` of archived exports into an export folder, from the executors.
 
     A file gets its name only once it is whole, and a manifest follows the files that it lists.
-    A task that runs again writes the same files again.
+    Files that are there already are left alone, so a task can safely run again.
     """
     target = Folder(archive.sparkSession, folder)
     target.make()
@@ -44,6 +45,8 @@ def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator
     files, root = fs.FileSystem.from_uri(folder_uri.removeprefix("file:").replace("s3a://", "s3://"))
 
     def publish(name: str, content: bytes) -> None:
+        if files.get_file_info(f"{root}/{name}").is_file:
+            return
         hidden = f"{root}/.{uuid.uuid4().hex}"
         with files.open_output_stream(hidden) as unfinished:
             unfinished.write(content)
@@ -56,7 +59,8 @@ def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator
                 if text.is_valid:
                     # A blank line stands in for an empty text, as a file of zero bytes would count as absent.
                     publish(f"{export_id}{_SUFFIXES[column]}", text.as_buffer().to_pybytes() or b"\n")
-        publish(f"{export_ids[0]}{MANIFEST_SUFFIX}", "\n".join(batch["manifest"].to_pylist()).encode())
+        manifest = "\n".join(batch["manifest"].to_pylist()).encode()
+        publish(f"{hashlib.sha256(manifest).hexdigest()[:32]}{MANIFEST_SUFFIX}", manifest)
         yield batch.select(["export_id"])
 
 

@@ -141,10 +141,16 @@ def _index(
         .agg(
             F.expr("coalesce(max(issued_at), max(modified_at)) AS issued_at"),
             F.coalesce(F.max(named_separator), F.lit(file_format.separator)).alias("separator"),
-            F.expr("bool_or(kind = 'metadata') AS has_metadata"),
-            F.expr("bool_or(kind = 'facts') AS has_facts"),
+            _has_file("metadata"),
+            _has_file("facts"),
             F.expr("bool_or(kind = 'manifest') AS is_listed"),
         )
     )
     index = materialize((index.where("is_listed") if listed_only else index).drop("is_listed"), "exports")
     return Exports(index, metadata_files, fact_files, file_format.metadata_separator)
+
+
+def _has_file(kind: str) -> Column:
+    """Aggregate: whether an export has its file of this kind. With two, nobody can tell which one is meant."""
+    n_files, message = f"count_if(kind = '{kind}')", f"concat('export ', export_id, ' has several {kind} files')"
+    return F.expr(f"if({n_files} > 1, raise_error({message}), {n_files} = 1) AS has_{kind}")

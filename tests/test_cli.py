@@ -36,7 +36,7 @@ def test_one_export_is_loaded_reported_on_and_queried(spark, tmp_path, run, caps
 
 
 def test_the_exit_status_tells_of_rejected_exports(spark, tmp_path, run):
-    archived = [export(1, METADATA, facts_text({})), export(2, METADATA, None)]
+    archived = [export(1, METADATA, facts_text({})), export(2, METADATA, "Periods\nY2022")]
     folder = str(tmp_path / "unpacked")
     assert cli.main(["unpack", "--data", write_tables(tmp_path, export_files=archived), "--into", folder]) == 0
 
@@ -44,7 +44,7 @@ def test_the_exit_status_tells_of_rejected_exports(spark, tmp_path, run):
     assert not list(tmp_path.glob("warehouse/**/*.parquet"))
     assert run("load", "--input", folder, "--verdicts", tmp_path / "verdicts") == cli.EXIT_SOME_REJECTED
     verdicts = rows(spark.read.parquet(str(tmp_path / "verdicts")), "delivery_id", "reasons")
-    assert verdicts == [(1, []), (2, ["fact_mobility: absent"])]
+    assert verdicts == [(1, []), (2, ["fact_mobility: missing_columns"])]
 
 
 def test_a_watched_folder_is_loaded_and_leaves_only_superseded_change_sets(spark, tmp_path, run, capsys):

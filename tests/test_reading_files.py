@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from starcube.etl import extraction
-from starcube.sources.archive import export_folder
+from starcube.sources.archive import export_folder, read_archive, unpack_archive
 from starcube.sources.delimited_tables import TABLE_COLUMNS, records_of
 from starcube.sources.exports import ExportFormat, read_announced_exports, read_export_folder, read_export_pair
 from starcube.sources.single_files import read_delimited, read_sections
-from tests.builders import day, facts_text, metadata_text, write_export
+from tests.builders import day, export, facts_text, metadata_text, write_export, write_tables
 from tests.comparison import rows
 
 
@@ -125,6 +125,22 @@ def test_files_that_cannot_be_read_are_reported(spark, tmp_path, caplog):
     ]
 
 
+def test_two_fact_files_for_one_export_are_an_error(spark, tmp_path):
+    for month in ("march", "april"):
+        write_export(tmp_path / month, 1, "", facts_text())
+    with pytest.raises(Exception, match="export 1 has several facts files"):
+        read_export_folder(spark, str(tmp_path))
+
+
+def test_unpacking_gives_back_the_archived_texts_and_replaces_no_file(spark, tmp_path):
+    archived = [export(1, "\ufeffé\r\n", "new"), export(2, None, "a;b")]
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports/1.facts.csv").write_text("old")
+    unpack_archive(read_archive(spark, write_tables(tmp_path, export_files=archived)), str(tmp_path / "exports"))
+    texts = {file.name: file.read_bytes().decode() for file in tmp_path.glob("exports/*.csv")}
+    assert texts == {"1.metadata.csv": "\ufeffé\r\n", "1.facts.csv": "old", "2.facts.csv": "a;b"}
+
+
 def test_only_announced_exports_are_read(spark, tmp_path):
     for export_id in (1, 2, 3):
         write_export(tmp_path, export_id, metadata_text(), facts_text({}))

@@ -13,6 +13,7 @@ from starcube.analytics import withheld
 from starcube.cli import jobs
 from starcube.filesystem import Folder
 from starcube.operators import neighbours
+from starcube.operators.upsert import collapse
 from starcube.plans import reports
 from starcube.sources import archive
 from starcube.sources.tables import read_raw_facts
@@ -70,6 +71,12 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, configure, dat
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen")))) < MAX_METHOD_BYTES
 
 
+def test_a_hot_key_is_reduced_before_the_shuffle(spark):
+    rows = spark.range(0, 3_000, 1, 4).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS key", "id", "hex(id) AS text")
+    plan = plan_of(collapse(rows, ["key"], ["id"], ["text"]), "simple")
+    assert re.search("Exchange.*partial_max_by", plan, re.DOTALL)
+
+
 def test_task_functions_load_where_this_package_is_not_installed(tmp_path):
     shipped = cloudpickle.dumps([withheld._rake, withheld._expose, neighbours._search, archive._write_files])
     program = "import pickle, sys; sys.modules['starcube'] = None; pickle.loads(sys.stdin.buffer.read())"

@@ -13,6 +13,7 @@ from starcube.etl.cleaning import clean_member_text, instant, rename_member_colu
 from starcube.functions.text import text_array
 from starcube.model import DIMENSION_HEADERS, FACT_HEADERS, FACT_TABLE, MEMBER_HEADERS, RAW_MEMBERS_SCHEMA, STAR_TABLES
 from starcube.operators.constraints import SchemaError, require_columns
+from starcube.operators.counting import tally_ids
 from starcube.operators.reshape import union_all
 from starcube.scratch import materialize
 from starcube.sources.delimited_tables import missing_headers
@@ -56,7 +57,7 @@ def without_copies(landed: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def from_landed_rows(raw_members: DataFrame, raw_facts: DataFrame) -> Deliveries:
     """Landed deliveries. Copies of a fact are left in: they change no verdict, and the upsert folds them anyway."""
-    fact_rows = raw_facts.groupBy("delivery_id").agg(F.count_distinct("row_id").alias("n"))
+    fact_rows = tally_ids(raw_facts, ["delivery_id"], "row_id", "n")
     others = raw_members.select("delivery_id").distinct()
     findings = union_all([fact_rows, others]).selectExpr("*", f"'{FACT_TABLE}' AS table_name", f"'{ROWS}' AS finding")
     members = landed_members(without_copies(raw_members, RAW_MEMBERS_SCHEMA.names))

@@ -22,6 +22,7 @@ from starcube.model import (
     MAX_TITLE_LENGTH,
     STAR_TABLES,
 )
+from starcube.operators.counting import tally_ids
 from starcube.operators.reshape import union_all
 from starcube.operators.tuning import computed_once
 
@@ -70,12 +71,8 @@ def _listings(members: DataFrame) -> DataFrame:
     )
 
 
-def _uses(facts: DataFrame, *also: str) -> DataFrame:
-    return used_codes(facts, "delivery_id", "1 AS used", *also)
-
-
 def _ledger(*mentions: DataFrame) -> DataFrame:
-    """The counts in ``_listings`` and ``_uses``, summed per delivery, dimension and code."""
+    """How often members list a code and how often facts have ``used`` it, per delivery, dimension and code."""
     entries = union_all(mentions)
     counts = (name for name in entries.columns if name not in (*_PER_TABLE, "code"))
     return entries.groupBy(*_PER_TABLE, "code").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
@@ -98,9 +95,10 @@ def dimension_report(members: DataFrame, delivery_ids: DataFrame) -> DataFrame:
 
 
 def fact_report(facts: DataFrame, members: DataFrame) -> DataFrame:
-    """For each delivery with facts and each code column: is every code filled and listed by that delivery?"""
+    """For each delivery of landed facts and each code column: is every code filled and listed by that delivery?"""
+    uses = tally_ids(used_codes(facts, "delivery_id", "row_id"), [*_PER_TABLE, "code"], "row_id", "used")
     return (
-        _per_table(_ledger(_listings(members), _uses(facts)), "used", "facts")
+        _per_table(_ledger(_listings(members), uses), "used", "facts")
         .where("n_rows > 0")
         .withColumn("column_name", look_up("table_name", _COLUMN_OF_TABLE))
         .selectExpr(
@@ -116,15 +114,21 @@ def fact_report(facts: DataFrame, members: DataFrame) -> DataFrame:
 
 def orphan_codes(facts: DataFrame, members: DataFrame, stored_members: DataFrame) -> DataFrame:
     """The codes that facts use although their delivery does not list them, and whether the warehouse knows them."""
+    uses = used_codes(facts, "delivery_id", "issued_at", "row_id").where("code IS NOT NULL")
+    tallies = tally_ids(uses, [*_PER_TABLE, "code", "issued_at"], "row_id", "used")
     orphans = (
-        used_codes(facts, "delivery_id", "issued_at")
-        .where("code IS NOT NULL")
+        union_all([tallies, _listings(members)])
         .groupBy(*_PER_TABLE, "code")
-        .agg(F.expr("count(*) AS n"), F.expr("min(issued_at) AS first_seen"), F.expr("max(issued_at) AS last_seen"))
-        .join(_listings(members).select(*_PER_TABLE, "code").distinct(), [*_PER_TABLE, "code"], "left_anti")
+        .agg(
+            F.expr("count(listed) AS listed"),
+            F.expr("sum(used) AS used"),
+            F.expr("min(issued_at) AS first_seen"),
+            F.expr("max(issued_at) AS last_seen"),
+        )
+        .where("listed = 0")
         .groupBy("table_name", "code")
         .agg(
-            F.expr("sum(n) AS n_rows"),
+            F.expr("sum(used) AS n_rows"),
             F.expr("count(*) AS n_deliveries"),
             F.expr("min(first_seen) AS first_seen"),
             F.expr("max(last_seen) AS last_seen"),
@@ -181,7 +185,7 @@ def findings(deliveries: Deliveries) -> DataFrame:
     # A fact is in the ledger once for each dimension, and its figures are counted under the first.
     per_code.append((f"'{FACT_TABLE}'", "oversize_figures", f"if(table_name = '{DIMENSION_TABLES[0]}', oversize, 0)"))
     entries = ", ".join(f"struct({table} AS table_name, '{name}' AS finding, {n} AS n)" for table, name, n in per_code)
-    ledger = _ledger(_listings(deliveries.members), _uses(facts, "oversize"))
+    ledger = _ledger(_listings(deliveries.members), used_codes(facts, "delivery_id", "1 AS used", "oversize"))
     return deliveries.findings.unionByName(ledger.selectExpr("delivery_id", f"inline(array({entries}))").where("n > 0"))
 
 

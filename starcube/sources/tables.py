@@ -68,13 +68,10 @@ def read_star(spark: SparkSession, data_dir: str, codes: CodeBook = CodeBook())
     return Star(lambda table: spark.read.schema(STAR_SCHEMAS[table]).parquet(table_path(data_dir, table)), codes)
 
 
-def read_raw_facts(spark: SparkSession, data_dir: str, over_all_cores: bool = True) -> DataFrame:
-    """The landed fact records. Raises ``SchemaError`` unless they have the declared columns and types.
-
-    A table of few files is dealt out ``over_all_cores``, which a job that starts with a shuffle can do without.
-    """
+def read_raw_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed fact records. Raises ``SchemaError`` unless they have the declared columns and types."""
     rows = require_schema(spark.read.parquet(table_path(data_dir, "raw_facts")), RAW_FACTS_SCHEMA, "raw_facts")
-    return spread(rows, F.expr("_metadata.row_index div 256")) if over_all_cores else rows
+    return spread(rows, F.expr("_metadata.row_index div 256"))
 
 
 def read_raw_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from starcube.functions.figures import WITHHELD
 from starcube.functions.text import any_of, text_array
 from starcube.model import CODES, DIMENSION_TABLES, FIGURES
 from starcube.operators.reshape import union_all
+from starcube.operators.tuning import spread
 from starcube.scratch import materialize
 from starcube.sinks.versions import AppendTable, SnapshotTable
 from starcube.streaming.runner import StreamOptions, for_each_batch
@@ -80,7 +81,7 @@ class ForeignKeyWatch:
         self.listed.append(batch.where("code IS NOT NULL").select(*_LISTING).distinct())
         arrived = batch.where("table_name IS NULL").select("row_id", "delivery_id", *CODES)
         # No member has an empty key, so a null code can wait as an empty one and still be joined on.
-        facts = materialize(cleaning.strip_codes(arrived.distinct().fillna("", CODES)), "facts")
+        facts = materialize(cleaning.strip_codes(spread(arrived).fillna("", CODES)), "facts")
         held_back = self.waiting.read()
         open_codes = held_back.unionByName(used_codes(facts, "row_id", "delivery_id"))
         waiting = materialize(open_codes.join(self._unlisted(open_codes), _LISTING, "left_semi").distinct(), "waiting")

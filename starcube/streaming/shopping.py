@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starcube.analytics.selection import SHOPPING, titled_like, total, with_titles
-from starcube.etl.cleaning import usable_facts
+from starcube.etl.cleaning import strip_codes, usable_facts
 from starcube.etl.deliveries import landed_facts
 from starcube.etl.totals import TripTotals
 from starcube.model import FACT_SCHEMA, MODE, MOTIVE, PERIOD, REGION
-from starcube.operators.tuning import spread
 from starcube.sinks.keyed_table import KeyedTable
 from starcube.sinks.versions import SnapshotTable
 from starcube.sources.tables import Star
@@ -45,7 +44,8 @@ class LiveShoppingReport:
 
     def start(self, raw_facts: DataFrame, options: StreamOptions) -> StreamingQuery:
         def revise(batch: DataFrame) -> None:
-            self._cells.enqueue(usable_facts(self._shopping(landed_facts(spread(batch)))))
+            shopping = self._shopping(strip_codes(batch))
+            self._cells.enqueue(usable_facts(landed_facts(shopping)))
             self._cells.merge_pending(options.merge_every)
             self._refresh()
 

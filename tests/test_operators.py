@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcube.operators.clustering import cluster
+from starcube.operators.counting import tally_ids
 from starcube.operators.hierarchy import ancestors
 from starcube.operators.history import version_history
 from starcube.operators.neighbours import nearest_neighbours
@@ -41,6 +42,14 @@ def test_upsert_does_not_update_the_key(spark):
         upsert(table, table, ["key"], ["value"], update_columns=["key"])
 
 
+def test_tallies_add_up_to_the_distinct_ids(spark):
+    groups = {"dense": list(range(-130, 130)), "extreme": [-(2**63), -1, 63, 64, 2**63 - 1], "copies": [7] * 50}
+    table = spark.createDataFrame([(g, n) for g in groups for n in groups[g] * 2], "g string, id bigint")
+    assert rows(tally_ids(table, ["g"], "id", "n").groupBy("g").sum("n")) == in_order(
+        (g, len(set(ids))) for g, ids in groups.items()
+    )
+
+
 def test_null_is_the_largest_total_and_ties_go_by_name(spark):
     totals = spark.sql("VALUES ('d', 1), ('c', 5), ('b', 5), ('a', NULL) AS totals(name, total)")
     assert [row.name for row in top_k(totals, "total", 2, ties=["name"]).collect()] == ["a", "b"]

@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from starcube import scratch
 from starcube.analytics import withheld
 from starcube.cli import jobs
+from starcube.etl.profiling import figure_profile
 from starcube.filesystem import Folder
 from starcube.operators import neighbours
 from starcube.operators.upsert import collapse
@@ -61,14 +62,22 @@ def test_number_of_shuffles(spark, data_folders, name, n_shuffles):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(jobs()[name](spark, data_folders["sample"])))) == n_shuffles
 
 
+def largest_method(result):
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))))
+
+
 @pytest.mark.parametrize(
-    "name", ["transform_facts", "fact_change_feed", "validate_all", "check_storage_limits", "fact_files_conform", None]
+    "name", ["transform_facts", "fact_change_feed", "validate_all", "check_storage_limits", "fact_files_conform"]
 )
 def test_generated_methods_are_small_enough_to_be_compiled(spark, configure, data_folders, name):
     configure("spark.sql.adaptive.enabled", False)
-    data_dir = data_folders["sample"]
-    result = jobs()[name](spark, data_dir) if name else daily_quality(read_raw_facts(spark, data_dir))
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen")))) < MAX_METHOD_BYTES
+    assert largest_method(jobs()[name](spark, data_folders["sample"])) < MAX_METHOD_BYTES
+
+
+@pytest.mark.parametrize("profile", [daily_quality, figure_profile])
+def test_generated_methods_of_the_profiles_are_small_enough_too(spark, configure, data_folders, profile):
+    configure("spark.sql.adaptive.enabled", False)
+    assert largest_method(profile(read_raw_facts(spark, data_folders["sample"]))) < MAX_METHOD_BYTES
 
 
 def test_a_hot_key_is_reduced_before_the_shuffle(spark):

@@ -18,20 +18,35 @@ _FIELD = r'"?((?<=")(?:[^"]++|"[^"%1$s]*+")*+|[^%1$s]*+)"?%1$s'
 _FIELD_THAT_NEEDS_ITS_QUOTES = r'%1$s(?:"[^"%1$s]*+(?!"%1$s)|[^"%1$s]++")'
 _MARKER = r'\A *+"([^"]++)" *+\z'
 
+# A quote that is not closed within this many bytes counts as never closed. No row could hold much more.
+MAX_RECORD_BYTES = 256 * 1024 * 1024
+
 
 def split_records(text: str) -> Column:
-    """The records of a text. They end at line breaks outside quotes; blank ones and a byte order mark are dropped."""
+    """The records of a text. They end at line breaks outside quotes; blank ones and a byte order mark are dropped.
+
+    A record that ``is_runaway`` is represented by its first line, which then has an unpaired quote.
+    """
     unmarked = f"if(startswith({text}, '\N{BYTE ORDER MARK}'), substring({text}, 2), {text})"
     plain = F.expr(rf"replace(replace({unmarked}, '\r\n', '\n'), '\r', '\n')")
 
+    def represented(record: Column) -> Column:
+        runaway = is_runaway(_bytes_of(F.lit('"'), record), F.octet_length(record))
+        return F.when(runaway, F.substring_index(record, "\n", 1)).otherwise(record)
+
     def records_of(lines: Column) -> Column:
-        matched = F.regexp_extract_all(plain, F.lit(_RECORD), 0)
+        matched = F.transform(F.regexp_extract_all(plain, F.lit(_RECORD), 0), represented)
         return F.when(F.exists(lines, has_unpaired_quote), matched).otherwise(lines)
 
     # Passing the lines through an array of one keeps the text from being split twice.
     return F.filter(F.transform(F.array(F.split(plain, "\n")), records_of)[0], is_filled)
 
 
+def is_runaway(n_quotes: Column, n_bytes: Column) -> Column:
+    """Whether a record has a quote that is never closed."""
+    return (n_quotes % 2 == 1) | (n_bytes > MAX_RECORD_BYTES)
+
+
 def is_filled(record: Column | str) -> Column:
     return F.trim(record) != ""
 

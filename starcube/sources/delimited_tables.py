@@ -14,7 +14,7 @@ Every table, even one without a header, also has a row with ``record_no`` 0. All
     than the header or a quote that is never closed; otherwise ``ok``
 
 A small file is parsed within one row, with no shuffle at all. A large one is parsed block by block,
-so no file has to fit into one task.
+so no file has to fit into one task. Both follow one rule for where records end, and give the same rows.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from starcube.functions.delimited import (
     has_more_fields,
     has_unpaired_quote,
     is_filled,
+    is_runaway,
     marker_name,
     split_fields,
     split_records,
@@ -149,9 +150,7 @@ def _cut_at_markers(files: DataFrame) -> DataFrame:
 
 def _records_from_lines(lines: DataFrame) -> DataFrame:
     """The records of large files, with a ``position`` that rises by one from record to record within a ``block``."""
-    with_line_breaks = materialize(
-        lines.where(has_unpaired_quote("line")).groupBy("export_id").count().where("count % 2 = 0").drop("count")
-    )
+    with_line_breaks = materialize(lines.where(has_unpaired_quote("line")).select("export_id").distinct())
     records = (
         lines.where(is_filled("line"))
         .selectExpr("export_id", "block", "monotonically_increasing_id() AS position", "line AS record")
@@ -167,7 +166,8 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     """A line continues the record before it if an odd number of quotes precedes it in the file."""
     lines = materialize(lines.withColumn("flips", has_unpaired_quote("line").cast("int")))
     lines = materialize(_count_so_far(lines, F.col("flips"), "flips_so_far"))
-    lines = _count_so_far(lines, F.expr("1 - (flips_so_far - flips) % 2"), "record_seq")
+    lines = lines.withColumn("continues", F.expr("(flips_so_far - flips) % 2 = 1"))
+    lines = _without_runaway_tails(materialize(_count_so_far(lines, F.expr("int(NOT continues)"), "record_seq")))
     in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
     return (
         lines.groupBy("export_id", "record_seq")
@@ -178,6 +178,18 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _without_runaway_tails(lines: DataFrame) -> DataFrame:
+    """Drop all but the first line of each runaway record. It is measured block by block, and never gathered."""
+    keys, record = ["export_id", "record_seq", "block", "continues"], Window.partitionBy("export_id", "record_seq")
+    parts = (
+        lines.where("continues OR flips = 1")
+        .groupBy(*keys)
+        .agg(F.sum("flips").alias("flips"), F.sum(F.octet_length("line") + 1).alias("bytes"))
+        .withColumn("is_runaway", is_runaway(F.sum("flips").over(record), F.sum("bytes").over(record) - 1))
+    )
+    return lines.join(materialize(parts.where("is_runaway AND continues").select(*keys)), keys, "left_anti")
+
+
 def _count_so_far(rows: DataFrame, amount: Column, name: str) -> DataFrame:
     return running_total(rows, ["export_id"], "block", ["position"], amount, name)
 
@@ -206,7 +218,10 @@ def _parse_blocks(records: DataFrame, dialects: DataFrame, sectioned: bool, head
         ),
         "stretches",
     )
-    tables = materialize(_describe(_join_stretches(stretches, dialects), headers).select(*_DESCRIPTION), "tables")
+    # A file of one table has that table even if all its lines are blank.
+    blank = dialects.selectExpr("export_id", "1 AS section_no", "0L AS n_records")
+    parts = stretches if sectioned else stretches.unionByName(blank, allowMissingColumns=True)
+    tables = materialize(_describe(_join_stretches(parts, dialects), headers).select(*_DESCRIPTION), "tables")
     records_so_far = F.sum("n_records").over(Window.partitionBy(*_TABLE_KEY).orderBy("block"))
     shift = records_so_far - F.col("n_records") - F.col("first_position")
     data_rows = (

@@ -14,8 +14,6 @@ from starcube.scratch import materialize
 from starcube.sources.delimited_tables import parse_tables, records_of, tables_of
 from starcube.sources.exports import ExportFormat, single_file
 
-MAX_SECTIONS = 1_000
-
 
 def read_delimited(
     spark: SparkSession, path: str, separator: str = ";", infer_types: bool = False, multi_line: bool = False
@@ -36,9 +34,7 @@ def read_sections(
     export = spark.sql("SELECT 0L AS export_id, current_timestamp() AS issued_at, ? AS separator", [separator])
     parsed = materialize(parse_tables(file, export, sectioned=True), "sections")
 
-    sections = tables_of(parsed).orderBy("section_no").take(MAX_SECTIONS + 1)
-    if len(sections) > MAX_SECTIONS:
-        raise ValueError(f"{path} has more than {MAX_SECTIONS} sections; read it as an export, field by field")
+    sections = list(tables_of(parsed).where("status <> 'repeat'").orderBy("section_no").toLocalIterator())
     tables = {
         section.section_name: _under_header(parsed.where(F.col("section_no") == section.section_no), section.header)
         for section in sections

@@ -8,25 +8,23 @@ from pyspark.sql import functions as F
 from starcube.model import MODE, MOTIVE, POPULATION, REGION, SEGMENT
 from starcube.operators.clustering import cluster
 from starcube.operators.neighbours import nearest_neighbours
+from starcube.scratch import materialize
 from starcube.sources.tables import Star
 
-MAX_MODES = 1_000
-
 
 def mode_profiles(star: Star) -> DataFrame:
     """Per segment with any trips, a ``vector`` of its mean yearly trips per mode, scaled to add up to 1."""
     facts = star.estimates.where(
         (F.col(MOTIVE.column) == star.codes.all_motives) & (F.col(MODE.column) != star.codes.all_modes)
     ).where("trips_yearly >= 0")
-    modes = sorted(mode for (mode,) in facts.select(MODE.column).distinct().take(MAX_MODES + 1))
-    if len(modes) > MAX_MODES:
-        raise ValueError(f"a profile has an entry per travel mode, and the facts use more than {MAX_MODES}")
-    of_mode = (F.when(F.col(MODE.column) == mode, F.col("cents")) for mode in modes)
-    means = F.array(*(F.coalesce(F.avg(cents), F.lit(0.0)) for cents in of_mode)).cast("array<double>")
+    means = materialize(facts.groupBy(*SEGMENT, MODE.column).agg(F.expr("avg(bigint(trips_yearly * 100)) AS cents")))
+    in_order = means.agg(F.sort_array(F.collect_set(MODE.column)).alias("modes"))
+    modes = materialize(in_order.selectExpr(f"posexplode(modes) AS (place, {MODE.column})", "size(modes) AS n_modes"))
     return (
-        facts.withColumn("cents", F.expr("bigint(trips_yearly * 100)"))
-        .groupBy(*SEGMENT)
-        .agg(means.alias("means"))
+        means.join(modes, MODE.column)
+        .groupBy(*SEGMENT, "n_modes")
+        .agg(F.expr("map_from_entries(collect_list(struct(place, cents))) AS cents_at"))
+        .withColumn("means", F.expr("transform(sequence(0, n_modes - 1), place -> coalesce(cents_at[place], 0D))"))
         .withColumn("total", F.expr("aggregate(means, 0D, (a, b) -> a + b)"))
         .where("total > 0")
         .selectExpr(*SEGMENT, "transform(means, mean -> mean / total) AS vector")

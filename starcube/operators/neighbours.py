@@ -26,7 +26,7 @@ _CUT_AT = [1 / 3, 2 / 3]
 def nearest_neighbours(points: DataFrame, k: int, leaf_size: int = 3_000, n_trees: int = 8) -> DataFrame:
     """For each point of ``group``, ``id`` and ``vector``, up to ``k`` other ids of its group: ``peer``, ``distance``.
 
-    Distances are exact and Euclidean. The search is exact, too, in groups of at most ``leaf_size`` points.
+    Distances are exact and Euclidean. No task searches more than ``leaf_size`` points at a time.
     """
     if leaf_size < 4 * (k + 1):
         raise ValueError("leaf_size is too small to give every point k neighbours")
@@ -47,11 +47,7 @@ def nearest_neighbours(points: DataFrame, k: int, leaf_size: int = 3_000, n_tree
 
 
 def _assign_leaves(points: DataFrame, leaf_size: int, n_trees: int) -> DataFrame:
-    sizes = points.groupBy("group").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("n_dimensions"))
-    n_dimensions = sizes.where(F.col("n") > leaf_size).agg(F.max("n_dimensions")).first()[0]
-    if n_dimensions is None:
-        return points.selectExpr("*", "0 AS tree", "0L AS leaf")
-
+    n_dimensions = points.agg(F.max(F.size("vector"))).first()[0] or 1
     placed = points.selectExpr("*", f"explode(sequence(0, {n_trees - 1})) AS tree", "0L AS leaf")
     for level in itertools.count():
         placed = placed.withColumn("height", _height(level, n_trees, n_dimensions))

@@ -8,7 +8,7 @@ import pytest
 from starcube.cli import jobs
 from starcube.plans import models, quality_sql
 from tests.awkward_data import awkward_tables
-from tests.builders import write_tables
+from tests.builders import stored_fact, write_tables
 from tests.comparison import STATEMENTS, assert_close, in_order, rows, run_sql
 from tests.parallel import side_by_side
 
@@ -196,3 +196,16 @@ def test_held_out_figures_do_not_reach_the_predictions(spark, data_folders, tmp_
         for data_dir in (data_folders["awkward"], write_tables(tmp_path, fact_mobility=facts))
     )
     assert before == after
+
+
+def test_similar_segments_in_a_population_larger_than_a_leaf(spark, tmp_path):
+    trips = np.random.default_rng(9).integers(1, 10_000, (3_300, 4))
+    facts = [
+        stored_fact(region_key=str(region), travel_mode_key=f"M{mode}", trips_yearly=n_trips)
+        for (region, mode), n_trips in np.ndenumerate(trips)
+    ]
+    found = rows(models.similar_segments(spark, write_tables(tmp_path, fact_mobility=facts)))
+    profiles = trips / trips.sum(axis=1, keepdims=True)
+    fifth_nearest = [np.sort(np.linalg.norm(profiles - profile, axis=1))[5] for profile in profiles]
+    assert len(found) == 5 * len(profiles)
+    assert np.mean([distance <= fifth_nearest[int(region)] + 1e-12 for _, region, _, distance in found]) >= 0.9

@@ -43,10 +43,11 @@ def attribute_table(warehouse: Warehouse) -> KeyedTable:
     )
 
 
-def delivered_attributes(exports: Exports) -> DataFrame:
+def delivered_attributes(exports: Exports, report: str | None = None) -> DataFrame:
     """One row per record with six filled codes and per column of its file that the model does not know."""
     names = F.array_except(F.array_compact("header"), text_array(_NOT_ATTRIBUTES))
-    records = strip_columns(records_with_codes(exports).where(F.size(names) > 0), CODES)
+    records = records_with_codes(exports, also=["issued_at", "header", "fields"], report=report)
+    records = strip_columns(records.where(F.size(names) > 0), CODES)
     return (
         add_fact_id(filter_computed(records, has_all_codes()))
         .withColumn("attribute_name", F.explode(names))
@@ -62,10 +63,10 @@ def delivered_attributes(exports: Exports) -> DataFrame:
     )
 
 
-def load_attributes(exports: Exports, warehouse: Warehouse) -> DataFrame:
-    """Upsert the attributes of the exports, and return all stored attributes."""
+def load_attributes(exports: Exports, warehouse: Warehouse, report: str | None = None) -> DataFrame:
+    """Upsert the attributes of the exports and return all stored ones. Files left out are listed at ``report``."""
     table = attribute_table(warehouse)
-    table.upsert(delivered_attributes(exports))
+    table.upsert(delivered_attributes(exports, report))
     return table.read().drop("name_group")
 
 

@@ -106,7 +106,10 @@ def from_exports(exports: Exports) -> Deliveries:
             f"if(n_rows IS NULL OR layout IS NOT NULL, 1, if(table_name = '{FACT_TABLE}', n_rows, 0)) AS n",
         )
     )
-    return Deliveries(members.where("record_no > 0"), facts.where("record_no > 0"), findings)
+    in_manifests = exports.manifest_faults.selectExpr(
+        "export_id AS delivery_id", "concat('manifest line ', bad_line) AS table_name", "'broken' AS finding", "1L AS n"
+    )
+    return Deliveries(members.where("record_no > 0"), facts.where("record_no > 0"), findings.unionByName(in_manifests))
 
 
 def expected_tables(exports: Exports) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcube.etl.cleaning import clean_facts, clean_member_text, route_sections, strip_columns
@@ -14,10 +14,10 @@ from starcube.functions.delimited import field_text
 from starcube.functions.figures import is_number
 from starcube.functions.text import strip, text_array
 from starcube.model import DIMENSION_HEADERS, FACT_HEADERS, FACT_TABLE, MEMBER_HEADERS
-from starcube.operators.reshape import one_row_each
+from starcube.operators.reshape import one_row_each, union_all
 from starcube.operators.tuning import filter_computed
 from starcube.operators.upsert import collapse
-from starcube.scratch import materialize
+from starcube.scratch import materialize, scratch_path
 from starcube.sources.delimited_tables import missing_headers, records_of, tables_of
 from starcube.sources.exports import Exports
 
@@ -27,41 +27,60 @@ log = logging.getLogger(__name__)
 _COLUMN_TYPES = ["empty", "long", "double", "string"]
 
 
-def readable_facts(exports: Exports, columns: Mapping[str, str], required: Iterable[str] = ()) -> DataFrame:
-    """The records of the readable fact files that have the ``required`` headers. Logs the files left out."""
-    parsed = exports.parse_facts(columns)
-    lacks_columns = F.size(missing_headers(required)) > 0
-    problem = (
-        F.when(F.isnull("status"), "fact file absent")
-        .when(F.col("status") == "broken", "fact file broken")
-        .when(lacks_columns, "fact file lacks required columns")
-    )
-    _log_problems(exports.index.join(tables_of(parsed), "export_id", "left"), problem)
-    return records_of(parsed).where(~lacks_columns)
+def _report(exports: Exports, problems: DataFrame, path: str | None) -> None:
+    """Store every ``export_id``, ``table_name`` and ``problem`` at ``path``, or in scratch space, and log a summary."""
+    faults = exports.manifest_faults.selectExpr("export_id", "'manifest' AS table_name", "'broken' AS problem")
+    spark = problems.sparkSession
+    path = path or scratch_path(spark, "problems")
+    problems.where("problem IS NOT NULL").select(*faults.columns).unionByName(faults).write.parquet(path)
+    if n_problems := spark.read.schema(faults.schema).parquet(path).count():
+        log.warning("%d files or sections could not be read; all are listed in %s", n_problems, path)
+
+
+def _fact_file_problems(exports: Exports, found: DataFrame) -> DataFrame:
+    """The ``problem`` of each fact file that was ``found``, and the absent ones."""
+    absent = exports.index.where("NOT has_facts").selectExpr("export_id", "'absent' AS problem")
+    return union_all([found.select("export_id", "problem"), absent]).withColumn("table_name", F.lit(FACT_TABLE))
+
 
+def _section_problems(exports: Exports, sections: DataFrame) -> DataFrame:
+    broken = sections.where("status = 'broken'").selectExpr("export_id", "section_name", "status")
+    absent = exports.index.where("NOT has_metadata").selectExpr("export_id", "'metadata'", "'absent'")
+    return broken.union(absent).toDF("export_id", "table_name", "problem")
 
-def _log_problems(rows: DataFrame, problem: Column, at_most: int = 20) -> None:
-    """Warn of the most frequent values of ``problem``, each with its count and an export that has it."""
-    problems = rows.select("export_id", problem.alias("problem")).dropna()
-    counted = problems.groupBy("problem").agg(F.count("*").alias("n"), F.min("export_id"))
-    for text, n_exports, example in counted.orderBy(F.desc("n"), "problem").take(at_most):
-        log.warning("left out: %s in %d exports, such as %d", text, n_exports, example)
 
+def readable_facts(
+    exports: Exports,
+    columns: Mapping[str, str],
+    required: Iterable[str] = (),
+    also: Iterable[str] = (),
+    report: str | None = None,
+) -> DataFrame:
+    """The records of the readable fact files that have the ``required`` headers, with ``columns`` and ``also``.
 
-def fact_records(exports: Exports) -> DataFrame:
+    The files are parsed once. Those left out are listed in a new table at ``report``.
+    """
+    lacks_columns = F.size(missing_headers(required)) > 0
+    problem = F.when(F.col("status") == "broken", "broken").when(lacks_columns, "missing_columns").alias("problem")
+    parsed = exports.parse_facts(columns).select("export_id", "record_no", *columns.values(), *also, problem)
+    records = materialize(parsed, "records")
+    _report(exports, _fact_file_problems(exports, records.where("record_no = 0")), report)
+    return records.where("record_no > 0 AND problem IS NULL").drop("problem")
+
+
+def fact_records(exports: Exports, report: str | None = None) -> DataFrame:
     """The records of the readable fact files, with the twelve standard columns as text, just as they are written."""
-    columns = {header: header.lower() for header in FACT_HEADERS}
-    return readable_facts(exports, columns).select("export_id", "record_no", *columns.values())
+    return readable_facts(exports, {header: header.lower() for header in FACT_HEADERS}, report=report)
 
 
-def records_with_codes(exports: Exports) -> DataFrame:
-    """The parsed records of the readable fact files that have all six code columns, with their standard fields."""
-    return readable_facts(exports, FACT_HEADERS, required=DIMENSION_HEADERS)
+def records_with_codes(exports: Exports, also: Iterable[str] = (), report: str | None = None) -> DataFrame:
+    """The records of the readable fact files that have all six code columns, with their standard fields."""
+    return readable_facts(exports, FACT_HEADERS, DIMENSION_HEADERS, also, report)
 
 
-def conformed_facts(exports: Exports) -> DataFrame:
+def conformed_facts(exports: Exports, report: str | None = None) -> DataFrame:
     """Clean facts from files of any layout: columns outside the model are dropped, and absent figures are null."""
-    return clean_facts(records_with_codes(exports), also=["export_id", "record_no"])
+    return clean_facts(records_with_codes(exports, report=report), also=["export_id", "record_no"])
 
 
 def infer_column_types(parsed: DataFrame) -> DataFrame:
@@ -92,10 +111,10 @@ def section_shapes(exports: Exports) -> DataFrame:
     )
 
 
-def section_fields(exports: Exports) -> DataFrame:
-    """Every field of every readable section, under that section's own header. Logs the broken sections."""
-    parsed = exports.parse_metadata()
-    _log_problems(tables_of(parsed).where("status = 'broken'"), F.expr("concat('section ', section_name, ' broken')"))
+def section_fields(exports: Exports, report: str | None = None) -> DataFrame:
+    """Every field of every readable section, under its own header. The others are listed in a table at ``report``."""
+    parsed = materialize(exports.parse_metadata().drop("issued_at", "section_no", "n_rows"), "sections")
+    _report(exports, _section_problems(exports, parsed.where("record_no = 0")), report)
     return _one_row_per_field(records_of(parsed))
 
 
@@ -123,27 +142,23 @@ def dimension_members(exports: Exports) -> DataFrame:
     return clean_member_text(members).select("export_id", "table_name", "record_no", *MEMBER_HEADERS.values())
 
 
-def summarize_exports(exports: Exports) -> DataFrame:
+def summarize_exports(exports: Exports, report: str | None = None) -> DataFrame:
     """Per export, the sections, members and fact records found. Counts are null for a file that gives none."""
-    sections = (
-        tables_of(exports.parse_metadata())
-        .groupBy("export_id")
-        .agg(
-            F.expr("count_if(status = 'ok') AS n_sections"),
-            F.expr("count_if(status = 'broken') AS n_broken_sections"),
-            F.expr(f"sum(n_rows) FILTER (WHERE status = 'ok' AND section_name IN {DIMENSION_HEADERS}) AS member_rows"),
-        )
+    shape = ["export_id", "section_name", "status", "n_rows"]
+    sections = materialize(tables_of(exports.parse_metadata()).select(*shape), "sections")
+    fact_files = materialize(tables_of(exports.parse_facts()).selectExpr(*shape, "nullif(status, 'ok') AS problem"))
+    problems = _section_problems(exports, sections).unionByName(_fact_file_problems(exports, fact_files))
+    _report(exports, problems, report)
+
+    sizes = sections.groupBy("export_id").agg(
+        F.expr("count_if(status = 'ok') AS n_sections"),
+        F.expr("count_if(status = 'broken') AS n_broken_sections"),
+        F.expr(f"sum(n_rows) FILTER (WHERE status = 'ok' AND section_name IN {DIMENSION_HEADERS}) AS member_rows"),
     )
-    facts = tables_of(exports.parse_facts()).where("status = 'ok'").selectExpr("export_id", "n_rows AS fact_rows")
-    counts = (f"if(has_metadata, coalesce({name}, 0), NULL) AS {name}" for name in sections.columns[1:])
-    found = exports.index.join(sections, "export_id", "left").join(facts, "export_id", "left")
-    summary = materialize(found.selectExpr("export_id", *counts, "fact_rows", "has_facts"), "summary")
-    problems = """array(CASE WHEN n_sections IS NULL THEN 'metadata file absent'
-                             WHEN n_broken_sections > 0 THEN 'section broken' END,
-                        CASE WHEN NOT has_facts THEN 'fact file absent'
-                             WHEN fact_rows IS NULL THEN 'fact file broken' END)"""
-    _log_problems(summary, F.explode(F.expr(problems)))
-    return summary.drop("has_facts")
+    facts = fact_files.where("status = 'ok'").selectExpr("export_id", "n_rows AS fact_rows")
+    counts = (f"if(has_metadata, coalesce({name}, 0), NULL) AS {name}" for name in sizes.columns[1:])
+    found = exports.index.join(sizes, "export_id", "left").join(facts, "export_id", "left")
+    return found.selectExpr("export_id", *counts, "fact_rows")
 
 
 def header_differences(exports: Exports) -> DataFrame:

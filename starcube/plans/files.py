@@ -1,4 +1,7 @@
-"""Jobs that read the export files without loading them."""
+"""Jobs that read the export files without loading them.
+
+Those that take a ``report`` path write a new Parquet table there, with every file or section that they left out.
+"""
 
 from __future__ import annotations
 
@@ -11,14 +14,18 @@ from starcube.sources.archive import FACTS, METADATA
 from starcube.sources.exports import STANDARD, ExportFormat
 
 
-def extract_summary(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
+def extract_summary(
+    spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD, report: str | None = None
+) -> DataFrame:
     """Count the sections, members and fact records of every export."""
-    return extraction.summarize_exports(delivered_exports(spark, data_dir, file_format))
+    return extraction.summarize_exports(delivered_exports(spark, data_dir, file_format), report)
 
 
-def csv_scan(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD, report: str | None = None
+) -> DataFrame:
     """Read all fact files, each by its own header and separator, into one table of text."""
-    return extraction.fact_records(delivered_exports(spark, data_dir, file_format, [FACTS]))
+    return extraction.fact_records(delivered_exports(spark, data_dir, file_format, [FACTS]), report)
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
@@ -26,9 +33,11 @@ def csv_infer_types(spark: SparkSession, data_dir: str, file_format: ExportForma
     return extraction.infer_column_types(delivered_exports(spark, data_dir, file_format, [FACTS]).parse_facts())
 
 
-def fact_files_conform(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
+def fact_files_conform(
+    spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD, report: str | None = None
+) -> DataFrame:
     """Bring fact files of differing layouts to the columns of the model."""
-    return extraction.conformed_facts(delivered_exports(spark, data_dir, file_format, [FACTS]))
+    return extraction.conformed_facts(delivered_exports(spark, data_dir, file_format, [FACTS]), report)
 
 
 def section_split(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
@@ -36,9 +45,11 @@ def section_split(spark: SparkSession, data_dir: str, file_format: ExportFormat
     return extraction.section_shapes(delivered_exports(spark, data_dir, file_format, [METADATA]))
 
 
-def section_tables(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:
+def section_tables(
+    spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD, report: str | None = None
+) -> DataFrame:
     """Parse every section of every metadata file, and return it field by field."""
-    return extraction.section_fields(delivered_exports(spark, data_dir, file_format, [METADATA]))
+    return extraction.section_fields(delivered_exports(spark, data_dir, file_format, [METADATA]), report)
 
 
 def dimension_extract(spark: SparkSession, data_dir: str, file_format: ExportFormat = STANDARD) -> DataFrame:

@@ -2,18 +2,21 @@
 
 In an export folder they are named ``<export_id>.metadata.csv`` and ``<export_id>.facts.csv``. Files named
 ``*.manifest.json`` list exports, one JSON object per line, with ``export_id``, ``issued_at`` and ``field_sep``.
-An export that no manifest lists is taken to be issued when its files were last modified.
+An export that no manifest lists is taken to be issued when its files were last modified. A manifest line that
+cannot be read counts against its own export only.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starcube.filesystem import Folder
 from starcube.operators.reshape import union_all
 from starcube.scratch import materialize
 from starcube.sources.delimited_tables import parse_tables
@@ -23,11 +26,13 @@ METADATA_SUFFIX = ".metadata.csv"
 FACTS_SUFFIX = ".facts.csv"
 MANIFEST_SUFFIX = ".manifest.json"
 MANIFEST_SCHEMA = "export_id bigint, issued_at timestamp, field_sep string"
-MANIFEST_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
 
 _SEPARATOR = r'[^"\r\n]'
 _ID_IN_FILE_NAME = "try_cast(substring_index(_metadata.file_name, '.', 1) AS bigint)"
 _MAX_IDS_IN_FILTER = 2_000
+# For more exports than this, one listing of the folder is cheaper than asking for each file.
+_MAX_EXPORTS_TO_PROBE = 100
+_COMPRESSIONS = ("", ".gz", ".bz2")
 
 
 @dataclass(frozen=True)
@@ -54,13 +59,21 @@ STANDARD = ExportFormat()
 
 @dataclass(frozen=True)
 class Exports:
-    """A set of exports. ``index`` has ``export_id``, ``issued_at``, ``separator``, ``has_metadata``, ``has_facts``."""
+    """A set of exports. ``index`` has ``export_id``, ``issued_at``, ``separator``, ``has_metadata``, ``has_facts``.
+
+    ``manifest_faults`` has each ``bad_line`` of a manifest, with its ``export_id`` if that much can be read.
+    """
 
     index: DataFrame
+    manifest_faults: DataFrame
     metadata_files: TextFiles
     fact_files: TextFiles
     metadata_separator: str
 
+    def where(self, condition: Column) -> Exports:
+        """The exports whose row of the index meets the condition."""
+        return replace(self, index=self.index.where(condition))
+
     def parse_metadata(self, sections: Sequence[str] = (), columns: Mapping[str, str] | None = None) -> DataFrame:
         """The named sections of the metadata files, or all of them, as ``parse_tables`` gives them."""
         exports = self.index.withColumn("separator", F.lit(self.metadata_separator))
@@ -71,33 +84,59 @@ class Exports:
         return parse_tables(self.fact_files, self.index, sectioned=False, columns=columns)
 
 
+def parse_manifests(lines: DataFrame) -> DataFrame:
+    """What each ``line`` of a manifest says, and the line itself as ``bad_line`` if not all of it can be read."""
+    options = {"timeZone": "UTC", "columnNameOfCorruptRecord": "bad_line"}
+    entry = F.from_json("line", f"{MANIFEST_SCHEMA}, bad_line string", options)
+    legible_id = F.regexp_extract("line", r'"export_id"\s*:\s*"?(-?\d+)[\s",}]', 1).try_cast("bigint")
+    return (
+        lines.where("trim(line) <> ''")
+        .select("*", F.inline(F.array(entry)))
+        .withColumn("bad_line", F.expr("if(export_id IS NULL, line, bad_line)"))
+        .withColumn("export_id", F.coalesce("export_id", legible_id))
+        .drop("line")
+    )
+
+
 def read_export_folder(spark: SparkSession, folder: str, file_format: ExportFormat = STANDARD) -> Exports:
     """All exports in and below a folder, which is listed only once. A folder that does not exist is an error."""
     files = list_files(spark, folder)
-    manifests = (
-        files.where(F.col("_metadata.file_name").endswith(MANIFEST_SUFFIX))
-        .selectExpr(r"explode(split(string(content), '\r?\n')) AS line")
-        .where("trim(line) <> ''")
-        .select(F.inline(F.array(F.from_json("line", MANIFEST_SCHEMA, MANIFEST_OPTIONS))))
-    )
+    manifest_files = files.where(F.col("_metadata.file_name").endswith(MANIFEST_SUFFIX))
+    manifests = parse_manifests(manifest_files.selectExpr(r"explode(split(string(content), '\r?\n')) AS line"))
     return _index(*_by_kind(folder, files, F.expr(_ID_IN_FILE_NAME), file_format), manifests, file_format)
 
 
 def read_announced_exports(manifests: DataFrame, folder: str, file_format: ExportFormat = STANDARD) -> Exports:
     """Those exports of a folder that the given manifest rows list.
 
-    The file scan is narrowed to their ids or, if these are too many for a filter, to the range of their ids.
+    If their files lie beside the ``manifest_path`` of the rows, the folder is not listed. Otherwise the scan of the
+    folder is narrowed to their ids or, if these are too many for a filter, to the range of their ids.
     """
-    export_id = F.expr(_ID_IN_FILE_NAME)
-    ids = [row.export_id for row in manifests.select("export_id").dropna().take(_MAX_IDS_IN_FILTER + 1)]
-    if 0 < len(ids) <= _MAX_IDS_IN_FILTER:
-        wanted = F.expr(f"{_ID_IN_FILE_NAME} IN ({', '.join(map(str, ids))})")
+    spark, export_id = manifests.sparkSession, F.expr(_ID_IN_FILE_NAME)
+    announced = manifests.where("export_id IS NOT NULL").drop("bad_line").take(_MAX_IDS_IN_FILTER + 1)
+    if 0 < len(announced) <= _MAX_IDS_IN_FILTER:
+        wanted = F.expr(f"{_ID_IN_FILE_NAME} IN ({', '.join(str(row.export_id) for row in announced)})")
     else:
         wanted = export_id.between(*manifests.agg(F.min("export_id"), F.max("export_id")).first())
-    files = _by_kind(folder, list_files(manifests.sparkSession, folder), F.when(wanted, export_id), file_format)
+    can_probe = "manifest_path" in manifests.columns and len(announced) <= _MAX_EXPORTS_TO_PROBE
+    paths = (can_probe and _files_beside_manifests(spark, announced)) or folder
+    files = _by_kind(paths, list_files(spark, paths), F.when(wanted, export_id), file_format)
     return _index(*files, manifests, file_format, listed_only=True)
 
 
+def _files_beside_manifests(spark: SparkSession, announced: Sequence[Row]) -> list[str]:
+    """The paths of both files of all announced exports, or none if any of them has to be searched for."""
+    paths = set()
+    for row in announced:
+        stem = f"{unquote(row.manifest_path).rpartition('/')[0]}/{row.export_id}"
+        for suffix in (METADATA_SUFFIX, FACTS_SUFFIX):
+            found = {path for ending in _COMPRESSIONS if Folder(spark, path := stem + suffix + ending).exists()}
+            if not found:
+                return []
+            paths |= found
+    return sorted(paths)
+
+
 def read_export_pair(
     spark: SparkSession, metadata_path: str, facts_path: str, file_format: ExportFormat = STANDARD
 ) -> Exports:
@@ -115,10 +154,12 @@ def single_file(spark: SparkSession, path: str, file_format: ExportFormat) -> Te
     return TextFiles(path, files, F.expr("0L"), file_format.charset, file_format.whole_file_bytes)
 
 
-def _by_kind(folder: str, files: DataFrame, export_id: Column, file_format: ExportFormat) -> Iterator[TextFiles]:
+def _by_kind(
+    path: str | list[str], files: DataFrame, export_id: Column, file_format: ExportFormat
+) -> Iterator[TextFiles]:
     for suffix in (METADATA_SUFFIX, FACTS_SUFFIX):
         is_of_kind = F.col("_metadata.file_name").rlike(rf"\A-?\d+{re.escape(suffix)}(\.gz|\.bz2)?\z")
-        yield TextFiles(folder, files, F.when(is_of_kind, export_id), file_format.charset, file_format.whole_file_bytes)
+        yield TextFiles(path, files, F.when(is_of_kind, export_id), file_format.charset, file_format.whole_file_bytes)
 
 
 def _index(
@@ -133,21 +174,24 @@ def _index(
     mentions = [
         manifests.selectExpr("*", "'manifest' AS kind"),
         metadata_files.listing().selectExpr("*", "'metadata' AS kind"),
-        fact_files.listing().selectExpr("*", "'facts' AS kind"),
+        fact_files.listing().selectExpr("*", "'facts' AS kind", "string(NULL) AS bad_line"),
     ]
     index = (
         union_all(mentions)
-        .groupBy("export_id")
+        .groupBy("export_id", F.expr("if(export_id IS NULL, bad_line, NULL) AS line_without_id"))
         .agg(
             F.expr("coalesce(max(issued_at), max(modified_at)) AS issued_at"),
             F.coalesce(F.max(named_separator), F.lit(file_format.separator)).alias("separator"),
             _has_file("metadata"),
             _has_file("facts"),
             F.expr("bool_or(kind = 'manifest') AS is_listed"),
+            F.expr("max(bad_line) AS bad_line"),
         )
     )
-    index = materialize((index.where("is_listed") if listed_only else index).drop("is_listed"), "exports")
-    return Exports(index, metadata_files, fact_files, file_format.metadata_separator)
+    index = materialize((index.where("is_listed") if listed_only else index).drop("is_listed", "line_without_id"))
+    faults = index.where("bad_line IS NOT NULL").select("export_id", "bad_line")
+    index = index.where("export_id IS NOT NULL").drop("bad_line")
+    return Exports(index, faults, metadata_files, fact_files, file_format.metadata_separator)
 
 
 def _has_file(kind: str) -> Column:

@@ -13,8 +13,8 @@ _COMPRESSED = r"\.(gz|bz2)\z"
 _WIDE_CHARSETS = {"utf-16": "UTF-16", "utf-16-le": "UTF-16LE", "utf-16-be": "UTF-16BE", "utf-32": "UTF-32"}
 
 
-def list_files(spark: SparkSession, path: str, file_format: str = "binaryFile") -> DataFrame:
-    """A scan of one file, or of all files in and below a folder. A path that does not exist is an error."""
+def list_files(spark: SparkSession, path: str | list[str], file_format: str = "binaryFile") -> DataFrame:
+    """A scan of the named files, or of all files in and below a folder. A path that does not exist is an error."""
     return spark.read.load(path, format=file_format, recursiveFileLookup=True)
 
 
@@ -25,7 +25,7 @@ class TextFiles:
     As that expression depends on file metadata alone, the other files are never opened.
     """
 
-    path: str
+    path: str | list[str]
     files: DataFrame
     export_id: Column
     charset: str

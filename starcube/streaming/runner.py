@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from starcube.model import RAW_FACTS_SCHEMA, RAW_MEMBERS_SCHEMA
 from starcube.scratch import scratch_scope
-from starcube.sources.exports import MANIFEST_OPTIONS, MANIFEST_SCHEMA, MANIFEST_SUFFIX
+from starcube.sources.exports import MANIFEST_SUFFIX, parse_manifests
 from starcube.sources.tables import table_path
 
 
@@ -21,19 +21,21 @@ class StreamOptions:
 
     ``checkpoint`` is a folder on shared storage; a stream started with the same one resumes where it stopped.
     Without an ``interval``, such as ``"5 minutes"``, it works off what has arrived and then ends.
-    Upserts are enqueued per micro-batch and merged into their table after every ``merge_every`` of them.
+    Raising ``merge_every`` lets that many micro-batches share one rewrite of the partitions that they touch. Reads
+    see every batch at once either way, and a warehouse that is named in the catalog merges each.
     """
 
     checkpoint: str
     interval: str | None = None
     files_per_batch: int | None = None
-    merge_every: int = 20
+    merge_every: int = 1
 
 
 def stream_manifests(spark: SparkSession, folder: str, options: StreamOptions) -> DataFrame:
     """The exports that manifests in and below a folder announce."""
-    reader = _file_stream(spark, MANIFEST_SCHEMA, options).options(**MANIFEST_OPTIONS)
-    return reader.json(folder, pathGlobFilter=f"*{MANIFEST_SUFFIX}", recursiveFileLookup=True)
+    reader = _file_stream(spark, "value string", options)
+    lines = reader.text(folder, pathGlobFilter=f"*{MANIFEST_SUFFIX}", recursiveFileLookup=True)
+    return parse_manifests(lines.selectExpr("value AS line", "_metadata.file_path AS manifest_path"))
 
 
 def stream_raw_facts(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:

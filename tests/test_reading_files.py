@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from starcube.etl import extraction
+from starcube.functions import delimited
 from starcube.sources.archive import export_folder, read_archive, unpack_archive
 from starcube.sources.delimited_tables import TABLE_COLUMNS, records_of
 from starcube.sources.exports import ExportFormat, read_announced_exports, read_export_folder, read_export_pair
@@ -117,12 +118,43 @@ def test_files_that_cannot_be_read_are_reported(spark, tmp_path, caplog):
     write_export(tmp_path, 2, "", "", issued=0)
     write_export(tmp_path, 3, "", "a;b\n", issued=0)
     write_export(tmp_path, 4, "", facts_text({}), issued=0, separator="")
-    assert rows(extraction.conformed_facts(read_export_folder(spark, str(tmp_path))), "export_id") == [(4,)]
-    assert caplog.messages == [
-        "left out: fact file absent in 1 exports, such as 2",
-        "left out: fact file broken in 1 exports, such as 1",
-        "left out: fact file lacks required columns in 1 exports, such as 3",
-    ]
+    report = str(tmp_path / "report")
+    assert rows(extraction.conformed_facts(read_export_folder(spark, str(tmp_path)), report), "export_id") == [(4,)]
+    problems = rows(spark.read.parquet(report), "export_id", "problem")
+    assert problems == [(1, "broken"), (2, "absent"), (3, "missing_columns")]
+    assert caplog.messages == [f"3 files or sections could not be read; all are listed in {report}"]
+
+
+@pytest.mark.parametrize("read", [extraction.section_fields, extraction.summarize_exports])
+def test_every_broken_section_is_reported_however_many_there_are(spark, tmp_path, read):
+    for export_id in range(25):
+        folder = write_export(tmp_path / "exports", export_id, f'"Part{export_id}"\na\n1;2\n', facts_text())
+    read(read_export_folder(spark, folder), str(tmp_path / "report"))
+    assert rows(spark.read.parquet(str(tmp_path / "report"))) == [(n, f"Part{n}", "broken") for n in range(25)]
+
+
+@pytest.mark.parametrize("parse", ["parse_metadata", "parse_facts"])
+def test_stray_quotes_read_alike_whole_in_blocks_and_compressed(spark, configure, monkeypatch, tmp_path, parse):
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    monkeypatch.setattr(delimited, "MAX_RECORD_BYTES", 300)
+    sound, stray = '"One"\na;b\n1;"two\n\nlines"\n"Notes"\nc;d\n', '5" wheel;x\n'
+    endings = ["", stray, stray + "y;z\n" * 9, stray + "y;z\n" + stray, stray + "y;z\n" * 99 + stray + '"Last"\ne\n']
+    texts = [*(sound + ending for ending in endings), stray + sound, "\n"]
+    for number, text in enumerate(texts):
+        write_export(tmp_path, number, text, text)
+        write_export(tmp_path, 100 + number, *["\n" * 1_350 + text] * 2)
+        for kind in ("metadata", "facts"):
+            (tmp_path / f"{200 + number}.{kind}.csv.gz").write_bytes(gzip.compress(text.encode()))
+
+    tables = getattr(read_export_folder(spark, str(tmp_path), ExportFormat(whole_file_bytes=1_000)), parse)()
+    records = tables.selectExpr("export_id", *TABLE_COLUMNS[2:], "record_no", "if(record_no > 0, fields, NULL)").collect()
+    whole, in_blocks, compressed = (
+        sorted(((row[0] % 100, *row[1:]) for row in records if row[0] // 100 == route), key=repr) for route in range(3)
+    )
+    assert whole == in_blocks == compressed
+    if parse == "parse_metadata":
+        assert {(row[0], row[2]) for row in whole if row[3] == "broken"} == {(n, "Notes") for n in (1, 2, 3, 4)}
+        assert [row[0] for row in whole if row[-1] == ["1", "two\n\nlines"]] == [0, 1, 2, 3, 4]
 
 
 def test_two_fact_files_for_one_export_are_an_error(spark, tmp_path):

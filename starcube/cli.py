@@ -16,7 +16,9 @@ from starcube.analytics.standard_reports import REPORTS
 from starcube.etl.deliveries import from_exports
 from starcube.etl.loading import load
 from starcube.plans import analyses, files, loads, models, quality, reports, streams
+from starcube.scratch import scratch_path
 from starcube.session import session_builder
+from starcube.sinks.catalog import unused_namespace
 from starcube.sinks.database import Database
 from starcube.sinks.database_star import DatabaseStar
 from starcube.sinks.warehouse import StarStore, Warehouse
@@ -96,7 +98,10 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     name = options.namespace or "mobility"
-    warehouse = _warehouse(spark, options, f"{name}_stored")
+    warehouse = _warehouse(spark, options, unused_namespace())
+    if not (warehouse.members.is_merged() and warehouse.facts.is_merged()):
+        # The catalog shows merged folders only, and a query must not become a second writer of the target.
+        warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), warehouse.star(), unused_namespace())
     warehouse.create()
     warehouse.create_views(name, options.key_column)
     spark.catalog.setCurrentDatabase(name)
@@ -118,7 +123,11 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> int:
-    _deliver(options.name, jobs()[options.name](spark, options.data), options)
+    job = jobs()[options.name]
+    paths = {name: path for name in ("target", "report") if (path := getattr(options, name))}
+    if unknown := sorted(paths.keys() - inspect.signature(job).parameters.keys()):
+        raise ValueError(f"{options.name} takes no --{unknown[0]}")
+    _deliver(options.name, job(spark, options.data, **paths), options)
     return 0
 
 
@@ -147,7 +156,8 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> StarStore:
 def _warehouse(spark: SparkSession, options: argparse.Namespace, namespace: str | None) -> Warehouse:
     if options.target.startswith("jdbc:"):
         raise ValueError("this command needs a warehouse folder as its target, not a database")
-    return Warehouse(spark, options.target, options.base and read_star(spark, options.base), namespace)
+    base = options.base and read_star(spark, options.base)
+    return Warehouse(spark, options.target, base, namespace, options.region_buckets)
 
 
 def _file_format(options: argparse.Namespace) -> ExportFormat:
@@ -165,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--target", required=True, help="a warehouse folder, or the JDBC URL of a database")
     target.add_argument("--namespace", help="the catalog namespace or database schema of the tables")
     target.add_argument("--base", help="a folder of stored tables that a warehouse continues from")
+    target.add_argument("--region-buckets", type=int, help="the parts per period of a new warehouse (default: by size)")
     target.add_argument("--key-column", default="member_key", help="the dimension key in a database or in SQL files")
     target.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE")
 
@@ -216,4 +227,6 @@ def _parser() -> argparse.ArgumentParser:
     running = command(_job, "run a ready-made job on a folder of Parquet tables", output)
     running.add_argument("name", choices=sorted(jobs()), metavar="NAME", help="one of: %(choices)s")
     running.add_argument("--data", required=True, help="a folder of <table>.parquet tables")
+    running.add_argument("--target", help="where a job that writes keeps its tables (default: scratch space)")
+    running.add_argument("--report", help="a new folder for the list of the files that a job leaves out")
     return parser

@@ -67,20 +67,22 @@ def validate(deliveries: Deliveries, run_at: datetime, strict: bool = False) ->
 def load(deliveries: Deliveries, target: StarStore, run_at: datetime, strict: bool = False) -> ValidatedBatch:
     """Validate, then upsert the dimensions, then the facts, so that no stored fact ever lacks its members.
 
-    A rejected delivery writes nothing and, unless ``strict``, does not stop the others. Each write is all or nothing
-    and can be repeated, so a load that stopped anywhere is completed by running it again.
+    A rejected delivery is recorded in the target's ``rejections`` and, unless ``strict``, does not stop the others.
+    Each write is all or nothing and can be repeated, so a load that stopped anywhere is completed by running it again.
     """
     batch = validate(deliveries, run_at, strict)
+    record_rejections(batch, target)
     if batch.n_passed:
         target.upsert_members(batch.members)
         target.upsert_facts(batch.facts)
     return batch
 
 
-def record_rejections(batch: ValidatedBatch, warehouse: Warehouse) -> None:
-    """Note in the warehouse which deliveries were turned away and why, each once however often it is offered."""
+def record_rejections(batch: ValidatedBatch, target: StarStore) -> None:
+    """Note in the target which deliveries were turned away and why."""
     if batch.n_rejected:
-        warehouse.rejections.append_new(validation.rejections(batch.verdicts), "delivery_id")
+        target.record_rejections(validation.rejections(batch.verdicts))
+        log.warning("%d deliveries were rejected; the target's table of rejections says why", batch.n_rejected)
 
 
 def export_outcomes(batch: ValidatedBatch) -> DataFrame:
@@ -138,9 +140,6 @@ def log_submitted(changes: DataFrame) -> None:
 
 def _log_outcome(batch: ValidatedBatch) -> None:
     log.info("%d deliveries passed and %d were rejected", batch.n_passed, batch.n_rejected)
-    if batch.n_rejected:
-        first = validation.describe_rejections(batch.verdicts)
-        log.warning("%d deliveries rejected, starting with:\n  %s", batch.n_rejected, "\n  ".join(first))
     for table, n_rows in batch.rows_submitted.items():
         log.info("%s: %d rows submitted", table, n_rows)
     log.info("all dimensions: %d rows submitted", batch.dimension_rows)

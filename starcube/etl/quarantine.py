@@ -8,11 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from starcube.etl.cleaning import oversize_flags, stamp, storable_facts, usable_members
+from starcube.etl.cleaning import (
+    oversize_flags,
+    rename_fact_columns,
+    stamp,
+    storable_facts,
+    strip_columns,
+    usable_members,
+)
 from starcube.etl.deliveries import landed_facts, landed_members
+from starcube.etl.validation import used_codes
 from starcube.functions.text import text_array
-from starcube.model import CODES, DIMENSIONS, FACT_HEADERS, FIGURES, RAW_FACTS_SCHEMA, schema_of
+from starcube.model import CODES, DIMENSIONS, FACT_HEADERS, FIGURES, LOAD_ORDER, RAW_FACTS_SCHEMA, schema_of
 from starcube.operators.tuning import computed_once
+from starcube.scratch import lookup_table, materialize
 from starcube.sinks.versions import SnapshotTable
 from starcube.sinks.warehouse import Warehouse
 from starcube.sources.tables import Star
@@ -42,7 +51,7 @@ def load_with_quarantine(
     once their members have arrived; those that then load leave the quarantine.
     """
     warehouse.upsert_members(stamp(usable_members(landed_members(raw_members)), run_at))
-    judged = _judge(raw_facts, warehouse.star())
+    judged = materialize(judge_facts(raw_facts, warehouse.star()), "judged")
     warehouse.upsert_facts(stamp(storable_facts(judged.where("fault = 0")), run_at))
 
     raw_values = ", ".join(f"'{column}', {header.lower()}" for header, column in FACT_HEADERS.items())
@@ -57,16 +66,22 @@ def load_with_quarantine(
     )
     quarantine = quarantine_table(warehouse)
     earlier = quarantine.read()
-    judged_again = raw_facts.select("row_id").join(earlier.select("row_id"), "row_id", "left_semi").distinct()
+    judged_again = judged.selectExpr("source_id AS row_id").join(earlier, "row_id", "left_semi").distinct()
     quarantine.replace(earlier.join(judged_again, "row_id", "left_anti").unionByName(set_aside))
     return quarantine.read()
 
 
-def _judge(raw_facts: DataFrame, star: Star) -> DataFrame:
-    """Stripped facts with the ``landed`` row and the place of its first ``fault`` in ``_FAULTS``; 0 for none."""
+def judge_facts(raw_facts: DataFrame, star: Star) -> DataFrame:
+    """Stripped facts with the place of their first ``fault`` in ``_FAULTS`` and then their ``landed`` row; else 0.
+
+    Only the distinct codes meet the dimensions, and only the unknown ones among them are joined to the facts.
+    """
+    codes = strip_columns(used_codes(rename_fact_columns(raw_facts)).distinct(), ["code"])
+    unknown = lookup_table(codes.subtract(star.members.select("table_name", "member_key")), "unknown_codes")
     facts = landed_facts(raw_facts.withColumn("landed", F.struct(*RAW_FACTS_SCHEMA.names)))
-    for dimension in DIMENSIONS:
-        members = star.keys(dimension).withColumn(f"known_{dimension.column}", F.lit(True))
-        facts = facts.join(members, dimension.column, "left")
-    flags = F.array(*map(F.isnull, CODES), *(F.isnull(f"known_{code}") for code in CODES), *oversize_flags())
-    return facts.withColumn("fault", computed_once(F.array_position(flags, True).cast("int")))
+    for each in DIMENSIONS:
+        own = unknown.where(F.col("table_name") == each.table)
+        facts = facts.join(own.selectExpr(f"code AS {each.column}", f"true AS no_{each.column}"), each.column, "left")
+    flags = F.array(*map(F.isnull, CODES), *(F.col(f"no_{code}") for code in CODES), *oversize_flags())
+    judged = facts.withColumn("fault", computed_once(F.array_position(flags, True).cast("int")))
+    return judged.selectExpr(*CODES, *FIGURES, *LOAD_ORDER, "fault", "if(fault > 0, landed, NULL) AS landed")

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcube.etl.cleaning import instant
+from starcube.etl.deliveries import Deliveries
+from starcube.etl.loading import validate
 from starcube.functions.figures import ratio
-from starcube.model import FIGURES, LOAD_ORDER, PERIOD
+from starcube.functions.text import text_array
+from starcube.model import CODES, FACT_TABLE, FIGURES, LOAD_ORDER, PERIOD
 from starcube.operators.history import version_history
 from starcube.operators.reshape import one_row_each, union_all
-from starcube.operators.upsert import collapse
+from starcube.operators.upsert import collapse, upsert
+from starcube.scratch import materialize
+from starcube.sources.tables import Star
 
 
 def change_feed(stored_facts: DataFrame, delivered_facts: DataFrame) -> DataFrame:
@@ -33,23 +40,32 @@ def change_feed(stored_facts: DataFrame, delivered_facts: DataFrame) -> DataFram
 
 
 def revision_sizes(stored_facts: DataFrame, delivered_facts: DataFrame) -> DataFrame:
-    """Per period and figure, how far the latest values lie from those first published.
+    """Per period and figure, how often and how far values move from one statement of a cell to the next.
 
-    Only cells stated by more than one source count. A figure is ``revised`` from one number to another,
-    ``filled`` from null or ``withdrawn`` to null; the sizes are those of the revised ones.
+    The stored row is one statement, and so is each delivery's last row for the cell. All after the first are
+    ``restated``. A figure is ``revised`` from one number to another, ``filled`` from null or ``withdrawn`` to null;
+    the sizes are those of the revisions.
     """
-    statement = ["fact_id", f"struct({PERIOD.column}, {', '.join(FIGURES)}) AS earliest"]
-    statements = union_all([stored_facts.selectExpr(*statement), delivered_facts.selectExpr(*statement, *LOAD_ORDER)])
-    statements = statements.selectExpr("*", "earliest AS latest", "source_id AS first_source")
-    cells = collapse(statements, ["fact_id"], LOAD_ORDER, ["latest", "source_id"], first=["earliest", "first_source"])
-    pairs = ({"measure": F.lit(name), "old": f"earliest.{name}", "new": f"latest.{name}"} for name in FIGURES)
+    state = [PERIOD.column, *FIGURES]
+    delivered = collapse(delivered_facts, ["fact_id", "delivery_id"], LOAD_ORDER, [*state, *LOAD_ORDER])
+    statements = materialize(union_all([stored_facts.select("fact_id", *state), delivered]), "statements")
+    restated = (
+        collapse(statements, ["fact_id"], LOAD_ORDER, [PERIOD.column])
+        .where("n_records > 1")
+        .groupBy(PERIOD.column)
+        .agg(F.expr("sum(n_records - 1) AS n_restated"))
+        .withColumn("measure", F.explode(text_array(FIGURES)))
+    )
+    versions = materialize(version_history(statements.withColumn("valid_from", F.lit(0)), ["fact_id"], LOAD_ORDER, state))
+    previous = versions.selectExpr("fact_id", "version_no + 1 AS version_no", f"struct({', '.join(FIGURES)}) AS before")
+    pairs = ({"measure": F.lit(name), "old": f"before.{name}", "new": name} for name in FIGURES)
+    steps = versions.join(previous, ["fact_id", "version_no"]).select(PERIOD.column, one_row_each(pairs))
     return (
-        cells.where("NOT source_id <=> first_source")
-        .select(f"earliest.{PERIOD.column}", one_row_each(pairs))
+        union_all([restated, steps])
         .withColumn("revision", F.expr("nullif(new - old, 0)"))
         .groupBy(PERIOD.column, "measure")
         .agg(
-            F.expr("count(*) AS n_restated"),
+            F.expr("sum(n_restated) AS n_restated"),
             F.expr("count(revision) AS n_revised"),
             F.expr("count_if(old IS NULL AND new IS NOT NULL) AS n_filled"),
             F.expr("count_if(old IS NOT NULL AND new IS NULL) AS n_withdrawn"),
@@ -59,6 +75,33 @@ def revision_sizes(stored_facts: DataFrame, delivered_facts: DataFrame) -> DataF
     )
 
 
+def earliest_known(star: Star, not_before: datetime) -> datetime:
+    """The first instant from ``not_before`` on at which the star held all the rows that it holds now."""
+    audit_times = star.facts.select("ingested_at").union(star.members.select("ingested_at"))
+    lead = F.unix_micros(F.max("ingested_at")) - F.unix_micros(instant(not_before))
+    return not_before + timedelta(microseconds=audit_times.agg(F.greatest(lead, F.lit(0))).first()[0])
+
+
+def star_as_of(star: Star, deliveries: Iterable[Deliveries], as_of: datetime, figures: Sequence[str] = FIGURES) -> Star:
+    """The titles, codes and ``figures`` that loads of the deliveries issued before ``as_of`` would have left.
+
+    Deliveries that fail validation are left out. The star keeps no history, so an instant before its last write
+    raises ``ValueError``.
+    """
+    if earliest_known(star, as_of) > as_of:
+        raise ValueError(f"the star has rows written after {as_of}, so its state at that instant is unknown")
+    batches = [validate(each, as_of) for each in deliveries]
+
+    def replayed(stored: DataFrame, delivered: Iterable[DataFrame], keys: list[str], updates: Sequence[str]) -> DataFrame:
+        return upsert(stored, union_all(delivered).where(F.col("issued_at") < instant(as_of)), keys, LOAD_ORDER, updates)
+
+    member_key = ["table_name", "member_key"]
+    members = replayed(star.members.select(*member_key, "title"), (b.members for b in batches), member_key, ["title"])
+    facts = replayed(star.facts.select("fact_id", *CODES, *figures), (b.facts for b in batches), ["fact_id"], figures)
+    members, facts = materialize(members, "members"), materialize(facts.drop("fact_id"), "facts")
+    return Star(lambda name: facts if name == FACT_TABLE else members.where(F.col("table_name") == name), star.codes)
+
+
 def fact_history(stored_facts: DataFrame, delivered_facts: DataFrame) -> DataFrame:
     """Every version of each cell's figures."""
     return _history(stored_facts, delivered_facts, ["fact_id"], FIGURES)

@@ -32,12 +32,12 @@ class TripTotals:
         version = self._facts.latest_version()
         facts, totals = self._facts.read_with_lineage(), self._table.read()
         reflected = totals.select("version").first()
-        if reflected is None:
-            refreshed = self._add_up(facts)
-        elif reflected.version == version:
+        if reflected and reflected.version == version:
             return
+        changed = self._facts.written_since(reflected.version) if reflected else None
+        if changed is None:
+            refreshed = self._add_up(facts)
         else:
-            changed = facts.where(F.col("version") > reflected.version)
             touched = materialize(changed.select(*self._groups).distinct(), "touched_groups")
             kept = totals.drop("version").join(touched, self._groups, "left_anti")
             # Spark moves this join below the aggregate if the groups are few enough to broadcast, and only then.

@@ -6,6 +6,9 @@ so a delivery or a code that holds a large share of the rows costs no more than
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ from starcube.operators.counting import tally_ids
 from starcube.operators.reshape import union_all
 from starcube.operators.tuning import computed_once
 
+log = logging.getLogger(__name__)
+
 PASSED = "passed"
 
 # The stages of validation in the order in which they are judged, with the findings that fail each.
@@ -238,13 +243,16 @@ def rejections(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("verdict") != PASSED).select("delivery_id", "verdict", "reasons")
 
 
-def describe_rejections(judged: DataFrame, at_most: int = 20) -> list[str]:
-    """A line of text for each of the first rejected deliveries, for logs and error messages."""
-    first = rejections(judged).orderBy("delivery_id").take(at_most)
-    return [f"delivery {row.delivery_id} failed at {row.verdict} ({'; '.join(row.reasons)})" for row in first]
+def _describe_rejections(judged: DataFrame) -> Iterator[str]:
+    for row in rejections(judged).toLocalIterator():
+        yield f"delivery {row.delivery_id} failed at {row.verdict} ({'; '.join(row.reasons)})"
 
 
 def require_passed(judged: DataFrame) -> None:
-    """The gate: raise ``ValidationError`` if any of the ``verdicts`` is a failure."""
-    if failures := describe_rejections(judged):
-        raise ValidationError("\n".join(failures))
+    """The gate: raise ``ValidationError`` if any of the ``verdicts`` is a failure, after logging every one."""
+    n_failures, failure = 0, None
+    for failure in _describe_rejections(judged):
+        log.error(failure)
+        n_failures += 1
+    if n_failures:
+        raise ValidationError(f"{n_failures} deliveries were rejected; the last: {failure}")

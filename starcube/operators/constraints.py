@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, DoubleType, StructField, StructType, TimestampType
 
 
 class SchemaError(ValueError):
@@ -29,6 +30,34 @@ def require_schema(rows: DataFrame, declared: StructType, table: str) -> DataFra
     return rows
 
 
+def has_clean_type(declared: StructField, found: DataType) -> bool:
+    """Whether a clean table may hold a column as ``found``: a decimal also as a double, and a time as anything."""
+    if isinstance(declared.dataType, DecimalType):
+        return isinstance(found, DecimalType | DoubleType)
+    return isinstance(declared.dataType, TimestampType) or found == declared.dataType
+
+
+def as_stored(rows: DataFrame, declared: StructType, filled: Iterable[str], table: str) -> DataFrame:
+    """Clean ``rows`` with their declared types. A missing or mistyped column raises ``SchemaError`` at once.
+
+    A null in one of the ``filled`` columns, or a value that its type cannot hold, fails the job that reads the
+    result. So a write needs no pass of its own to be refused.
+    """
+    require_columns(rows, declared.names, table)
+    values = {}
+    for field in declared:
+        name, found, wanted = field.name, rows.schema[field.name].dataType, field.dataType.simpleString()
+        if not has_clean_type(field, found):
+            raise SchemaError(f"in {table}, {name} is {found.simpleString()}, not {wanted}")
+        if found != field.dataType:
+            value = f"nanvl({name}, NULL)" if isinstance(found, DoubleType) else name
+            refusal = f"raise_error('in {table}, a {name} does not fit {wanted}')"
+            values[name] = f"if({value} IS NULL, NULL, coalesce(try_cast({name} AS {wanted}), {refusal}))"
+    for name in filled:
+        values[name] = f"coalesce({values.get(name, name)}, raise_error('in {table}, a {name} is null'))"
+    return rows.withColumns({name: F.expr(value) for name, value in values.items()})
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column, from a single scan: ``column_name``, ``data_type``, ``n_rows`` and ``n_filled``."""
     columns = ", ".join(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -43,7 +42,3 @@ def continued_warehouse(
 ) -> Warehouse:
     """A warehouse at ``target``, or in scratch space, that starts from the data folder's star."""
     return Warehouse(spark, target or scratch_path(spark, "warehouse"), read_star(spark, data_dir), namespace)
-
-
-def unused_namespace() -> str:
-    return f"mobility_{uuid.uuid4().hex[:12]}"

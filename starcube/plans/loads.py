@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,24 +11,26 @@ from pyspark.sql import functions as F
 from starcube.analytics.selection import total
 from starcube.analytics.standard_reports import all_reports
 from starcube.analytics.views import member_usage
-from starcube.etl import loading, revisions
+from starcube.etl import loading, revisions, validation
 from starcube.etl.attributes import load_attributes
-from starcube.etl.cleaning import instant, stamp, usable_facts, usable_members
-from starcube.etl.deliveries import from_exports, landed_facts, landed_members
+from starcube.etl.cleaning import instant, stamp
+from starcube.etl.deliveries import from_exports, landed_members
 from starcube.etl.quarantine import load_with_quarantine
+from starcube.etl.recoding import Recoding, recode
+from starcube.etl.retraction import retract
 from starcube.etl.totals import TripTotals
-from starcube.model import LOAD_ORDER, MODE, MOTIVE, PERIOD, REGION
+from starcube.model import CODES, LOAD_ORDER, MODE, MOTIVE, PERIOD, REGION
 from starcube.operators.upsert import upsert
 from starcube.plans.inputs import (
     DEFAULT_RUN_TIME,
-    delivered_exports,
     continued_warehouse,
+    delivered_exports,
     landed_deliveries,
-    unused_namespace,
     usable_landed_facts,
     usable_landed_members,
 )
 from starcube.scratch import materialize, scratch_path, scratch_scope
+from starcube.sinks.catalog import temporary_namespace
 from starcube.sinks.database import Database, embedded_database
 from starcube.sinks.database_star import DatabaseStar
 from starcube.sinks.warehouse import Warehouse
@@ -35,6 +38,12 @@ from starcube.sources.archive import FACTS, export_folder
 from starcube.sources.exports import read_export_folder
 from starcube.sources.tables import read_raw_facts, read_raw_members, read_star
 
+# The change of classification that ``dimension_recode`` makes unless it is given another.
+MERGED_CLASSES = (
+    Recoding(MODE, {"V11": "V10", "V12": "V10"}, new_titles={"V10": "Car"}),
+    Recoding(MOTIVE, {"0320": "0310"}),
+)
+
 
 def etl_run(
     spark: SparkSession, data_dir: str, target: str | None = None, run_at: datetime = DEFAULT_RUN_TIME
@@ -42,7 +51,6 @@ def etl_run(
     """Read, clean, validate and upsert every export, and report what was loaded."""
     warehouse = continued_warehouse(spark, data_dir, target)
     batch = loading.load(from_exports(delivered_exports(spark, data_dir)), warehouse, run_at)
-    loading.record_rejections(batch, warehouse)
     return loading.export_outcomes(batch)
 
 
@@ -68,8 +76,10 @@ def star_schema_create(
     spark: SparkSession, data_dir: str, target: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Create the star schema, fill it, create it again as every start does, and describe its tables."""
-    root = target or scratch_path(spark, "warehouse")
-    warehouse = Warehouse(spark, root, namespace=namespace or unused_namespace())
+    if namespace is None:
+        with temporary_namespace(spark) as name:
+            return materialize(star_schema_create(spark, data_dir, target, name), "description")
+    warehouse = Warehouse(spark, target or scratch_path(spark, "warehouse"), namespace=namespace)
     warehouse.create()
     warehouse.copy_from(read_star(spark, data_dir))
     warehouse.create()
@@ -80,7 +90,9 @@ def warehouse_rebuild(
     spark: SparkSession, data_dir: str, target: str | None = None, run_at: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Rebuild the star from nothing by replaying every export, and return its members with their number of facts."""
-    warehouse = Warehouse(spark, target or scratch_path(spark, "warehouse"), namespace=unused_namespace())
+    warehouse = Warehouse(spark, target or scratch_path(spark, "warehouse"))
+    if not warehouse.is_unused():
+        raise ValueError(f"a rebuild needs a fresh target, but {target} already holds tables")
     warehouse.create()
     with scratch_scope():
         loading.load(from_exports(delivered_exports(spark, data_dir)), warehouse, run_at)
@@ -88,10 +100,17 @@ def warehouse_rebuild(
 
 
 def load_and_report(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_at: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_at: datetime = DEFAULT_RUN_TIME,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Go from files to answers: create the schema, load the exports, then run the four standard reports."""
-    warehouse = continued_warehouse(spark, data_dir, target, unused_namespace())
+    if namespace is None:
+        with temporary_namespace(spark) as name:
+            return load_and_report(spark, data_dir, target, run_at, name)
+    warehouse = continued_warehouse(spark, data_dir, target, namespace)
     warehouse.create()
     with scratch_scope():
         loading.load(from_exports(delivered_exports(spark, data_dir)), warehouse, run_at)
@@ -168,10 +187,12 @@ def quarantine_load(
     return quarantined.select("row_id", "delivery_id", "reason", "column_name", "raw_value")
 
 
-def schema_evolution_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def schema_evolution_load(
+    spark: SparkSession, data_dir: str, target: str | None = None, report: str | None = None
+) -> DataFrame:
     """Store the additional columns that fact files bring, and return them per cell."""
     exports = delivered_exports(spark, data_dir, needed=[FACTS])
-    return load_attributes(exports, continued_warehouse(spark, data_dir, target))
+    return load_attributes(exports, continued_warehouse(spark, data_dir, target), report)
 
 
 def report_incremental_refresh(
@@ -204,15 +225,52 @@ def revision_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_sizes(read_star(spark, data_dir).facts, usable_landed_facts(spark, data_dir))
 
 
-def reports_as_of(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 4, 1, tzinfo=UTC)) -> DataFrame:
-    """Reproduce the four standard reports as they stood once the deliveries issued before ``as_of`` were loaded."""
-    past = continued_warehouse(spark, data_dir)
-    was_issued = F.col("issued_at") < instant(as_of)
-    past.upsert_members(usable_members(landed_members(read_raw_members(spark, data_dir).where(was_issued))))
-    past.upsert_facts(usable_facts(landed_facts(read_raw_facts(spark, data_dir).where(was_issued))))
-    return all_reports(past.star())
+def reports_as_of(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Reproduce the four standard reports as they stood once the valid deliveries issued before ``as_of`` were loaded.
+
+    The default is 1 April 2024, or the star's last write if that is later. An instant before that write is refused.
+    """
+    star = read_star(spark, data_dir)
+    as_of = as_of or revisions.earliest_known(star, datetime(2024, 4, 1, tzinfo=UTC))
+    exports = delivered_exports(spark, data_dir).where(F.col("issued_at") < instant(as_of))
+    deliveries = landed_deliveries(spark, data_dir), from_exports(exports)
+    yearly = ["trips_yearly", "distance_yearly", "time_yearly"]
+    return all_reports(revisions.star_as_of(star, deliveries, as_of, yearly))
 
 
 def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every wording that each member has had."""
     return revisions.member_history(read_star(spark, data_dir).members, usable_landed_members(spark, data_dir))
+
+
+def delivery_retraction(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_at: datetime = DEFAULT_RUN_TIME,
+    deliveries: DataFrame | None = None,
+) -> DataFrame:
+    """Load the landed facts unchecked, back ``deliveries`` out again, and return the cells restored or deleted.
+
+    ``deliveries`` has a column ``delivery_id``. By default it names all that fail validation.
+    """
+    warehouse = continued_warehouse(spark, data_dir, target)
+    delivered = materialize(stamp(usable_landed_facts(spark, data_dir), run_at), "delivered")
+    warehouse.upsert_facts(delivered)
+    if deliveries is None:
+        deliveries = validation.rejections(validation.verdicts(landed_deliveries(spark, data_dir)))
+    return retract(warehouse, deliveries, delivered, read_star(spark, data_dir).facts, run_at)
+
+
+def dimension_recode(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_at: datetime = DEFAULT_RUN_TIME,
+    recodings: Sequence[Recoding] = MERGED_CLASSES,
+) -> DataFrame:
+    """Migrate the star to a changed classification, and return its facts with the number of rows that became each."""
+    warehouse = continued_warehouse(spark, data_dir, target)
+    combined = recode(warehouse, recodings, run_at).select(*CODES, "n_sources")
+    facts = warehouse.facts.read().drop("ingested_at")
+    return facts.join(combined, list(CODES), "left").selectExpr(*facts.columns, "coalesce(n_sources, 1) AS n_sources")

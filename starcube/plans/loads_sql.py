@@ -49,9 +49,17 @@ def _all_reports(facts: str, members: str) -> str:
 
 LOAD_AND_REPORT = _all_reports("FROM facts_after_exports", "FROM members_after_exports")
 
-_BEFORE_APRIL = "WHERE issued_at < TIMESTAMPTZ '2024-04-01 00:00:00+00'"
+
+def _passed_before_april(kind: str) -> str:
+    return f"""(
+        FROM (FROM distinct_{kind} SEMI JOIN (FROM landed_verdicts WHERE verdict = 'passed') USING (delivery_id)
+              UNION ALL BY NAME FROM loaded_{kind})
+        WHERE issued_at < greatest(TIMESTAMPTZ '2024-04-01 00:00:00+00', (SELECT max(ingested_at) FROM fact_mobility),
+                                   (SELECT max(ingested_at) FROM stored_members)))"""
+
+
 REPORTS_AS_OF = _all_reports(
-    upserted_facts(f"(FROM usable_facts {_BEFORE_APRIL})"), upserted_members(f"(FROM usable_members {_BEFORE_APRIL})")
+    upserted_facts(_passed_before_april("facts")), upserted_members(_passed_before_april("members"))
 )
 
 LANDED_DELIVERY_LOAD = with_inputs("""
@@ -146,17 +154,38 @@ FACT_REVISION_HISTORY = _history("fact_mobility", "usable_facts", "fact_id", ALL
 DIMENSION_HISTORY = _history("stored_members", "usable_members", "table_name, member_key", "title, description")
 
 _OLD_AND_NEW = " UNION ALL ".join(
-    f"SELECT a.period_key, '{name}' AS measure, a.{name} AS old, b.{name} AS new "
-    "FROM statements a JOIN statements b USING (fact_id) WHERE a.place = 1 AND b.place = b.n AND b.n > 1"
+    f"SELECT b.period_key, '{name}' AS measure, a.{name} AS old, b.{name} AS new "
+    "FROM statements a JOIN statements b USING (fact_id) WHERE b.place = a.place + 1"
     for name in FIGURES
 )
 REVISION_ANALYSIS = with_inputs(f"""
     WITH statements AS (
-        SELECT *, row_number() OVER (PARTITION BY fact_id ORDER BY issued_at NULLS FIRST, row_id) AS place,
-               count(*) OVER (PARTITION BY fact_id) AS n
-        FROM (FROM fact_mobility UNION ALL BY NAME FROM usable_facts))
+        SELECT *, row_number() OVER (PARTITION BY fact_id ORDER BY issued_at NULLS FIRST, row_id) AS place
+        FROM (FROM fact_mobility UNION ALL BY NAME FROM ({latest("usable_facts", "fact_id, delivery_id")})))
     SELECT period_key, measure, count(*) AS n_restated, count(*) FILTER (WHERE old <> new) AS n_revised,
            count(new) FILTER (WHERE old IS NULL) AS n_filled, count(old) FILTER (WHERE new IS NULL) AS n_withdrawn,
            avg(new - old) FILTER (WHERE old <> new) AS mean_revision,
            avg(abs(new - old)) FILTER (WHERE old <> new) AS mean_absolute_revision
     FROM ({_OLD_AND_NEW}) GROUP BY ALL""")
+
+_FALLBACKS = ", ".join(f"if(k.row_id IS NULL, s.{name}, k.{name}) AS {name}" for name in FIGURES)
+DELIVERY_RETRACTION = with_inputs(f"""
+    WITH retracted AS (SELECT delivery_id FROM landed_verdicts WHERE verdict <> 'passed')
+    SELECT fact_id, w.delivery_id AS retracted_delivery_id,
+           if(k.row_id IS NULL AND s.fact_id IS NULL, 'deleted', 'restored') AS action,
+           k.row_id AS source_row_id, {_FALLBACKS}
+    FROM (FROM ({latest("usable_facts", "fact_id")}) SEMI JOIN retracted USING (delivery_id)) w
+    LEFT JOIN ({latest("(FROM usable_facts ANTI JOIN retracted USING (delivery_id))", "fact_id")}) k USING (fact_id)
+    LEFT JOIN fact_mobility s USING (fact_id)""")
+
+_COMBINED = ", ".join(
+    f"CASE WHEN count(*) = 1 OR (margin_key = 'EST' AND count({m.column}) = count(*)) "
+    f"THEN TRY_CAST(sum({m.column}) AS DECIMAL({m.precision}, 2)) END AS {m.column}"
+    for m in MEASURES
+)
+DIMENSION_RECODE = f"""
+    SELECT md5(concat_ws('|', {ALL_CODES})) AS fact_id, {ALL_CODES}, {_COMBINED}, count(*) AS n_sources
+    FROM (SELECT * REPLACE (if(travel_motive_key = '0320', '0310', travel_motive_key) AS travel_motive_key,
+                            if(travel_mode_key IN ('V11', 'V12'), 'V10', travel_mode_key) AS travel_mode_key)
+          FROM fact_mobility)
+    GROUP BY {ALL_CODES}"""

@@ -9,10 +9,13 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starcube.filesystem import TemporaryFolder
+from starcube.filesystem import Folder, TemporaryFolder
 from starcube.session import is_local
 
+MAX_LOOKUP_BYTES = 4 * 1024 * 1024
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -54,7 +57,18 @@ def materialize(rows: DataFrame, name: str = "rows") -> DataFrame:
     Besides cutting the lineage this gives the optimizer a measured size: a later join broadcasts the table
     if it is below ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles it, splitting skewed partitions.
     """
+    return materialize_measured(rows, name)[0]
+
+
+def materialize_measured(rows: DataFrame, name: str = "rows") -> tuple[DataFrame, int]:
+    """The table that ``materialize`` gives, and its bytes on disk."""
     spark = rows.sparkSession
     path = scratch_path(spark, name)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), Folder(spark, path).size_of(".")
+
+
+def lookup_table(rows: DataFrame, name: str = "lookup") -> DataFrame:
+    """``rows`` materialized and, if they then measure at most ``MAX_LOOKUP_BYTES``, marked to be broadcast."""
+    table, n_bytes = materialize_measured(rows, name)
+    return F.broadcast(table) if n_bytes <= MAX_LOOKUP_BYTES else table

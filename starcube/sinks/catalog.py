@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starcube.filesystem import Folder
 from starcube.functions.text import sql_text
+from starcube.scratch import scratch_path
 
 _DEFAULTS = {"ingested_at": " DEFAULT current_timestamp()"}
 
@@ -24,12 +28,12 @@ class Namespace:
     def create(self) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(self.name)} LOCATION {sql_text(self._location)}")
 
-    def create_table(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
+    def create_table(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table unless one of this name exists."""
         folder = Folder(self.spark, f"{self._location}/{table}")
         folder.make()
         columns = (f"{field.name} {field.dataType.simpleString()}{_DEFAULTS.get(field.name, '')}" for field in schema)
-        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({', '.join(columns)}) "
             f"USING parquet {partitioning} LOCATION {sql_text(folder.uri)}"
@@ -38,13 +42,30 @@ class Namespace:
     def point_table(self, table: str, location: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION {sql_text(location)}")
 
-    def point_partitions(self, table: str, column: str, locations: Mapping[str, str]) -> None:
-        """Add or move partitions. The catalog has no empty partition value and shows that one as null."""
-        for value, location in locations.items():
-            partition = f"PARTITION ({column} = {sql_text(value) if value else 'NULL'})"
-            alter = f"ALTER TABLE {self._qualified(table)}"
-            self.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION {sql_text(location)}")
-            self.spark.sql(f"{alter} {partition} SET LOCATION {sql_text(location)}")
+    def point_partition(self, table: str, values: Mapping[str, str], location: str) -> None:
+        """Add or move a partition. The catalog has no empty partition value and shows that one as null."""
+        named = ", ".join(f"{column} = {sql_text(value) if value else 'NULL'}" for column, value in values.items())
+        alter = f"ALTER TABLE {self._qualified(table)}"
+        self.spark.sql(f"{alter} ADD IF NOT EXISTS PARTITION ({named}) LOCATION {sql_text(location)}")
+        self.spark.sql(f"{alter} PARTITION ({named}) SET LOCATION {sql_text(location)}")
+
+    def forget_table(self, table: str) -> None:
+        """Take an external table out of the catalog. Its files stay."""
+        if self.spark.catalog.getTable(self._qualified(table)).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name}.{table} is not an external table")
+        self.spark.sql(f"DROP TABLE {self._qualified(table)}")
+
+    def has_rows_outside(self, table: str, folder: Folder) -> bool:
+        """Whether the table reads files in the namespace's own folder, which pointing it at ``folder`` would hide.
+
+        Files in neither of the two belong to someone else, which is an error.
+        """
+        parents = {unquote(file).rpartition("/")[0] for file in self.table(table).inputFiles()}
+        places = {f"{Folder(self.spark, parent).uri}/" for parent in parents}
+        outside = [place for place in places if not place.startswith(f"{folder.uri}/")]
+        if foreign := [place for place in outside if not place.startswith(f"{self._location}/")]:
+            raise ValueError(f"{self.name}.{table} already has rows in {foreign[0]}; choose another namespace")
+        return bool(outside)
 
     def create_view(self, source: Namespace, table: str, columns: Mapping[str, str]) -> None:
         """Show a table of another namespace in this one. ``columns`` maps its columns to their names in the view."""
@@ -59,5 +80,20 @@ class Namespace:
         return f"{_identifier(self.name)}.{_identifier(table)}"
 
 
+@contextmanager
+def temporary_namespace(spark: SparkSession) -> Iterator[str]:
+    """The name of a new namespace that is dropped after the block. The files of its external tables stay."""
+    name = unused_namespace()
+    Namespace(spark, name, scratch_path(spark, "namespace")).create()
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP NAMESPACE {name} CASCADE")
+
+
+def unused_namespace() -> str:
+    return f"mobility_{uuid.uuid4().hex[:12]}"
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -2,36 +2,51 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampType
 
 from starcube.model import LOAD_ORDER, schema_of
+from starcube.operators.reshape import union_all
 from starcube.operators.upsert import apply_changes, collapse
-from starcube.scratch import materialize
-from starcube.sinks.versions import VersionedTable, empty_table
+from starcube.scratch import materialize, materialize_measured
+from starcube.sinks.versions import VersionedTable, empty_table, version_number
 
 # Kept beside every row: the delivery that last set it, that write's number and how many records it had for the key.
 LINEAGE = schema_of(issued_at=TimestampType(), source_id=LongType(), version=LongType(), n_records=LongType())
 _AGE = ("issued_at", "source_id")
-_CHANGES, _MERGED = "changes", "merged"
-_HASHED = "md5-"
+_CHANGES, _MERGED, _EDITED = "changes", "merged", "edited-merged"
+_HASHED, _MISFILED = "md5-", "-misfiled"
+_MAX_BUCKETS = 1024
+
+
+class Partition(NamedTuple):
+    """Where the merged rows with one value of the partition column are; ``bucket`` is None if they are not split."""
+
+    value: str
+    bucket: str | None
+    location: str
 
 
 class KeyedTable(VersionedTable):
     """A table in which, per key, the row that is last in load order wins, in whatever order the rows are written.
 
     An upsert reduces its rows to a change set with one row per key, and joins that to the partitions that it
-    touches. Other partitions stay in the folders of earlier writes. Streams ``enqueue`` change sets, at a cost that
-    does not depend on the size of the table, and merge many of them at once; reads apply those still pending.
+    touches. Other partitions are not read and stay in the folders of earlier writes. Streams may ``enqueue`` change
+    sets and merge many of them at once; reads apply those still pending.
 
-    ``base`` reads the rows from before the first write. They stay where they are and are never changed.
+    ``base`` reads the rows from before the first write, which copies them, so the table never needs them again.
+    ``bucket_by`` splits every partition by the hash of that column: into ``n_buckets``, or as many as suit the size
+    of the first write. ``is_misfiled`` tells the rows whose key does not follow from the columns that place them.
     """
 
     # The keys of change sets up to this size on disk are broadcast, which spares the stored rows a shuffle.
     max_broadcast_bytes = 8 * 1024 * 1024
+    rows_per_bucket = 10_000_000
 
     def __init__(
         self,
@@ -42,14 +57,18 @@ class KeyedTable(VersionedTable):
         update_columns: Sequence[str],
         partition_by: str,
         base: Callable[[], DataFrame] | None = None,
+        bucket_by: str | None = None,
+        n_buckets: int | None = None,
+        is_misfiled: Column | None = None,
     ):
         super().__init__(spark, path, StructType([*schema, *LINEAGE]))
         self.columns = schema.names
         self._keys = list(keys)
         self._updated = [*update_columns, *_AGE, "version"]
         self._fixed = [column for column in self.columns if column not in (*keys, *update_columns)]
-        self._partition_by = partition_by
+        self._partition_by, self._bucket_by, self._n_buckets = partition_by, bucket_by, n_buckets
         self._base = base
+        self._is_misfiled = is_misfiled
 
     def read(self) -> DataFrame:
         return self.read_with_lineage().drop(*LINEAGE.names)
@@ -63,20 +82,31 @@ class KeyedTable(VersionedTable):
         """The partitions with these plain names, each from its own files, so that Spark knows how large it is."""
         merged, pending = self._state()
         if merged and not pending:
-            folders = self._partition_folders(merged)
-            return {value: self._read(filter(None, [folders.get(value)])).drop(*LINEAGE.names) for value in values}
+            folders = self._partition_folders(merged).items()
+            own = {value: [folder for name, folder in folders if name.split(".")[0] == value] for value in values}
+            return {value: self._read(each).drop(*LINEAGE.names) for value, each in own.items()}
         rows = self.read()
         partitions = {value: rows.where(F.col(self._partition_by) == value) for value in values}
         return {value: materialize(each, value) if pending else each for value, each in partitions.items()}
 
+    def written_since(self, version: int) -> DataFrame | None:
+        """The rows written after that version, read from the partitions concerned; None if rows were also removed."""
+        merged, pending = self._state()
+        if any(write.endswith(_EDITED) and version_number(write) > version for write in merged):
+            return None
+        newer = [folder for folder in self._partition_folders(merged).values() if version_number(folder) > version]
+        return (self.read_with_lineage() if pending else self._read(newer)).where(F.col("version") > version)
+
+    def is_merged(self) -> bool:
+        """Whether the folders of the ``partitions`` hold the whole table."""
+        merged, pending = self._state()
+        return not pending and (bool(merged) or self._base is None)
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Upsert rows that have the table's columns and those of the load order. Returns the change set."""
-        if self.versions():
-            changes = self.enqueue(rows)
-            self.merge_pending()
-            return changes
-        self._write_merged(self._apply(self._base_rows(), self._change_set(rows)))
-        return self.read_with_lineage().where("version IS NOT NULL")
+        changes = self.enqueue(rows)
+        self.merge_pending()
+        return changes
 
     def copy_from(self, rows: DataFrame) -> None:
         """Upsert another table's rows, which have unique keys. They count as older than any delivery."""
@@ -84,36 +114,56 @@ class KeyedTable(VersionedTable):
         if self._base or self.versions():
             self.upsert(rows.withColumn("record_no", F.lit(0)))
         else:
-            self._write_merged(rows.selectExpr("*", f"{self._next_number()}L AS version", "1L AS n_records"))
+            self._write_merged(self._as_written_now(rows), self._bucket_count(rows))
 
     def enqueue(self, rows: DataFrame) -> DataFrame:
-        """Like ``upsert``, but leaves the change set pending."""
-        return self._read([self._write(self._change_set(rows), _CHANGES)])
+        """Like ``upsert``, but leaves the change set pending unless the base has yet to be copied."""
+        if self.versions() or self._base is None:
+            return self._read([self._write(self._change_set(rows), _CHANGES)])
+        changes, n_bytes = materialize_measured(self._change_set(rows), _CHANGES)
+        base = self._base_rows()
+        self._write_merged(self._apply(base, changes, n_bytes), self._bucket_count(base, changes))
+        return changes
 
     def merge_pending(self, at_least: int = 1) -> bool:
-        """Merge the pending change sets into the partitions that they touch, if there are ``at_least`` that many."""
+        """Merge the pending change sets, if there are ``at_least`` that many, and a base that was never copied."""
         merged, pending = self._state()
-        if len(pending) < max(at_least, 1):
+        if self.is_merged() or 0 < len(pending) < at_least:
             return False
-        stored = self._read(self._touched_folders(merged, pending)) if merged else self._base_rows()
-        self._write_merged(self._apply_pending(stored, pending))
+        changes = self._read(pending)
+        stored = self._to_rewrite(self._touched_folders(merged, changes)) if merged else self._base_rows()
+        rows = self._apply_pending(stored, pending) if pending else stored
+        self._write_merged(rows, self._bucket_count(stored, changes))
         return True
 
-    def partition_locations(self) -> dict[str, str]:
-        """Where each partition's merged rows are now, by the value of the partition column."""
-
-        def value_of(name: str, folder: str) -> str:
-            return self._read([folder]).first()[self._partition_by] if name.startswith(_HASHED) else name
+    def replace(self, old: DataFrame, new: DataFrame | None = None) -> None:
+        """In one write, remove the stored rows ``old`` and add ``new`` ones, which may bring their load order.
 
-        folders = self._partition_folders(self._state()[0])
-        return {value_of(name, folder): f"{self.folder.uri}/{folder}" for name, folder in folders.items()}
+        The key of a new row must not stay in use by another one.
+        """
+        self.merge_pending()
+        nothing = empty_table(self.spark, self.schema)
+        new = nothing if new is None else self._as_written_now(union_all([nothing, new]))
+        touched = self._folders_of(union_all([old, new]), self._partition_folders(self._state()[0]))
+        rows = self._to_rewrite(touched).join(old.select(*self._keys), self._keys, "left_anti").unionByName(new)
+        self._write_merged(rows, self._bucket_count(new), _EDITED, [folder.split("/")[1] for folder in touched])
+
+    def partitions(self) -> list[Partition]:
+        """Where the merged rows are now."""
+        found = []
+        for name, folder in self._partition_folders(self._state()[0]).items():
+            value, _, bucket = name.partition(".")
+            values = self._read([folder]).select(self._partition_by).take(1) if value.startswith(_HASHED) else [[value]]
+            found += [Partition(value, bucket or None, f"{self.folder.uri}/{folder}") for (value,) in values]
+        return found
 
     def superseded_locations(self) -> list[str]:
         """The folders that no new read will use. A retention job may remove them once older reads have ended."""
         merged, pending = self._state()
         partitions = [folder for folder in self.folder.glob("*/partition=*") if folder.split("/")[0] in merged]
         change_sets = [version for version in self.versions() if version.endswith(_CHANGES)]
-        live = {*self._partition_folders(merged).values(), *pending}
+        current = self._partition_folders(merged).values()
+        live = {*current, *self._misfiled_folders(current), *pending}
         return [f"{self.folder.uri}/{folder}" for folder in sorted({*partitions, *change_sets} - live)]
 
     def _state(self) -> tuple[list[str], list[str]]:
@@ -127,35 +177,61 @@ class KeyedTable(VersionedTable):
         latest = {}
         for folder in self.folder.glob(f"*-{_MERGED}/partition=*"):
             version, name = folder.split("/partition=")
-            if version in merged:
+            if version in merged and name != _MISFILED:
                 latest[name] = folder
         return latest
 
-    def _touched_folders(self, merged: Sequence[str], pending: Sequence[str]) -> list[str]:
-        """The stored partitions that the change sets insert into or update."""
-        folders, changes = self._partition_folders(merged), self._read(pending)
-
-        def folders_of(rows: DataFrame) -> list[str]:
-            names = rows.select(self._partition_name()).distinct().where(F.col("partition").isin(*folders))
-            return [folders[row.partition] for row in names.take(len(folders))]
-
-        touched = folders_of(changes)
-        others = set(folders.values()) - set(touched)
-        if others and self._partition_by not in self._keys:
-            # A stored row stays in its partition even if a change to it names another one.
-            touched += folders_of(self._read(others).join(changes, self._keys, "left_semi"))
-        return touched
-
-    def _partition_name(self) -> Column:
+    def _misfiled_folders(self, partitions: Iterable[str]) -> list[str]:
+        """The folders with copies of the misfiled rows of these partitions."""
+        versions = {folder.split("/")[0] for folder in partitions}
+        return [folder for folder in self.folder.glob(f"*/partition={_MISFILED}") if folder.split("/")[0] in versions]
+
+    def _folders_of(self, rows: DataFrame, folders: dict[str, str]) -> list[str]:
+        names = rows.select(self._partition_name(self._bucket_count(rows)).alias("name")).distinct()
+        return [folders[row.name] for row in names.where(F.col("name").isin(*folders)).take(len(folders))]
+
+    def _touched_folders(self, merged: Sequence[str], changes: DataFrame) -> set[str]:
+        """The stored partitions that the changes insert into or update."""
+        folders = self._partition_folders(merged)
+        touched = set(self._folders_of(changes, folders))
+        elsewhere = set(folders.values()) - touched
+        if not elsewhere or self._partition_by in self._keys:
+            return touched
+        # A stored row stays in its partition even if a change to it names another one. One of the two is then misfiled.
+        if self._is_misfiled is not None and changes.where(self._is_misfiled).isEmpty():
+            elsewhere = self._misfiled_folders(elsewhere)
+        return touched.union(self._folders_of(self._read(elsewhere).join(changes, self._keys, "left_semi"), folders))
+
+    def _to_rewrite(self, folders: Iterable[str]) -> DataFrame:
+        """The rows of these partitions. One that SQL has inserted there lacks its partition column, and gets it."""
+        folder_value = F.regexp_extract("_metadata.file_path", r"/partition=([^./]*)[^/]*/[^/]*\z", 1)
+        rows = self._read(folders := list(folders))
+        return rows.withColumn(self._partition_by, F.coalesce(self._partition_by, folder_value)) if folders else rows
+
+    def _bucket_count(self, *first_rows: DataFrame) -> int:
+        """The number of buckets that the folder names give or, while there are none, the number for these rows."""
+        if self._bucket_by is None:
+            return 1
+        if name := next(iter(self._partition_folders(self._state()[0])), None):
+            return int(name.rpartition("of")[2]) if "." in name else 1
+        wanted = self._n_buckets or math.ceil(union_all(first_rows).count() / self.rows_per_bucket)
+        return min(max(wanted, 1), _MAX_BUCKETS)
+
+    def _partition_name(self, n_buckets: int) -> Column:
         # Values that would not survive as a folder name, the empty text among them, are hashed.
         value = F.col(self._partition_by)
         name = F.when(value.rlike(r"\A[A-Za-z0-9]\w{0,63}\z"), value).otherwise(F.concat(F.lit(_HASHED), F.md5(value)))
-        return name.alias("partition")
+        if n_buckets == 1:
+            return name
+        return F.concat(name, F.expr(f"concat('.', pmod(xxhash64({self._bucket_by}), {n_buckets}), 'of{n_buckets}')"))
 
     def _base_rows(self) -> DataFrame:
         nothing = empty_table(self.spark, self.schema)
         return nothing if self._base is None else nothing.unionByName(self._base(), allowMissingColumns=True)
 
+    def _as_written_now(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.columns, *_AGE, f"{self._next_number()}L AS version", "1L AS n_records")
+
     def _change_set(self, rows: DataFrame) -> DataFrame:
         numbered = rows.withColumn("version", F.expr(f"{self._next_number()}L"))
         return collapse(numbered, self._keys, LOAD_ORDER, [*self._fixed, *self._updated])
@@ -164,14 +240,22 @@ class KeyedTable(VersionedTable):
         changes = self._read(pending)
         if len(pending) > 1:
             changes = collapse(changes, self._keys, [*_AGE, "version"], [*self._fixed, *self._updated])
-        if sum(map(self.folder.size_of, pending)) > self.max_broadcast_bytes:
-            return self._apply(stored, changes)
-        changed_keys = F.broadcast(self._read(pending).select(*self._keys))
-        changed = self._apply(stored.join(changed_keys, self._keys, "left_semi"), changes)
-        return changed.unionByName(stored.join(changed_keys, self._keys, "left_anti"))
+        return self._apply(stored, changes, sum(map(self.folder.size_of, pending)))
 
-    def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return apply_changes(stored, changes, self._keys, [*self._updated, "n_records"], unless_older=_AGE)
+    def _apply(self, stored: DataFrame, changes: DataFrame, change_bytes: int) -> DataFrame:
+        def merge(rows: DataFrame) -> DataFrame:
+            return apply_changes(rows, changes, self._keys, [*self._updated, "n_records"], unless_older=_AGE)
+
+        if change_bytes > self.max_broadcast_bytes:
+            return merge(stored)
+        changed_keys = F.broadcast(changes.select(*self._keys))
+        changed = merge(stored.join(changed_keys, self._keys, "left_semi"))
+        return changed.unionByName(stored.join(changed_keys, self._keys, "left_anti"))
 
-    def _write_merged(self, rows: DataFrame) -> None:
-        self._write(rows.select("*", self._partition_name()), _MERGED, partition_by="partition")
+    def _write_merged(self, rows: DataFrame, n_buckets: int, kind: str = _MERGED, rewritten: Iterable[str] = ()) -> None:
+        name = self._partition_name(n_buckets)
+        if self._is_misfiled is not None:
+            name = F.explode(F.when(self._is_misfiled, F.array(name, F.lit(_MISFILED))).otherwise(F.array(name)))
+        placed = rows.withColumn("partition", name)
+        # Without this, every task would write a file for every bucket.
+        self._write(placed.hint("rebalance", "partition") if n_buckets > 1 else placed, kind, "partition", rewritten)

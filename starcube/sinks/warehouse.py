@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starcube.functions.text import surrogate_key
 from starcube.model import (
+    CODES,
     DIMENSION_SCHEMA,
     DIMENSION_TABLES,
     FACT_SCHEMA,
@@ -15,11 +19,12 @@ from starcube.model import (
     FIGURES,
     MEMBERS_SCHEMA,
     PERIOD,
+    REGION,
     STAR_SCHEMAS,
     STAR_TABLES,
     CodeBook,
 )
-from starcube.operators.constraints import column_profile
+from starcube.operators.constraints import as_stored, column_profile
 from starcube.operators.reshape import union_all
 from starcube.sinks.catalog import Namespace
 from starcube.sinks.keyed_table import KeyedTable
@@ -46,6 +51,8 @@ class StarStore(Protocol):
 
     def upsert_facts(self, facts: DataFrame) -> DataFrame: ...
 
+    def record_rejections(self, rejections: DataFrame) -> None: ...
+
     def star(self) -> Star: ...
 
 
@@ -54,15 +61,51 @@ def with_audit_time(rows: DataFrame) -> DataFrame:
     return rows if "ingested_at" in rows.columns else rows.withColumn("ingested_at", F.current_timestamp())
 
 
+def checked_facts(facts: DataFrame) -> DataFrame:
+    """Clean facts as they are stored. A mistyped column, or a null id, code or audit time, stops their write."""
+    return as_stored(with_audit_time(facts), FACT_SCHEMA, ["fact_id", *CODES, "ingested_at"], FACT_TABLE)
+
+
+def fact_table(
+    spark: SparkSession,
+    path: str,
+    updates: Sequence[str],
+    base: Callable[[], DataFrame] | None,
+    region_buckets: int | None = None,
+) -> KeyedTable:
+    """Cells with their id, their codes and the columns in ``updates``, partitioned by period and bucket of regions."""
+    return KeyedTable(
+        spark,
+        path,
+        StructType([FACT_SCHEMA[column] for column in ("fact_id", *CODES, *updates)]),
+        keys=["fact_id"],
+        update_columns=updates,
+        partition_by=PERIOD.column,
+        base=base,
+        bucket_by=REGION.column,
+        n_buckets=region_buckets,
+        is_misfiled=F.col("fact_id") != surrogate_key(CODES),
+    )
+
+
 class Warehouse:
     """A star schema under ``root``.
 
     The six dimension tables each have a folder of their own but are written by one job, so they change together.
     ``base`` is an existing star to continue from; it is read in place until the first write and never changed.
-    With a ``namespace``, the seven tables can also be queried by name in SQL.
+    With a ``namespace``, the seven tables can also be queried by name in SQL, and show every completed write.
+    ``region_buckets`` says into how many parts a new fact table splits each period; by default its first write's
+    size decides. A load reads and rewrites only the parts that it has cells for.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: Star | None = None, namespace: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base: Star | None = None,
+        namespace: str | None = None,
+        region_buckets: int | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.namespace = Namespace(spark, namespace, f"{root}/catalog") if namespace else None
@@ -75,26 +118,23 @@ class Warehouse:
             partition_by="table_name",
             base=base and (lambda: base.members),
         )
-        self.facts = KeyedTable(
-            spark,
-            f"{root}/{FACT_TABLE}",
-            FACT_SCHEMA,
-            keys=["fact_id"],
-            update_columns=FACT_UPDATES,
-            partition_by=PERIOD.column,
-            base=base and (lambda: base.facts),
-        )
+        base_facts = base and (lambda: base.facts)
+        self.facts = fact_table(spark, f"{root}/{FACT_TABLE}", FACT_UPDATES, base_facts, region_buckets)
         self.rejections = AppendTable(spark, f"{root}/rejections", REJECTIONS_SCHEMA)
 
     def create(self) -> None:
-        """Create the folders, the namespace and the seven tables where they are absent. Stored rows are kept."""
+        """Create the folders, the namespace and the seven tables where they are absent.
+
+        All rows are kept, also those that SQL has inserted into the tables. A namespace whose tables hold rows from
+        another place is refused.
+        """
         self.members.folder.make()
         self.facts.folder.make()
         if self.namespace:
             self.namespace.create()
             for table in DIMENSION_TABLES:
                 self.namespace.create_table(table, DIMENSION_SCHEMA)
-            self.namespace.create_table(FACT_TABLE, FACT_SCHEMA, partition_by=PERIOD.column)
+            self.namespace.create_table(FACT_TABLE, FACT_SCHEMA, partition_by=[PERIOD.column])
         self._publish_members()
         self._publish_facts()
 
@@ -120,21 +160,39 @@ class Warehouse:
 
     def upsert_facts(self, facts: DataFrame) -> DataFrame:
         """Upsert facts by ``fact_id``. Returns the change set."""
-        changes = self.facts.upsert(with_audit_time(facts))
+        changes = self.facts.upsert(checked_facts(facts))
         self._publish_facts()
         return changes
 
+    def remove_members(self, members: DataFrame) -> None:
+        """Remove the members with these values of ``table_name`` and ``member_key``."""
+        self.members.replace(members)
+        self._publish_members()
+
+    def replace_facts(self, old: DataFrame, new: DataFrame) -> None:
+        """In one write, remove the stored facts ``old`` and add the ``new`` ones."""
+        self._publish_facts()
+        self.facts.replace(old, checked_facts(new))
+        self._publish_facts(anew=True)
+
+    def record_rejections(self, rejections: DataFrame) -> None:
+        """Add to the table ``rejections``. A delivery that fails again for the same reasons is not listed again."""
+        self.rejections.append(rejections.subtract(self.rejections.read()) if self.rejections.versions() else rejections)
+
+    def is_unused(self) -> bool:
+        return not (self.members.versions() or self.facts.versions())
+
     def copy_from(self, star: Star) -> None:
         """Upsert all rows of another star with their audit times. They count as older than any delivery."""
         self.members.copy_from(star.members)
         self._publish_members()
-        self.facts.copy_from(star.facts)
+        self.facts.copy_from(checked_facts(star.facts))
         self._publish_facts()
 
     def describe(self) -> DataFrame:
         """One row per table and column, with its type and how many of the table's rows fill it."""
         if self.namespace:
-            tables = {name: self.namespace.table(name) for name in STAR_TABLES}
+            tables = {name: self.namespace.table(name).select(*STAR_SCHEMAS[name].names) for name in STAR_TABLES}
             tables[FACT_TABLE] = tables[FACT_TABLE].fillna({PERIOD.column: ""})
         else:
             tables = dict(zip(STAR_TABLES, map(self.star().table, STAR_TABLES)))
@@ -143,20 +201,39 @@ class Warehouse:
         )
 
     def merge_pending_members(self, at_least: int = 1) -> None:
-        """Merge the members that streams have enqueued. ``star`` shows them at once, the catalog only after this."""
-        if self.members.merge_pending(at_least):
-            self._publish_members()
+        """Merge enqueued members once there are ``at_least`` that many change sets or, for the catalog, at once."""
+        self.members.merge_pending(at_least)
+        self._publish_members()
 
     def merge_pending_facts(self, at_least: int = 1) -> None:
         """Likewise for the facts."""
-        if self.facts.merge_pending(at_least):
-            self._publish_facts()
+        self.facts.merge_pending(at_least)
+        self._publish_facts()
 
     def _publish_members(self) -> None:
-        if self.namespace:
-            for table, location in self.members.partition_locations().items():
-                self.namespace.point_table(table, location)
-
-    def _publish_facts(self) -> None:
-        if self.namespace:
-            self.namespace.point_partitions(FACT_TABLE, PERIOD.column, self.facts.partition_locations())
+        if not self.namespace:
+            return
+        self.members.merge_pending()
+        for table in DIMENSION_TABLES:
+            if self.namespace.has_rows_outside(table, self.members.folder):
+                inserted = self.namespace.table(table).dropDuplicates(["member_key"])
+                self.members.copy_from(inserted.withColumn("table_name", F.lit(table)))
+        for table, _, location in self.members.partitions():
+            self.namespace.point_table(table, location)
+
+    def _publish_facts(self, anew: bool = False) -> None:
+        """A table that is split into buckets has them as a second partition column in the catalog."""
+        if not self.namespace:
+            return
+        self.facts.merge_pending()
+        published = self.namespace.table(FACT_TABLE)
+        if self.namespace.has_rows_outside(FACT_TABLE, self.facts.folder):
+            self.facts.copy_from(published.fillna({PERIOD.column: ""}).dropDuplicates(["fact_id"]))
+        partitions, schema, columns = self.facts.partitions(), FACT_SCHEMA, [PERIOD.column]
+        if any(partition.bucket for partition in partitions):
+            schema, columns = StructType([*schema]).add("bucket", "string"), [*columns, "bucket"]
+        if anew or set(published.columns) != set(schema.names):
+            self.namespace.forget_table(FACT_TABLE)
+            self.namespace.create_table(FACT_TABLE, schema, columns)
+        for *values, location in partitions:
+            self.namespace.point_partition(FACT_TABLE, dict(zip(columns, values)), location)

@@ -14,7 +14,7 @@ from starcube.functions.text import any_of, text_array
 from starcube.model import CODES, DIMENSION_TABLES, FIGURES
 from starcube.operators.reshape import union_all
 from starcube.operators.tuning import spread
-from starcube.scratch import materialize
+from starcube.scratch import lookup_table, materialize
 from starcube.sinks.versions import AppendTable, SnapshotTable
 from starcube.streaming.runner import StreamOptions, for_each_batch
 
@@ -51,13 +51,14 @@ class ForeignKeyWatch:
     """Holds facts back until their own delivery has listed all six of their codes, whichever arrives first.
 
     Neither side is ever too late, so what has been seen is kept in tables under ``path`` and not in join state:
-    ``listed`` has the members so far, ``waiting`` each fact's unmatched codes, and ``released`` the cleared facts.
+    ``listed`` has the members so far, ``waiting`` the codes that were unmatched when their fact arrived, and
+    ``released`` the cleared facts. A micro-batch only appends to them, and reads the rows of its own deliveries.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         listing = "delivery_id bigint, table_name string, code string"
         self.listed = AppendTable(spark, f"{path}/listed", listing)
-        self.waiting = SnapshotTable(spark, f"{path}/waiting", f"row_id bigint, {listing}")
+        self.waiting = AppendTable(spark, f"{path}/waiting", f"row_id bigint, {listing}")
         self.released = AppendTable(spark, f"{path}/released", "row_id bigint, delivery_id bigint")
 
     def start(self, raw_facts: DataFrame, raw_members: DataFrame, options: StreamOptions) -> StreamingQuery:
@@ -69,7 +70,7 @@ class ForeignKeyWatch:
         """The facts still held back, with their number of unmatched codes and the first column that has one."""
         place = F.array_position(text_array(DIMENSION_TABLES), F.col("table_name")).cast("int")
         return (
-            self.waiting.read()
+            _unmatched(self.waiting.read(), self.listed.read())
             .groupBy("row_id", "delivery_id")
             .agg(
                 F.count("*").cast("int").alias("n_unmatched"),
@@ -78,21 +79,24 @@ class ForeignKeyWatch:
         )
 
     def _match(self, batch: DataFrame) -> None:
-        self.listed.append(batch.where("code IS NOT NULL").select(*_LISTING).distinct())
+        members = materialize(batch.where("code IS NOT NULL").select(*_LISTING).distinct(), "members")
+        self.listed.append(members)
         arrived = batch.where("table_name IS NULL").select("row_id", "delivery_id", *CODES)
         # No member has an empty key, so a null code can wait as an empty one and still be joined on.
         facts = materialize(cleaning.strip_codes(spread(arrived).fillna("", CODES)), "facts")
-        held_back = self.waiting.read()
-        open_codes = held_back.unionByName(used_codes(facts, "row_id", "delivery_id"))
-        waiting = materialize(open_codes.join(self._unlisted(open_codes), _LISTING, "left_semi").distinct(), "waiting")
 
-        # Facts are released before they leave the waiting table, so that a stop in between loses none.
+        deliveries = lookup_table(members.select("delivery_id").union(facts.select("delivery_id")).distinct())
+        in_range = F.col("delivery_id").between(*deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first())
+        held_back = self.waiting.read().where(in_range).join(deliveries, "delivery_id", "left_semi")
+        codes = union_all([held_back, used_codes(facts, "row_id", "delivery_id", "true AS is_new")])
+        waiting = materialize(_unmatched(codes, self.listed.read().where(in_range)), "waiting")
+
+        self.waiting.append(waiting.where("is_new"))
         candidates = held_back.select("row_id", "delivery_id").union(facts.select("row_id", "delivery_id")).distinct()
         self.released.append_new(candidates.join(waiting, "row_id", "left_anti"), "row_id")
-        self.waiting.replace(waiting)
 
-    def _unlisted(self, codes: DataFrame) -> DataFrame:
-        # The distinct codes of a batch are few beside all members so far, which are then scanned but not shuffled.
-        wanted = materialize(codes.select(*_LISTING).distinct(), "wanted")
-        found = self.listed.read().join(wanted, _LISTING, "left_semi")
-        return materialize(wanted.join(found, _LISTING, "left_anti"), "unlisted")
+
+def _unmatched(codes: DataFrame, listed: DataFrame) -> DataFrame:
+    """The distinct rows of ``codes`` that are not ``listed``. Only the few unlisted codes are joined to the rows."""
+    unlisted = lookup_table(codes.select(*_LISTING).distinct().join(listed, _LISTING, "left_anti"), "unlisted")
+    return codes.join(unlisted, _LISTING, "left_semi").distinct()

@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from starcube.analytics.selection import SHOPPING, titled_like, total, with_titles
 from starcube.etl.cleaning import strip_codes, usable_facts
 from starcube.etl.deliveries import landed_facts
 from starcube.etl.totals import TripTotals
-from starcube.model import FACT_SCHEMA, MODE, MOTIVE, PERIOD, REGION
-from starcube.sinks.keyed_table import KeyedTable
+from starcube.model import CODES, MODE, MOTIVE, REGION
 from starcube.sinks.versions import SnapshotTable
+from starcube.sinks.warehouse import fact_table
 from starcube.sources.tables import Star
 from starcube.streaming.runner import StreamOptions, for_each_batch
 
-_CELL_COLUMNS = ("fact_id", MODE.column, REGION.column, PERIOD.column, "trips_yearly")
 _REPORT_SCHEMA = "travel_mode string, urbanization_level string, n_cells bigint, total_trips decimal(22,2)"
 
 
@@ -30,15 +28,8 @@ class LiveShoppingReport:
 
     def __init__(self, spark: SparkSession, star: Star, path: str):
         self._star = star
-        self._cells = KeyedTable(
-            spark,
-            f"{path}/cells",
-            StructType([FACT_SCHEMA[column] for column in _CELL_COLUMNS]),
-            keys=["fact_id"],
-            update_columns=["trips_yearly"],
-            partition_by=PERIOD.column,
-            base=lambda: self._shopping(star.facts).select(*_CELL_COLUMNS),
-        )
+        cells = self._shopping(star.facts).select("fact_id", *CODES, "trips_yearly")
+        self._cells = fact_table(spark, f"{path}/cells", ["trips_yearly"], base=lambda: cells)
         self._totals = TripTotals(self._cells, f"{path}/totals", [MODE.column, REGION.column])
         self._report = SnapshotTable(spark, f"{path}/report", _REPORT_SCHEMA)
 

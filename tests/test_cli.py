@@ -4,7 +4,7 @@ import pytest
 
 from starcube import cli
 from starcube.sinks.warehouse import Warehouse
-from tests.builders import RUN_AT, export, facts_text, metadata_text, write_export, write_tables
+from tests.builders import RUN_AT, export, facts_text, metadata_text, stored_fact, write_export, write_tables
 from tests.comparison import rows
 
 METADATA = metadata_text(TravelMotives=[("0000", "Shopping", None)])
@@ -61,3 +61,20 @@ def test_a_missing_input_folder_fails(tmp_path, run):
 def test_a_job_is_run_by_name(spark, data_folders, capsys):
     assert cli.main(["job", "rare_motives", "--data", data_folders["sample"]]) == 0
     assert "travel_reason" in capsys.readouterr().out
+
+
+def test_every_rejection_is_recorded_or_in_a_strict_load_logged(spark, tmp_path, run, caplog):
+    for export_id in range(25):
+        folder = write_export(tmp_path / "exports", export_id, METADATA, facts_text({"region_key": "X"}))
+    assert run("load", "--input", folder, "--strict") == cli.EXIT_FAILED
+    assert all(f"delivery {n} failed at facts (dim_regions: unknown_codes)" in caplog.messages for n in range(25))
+    assert run("load", "--input", folder) == cli.EXIT_FAILED
+    recorded = Warehouse(spark, str(tmp_path / "warehouse")).rejections.read()
+    assert rows(recorded) == [(n, "facts", ["dim_regions: unknown_codes"]) for n in range(25)]
+
+
+def test_sql_sees_the_base_of_a_fresh_target_and_writes_nothing_there(tmp_path, run, capsys):
+    base = write_tables(tmp_path / "base", fact_mobility=[stored_fact(), stored_fact(region_key="A")])
+    (tmp_path / "size.sql").write_text("SELECT concat(count(*), ' facts') FROM fact_mobility")
+    assert run("sql", "--base", base, tmp_path / "size.sql") == 0
+    assert "|2 facts" in capsys.readouterr().out and not (tmp_path / "warehouse").exists()

@@ -6,10 +6,19 @@ from pathlib import Path
 import pytest
 
 from starcube.cli import jobs
+from starcube.sinks.catalog import unused_namespace
 from starcube.sinks.warehouse import Warehouse
 from starcube.sources.archive import read_archive, unpack_archive
+from starcube.sources.exports import read_announced_exports
+from starcube.sources.tables import read_star
 from starcube.streaming.quality import ForeignKeyWatch
-from starcube.streaming.runner import StreamOptions, stream_raw_facts, stream_raw_members
+from starcube.streaming.runner import (
+    StreamOptions,
+    for_each_batch,
+    stream_manifests,
+    stream_raw_facts,
+    stream_raw_members,
+)
 from starcube.streaming.upserts import upsert_fact_stream, upsert_member_stream, watch_export_folder
 from tests.awkward_data import awkward_tables
 from tests.builders import (
@@ -18,6 +27,7 @@ from tests.builders import (
     members_of_default_cell,
     metadata_text,
     raw_fact,
+    stored_fact,
     write_export,
     write_tables,
 )
@@ -71,7 +81,8 @@ def test_upserts_are_merged_every_few_batches(spark, tmp_path):
 
 def test_members_can_be_read_before_they_are_merged(spark, tmp_path):
     land(tmp_path, "raw_members", members_of_default_cell())
-    warehouse, options = Warehouse(spark, str(tmp_path / "warehouse")), StreamOptions(str(tmp_path / "checkpoint"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    options = StreamOptions(str(tmp_path / "checkpoint"), merge_every=20)
     upsert_member_stream(stream_raw_members(spark, str(tmp_path), options), warehouse, options).awaitTermination()
     assert rows(warehouse.star().table("dim_margins"), "member_key") == [("EST",)]
 
@@ -99,3 +110,43 @@ def test_an_export_waits_for_its_manifest_and_rejections_are_recorded(spark, tmp
     watch_export_folder(folder, warehouse, StreamOptions(str(tmp_path / "checkpoint"))).awaitTermination()
     assert rows(warehouse.rejections.read()) == [(1, "facts", ["dim_regions: unknown_codes"])]
     assert warehouse.facts.read().isEmpty()
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_after_one_batch_the_target_is_whole_without_its_base(spark, tmp_path, in_catalog):
+    data = write_tables(tmp_path, fact_mobility=[stored_fact(region_key="old")], raw_facts=[raw_fact(1)])
+    root, name = str(tmp_path / "warehouse"), unused_namespace() if in_catalog else None
+    warehouse = Warehouse(spark, root, read_star(spark, data), name)
+    warehouse.create()
+    options = StreamOptions(str(tmp_path / "checkpoint"), merge_every=20)
+    upsert_fact_stream(stream_raw_facts(spark, data, options), warehouse, options).awaitTermination()
+    assert rows(Warehouse(spark, root).star().facts, "region_key") == [("C0",), ("old",)]
+    if in_catalog:
+        assert rows(spark.table(f"{name}.fact_mobility"), "region_key") == [("C0",), ("old",)]
+
+
+def test_a_malformed_manifest_is_recorded_while_the_other_exports_load(spark, tmp_path):
+    for export_id in (1, 2):
+        folder = write_export(tmp_path / "exports", export_id, metadata_text(), facts_text({"trips_daily": "1"}), 0)
+    # These lines are deliberately corrupted.
+    impossible = '{"export_id": 2, "issued_at": "2024-02-31T00:00:00Z"}'
+    (tmp_path / "exports/2.manifest.json").write_text(f"{impossible}\nnot JSON")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    watch_export_folder(folder, warehouse, StreamOptions(str(tmp_path / "checkpoint"))).awaitTermination()
+    assert rows(warehouse.facts.read_with_lineage(), "source_id") == [(1,)]
+    assert rows(warehouse.rejections.read()) == [
+        (None, "layout", ["manifest line not JSON: broken"]),
+        (2, "layout", [f"manifest line {impossible}: broken"]),
+    ]
+
+
+def test_a_batch_opens_only_the_files_that_its_manifests_announce(spark, tmp_path):
+    write_export(tmp_path / "new exports", 1, metadata_text(), facts_text())
+    folder, seen = write_export(tmp_path / "new exports", 2, metadata_text(), facts_text(), issued=0), []
+
+    def list_files(manifests):
+        seen.extend(read_announced_exports(manifests, folder).fact_files.files.inputFiles())
+
+    options = StreamOptions(str(tmp_path / "checkpoint"))
+    for_each_batch(stream_manifests(spark, folder, options), list_files, options).awaitTermination()
+    assert sorted(Path(file).name for file in seen) == ["2.facts.csv", "2.metadata.csv"]

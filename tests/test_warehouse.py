@@ -1,16 +1,18 @@
 """Upserts into the Parquet warehouse: repeated, late, partial and failed ones."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from starcube.analytics.selection import with_members
 from starcube.etl.attributes import load_attributes, with_attributes
-from starcube.etl.quarantine import load_with_quarantine, quarantine_table
+from starcube.etl.quarantine import judge_facts, load_with_quarantine, quarantine_table
 from starcube.etl.totals import TripTotals
 from starcube.model import FACT_HEADERS, MARGIN, RAW_FACTS_SCHEMA, RAW_MEMBERS_SCHEMA, REGION
-from starcube.plans.inputs import unused_namespace
+from starcube.plans import loads
+from starcube.sinks.catalog import unused_namespace
 from starcube.sinks.warehouse import Warehouse
 from starcube.sources.exports import read_export_folder
 from starcube.sources.tables import read_star
@@ -64,9 +66,9 @@ def test_a_rerun_changes_nothing_but_the_audit_time(spark, warehouse):
 
 def test_only_the_periods_that_are_delivered_are_rewritten(spark, warehouse):
     warehouse.upsert_facts(delivered_facts(spark, 0, "Y2021", A=1).union(delivered_facts(spark, 0, "Y2022", B=2)))
-    before = warehouse.facts.partition_locations()
+    before = {period: location for period, _, location in warehouse.facts.partitions()}
     warehouse.upsert_facts(delivered_facts(spark, 1, "Y2022", B=3))
-    after = warehouse.facts.partition_locations()
+    after = {period: location for period, _, location in warehouse.facts.partitions()}
 
     assert trips(warehouse) == {"A": 1, "B": 3}
     assert after["Y2021"] == before["Y2021"] and after["Y2022"] != before["Y2022"]
@@ -170,3 +172,54 @@ def test_new_attributes_need_no_change_and_are_null_for_earlier_cells(spark, tmp
         attributes = load_attributes(read_export_folder(spark, folder), warehouse)
     facts = with_attributes(delivered_facts(spark, 0, A=1, B=2), attributes, ["Note", "Source"])
     assert rows(facts, "region_key", "Note", "Source") == [("A", "first", None), ("B", None, "count")]
+
+
+def test_a_load_of_one_cell_neither_reads_nor_rewrites_other_partitions(spark, tmp_path):
+    regions = {f"R{n}": n for n in range(12)}
+    first = Warehouse(spark, str(tmp_path), namespace=unused_namespace())
+    first.facts.rows_per_bucket = 6
+    first.create()
+    first.upsert_facts(delivered_facts(spark, 0, "Y2021", **regions).union(delivered_facts(spark, 0, **regions)))
+    before = set(first.facts.partitions())
+    assert len(before) > 4 and first.namespace.table("fact_mobility").count() == 24
+
+    cell = first.facts.read().where("region_key = 'R1' AND period_key = 'Y2022'")
+    own = cell.select(F.input_file_name()).first()[0].split("/")[-2]
+    # The other files are deliberately corrupted, so that reading any of them fails.
+    others = {file: file.read_bytes() for file in tmp_path.glob("fact*/*/*/*.parquet") if file.parent.name != own}
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    reopened = Warehouse(spark, str(tmp_path))
+    reopened.upsert_facts(delivered_facts(spark, 1, R1=100))
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert [Path(partition.location).name for partition in before - set(reopened.facts.partitions())] == [own]
+    assert rows(reopened.facts.read().selectExpr("count(*)", "sum(trips_yearly)")) == [(24, 2 * 66 + 99)]
+
+
+def test_rows_inserted_by_sql_survive_a_second_creation_and_later_writes(spark, tmp_path):
+    name, root = unused_namespace(), str(tmp_path / "ware house")
+    data = write_tables(tmp_path, dim_regions=[stored_member("C0")], fact_mobility=[stored_fact()])
+    Warehouse(spark, root, namespace=name).create()
+    for key in ("early", "late"):
+        spark.sql(f"INSERT INTO {name}.dim_regions (member_key, title) VALUES ('{key}', 'By hand')")
+        fact = delivered_facts(spark, 0, **{key: 1}).select(*spark.table(f"{name}.fact_mobility").columns)
+        fact.write.insertInto(f"{name}.fact_mobility")
+        loads.star_schema_create(spark, data, root, name)
+    assert rows(spark.table(f"{name}.dim_regions"), "member_key") == [("C0",), ("early",), ("late",)]
+    assert rows(spark.table(f"{name}.fact_mobility"), "region_key") == [("C0",), ("early",), ("late",)]
+    with pytest.raises(ValueError, match="another namespace"):
+        Warehouse(spark, str(tmp_path / "other"), namespace=name).create()
+
+
+def test_a_rebuild_refuses_a_used_target(spark, data_folders, warehouse):
+    warehouse.upsert_facts(delivered_facts(spark, 0, A=1))
+    with pytest.raises(ValueError, match="fresh target"):
+        loads.warehouse_rebuild(spark, data_folders["empty"], warehouse.root)
+
+
+def test_facts_are_judged_without_a_shuffle_however_large_the_dimensions_are(spark, configure, data_folders):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    landed = spark.read.parquet(f"{data_folders['sample']}/raw_facts.parquet")
+    assert "hashpartitioning" not in plan_of(judge_facts(landed, read_star(spark, data_folders["sample"])))

@@ -71,7 +71,8 @@ def count_into(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None
     schema = arrow_schema(ddl)
 
     def stripes(counters: np.ndarray) -> pa.RecordBatch:
-        every = ((start, counters[start : start + _COUNTERS_PER_ROW]) for start in range(0, n_counters, _COUNTERS_PER_ROW))
+        starts = range(0, n_counters, _COUNTERS_PER_ROW)
+        every = zip(starts, np.split(counters, starts[1:]), strict=True)
         used = {start: stripe.tobytes() for start, stripe in every if stripe.any()}
         return record_batch([list(used), list(used.values())], schema)
 

@@ -60,7 +60,7 @@ class TextFolder:
 
     @staticmethod
     def _fold_character(character: str, latin: dict[str, str]) -> int:
-        if unicodedata.category(character) == "Cf" or "̀" <= character <= "ͯ":
+        if unicodedata.category(character) == "Cf" or "\u0300" <= character <= "\u036f":
             return _DROPPED
         compatible = unicodedata.normalize("NFKC", character)
         plain = (compatible if len(compatible) == 1 else character).lower()[0]

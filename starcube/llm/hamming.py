@@ -186,7 +186,7 @@ def _tile(routed: DataFrame, tile_rows: int) -> DataFrame:
     )
     # A crowded cell gets a row for each salt, so that the join which tells its rows of the grid is itself split.
     salts = min(shuffle_width(routed), tile_rows)
-    crowded = stripes.where("n_across > 1 OR n_down > 1").withColumn("salt", F.expr(f"explode(sequence(0L, {salts - 1}))"))
+    crowded = stripes.where("n_across > 1 OR n_down > 1").selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS salt")
     tiled = routed.withColumn("salt", F.pmod(F.xxhash64("code"), F.lit(salts)))
     tiled = tiled.join(settle(crowded), ["part", "cell", "salt"], "left")
     for axis, dealt in (("across", indexed), ("down", ~indexed)):

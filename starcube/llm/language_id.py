@@ -104,7 +104,7 @@ class ByteNetwork:
 
 
 def _excerpts(labelled: DataFrame, max_documents: int) -> pa.Table:
-    """Excerpts from anywhere in at most ``max_documents`` texts, of every language equally many as far as it has them."""
+    """Excerpts from anywhere in at most ``max_documents`` texts, with the same quota for every language."""
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     # No more languages than documents can be in the sample, which bounds this table.
     sizes = settle(rows.groupBy("lang").count().dropna().orderBy(F.desc("count"), "lang").limit(max_documents))

@@ -45,7 +45,7 @@ def _stems(word: Column) -> Column:
 
 def _telling_terms(words: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
     """The words and stems that mark toxic texts most surely. Of a stem and what it covers, only the surest is kept."""
-    terms = words.select(F.explode(F.array_append(_stems(F.col("word")), F.col("word"))).alias("term"), "clean", "toxic")
+    terms = words.withColumn("term", F.explode(F.array_append(_stems(F.col("word")), F.col("word"))))
     terms = terms.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     clean, toxic = F.col("clean"), F.col("toxic")
     statistic = 2 * sum(
@@ -110,7 +110,12 @@ def _fit_weights(sample: DataFrame, lexicon: Lexicon) -> Lexicon:
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, curated: Lexicon | None = None, *, per_class: int = 10_000, max_terms: int = 2000
+    docs: DataFrame,
+    labels: DataFrame,
+    curated: Lexicon | None = None,
+    *,
+    per_class: int = 10_000,
+    max_terms: int = 2000,
 ) -> Lexicon:
     """Extend a ``curated`` lexicon, or none, by what ``labels`` (``doc_id``, ``label``; 1 is toxic) teach.
 

@@ -128,7 +128,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id in its group of near duplicates."""
-    groups = near_duplicate_groups(_documents(spark, folder), shingle_words=SHINGLE_WORDS, max_distance=MAX_BIT_DISTANCE)
+    docs = _documents(spark, folder)
+    groups = near_duplicate_groups(docs, shingle_words=SHINGLE_WORDS, max_distance=MAX_BIT_DISTANCE)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 

@@ -17,6 +17,7 @@ from starcube.llm.randomness import ENCODINGS, infer_encoding, p_random
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "random")
+PLACEHOLDER = "[REDACTED]"
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 SHORTEST_VALUE = 6
@@ -44,7 +45,9 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def _spans(text: Column, pattern: str, kind: str, secret_length: Callable[[Column], Column], possible: Column) -> Column:
+def _spans(
+    text: Column, pattern: str, kind: str, secret_length: Callable[[Column], Column], possible: Column
+) -> Column:
     """The spans of the last ``secret_length`` characters of each match for which that length is not null.
 
     ``possible`` is a cheap condition without which there is no such match.
@@ -161,9 +164,7 @@ def redacted(text: Column, spans: Column, placeholder: str) -> Column:
     return F.when(F.size(spans) > 0, let(F.split(text, ""), kept_parts)).otherwise(text)
 
 
-def redact_secrets(
-    docs: DataFrame, *, placeholder: str = "[REDACTED]", false_discovery_rate: float = 0.02
-) -> DataFrame:
+def redact_secrets(docs: DataFrame, *, placeholder: str = PLACEHOLDER, false_discovery_rate: float = 0.02) -> DataFrame:
     """All rows and columns, with what ``find_secrets`` finds replaced in ``text``. A null text stays null."""
     spans = secret_spans(text_or_empty(), pattern_cutoffs(docs, false_discovery_rate))
     return docs.withColumn("text", let(spans, lambda spans: redacted(F.col("text").cast("string"), spans, placeholder)))

@@ -63,7 +63,7 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 4, max_distan
     """``doc_id``, ``text_key``, ``fingerprint``, ``group_key`` and ``component_id`` for every row.
 
     Fingerprints link if they differ in at most ``max_distance`` bits. ``component_id`` is the smallest id that links
-    lead to, and ``group_key`` the smallest fingerprint. Copies are searched as one fingerprint, and no text is shuffled.
+    lead to, and ``group_key`` the smallest fingerprint. Copies are searched once, and no text is shuffled.
 
     Texts of any length are read whole. Null and empty ones link like any others with fingerprint zero. Repeated rows
     give repeated results. A row without an id joins its group but never names it; if no member has an id, the

@@ -135,11 +135,11 @@ def _block_pairs(blocks: DataFrame, min_words: int) -> DataFrame:
 
 
 def _factors(batch: pa.RecordBatch, min_words: int) -> np.ndarray:
-    factors = [
-        (row["doc_id"], row["text_key"], row["start"] + first, row["start"] + end, row["base_id"], row["base_start"] + at)
-        for row in batch.to_pylist()
-        for first, end, at in factorize(row["text"], row["base"], min_words, range(row["first"], row["last"] + 1))
-    ]
+    factors = []
+    for pair in batch.to_pylist():
+        for first, end, at in factorize(pair["text"], pair["base"], min_words, range(pair["first"], pair["last"] + 1)):
+            span, source = (pair["start"] + first, pair["start"] + end), (pair["base_id"], pair["base_start"] + at)
+            factors.append((pair["doc_id"], pair["text_key"], *span, *source))
     return np.array(factors, np.int64).reshape(-1, 6).T
 
 

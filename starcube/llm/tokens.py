@@ -31,7 +31,7 @@ def encodes_words_apart(definition: str) -> bool:
     splitter = settings.get("pre_tokenizer") or {}
     return (
         settings.get("normalizer") is None
-        and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" .,")
             for token in settings.get("added_tokens", [])

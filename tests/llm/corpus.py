@@ -28,7 +28,7 @@ def odd_rows() -> list[tuple]:
         (9002, ""),
         (9003, " \t\r\n\x0b\x0c "),
         (9004, "one"),
-        (9005, "no break em \u0085 İstanbul K ǅ 😀😀 \x00 \x1f é it's  <|endoftext|> a.b, c\n\n d "),
+        (9005, "no\u00a0break\u2003em \u0085 İstanbul K ǅ 😀😀 \x00 \x1f e\u0301 it's  <|endoftext|> a.b, c\n\n d "),
         (9006, "x" * 5000 + " " + "é" * 41),
         (9007, prose("long", 90_000)),
         (9008, prose("twice", 40)),

@@ -25,7 +25,8 @@ def test_gradients_agree_with_finite_differences():
     def loss():
         return -np.log(network.probabilities(windows)[np.arange(4), labels]).mean()
 
-    for values, gradient in zip([*kernels, network.dense, network.bias], network.gradients(windows, labels), strict=True):
+    parameters = [*kernels, network.dense, network.bias]
+    for values, gradient in zip(parameters, network.gradients(windows, labels), strict=True):
         nudge, before = 1e-7 * draw.normal(size=values.shape), loss()
         values += nudge
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)

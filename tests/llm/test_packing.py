@@ -15,7 +15,7 @@ from starcube.llm.packing import TERM_BITS, InvertedIndex, assemble_sequences, p
 from starcube.llm.tokens import WordCache, encodes_words_apart
 from tests.llm.corpus import documents, odd_rows, prose
 
-TRICKY = st.sampled_from([*" \n\t\x1c\x85\xa0  　.,'sa1é😀", "  ", "'ll", "<|endoftext|>", "the"])
+TRICKY = st.sampled_from([*" \n\t\x1c\x85\xa0\u1680\u2003\u3000.,'sa1é😀", "  ", "'ll", "<|endoftext|>", "the"])
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +83,8 @@ def test_odd_rows_and_copies_round_trip_over_many_shards(spark, tokenizer_file,
         in_sequence[piece.sequence_id] += piece.token_ids
     assert found == expected
     assert len({piece.sequence_id >> 32 for piece in pieces if piece.doc_id in range(0, 150, 3)}) > 1
-    assert {row[0]: (row[1], bytes(row[2])) for row in assemble_sequences(packed, padding_id=7, window=512).collect()} == {
+    sequences = assemble_sequences(packed, padding_id=7, window=512).collect()
+    assert {row.sequence_id: (row.length, bytes(row.token_ids)) for row in sequences} == {
         sequence: (n, in_sequence[sequence] + b"\7\0\0\0" * (512 - n))
         for sequence, n in sequence_lengths(pieces, 512).items()
     }

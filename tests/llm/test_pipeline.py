@@ -10,7 +10,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN = [(n, prose(n, 80)) for n in range(60)]
 # The junk and the password are made up for the tests.
 JUNK = [(n, prose(n, 80).replace(" ", "### ")) for n in range(100, 130)]
-PLANTED = [(200, prose(1, 80)), (201, f"{prose(201, 60)} {prose('item', 20)}"), (202, f"{prose(202, 80)} passwd=opensesame")]
+PLANTED = [(200, prose(1, 80)), (201, f"{prose(201, 60)} {prose('item', 20)}")]
+PLANTED.append((202, f"{prose(202, 80)} passwd=opensesame"))
 
 
 def table(spark, rows):
@@ -23,7 +24,8 @@ def folder(spark, tmp_path_factory):
     labels = [(doc_id, int(doc_id < 100), 0) for doc_id, _ in CLEAN + JUNK]
     table(spark, CLEAN + JUNK + PLANTED).write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
-    spark.createDataFrame([(1, prose("item", 20))], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, prose("item", 20))], "item_id long, text string")
+    benchmark.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 

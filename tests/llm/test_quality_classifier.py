@@ -43,12 +43,14 @@ def test_held_out_accuracy(spark, sample_folder, sample_column):
     quality, scored = sample_column("labels", "quality"), queries.quality_scores(spark, sample_folder).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and quality.get(row.doc_id) == label]) > 0.9
+        tested = [row for row in scored if row.held_out and quality.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in tested]) > 0.9
 
 
 def test_junk_of_unseen_words_goes_and_odd_rows_are_scored(spark):
     rows = [(n, prose(n, 60) if n % 4 else stutter(n)) for n in range(400)] + odd_rows()
-    labels = [(n, int(n % 4 > 0)) for n in range(400)] + [(0, 0), (None, 1), (9001, 0), (9002, None), (9008, 1), (777, 1)]
+    labels = [(n, int(n % 4 > 0)) for n in range(400)]
+    labels += [(0, 0), (None, 1), (9001, 0), (9002, None), (9008, 1), (777, 1)]
     model = train_quality_model(documents(spark, rows), spark.createDataFrame(labels, LABELS), per_class=80)
     unseen = documents(spark, [(1, prose("new", 60)), (2, "zip " * 20 + "zap " * 20)])
     kept = drop_low_quality(unseen, model)

@@ -29,7 +29,8 @@ def test_odd_rows_match_brute_force(spark):
     rows = [(n, "".join(draw.choices(["a", "b", "#", "😀", " ", " ", "\n", "\r\n", "\t"], k=n))) for n in range(200)]
     ledger = build_ledger(documents(spark, rows + odd_rows()))
     assert unordered(ledger.select(MEASURED)) == unordered((n, *measurements(text)) for n, text in rows + odd_rows())
-    assert {row.failure_bits for row in ledger.where("doc_id IN (9001, 9002)").collect()} == {mask_of(["too_few_words"])}
+    blank = ledger.where("doc_id IN (9001, 9002)").collect()
+    assert {row.failure_bits for row in blank} == {mask_of(["too_few_words"])}
 
 
 def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):

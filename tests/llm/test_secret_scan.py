@@ -11,7 +11,8 @@ from tests.llm.brute_force import base_secrets
 from tests.llm.corpus import documents, odd_rows, unordered
 
 # Every password, key and token in this file is made up for the tests.
-FRAGMENTS = ["token", "PassWord", "api_key", "ſecret", "=", "=", ": ", '"', " ", "\n", "😀é", "abc", "AKIA", "0f" * 6, "Q7" * 4]
+FRAGMENTS = ["token", "PassWord", "api_key", "ſecret", "=", "=", ": ", '"', " ", "\n", "😀é", "abc"]
+FRAGMENTS += ["AKIA", "0f" * 6, "Q7" * 4]
 
 
 def random_tokens(encoding: str, length: int, count: int) -> list[str]:
@@ -46,15 +47,15 @@ def test_random_tokens_are_found_and_patterned_ones_cleared(spark):
     harmless += ["ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "aB1" * 12, "internationalization", "1" * 20, "-" * 40]
     tokens = secrets + harmless
     found = find_secrets(documents(spark, [(n, f"é {token}.") for n, token in enumerate(tokens)])).collect()
-    flagged = {tokens[r.doc_id] for r in found if [tuple(s) for s in r.spans] == [(2, 2 + len(tokens[r.doc_id]), "random")]}
-    assert len(flagged & set(secrets)) >= 0.93 * len(secrets)
+    flagged = [row for row in found if list(map(tuple, row.spans)) == [(2, 2 + len(tokens[row.doc_id]), "random")]]
+    assert len(flagged) >= 0.93 * len(secrets)
     assert not [row for row in found if row.doc_id >= len(secrets) and row.spans]
 
 
 def test_each_test_holds_its_level_and_sees_its_pattern(spark):
     patterned = ["aB1" * 12, "thequickbrownfoxjumpsoverthelazydoG", "0f1e2d3c4b5a6978" * 2, "0123456789abcdef" * 3]
-    tokens = spark.createDataFrame([(token,) for token in patterned + random_tokens("base62", 40, 1000)], "token string")
-    p_values = np.array([row[0] for row in tokens.select(battery(F.col("token"), infer_encoding(F.col("token")))).collect()])
+    tokens = spark.createDataFrame(patterned + random_tokens("base62", 40, 1000), "string")
+    p_values = np.array(tokens.select(battery(F.col("value"), infer_encoding(F.col("value")))).collect())[:, 0]
     assert (np.diag(p_values[:4]) < 0.001).all()
     rejected = (p_values[4:] < 0.05).mean(axis=0)
     assert ((rejected > 0.01) & (rejected < 0.08)).all()

@@ -51,7 +51,7 @@ def test_propagation_gathers_communities_although_every_shard_is_full(spark):
 
 
 def test_full_shards_exchange_and_the_best_gain_wins():
-    lots = pd.DataFrame([(0, 1, 0, 0, 5), (0, 1, 2, 1, 5), (1, 0, 0, 2, 5)], columns="shard target gain lot size".split())
+    lots = pd.DataFrame({"shard": [0, 0, 1], "target": [1, 1, 0], "gain": [0, 2, 0], "lot": [0, 1, 2], "size": 5})
     assert sorted(grant_moves(lots, np.array([50, 50]), 50, 50)["lot"]) == [1, 2]
     assert grant_moves(lots[:2], np.array([50, 50]), 0, 54).empty
 
@@ -65,7 +65,8 @@ def test_odd_rows_each_get_a_slot_and_are_written_there(spark, tmp_path):
     write_shards(docs, placement, str(tmp_path / "shards"), rows_per_file=4)
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert unordered(written.select("doc_id", "text")) == unordered(odd_rows())
-    assert unordered(written.select("doc_id", "shard", "slot")) == unordered((r.doc_id, r.shard, r.slot) for r in placed)
+    places = [(row.doc_id, row.shard, row.slot) for row in placed]
+    assert unordered(written.select("doc_id", "shard", "slot")) == unordered(places)
 
 
 def test_no_documents(spark):

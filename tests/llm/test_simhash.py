@@ -48,7 +48,8 @@ def test_components_of_a_chain_and_a_hub_that_no_batch_sees_whole(spark, configu
     chain = random.Random(8).sample(range(60), 60)
     links = [*pairwise(chain), *((500, leaf) for leaf in range(100, 160)), (7, 7)]
     found = connected_components(spark.createDataFrame(links, "node long, root long"))
-    assert unordered(found) == unordered([*((n, 0) for n in range(1, 60)), *((n, 100) for n in [*range(101, 160), 500])])
+    expected = dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 160), 500], 100)
+    assert unordered(found) == unordered(expected.items())
 
 
 def test_sample_matches_brute_force(spark, sample_folder, sample_rows):
@@ -59,7 +60,8 @@ def test_sample_matches_brute_force(spark, sample_folder, sample_rows):
 def test_odd_rows_and_near_copies_match_brute_force(spark):
     rows = [(n, f"{prose('base', 600)} {prose(n, n % 20)}") for n in range(60)] + [(None, "alone"), *odd_rows()]
     groups = near_duplicate_groups(documents(spark, rows)).collect()
-    assert unordered((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in groups) == unordered(simhash_groups(rows))
+    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups]
+    assert unordered(found) == unordered(simhash_groups(rows))
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -13,9 +13,9 @@ LABELS = "doc_id long, label int"
 
 def test_disguises_fold_to_the_plain_word():
     fold = TextFolder().fold
-    assert len(set(fold(["fool", "F00L", "foo1", "fооl", "ｆｏｏｌ", "𝐟𝐨𝐨𝐥", "fo​ol", "(fool$$$)", "\0fool\n"]))) == 1
+    assert len(set(fold(["fool", "F00L", "foo1", "fооl", "ｆｏｏｌ", "𝐟𝐨𝐨𝐥", "fo\u200bol", "(fool$$$)", "\0fool\n"]))) == 1
     assert fold(["tr@5h", "$ap"]) == fold(["trash", "sap"])
-    assert fold(["455 $", "año", "", "!"]) == [" 455 ", " año ", " ", " "]
+    assert fold(["455 $", "an\u0303o", "", "!"]) == [" 455 ", " año ", " ", " "]
 
 
 def test_terms_exceptions_and_length(spark):

@@ -14,7 +14,7 @@ from starcube.llm import queries
 from starcube.llm.decontamination import drop_contaminated
 from starcube.llm.frames import settled
 from starcube.llm.quality_classifier import drop_low_quality, train_quality_model
-from starcube.llm.secret_scan import redact_secrets
+from starcube.llm.secret_scan import PLACEHOLDER, redact_secrets
 from starcube.llm.simhash import drop_near_duplicates
 from starcube.operators.tuning import spread
 
@@ -36,11 +36,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets replaced and ``n_chars`` counted anew. A null text keeps the count it has."""
+    """Keep every row, with its secrets replaced and then its ``n_chars`` counted anew. Other rows stay as they are."""
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars").try_cast("long")))
+    recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
+    was_edited = F.col("text").contains(PLACEHOLDER)
+    return redacted.withColumn("n_chars", F.when(was_edited, recounted).otherwise(F.col("n_chars")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def revision_sizes(stored_facts: DataFrame, delivered_facts: DataFrame) -> DataF
         .agg(F.expr("sum(n_records - 1) AS n_restated"))
         .withColumn("measure", F.explode(text_array(FIGURES)))
     )
-    versions = materialize(version_history(statements.withColumn("valid_from", F.lit(0)), ["fact_id"], LOAD_ORDER, state))
+    undated = statements.withColumn("valid_from", F.lit(0))
+    versions = materialize(version_history(undated, ["fact_id"], LOAD_ORDER, state), "versions")
     previous = versions.selectExpr("fact_id", "version_no + 1 AS version_no", f"struct({', '.join(FIGURES)}) AS before")
     pairs = ({"measure": F.lit(name), "old": f"before.{name}", "new": name} for name in FIGURES)
     steps = versions.join(previous, ["fact_id", "version_no"]).select(PERIOD.column, one_row_each(pairs))
@@ -92,8 +93,8 @@ def star_as_of(star: Star, deliveries: Iterable[Deliveries], as_of: datetime, fi
         raise ValueError(f"the star has rows written after {as_of}, so its state at that instant is unknown")
     batches = [validate(each, as_of) for each in deliveries]
 
-    def replayed(stored: DataFrame, delivered: Iterable[DataFrame], keys: list[str], updates: Sequence[str]) -> DataFrame:
-        return upsert(stored, union_all(delivered).where(F.col("issued_at") < instant(as_of)), keys, LOAD_ORDER, updates)
+    def replayed(stored: DataFrame, rows: Iterable[DataFrame], keys: list[str], updates: Sequence[str]) -> DataFrame:
+        return upsert(stored, union_all(rows).where(F.col("issued_at") < instant(as_of)), keys, LOAD_ORDER, updates)
 
     member_key = ["table_name", "member_key"]
     members = replayed(star.members.select(*member_key, "title"), (b.members for b in batches), member_key, ["title"])

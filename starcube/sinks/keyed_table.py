@@ -252,7 +252,9 @@ class KeyedTable(VersionedTable):
         changed = merge(stored.join(changed_keys, self._keys, "left_semi"))
         return changed.unionByName(stored.join(changed_keys, self._keys, "left_anti"))
 
-    def _write_merged(self, rows: DataFrame, n_buckets: int, kind: str = _MERGED, rewritten: Iterable[str] = ()) -> None:
+    def _write_merged(
+        self, rows: DataFrame, n_buckets: int, kind: str = _MERGED, rewritten: Iterable[str] = ()
+    ) -> None:
         name = self._partition_name(n_buckets)
         if self._is_misfiled is not None:
             name = F.explode(F.when(self._is_misfiled, F.array(name, F.lit(_MISFILED))).otherwise(F.array(name)))

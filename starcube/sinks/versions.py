@@ -34,7 +34,9 @@ class VersionedTable:
     def _next_number(self) -> int:
         return 1 + max(map(version_number, self.folder.glob("[0-9]*-*")), default=0)
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: str | None = None, subfolders: Iterable[str] = ()) -> str:
+    def _write(
+        self, rows: DataFrame, kind: str, partition_by: str | None = None, subfolders: Iterable[str] = ()
+    ) -> str:
         """Write a new folder. It has the ``subfolders`` even if no rows go there."""
         version = f"{self._next_number():09d}-{kind}"
         made = [Folder(self.spark, f"{self.folder.uri}/{version}/{name}") for name in subfolders]

@@ -177,7 +177,7 @@ class Warehouse:
 
     def record_rejections(self, rejections: DataFrame) -> None:
         """Add to the table ``rejections``. A delivery that fails again for the same reasons is not listed again."""
-        self.rejections.append(rejections.subtract(self.rejections.read()) if self.rejections.versions() else rejections)
+        self.rejections.append(rejections.subtract(self.rejections.read()))
 
     def is_unused(self) -> bool:
         return not (self.members.versions() or self.facts.versions())

@@ -37,7 +37,7 @@ def test_the_gate_names_every_fault_dimensions_first_and_writes_nothing(spark, t
     with pytest.raises(ValidationError) as failure:
         load_clean(changed(star, fact_mobility=facts, dim_margins=margins), Warehouse(spark, str(tmp_path)))
     named = [line.split(":")[0] for line in str(failure.value).splitlines()]
-    assert named == ["dim_margins.member_key", "dim_margins.title", *(f"{FACT_TABLE}.{name}" for name in sorted(FAULTS))]
+    assert named == ["dim_margins.member_key", "dim_margins.title", *sorted(f"{FACT_TABLE}.{c}" for c in FAULTS)]
     assert not list(tmp_path.iterdir())
 
 

@@ -54,7 +54,8 @@ def test_past_reports_replay_both_kinds_of_delivery_through_the_gate(spark, tmp_
 
 
 def test_a_value_that_returns_was_revised_twice_and_a_repeat_within_a_delivery_not_at_all(spark, tmp_path):
-    landed = [raw_fact(1, 1, 1, trips_yearly="99"), raw_fact(2, 1, 1, trips_yearly="14"), raw_fact(3, 2, 2, trips_yearly="10")]
+    landed = [raw_fact(1, 1, 1, trips_yearly="99"), raw_fact(2, 1, 1, trips_yearly="14")]
+    landed.append(raw_fact(3, delivery_id=2, issued=2, trips_yearly="10"))
     landed += [raw_fact(n, 1, 1, region_key="once", trips_yearly=str(n)) for n in (4, 5)]
     data = write_tables(tmp_path, fact_mobility=[stored_fact(trips_yearly=10)], raw_facts=landed)
     sizes = loads.revision_analysis(spark, data).where("measure = 'trips_yearly'")

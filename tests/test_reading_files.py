@@ -147,7 +147,8 @@ def test_stray_quotes_read_alike_whole_in_blocks_and_compressed(spark, configure
             (tmp_path / f"{200 + number}.{kind}.csv.gz").write_bytes(gzip.compress(text.encode()))
 
     tables = getattr(read_export_folder(spark, str(tmp_path), ExportFormat(whole_file_bytes=1_000)), parse)()
-    records = tables.selectExpr("export_id", *TABLE_COLUMNS[2:], "record_no", "if(record_no > 0, fields, NULL)").collect()
+    records = tables.selectExpr(*TABLE_COLUMNS, "record_no", "if(record_no > 0, fields, NULL)")
+    records = records.drop("issued_at").collect()
     whole, in_blocks, compressed = (
         sorted(((row[0] % 100, *row[1:]) for row in records if row[0] // 100 == route), key=repr) for route in range(3)
     )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain
+import re
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from starcube.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CACHE_BYTES = 16 << 20
+CACHE_BYTES = 24 << 20
+_WORDS_PER_CALL = 128
 
 # For each byte value, whether a character that starts with it is sure not to be Unicode white space.
 _SURELY_VISIBLE = bytes(byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
@@ -33,7 +35,7 @@ def encodes_words_apart(definition: str) -> bool:
         settings.get("normalizer") is None
         and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" .,")
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[^!-~]|[.,]", token["content"])
             for token in settings.get("added_tokens", [])
         )
     )
@@ -51,6 +53,9 @@ class WordCache:
         self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A byte-level token is written with one character per byte.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._forget()
 
     def _forget(self) -> None:
@@ -66,10 +71,25 @@ class WordCache:
         cut[offsets] = True
         return np.flatnonzero(cut)
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
-        texts = [word.decode(errors="replace") for word in words.cast(pa.large_binary()).to_pylist()]
+    def _ids_between(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = [data[start:end].decode(errors="replace") for start, end in pairwise(cuts.tolist())]
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return pa.LargeListArray.from_arrays(bounds_of(list(map(len, ids))), np.fromiter(chain(*ids), np.uint32))
+        return bounds_of(list(map(len, ids))), np.fromiter(chain.from_iterable(ids), np.uint32)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Words led by a space go to the tokenizer joined, and are parted by their tokens' bytes."""
+        data, offsets = utf8(words)
+        if self._by_word:
+            byte = np.frombuffer(data + bytes(2), np.uint8)
+            joins = (byte[offsets] == ord(" ")) & np.frombuffer(_SURELY_VISIBLE, bool)[byte[offsets + 1]]
+            joins &= np.diff(offsets, append=0) > 1
+            joins[::_WORDS_PER_CALL] = False
+            _, ids = self._ids_between(data, offsets[~joins])
+            token_offsets = bounds_of(self._token_bytes[ids])
+            # The bytes fail to add up only if the text is not valid UTF-8.
+            if token_offsets[-1] == len(data):
+                return pa.LargeListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
+        return pa.LargeListArray.from_arrays(*self._ids_between(data, offsets))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts. Null counts as empty."""

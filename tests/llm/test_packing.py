@@ -100,3 +100,9 @@ def test_documents_lie_beside_others_of_their_topic(spark, tokenizer_file):
 
 def test_no_documents(spark, tokenizer_file):
     assert pack_documents(documents(spark, []), tokenizer_file, separator_id=1).collect() == []
+
+
+def test_invalid_bytes_are_read_as_replacement_characters(cache, ids_of):
+    # The text is deliberately corrupted.
+    ids, _ = cache.encode(pa.array([b"sound \xff broken words"]).view(pa.string()))
+    assert ids.tolist() == ids_of("sound \N{REPLACEMENT CHARACTER} broken words")

@@ -19,7 +19,7 @@ from starcube.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CACHE_BYTES = 24 << 20
+CACHE_BYTES = 16 << 20
 _WORDS_PER_CALL = 128
 
 # For each byte value, whether a character that starts with it is sure not to be Unicode white space.
@@ -105,4 +105,6 @@ class WordCache:
         self._words = pa.concat_arrays([self._words, unknown])
         self._ids = pa.concat_arrays([self._ids, *(self._tokenize(unknown[chunk]) for chunk in chunks(unknown))])
         ids = self._ids.take(place[words.indices.to_numpy()])
+        # Growing the cache has copied it, and Arrow's allocator would hold on to the old copies.
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]

@@ -83,6 +83,16 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by:
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_crowd_salt(rows: DataFrame, keys: Sequence[str], spread_by: str, crowd: int = 8) -> DataFrame:
+    """Add a ``salt`` that deals the rows of a hot key over all tasks, and is 0 for the rows of other keys.
+
+    Any other salt is shared by at least ``crowd`` rows of its key, so a wide row that is copied to each salt of a key
+    is copied far less often than the key occurs.
+    """
+    is_crowded = F.count("*").over(Window.partitionBy(*keys, "_salt")) >= crowd
+    return _salted(rows, spread_by).withColumn("salt", F.when(is_crowded, F.col("_salt")).otherwise(0)).drop("_salt")
+
+
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the smallest ``value`` of each row's group, without bringing a group's rows together."""
     salted = _salted(rows, value)

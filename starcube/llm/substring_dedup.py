@@ -7,6 +7,7 @@
 
 Hashes only choose what is compared, so no word is ever removed by a collision. In steps 1 and 3 a task settles the
 repeats within its chunk itself and shuffles one document per hash, so a passage in a third of all texts is no hot key.
+In step 4 the one block that all those texts repeat is copied to every task, so that they share the parsing.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starcube.llm.arrays import mix, runs
 from starcube.llm.batches import map_chunks
-from starcube.llm.frames import settle, settled, text_key, texts_of
+from starcube.llm.frames import settle, settled, text_key, texts_of, with_crowd_salt
 from starcube.llm.words import Words, gram_hashes
 from starcube.shipping import ship_with_tasks
 
@@ -134,6 +135,15 @@ def _block_pairs(blocks: DataFrame, min_words: int) -> DataFrame:
     return pairs.agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
+def _with_texts(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each pair with the ``text`` of its block and that of its ``base``."""
+    base_key = ["base_id", "base_start"]
+    pairs = settle(with_crowd_salt(pairs, base_key, "doc_id"))
+    bases = blocks.selectExpr("doc_id AS base_id", "start AS base_start", "text AS base")
+    copies = pairs.select(*base_key, "salt").distinct().join(bases, base_key)
+    return pairs.join(blocks, ["doc_id", "start"]).join(copies, [*base_key, "salt"])
+
+
 def _factors(batch: pa.RecordBatch, min_words: int) -> np.ndarray:
     factors = []
     for pair in batch.to_pylist():
@@ -162,10 +172,8 @@ def duplicate_factors(docs: DataFrame, *, min_words: int = 13, block_windows: in
             "doc_id long, text_key long, start int, text binary",
         )
     )
-    bases = blocks.selectExpr("doc_id AS base_id", "start AS base_start", "text AS base")
-    pairs = settle(_block_pairs(blocks, min_words)).join(blocks, ["doc_id", "start"])
     return map_chunks(
-        pairs.join(bases, ["base_id", "base_start"]),
+        _with_texts(_block_pairs(blocks, min_words), blocks),
         lambda batch: _factors(batch, min_words),
         "doc_id long, text_key long, first_word long, end_word long, source_id long, source_word long",
     )

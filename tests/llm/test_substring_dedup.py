@@ -1,11 +1,12 @@
 import hashlib
 import random
+from collections import Counter
 
 from hypothesis import given
 from hypothesis import strategies as st
 
 from starcube.llm import queries
-from starcube.llm.substring_dedup import duplicate_factors, factorize, remove_duplicate_spans
+from starcube.llm.substring_dedup import _with_texts, duplicate_factors, factorize, remove_duplicate_spans
 from tests.llm.brute_force import windows, words_left_by_earlier_documents
 from tests.llm.corpus import blank_split, documents, odd_rows, prose, unordered
 
@@ -46,6 +47,19 @@ def test_odd_rows_and_a_hot_passage_match_brute_force(spark):
     assert all(texts[doc_id] == text for doc_id, text in odd_rows()[:7])
 
 
+def test_the_blocks_that_repeat_one_base_are_parsed_by_many_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    blocks = spark.range(3001).selectExpr("id AS doc_id", "0 AS start", "string(id) AS text")
+    base = "if(doc_id % 10 = 0, doc_id - 1, 0) AS base_id", "0 AS base_start"
+    pairs = _with_texts(blocks.where("doc_id > 0").selectExpr("doc_id", "start", *base), blocks)
+    rows = pairs.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row.doc_id for row in rows) == list(range(1, 3001))
+    assert all((row.text, row.base) == (str(row.doc_id), str(row.base_id)) for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
+    assert {row.salt for row in rows if row.base_id} == {0}
+
+
 def test_a_factor_names_where_its_words_stand_earlier(spark):
     docs = documents(spark, [(1, "u v a b c d w"), (2, "x a b c d y")])
     assert unordered(duplicate_factors(docs, min_words=3).drop("text_key")) == [(2, 1, 5, 1, 2)]

@@ -15,6 +15,11 @@ def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
     return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``, which runs no job. It is huge where the size is unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def computed_once(value: Column) -> Column:
     """``value``, shielded from filter pushdown.
 

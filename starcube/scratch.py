@@ -57,15 +57,18 @@ def materialize(rows: DataFrame, name: str = "rows") -> DataFrame:
     Besides cutting the lineage this gives the optimizer a measured size: a later join broadcasts the table
     if it is below ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles it, splitting skewed partitions.
     """
-    return materialize_measured(rows, name)[0]
+    return _stored(rows, scratch_path(rows.sparkSession, name))
 
 
 def materialize_measured(rows: DataFrame, name: str = "rows") -> tuple[DataFrame, int]:
     """The table that ``materialize`` gives, and its bytes on disk."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, name)
+    path = scratch_path(rows.sparkSession, name)
+    return _stored(rows, path), Folder(rows.sparkSession, path).size_of(".")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), Folder(spark, path).size_of(".")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def lookup_table(rows: DataFrame, name: str = "lookup") -> DataFrame:

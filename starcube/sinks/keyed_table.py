@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StructType, TimestampType
 
 from starcube.model import LOAD_ORDER, schema_of
 from starcube.operators.reshape import union_all
+from starcube.operators.tuning import estimated_bytes
 from starcube.operators.upsert import apply_changes, collapse
 from starcube.scratch import materialize, materialize_measured
 from starcube.sinks.versions import VersionedTable, empty_table, version_number
@@ -46,6 +47,8 @@ class KeyedTable(VersionedTable):
 
     # The keys of change sets up to this size on disk are broadcast, which spares the stored rows a shuffle.
     max_broadcast_bytes = 8 * 1024 * 1024
+    # A base and a first delivery up to this size together are merged in one job, as staging would cost more.
+    max_unstaged_bytes = 64 * 1024 * 1024
     rows_per_bucket = 10_000_000
 
     def __init__(
@@ -97,6 +100,23 @@ class KeyedTable(VersionedTable):
         newer = [folder for folder in self._partition_folders(merged).values() if version_number(folder) > version]
         return (self.read_with_lineage() if pending else self._read(newer)).where(F.col("version") > version)
 
+    def read_around_writes(self, version: int, columns: Sequence[str]) -> DataFrame:
+        """The partitions that can hold a row with the same ``columns`` as one written after that version.
+
+        The folder names tell which these are. While change sets are pending, it is the whole table.
+        """
+        merged, pending = self._state()
+        if pending:
+            return self.read_with_lineage()
+
+        def place(name: str) -> tuple[str, ...]:
+            parts = zip((self._partition_by, self._bucket_by), name.split("."), strict=False)
+            return tuple(part for column, part in parts if column in columns)
+
+        folders = self._partition_folders(merged)
+        written = {place(name) for name, folder in folders.items() if version_number(folder) > version}
+        return self._read(folder for name, folder in folders.items() if place(name) in written)
+
     def is_merged(self) -> bool:
         """Whether the folders of the ``partitions`` hold the whole table."""
         merged, pending = self._state()
@@ -120,8 +140,11 @@ class KeyedTable(VersionedTable):
         """Like ``upsert``, but leaves the change set pending unless the base has yet to be copied."""
         if self.versions() or self._base is None:
             return self._read([self._write(self._change_set(rows), _CHANGES)])
-        changes, n_bytes = materialize_measured(self._change_set(rows), _CHANGES)
-        base = self._base_rows()
+        base, changes = self._base_rows(), self._change_set(rows)
+        if estimated_bytes(base) + estimated_bytes(rows) <= self.max_unstaged_bytes:
+            self._write_merged(self._merge(base, changes), self._bucket_count())
+            return self.written_since(0)
+        changes, n_bytes = materialize_measured(changes, _CHANGES)
         self._write_merged(self._apply(base, changes, n_bytes), self._bucket_count(base, changes))
         return changes
 
@@ -214,8 +237,8 @@ class KeyedTable(VersionedTable):
             return 1
         if name := next(iter(self._partition_folders(self._state()[0])), None):
             return int(name.rpartition("of")[2]) if "." in name else 1
-        wanted = self._n_buckets or math.ceil(union_all(first_rows).count() / self.rows_per_bucket)
-        return min(max(wanted, 1), _MAX_BUCKETS)
+        n_rows = union_all(first_rows).count() if first_rows and not self._n_buckets else 0
+        return min(max(self._n_buckets or math.ceil(n_rows / self.rows_per_bucket), 1), _MAX_BUCKETS)
 
     def _partition_name(self, n_buckets: int) -> Column:
         # Values that would not survive as a folder name, the empty text among them, are hashed.
@@ -243,15 +266,15 @@ class KeyedTable(VersionedTable):
         return self._apply(stored, changes, sum(map(self.folder.size_of, pending)))
 
     def _apply(self, stored: DataFrame, changes: DataFrame, change_bytes: int) -> DataFrame:
-        def merge(rows: DataFrame) -> DataFrame:
-            return apply_changes(rows, changes, self._keys, [*self._updated, "n_records"], unless_older=_AGE)
-
         if change_bytes > self.max_broadcast_bytes:
-            return merge(stored)
+            return self._merge(stored, changes)
         changed_keys = F.broadcast(changes.select(*self._keys))
-        changed = merge(stored.join(changed_keys, self._keys, "left_semi"))
+        changed = self._merge(stored.join(changed_keys, self._keys, "left_semi"), changes)
         return changed.unionByName(stored.join(changed_keys, self._keys, "left_anti"))
 
+    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return apply_changes(stored, changes, self._keys, [*self._updated, "n_records"], unless_older=_AGE)
+
     def _write_merged(
         self, rows: DataFrame, n_buckets: int, kind: str = _MERGED, rewritten: Iterable[str] = ()
     ) -> None:

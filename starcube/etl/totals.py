@@ -6,44 +6,60 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starcube.model import REGION
 from starcube.scratch import materialize
 from starcube.sinks.keyed_table import KeyedTable
 from starcube.sinks.versions import SnapshotTable
 
+_MEASURE = "trips_yearly"
+
 
 class TripTotals:
     """``n_facts`` and the sum of ``trips_yearly`` per group of columns that upserts never change.
 
-    Each snapshot of the totals notes which version of the facts it reflects. A refresh recomputes just the groups
-    with a row written since then. As nothing is added to old sums, it is safe to repeat, to skip and to interrupt.
+    A refresh ends by noting which version of the facts it reflects. The next recomputes just the groups with a row
+    written since then, from the partitions that can hold their facts, and upserts them. As nothing is added to old
+    sums, it is safe to repeat, to skip and to interrupt.
+
+    Totals by region are stored in ``region_buckets`` parts, by default as many as suit the first of them. A refresh
+    rewrites only the parts that it has totals for.
     """
 
-    def __init__(self, facts: KeyedTable, path: str, groups: Sequence[str]):
-        self._facts = facts
-        self._groups = list(groups)
-        columns = [*(f"{name} string" for name in groups), "n_facts bigint, total_trips decimal(22,2), version bigint"]
-        self._table = SnapshotTable(facts.spark, path, ", ".join(columns))
+    def __init__(self, facts: KeyedTable, path: str, groups: Sequence[str], region_buckets: int | None = None):
+        self._facts, self._groups = facts, list(groups)
+        keys = ["measure", *groups]
+        columns = [*(f"{name} string" for name in keys), "n_facts bigint", "total_trips decimal(22,2)"]
+        self._table = KeyedTable(
+            facts.spark,
+            path,
+            StructType.fromDDL(", ".join(columns)),
+            keys,
+            update_columns=["n_facts", "total_trips"],
+            partition_by="measure",
+            bucket_by=REGION.column if REGION.column in groups else None,
+            n_buckets=region_buckets,
+        )
+        self._reflected = SnapshotTable(facts.spark, f"{path}/reflected", "version bigint")
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("version")
+        return self._table.read().drop("measure")
 
     def refresh(self) -> None:
-        version = self._facts.latest_version()
-        facts, totals = self._facts.read_with_lineage(), self._table.read()
-        reflected = totals.select("version").first()
+        version, reflected = self._facts.latest_version(), self._reflected.read().first()
         if reflected and reflected.version == version:
             return
         changed = self._facts.written_since(reflected.version) if reflected else None
         if changed is None:
-            refreshed = self._add_up(facts)
-        else:
-            touched = materialize(changed.select(*self._groups).distinct(), "touched_groups")
-            kept = totals.drop("version").join(touched, self._groups, "left_anti")
+            self._table.replace(self._table.read(), materialize(self._add_up(self._facts.read(), version), "totals"))
+        elif not (touched := materialize(changed.select(*self._groups).distinct(), "touched_groups")).isEmpty():
+            totals = self._add_up(self._facts.read_around_writes(reflected.version, self._groups), version)
             # Spark moves this join below the aggregate if the groups are few enough to broadcast, and only then.
-            refreshed = kept.unionByName(self._add_up(facts).join(touched, self._groups, "left_semi"))
-        self._table.replace(refreshed.withColumn("version", F.expr(f"{version}L")))
+            self._table.upsert(totals.join(touched, self._groups, "left_semi"))
+        self._reflected.replace(self._facts.spark.sql(f"SELECT {version}L AS version"))
 
-    def _add_up(self, facts: DataFrame) -> DataFrame:
-        totals = F.count("*").alias("n_facts"), F.sum("trips_yearly").alias("total_trips")
-        return facts.groupBy(*self._groups).agg(*totals)
+    def _add_up(self, facts: DataFrame, version: int) -> DataFrame:
+        totals = facts.groupBy(*self._groups).agg(F.count("*").alias("n_facts"), F.sum(_MEASURE).alias("total_trips"))
+        load_order = "timestamp(NULL) AS issued_at", f"{version}L AS source_id", "0L AS record_no"
+        return totals.selectExpr(f"'{_MEASURE}' AS measure", "*", *load_order)

@@ -1,5 +1,6 @@
 """Upserts into the Parquet warehouse: repeated, late, partial and failed ones."""
 
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -42,6 +43,30 @@ def trips(warehouse):
     return dict(rows(warehouse.facts.read(), "region_key", "trips_yearly"))
 
 
+@contextmanager
+def unreadable(files):
+    """The files are deliberately corrupted for the length of the block, so that reading any of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"not Parquet")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+@pytest.mark.parametrize(("max_unstaged_bytes", "max_broadcast_bytes"), [(10**6, 0), (0, 0), (0, 10**6)])
+def test_a_first_load_gives_the_same_at_every_size(spark, tmp_path, max_unstaged_bytes, max_broadcast_bytes):
+    stored = [stored_fact(region_key=region, trips_yearly=1) for region in "AB"]
+    warehouse = Warehouse(spark, f"{tmp_path}/target", read_star(spark, write_tables(tmp_path, fact_mobility=stored)))
+    warehouse.facts.max_unstaged_bytes, warehouse.facts.max_broadcast_bytes = max_unstaged_bytes, max_broadcast_bytes
+    delivered_facts(spark, 2, B=None, C=3).union(delivered_facts(spark, 1, C=9)).write.parquet(f"{tmp_path}/delivery")
+    changes = warehouse.upsert_facts(spark.read.parquet(f"{tmp_path}/delivery"))
+    assert rows(changes, "region_key", "trips_yearly", "n_records") == [("B", None, 1), ("C", 3, 2)]
+    assert all("-merged/" in file for file in changes.inputFiles()) == bool(max_unstaged_bytes)
+    assert trips(Warehouse(spark, warehouse.root)) == {"A": 1, "B": None, "C": 3}
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
 def test_the_latest_delivery_wins_whenever_it_is_written(spark, warehouse, max_broadcast_bytes):
     warehouse.facts.max_broadcast_bytes = max_broadcast_bytes
@@ -150,6 +175,26 @@ def test_stored_totals_follow_upserts_even_if_a_refresh_is_skipped_or_repeated(s
         assert rows(totals.read()) == [("A", 2, 11), ("B", 1, None), ("C", 1, 3)]
 
 
+def test_a_refresh_of_one_region_neither_reads_nor_rewrites_other_buckets(spark, tmp_path):
+    regions = {f"R{n}": n for n in range(12)}
+    warehouse = Warehouse(spark, str(tmp_path), region_buckets=4)
+    totals = TripTotals(warehouse.facts, f"{tmp_path}/totals", ["region_key"], region_buckets=4)
+    warehouse.upsert_facts(delivered_facts(spark, 0, "Y2021", **regions).union(delivered_facts(spark, 0, **regions)))
+    totals.refresh()
+
+    own = totals.read().where("region_key = 'R1'").select(F.input_file_name()).first()[0].split("/")[-2]
+    partitioned = tmp_path.glob("*/*/partition=*/*.parquet")
+    with unreadable(file for file in partitioned if file.parent.suffix != Path(own).suffix):
+        for issued, figure in ((5, 100), (1, 7)):
+            warehouse.upsert_facts(delivered_facts(spark, issued, R1=figure))
+            totals.refresh()
+        totals.refresh()
+
+    assert [folder.name for folder in max(tmp_path.glob("totals/*-merged")).glob("partition=*")] == [own]
+    expected = {region: 2 * figure for region, figure in regions.items()} | {"R1": 101}
+    assert dict(rows(totals.read(), "region_key", "total_trips")) == expected
+
+
 def test_quarantined_facts_are_kept_once_and_load_when_their_member_arrives(spark, warehouse):
     def load(members, facts):
         return load_with_quarantine(spark.createDataFrame(members, RAW_MEMBERS_SCHEMA), facts, warehouse, RUN_AT)
@@ -185,14 +230,9 @@ def test_a_load_of_one_cell_neither_reads_nor_rewrites_other_partitions(spark, t
 
     cell = first.facts.read().where("region_key = 'R1' AND period_key = 'Y2022'")
     own = cell.select(F.input_file_name()).first()[0].split("/")[-2]
-    # The other files are deliberately corrupted, so that reading any of them fails.
-    others = {file: file.read_bytes() for file in tmp_path.glob("fact*/*/*/*.parquet") if file.parent.name != own}
-    for file in others:
-        file.write_bytes(b"not Parquet")
-    reopened = Warehouse(spark, str(tmp_path))
-    reopened.upsert_facts(delivered_facts(spark, 1, R1=100))
-    for file, content in others.items():
-        file.write_bytes(content)
+    with unreadable(file for file in tmp_path.glob("fact*/*/*/*.parquet") if file.parent.name != own):
+        reopened = Warehouse(spark, str(tmp_path))
+        reopened.upsert_facts(delivered_facts(spark, 1, R1=100))
 
     assert [Path(partition.location).name for partition in before - set(reopened.facts.partitions())] == [own]
     assert rows(reopened.facts.read().selectExpr("count(*)", "sum(trips_yearly)")) == [(24, 2 * 66 + 99)]

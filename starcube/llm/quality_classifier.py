@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcube.llm.arrays import mix, runs, sigmoid, top_bits
@@ -99,9 +99,12 @@ def _feature_lists(batch: pa.RecordBatch) -> list:
 def _training_rows(sample: DataFrame, max_indicators: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The features and labels of the sample's texts, of each class as many as ``max_indicators`` allows."""
     featured = settle(map_chunks(sample, _feature_lists, "draw long, label int, features array<int>"))
-    earlier = Window.partitionBy("label").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = featured.select("draw", F.zeroifnull(F.sum(F.size("features")).over(earlier)).alias("before"))
-    table = featured.join(F.broadcast(sizes.where(F.col("before") < max_indicators)), "draw", "left_semi").toArrow()
+    sizes = featured.select("draw", "label", F.size("features").alias("n")).toArrow().sort_by("draw").to_pandas()
+    fitting = sizes[sizes.groupby("label")["n"].cumsum() - sizes["n"] < max_indicators]
+    fits = F.lit(False)
+    for label, last_draw in fitting.groupby("label")["draw"].max().items():
+        fits |= (F.col("label") == label) & (F.col("draw") <= last_draw)
+    table = featured.where(fits).toArrow()
     order = np.argsort(table["draw"].to_numpy())
     features = [row.values.to_numpy() for row in table["features"]]
     return [features[row] for row in order], table["label"].to_numpy()[order]

@@ -7,6 +7,7 @@ import pytest
 from starcube.llm import queries
 from starcube.llm.optimizers import dual_coordinate_descent
 from starcube.llm.quality_classifier import (
+    _training_rows,
     drop_low_quality,
     indicators,
     log_count_ratios,
@@ -39,6 +40,14 @@ def test_a_text_has_the_same_features_whatever_stands_beside_it():
     assert feature[text == 2].tolist() == indicators(pa.array(["a a b"]))[1].tolist()
 
 
+def test_each_class_gives_its_first_draws_until_they_hold_enough_indicators(spark):
+    rows = [(-(2**63) + n, int(n > 2), f"word{n}") for n in range(9, -1, -1)]
+    sample = spark.createDataFrame(rows, "draw long, label int, text string")
+    features, labels = _training_rows(sample, max_indicators=7)
+    assert labels.tolist() == [0, 0, 0, 1, 1, 1, 1]
+    assert [row.tolist() for row in features] == [indicators(pa.array([f"word{n}"]))[1].tolist() for n in range(7)]
+
+
 def test_held_out_accuracy(spark, sample_folder, sample_column):
     quality, scored = sample_column("labels", "quality"), queries.quality_scores(spark, sample_folder).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcube.functions.text import strip
 from starcube.model import MODE, MOTIVE, PERIOD, POPULATION, REGION
 from starcube.operators.hierarchy import ancestors
+from starcube.operators.skew import salted_join
 from starcube.scratch import materialize
 from starcube.sources.tables import Star
 
@@ -19,18 +20,17 @@ def region_links(star: Star) -> DataFrame:
     named = F.get(F.regexp_extract_all("description", F.lit(_PARENT_LINE), 1), 0)
     regions = star.dimension(REGION).withColumn("named", named).withColumn("named", strip("named"))
     parents = star.dimension(REGION).selectExpr("member_key AS named", "member_key AS parent")
-    return regions.join(parents, "named", "left").selectExpr("member_key AS node", "title", "parent")
+    linked = salted_join(regions, parents, ["named"], "member_key", "left")
+    return linked.selectExpr("member_key AS node", "title", "parent")
 
 
 def region_ancestors(star: Star) -> DataFrame:
     """Every region with each region that encloses it, at any depth."""
     links = materialize(region_links(star), "links")
     enclosing = links.selectExpr("node AS ancestor", "title AS ancestor_title", "parent IS NULL AS is_root")
-    return (
-        ancestors(links)
-        .join(enclosing, "ancestor")
-        .selectExpr(f"node AS {REGION.column}", "ancestor AS ancestor_key", "depth", "ancestor_title", "is_root")
-    )
+    pairs = salted_join(ancestors(links), enclosing, ["ancestor"], "node")
+    keys = f"node AS {REGION.column}", "ancestor AS ancestor_key"
+    return pairs.selectExpr(*keys, "depth", "ancestor_title", "is_root")
 
 
 def nested_trips(star: Star) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcube.operators.skew import salted_join
 from starcube.scratch import materialize
 
 
@@ -12,13 +13,13 @@ def ancestors(links: DataFrame) -> DataFrame:
     """Every ``node`` with each ``ancestor`` and its ``depth``, from links of a ``node`` to at most one ``parent``.
 
     Each pass doubles the depth that is covered, so a chain of a thousand nodes takes ten passes.
-    A node is never its own ancestor, and a cycle gives each pair once.
+    A node is never its own ancestor, and a cycle gives each pair once. One node may be the parent of most others.
     """
     paths = materialize(links.where("node <> parent").selectExpr("node", "parent AS ancestor", "1 AS depth"), "paths")
     reach = 1
     while not (frontier := paths.where(F.col("depth") == reach)).isEmpty():
         onward = paths.selectExpr("node AS via", "ancestor", f"depth + {reach} AS depth")
-        longer = frontier.selectExpr("node", "ancestor AS via").join(onward, "via").drop("via")
+        longer = salted_join(frontier.selectExpr("node", "ancestor AS via"), onward, ["via"], "node").drop("via")
         shortest = paths.unionByName(longer).groupBy("node", "ancestor").agg(F.min("depth").alias("depth"))
         paths = materialize(shortest.where("node <> ancestor"), "paths")
         reach *= 2

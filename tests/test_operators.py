@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
@@ -15,6 +15,7 @@ from starcube.operators.hierarchy import ancestors
 from starcube.operators.history import version_history
 from starcube.operators.neighbours import nearest_neighbours
 from starcube.operators.ordered import bottom_k, exact_median, podium, rank_descending, top_k
+from starcube.operators.skew import salted_join
 from starcube.operators.upsert import upsert
 from tests.comparison import in_order, rows
 
@@ -100,6 +101,18 @@ def test_ancestors_follow_chains_and_cycles_to_any_depth(spark):
     assert rows(ancestors(spark.createDataFrame(parents.items(), "node int, parent int"))) == sorted(expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_the_plain_one_and_splits_its_hot_key(spark, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    many = spark.range(3_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    few = spark.range(200).selectExpr("id div 2 AS key", "id AS value")
+    joined = salted_join(many, few, ["key"], "id", how).withColumn("task", F.spark_partition_id()).toArrow()
+    assert rows(joined, "key", "id", "value") == rows(many.join(few, "key", how))
+    per_task = Counter(task for key, task in rows(joined, "key", "task") if key == 0)
+    assert max(per_task.values()) < per_task.total() / 2
+
+
 def points_of(spark, groups):
     points = [(name, n, vector.tolist()) for name, vectors in groups.items() for n, vector in enumerate(vectors)]
     return spark.createDataFrame(points, "group string, id int, vector array<double>")

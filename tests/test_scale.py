@@ -36,7 +36,9 @@ def test_the_shopping_report_is_ordered_with_unknown_totals_first(spark, data_fo
     assert totals == sorted(totals, key=lambda total: (total is None, total), reverse=True)
 
 
-@pytest.mark.parametrize("name", ["shopping_trips", "west_bike_km", "join_star", "region_vs_country", "orphan_codes"])
+@pytest.mark.parametrize(
+    "name", ["shopping_trips", "west_bike_km", "join_star", "region_vs_country", "orphan_codes", "region_ancestors"]
+)
 def test_nothing_that_grows_has_to_be_broadcast(spark, configure, data_folders, name):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     result = jobs()[name](spark, data_folders["awkward"])

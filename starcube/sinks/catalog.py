@@ -42,12 +42,21 @@ class Namespace:
     def point_table(self, table: str, location: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION {sql_text(location)}")
 
-    def point_partition(self, table: str, values: Mapping[str, str], location: str) -> None:
-        """Add or move a partition. The catalog has no empty partition value and shows that one as null."""
-        named = ", ".join(f"{column} = {sql_text(value) if value else 'NULL'}" for column, value in values.items())
+    def point_partitions(self, table: str, values_at: Mapping[str, Mapping[str, str]]) -> None:
+        """Have the table read each location as the partition with the given values.
+
+        New partitions are added by one statement, and those that have not moved cost none.
+        """
+
+        def unread() -> list[tuple[str, str]]:
+            read = self._folders_read(table)
+            return [(_partition(values), sql_text(at)) for at, values in values_at.items() if f"{at}/" not in read]
+
         alter = f"ALTER TABLE {self._qualified(table)}"
-        self.spark.sql(f"{alter} ADD IF NOT EXISTS PARTITION ({named}) LOCATION {sql_text(location)}")
-        self.spark.sql(f"{alter} PARTITION ({named}) SET LOCATION {sql_text(location)}")
+        if added := " ".join(f"{partition} LOCATION {location}" for partition, location in unread()):
+            self.spark.sql(f"{alter} ADD IF NOT EXISTS {added}")
+            for partition, location in unread():
+                self.spark.sql(f"{alter} {partition} SET LOCATION {location}")
 
     def forget_table(self, table: str) -> None:
         """Take an external table out of the catalog. Its files stay."""
@@ -60,9 +69,7 @@ class Namespace:
 
         Files in neither of the two belong to someone else, which is an error.
         """
-        parents = {unquote(file).rpartition("/")[0] for file in self.table(table).inputFiles()}
-        places = {f"{Folder(self.spark, parent).uri}/" for parent in parents}
-        outside = [place for place in places if not place.startswith(f"{folder.uri}/")]
+        outside = [place for place in self._folders_read(table) if not place.startswith(f"{folder.uri}/")]
         if foreign := [place for place in outside if not place.startswith(f"{self._location}/")]:
             raise ValueError(f"{self.name}.{table} already has rows in {foreign[0]}; choose another namespace")
         return bool(outside)
@@ -76,6 +83,10 @@ class Namespace:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
 
+    def _folders_read(self, table: str) -> set[str]:
+        parents = {unquote(file).rpartition("/")[0] for file in self.table(table).inputFiles()}
+        return {f"{Folder(self.spark, parent).uri}/" for parent in parents}
+
     def _qualified(self, table: str) -> str:
         return f"{_identifier(self.name)}.{_identifier(table)}"
 
@@ -95,5 +106,11 @@ def unused_namespace() -> str:
     return f"mobility_{uuid.uuid4().hex[:12]}"
 
 
+def _partition(values: Mapping[str, str]) -> str:
+    """The catalog has no empty partition value and shows that one as null."""
+    named = ", ".join(f"{column} = {sql_text(value) if value else 'NULL'}" for column, value in values.items())
+    return f"PARTITION ({named})"
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -173,11 +174,12 @@ class KeyedTable(VersionedTable):
 
     def partitions(self) -> list[Partition]:
         """Where the merged rows are now."""
-        found = []
-        for name, folder in self._partition_folders(self._state()[0]).items():
-            value, _, bucket = name.partition(".")
-            values = self._read([folder]).select(self._partition_by).take(1) if value.startswith(_HASHED) else [[value]]
-            found += [Partition(value, bucket or None, f"{self.folder.uri}/{folder}") for (value,) in values]
+        folders = self._partition_folders(self._state()[0])
+        values, found = self._partition_values(folders.values()), []
+        for name, folder in folders.items():
+            stem, _, bucket = name.partition(".")
+            if stem in values:
+                found.append(Partition(values[stem], bucket or None, f"{self.folder.uri}/{folder}"))
         return found
 
     def superseded_locations(self) -> list[str]:
@@ -204,6 +206,17 @@ class KeyedTable(VersionedTable):
                 latest[name] = folder
         return latest
 
+    def _partition_values(self, folders: Iterable[str]) -> dict[str, str]:
+        """The value that each name of these partitions stands for. A hashed one is read from a row, if it has any."""
+        values = {}
+        for folder in folders:
+            stem = folder.split("/partition=")[1].partition(".")[0]
+            if not stem.startswith(_HASHED):
+                values[stem] = stem
+            elif stem not in values and (row := self._read([folder]).select(self._partition_by).dropna().first()):
+                values[stem] = row[0]
+        return values
+
     def _misfiled_folders(self, partitions: Iterable[str]) -> list[str]:
         """The folders with copies of the misfiled rows of these partitions."""
         versions = {folder.split("/")[0] for folder in partitions}
@@ -227,9 +240,11 @@ class KeyedTable(VersionedTable):
 
     def _to_rewrite(self, folders: Iterable[str]) -> DataFrame:
         """The rows of these partitions. One that SQL has inserted there lacks its partition column, and gets it."""
-        folder_value = F.regexp_extract("_metadata.file_path", r"/partition=([^./]*)[^/]*/[^/]*\z", 1)
         rows = self._read(folders := list(folders))
-        return rows.withColumn(self._partition_by, F.coalesce(self._partition_by, folder_value)) if folders else rows
+        hashed = {stem: value for stem, value in self._partition_values(folders).items() if stem != value}
+        stem = F.regexp_extract("_metadata.file_path", r"/partition=([^./]*)[^/]*/[^/]*\z", 1)
+        value = F.coalesce(F.create_map(*map(F.lit, chain(*hashed.items())))[stem], stem) if hashed else stem
+        return rows.withColumn(self._partition_by, F.coalesce(self._partition_by, value)) if folders else rows
 
     def _bucket_count(self, *first_rows: DataFrame) -> int:
         """The number of buckets that the folder names give or, while there are none, the number for these rows."""

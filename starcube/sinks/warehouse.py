@@ -235,5 +235,5 @@ class Warehouse:
         if anew or set(published.columns) != set(schema.names):
             self.namespace.forget_table(FACT_TABLE)
             self.namespace.create_table(FACT_TABLE, schema, columns)
-        for *values, location in partitions:
-            self.namespace.point_partition(FACT_TABLE, dict(zip(columns, values)), location)
+        values_at = {location: dict(zip(columns, values)) for *values, location in partitions}
+        self.namespace.point_partitions(FACT_TABLE, values_at)

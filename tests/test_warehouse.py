@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -253,6 +254,33 @@ def test_rows_inserted_by_sql_survive_a_second_creation_and_later_writes(spark,
         Warehouse(spark, str(tmp_path / "other"), namespace=name).create()
 
 
+def test_a_row_inserted_by_sql_keeps_a_period_that_is_no_folder_name(spark, tmp_path):
+    warehouse, period = Warehouse(spark, str(tmp_path), namespace=unused_namespace()), "2022/23"
+    warehouse.create()
+    warehouse.upsert_facts(delivered_facts(spark, 0, period, A=1))
+    table = f"{warehouse.namespace.name}.fact_mobility"
+    delivered_facts(spark, 0, period, B=2).select(*spark.table(table).columns).write.insertInto(table)
+    warehouse.upsert_facts(delivered_facts(spark, 1, period, C=3))
+    for facts in (spark.table(table), warehouse.facts.read()):
+        assert rows(facts, "region_key", "period_key") == [(region, period) for region in "ABC"]
+
+
+def test_the_catalog_is_told_only_of_the_partitions_that_changed(spark, monkeypatch, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "ware house"), namespace=unused_namespace(), region_buckets=4)
+    warehouse.create()
+    monkeypatch.setattr(spark, "sql", Mock(wraps=spark.sql))
+
+    def alterations(facts):
+        spark.sql.reset_mock()
+        warehouse.upsert_facts(facts)
+        return [call.args[0].count("PARTITION") for call in spark.sql.call_args_list if "ALTER" in call.args[0]]
+
+    assert alterations(delivered_facts(spark, 0, **{f"R{n}": 1 for n in range(40)})) == [4]
+    # The in-memory catalog moves a partition that is added again, so it needs no second statement.
+    assert alterations(delivered_facts(spark, 1, R1=100)) == [1]
+    assert rows(warehouse.namespace.table("fact_mobility").selectExpr("count(*)", "sum(trips_yearly)")) == [(40, 139)]
+
+
 def test_a_rebuild_refuses_a_used_target(spark, data_folders, warehouse):
     warehouse.upsert_facts(delivered_facts(spark, 0, A=1))
     with pytest.raises(ValueError, match="fresh target"):

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcube.llm.batches import map_chunks
-from starcube.llm.frames import salted_join, same_document, settle, text_key, texts_of
+from starcube.llm.frames import same_document, settle, text_key, texts_of
 from starcube.llm.words import ALPHANUMERIC, Words
+from starcube.operators.skew import salted_join
 from starcube.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -8,6 +8,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcube.operators.skew import shuffle_width, with_salt
 from starcube.scratch import scratch_path, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -65,24 +66,6 @@ def settled(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows))))
-
-
-def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Join so that the rows of a hot key in ``many`` are dealt over all tasks by their ``spread_by``.
-
-    A row of ``few`` is copied only to the salts that its key really has, so rare keys cost no copies.
-    """
-    salted = _salted(many, spread_by)
-    copies = salted.select(*keys, "_salt").distinct().join(few, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
 def with_crowd_salt(rows: DataFrame, keys: Sequence[str], spread_by: str, crowd: int = 8) -> DataFrame:
     """Add a ``salt`` that deals the rows of a hot key over all tasks, and is 0 for the rows of other keys.
 
@@ -90,12 +73,13 @@ def with_crowd_salt(rows: DataFrame, keys: Sequence[str], spread_by: str, crowd:
     is copied far less often than the key occurs.
     """
     is_crowded = F.count("*").over(Window.partitionBy(*keys, "_salt")) >= crowd
-    return _salted(rows, spread_by).withColumn("salt", F.when(is_crowded, F.col("_salt")).otherwise(0)).drop("_salt")
+    salt = F.when(is_crowded, F.col("_salt")).otherwise(0)
+    return with_salt(rows, spread_by).withColumn("salt", salt).drop("_salt")
 
 
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the smallest ``value`` of each row's group, without bringing a group's rows together."""
-    salted = _salted(rows, value)
+    salted = with_salt(rows, value)
     per_salt = salted.groupBy(*keys, "_salt").agg(F.min(value).alias(name))
     per_group = per_salt.withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
     return salted.join(per_group, [*keys, "_salt"]).drop("_salt")

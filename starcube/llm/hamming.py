@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from starcube.llm.arrays import ranges, slices_of
 from starcube.llm.batches import arrow_schema, count_into, record_batch
 from starcube.llm.components import LINKS, Forest
-from starcube.llm.frames import settle, shuffle_width
+from starcube.llm.frames import settle
+from starcube.operators.skew import shuffle_width
 from starcube.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from starcube.llm.arrays import owners
 from starcube.llm.batches import per_text
 from starcube.llm.components import connected_components
-from starcube.llm.frames import salted_join, same_document, settle, settled, text_key, texts_of, with_group_minimum
+from starcube.llm.frames import same_document, settle, settled, text_key, texts_of, with_group_minimum
 from starcube.llm.hamming import link_near_codes
+from starcube.operators.skew import salted_join
 from starcube.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -8,6 +8,7 @@ token's length, so the false discovery rate is controlled apart for each encodin
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,9 +67,9 @@ def _spans(
     return F.when(possible, found).otherwise(F.array())
 
 
-def _assigned_length(match: Column) -> Column:
+def _assigned_length(whole: bool, match: Column) -> Column:
     length = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
-    return F.when(length >= SHORTEST_VALUE, length)
+    return F.when(length >= SHORTEST_VALUE, F.length(match) if whole else length)
 
 
 def _tested(token: Column) -> Column:
@@ -101,11 +102,11 @@ def pattern_cutoffs(docs: DataFrame, false_discovery_rate: float = 0.02) -> dict
     return dict(cutoffs.take(len(ENCODINGS) * _LENGTH_CLASSES))
 
 
-def secret_spans(text: Column, cutoffs: Mapping[str, int]) -> Column:
+def secret_spans(text: Column, cutoffs: Mapping[str, int], whole_assignments: bool = False) -> Column:
     """The secrets of a text that is not null, by start and then kind: ``kind``, ``start`` and ``end``.
 
-    Positions count code points from 0, ends exclusive. The span of an assignment is its value. A random token is
-    listed only if no pattern has found just the same span.
+    Positions count code points from 0, ends exclusive. The span of an assignment is its value or, with
+    ``whole_assignments``, starts at its name. A random token is listed only if no pattern has found just the same span.
     """
     cutoff_of = F.map_from_arrays(F.lit(["", *cutoffs]), F.lit([0, *cutoffs.values()]))
 
@@ -118,8 +119,9 @@ def secret_spans(text: Column, cutoffs: Mapping[str, int]) -> Column:
             return F.exists(tokens, lambda token: token.rlike(pattern))
 
         of_tokens = _spans(text, TOKEN, "random", F.length, F.array_contains(random, True))
+        assigned_length = partial(_assigned_length, whole_assignments)
         return F.concat(
-            _spans(text, ASSIGNMENT, "assign", _assigned_length, text.contains(":") | text.contains("=")),
+            _spans(text, ASSIGNMENT, "assign", assigned_length, text.contains(":") | text.contains("=")),
             _spans(text, ACCESS_KEY, "access", F.length, in_tokens(ACCESS_KEY)),
             _spans(text, HEX_KEY, "hex", F.length, in_tokens(HEX_KEY)),
             F.filter(of_tokens, lambda _, at: random[at]),
@@ -139,13 +141,13 @@ def secret_spans(text: Column, cutoffs: Mapping[str, int]) -> Column:
     return let(let(_matches(text, TOKEN), found), without_echoes)
 
 
-def find_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.02) -> DataFrame:
+def find_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.02, whole_assignments: bool = False) -> DataFrame:
     """``doc_id`` and the ``secret_spans`` of every row, as ``spans``.
 
     Texts are scanned whole, twice, and never shuffled. Null and empty ones have no spans. Ids may be null or
     repeated, and repeated rows change no other row's result. No rows give no rows.
     """
-    spans = secret_spans(text_or_empty(), pattern_cutoffs(docs, false_discovery_rate))
+    spans = secret_spans(text_or_empty(), pattern_cutoffs(docs, false_discovery_rate), whole_assignments)
     # Out of a generator, the spans are computed once however often later steps mention them.
     return texts_of(docs).select("doc_id", F.explode(F.array(spans)).alias("spans"))
 

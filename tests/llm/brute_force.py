@@ -60,11 +60,11 @@ def overlaps(rows: list[tuple], items: list[tuple]) -> list[tuple]:
     return results
 
 
-def base_secrets(text: str | None) -> list[tuple]:
+def base_secrets(text: str | None, whole_matches: bool = False) -> list[tuple]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

@@ -23,7 +23,7 @@ def random_tokens(encoding: str, length: int, count: int) -> list[str]:
 def test_sample_matches_brute_force(spark, sample_folder, sample_rows, capsys):
     findings, texts = queries.secret_findings(spark, sample_folder), dict(sample_rows)
     for row in findings.collect():
-        spans = base_secrets(texts.pop(row.doc_id))
+        spans = base_secrets(texts.pop(row.doc_id), whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in BASE_KINDS]
         assert list(row[1:]) == [*counts, hashlib.sha256(listed.encode()).hexdigest(), listed]
@@ -40,6 +40,14 @@ def test_patterns_match_brute_force_on_odd_rows(spark):
     assert unordered(base) == unordered((doc_id, base_secrets(text)) for doc_id, text in rows)
 
 
+def test_findings_span_a_whole_assignment_but_judge_it_by_its_value(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{"0f" * 12}" password=short secret:abcdef')]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:35,hex:11:35,assign:52:65"
+    found = queries.secret_findings(spark, str(tmp_path)).first()
+    assert list(found) == [1, 2, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed]
+
+
 def test_random_tokens_are_found_and_patterned_ones_cleared(spark):
     secrets = [t for name in ("base32", "base62", "base64url") for n in (24, 48) for t in random_tokens(name, n, 50)]
     words, draw = "release candidate internal customer overview regional annotation operation".split(), random.Random(6)

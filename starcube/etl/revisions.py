@@ -5,19 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcube.etl.cleaning import instant
 from starcube.etl.deliveries import Deliveries
 from starcube.etl.loading import validate
 from starcube.functions.figures import ratio
-from starcube.functions.text import text_array
 from starcube.model import CODES, FACT_TABLE, FIGURES, LOAD_ORDER, PERIOD
-from starcube.operators.history import version_history
-from starcube.operators.reshape import one_row_each, union_all
+from starcube.operators.history import successive_states, version_history
+from starcube.operators.reshape import union_all
 from starcube.operators.upsert import collapse, upsert
-from starcube.scratch import materialize
+from starcube.scratch import materialize, materialize_large
 from starcube.sources.tables import Star
 
 
@@ -47,32 +46,25 @@ def revision_sizes(stored_facts: DataFrame, delivered_facts: DataFrame) -> DataF
     the sizes are those of the revisions.
     """
     state = [PERIOD.column, *FIGURES]
-    delivered = collapse(delivered_facts, ["fact_id", "delivery_id"], LOAD_ORDER, [*state, *LOAD_ORDER])
-    statements = materialize(union_all([stored_facts.select("fact_id", *state), delivered]), "statements")
-    restated = (
-        collapse(statements, ["fact_id"], LOAD_ORDER, [PERIOD.column])
-        .where("n_records > 1")
-        .groupBy(PERIOD.column)
-        .agg(F.expr("sum(n_records - 1) AS n_restated"))
-        .withColumn("measure", F.explode(text_array(FIGURES)))
-    )
-    undated = statements.withColumn("valid_from", F.lit(0))
-    versions = materialize(version_history(undated, ["fact_id"], LOAD_ORDER, state), "versions")
-    previous = versions.selectExpr("fact_id", "version_no + 1 AS version_no", f"struct({', '.join(FIGURES)}) AS before")
-    pairs = ({"measure": F.lit(name), "old": f"before.{name}", "new": name} for name in FIGURES)
-    steps = versions.join(previous, ["fact_id", "version_no"]).select(PERIOD.column, one_row_each(pairs))
-    return (
-        union_all([restated, steps])
-        .withColumn("revision", F.expr("nullif(new - old, 0)"))
-        .groupBy(PERIOD.column, "measure")
-        .agg(
-            F.expr("sum(n_restated) AS n_restated"),
-            F.expr("count(revision) AS n_revised"),
-            F.expr("count_if(old IS NULL AND new IS NOT NULL) AS n_filled"),
-            F.expr("count_if(old IS NOT NULL AND new IS NULL) AS n_withdrawn"),
-            ratio(F.sum("revision"), F.count("revision")).alias("mean_revision"),
-            ratio(F.sum(F.abs("revision")), F.count("revision")).alias("mean_absolute_revision"),
-        )
+    delivered = delivered_facts.select("fact_id", *state, *LOAD_ORDER, F.struct("delivery_id").alias("batch"))
+    statements = union_all([stored_facts.select("fact_id", *state), delivered])
+    steps = successive_states(statements, ["fact_id"], LOAD_ORDER, state)
+    sizes = steps.groupBy(f"state.{PERIOD.column}").agg(F.array(*map(_revision_size, FIGURES)).alias("sizes"))
+    return materialize_large(sizes.select(PERIOD.column, F.inline("sizes")), "revision_sizes")
+
+
+def _revision_size(figure: str) -> Column:
+    """Aggregate: how one figure moves from the ``previous`` statement to the next ``state``."""
+    old, new = F.col(f"previous.{figure}"), F.col(f"state.{figure}")
+    revision, n_revised = new - old, F.count_if(new != old)
+    return F.struct(
+        F.lit(figure).alias("measure"),
+        F.count("*").alias("n_restated"),
+        n_revised.alias("n_revised"),
+        F.count_if(old.isNull() & new.isNotNull()).alias("n_filled"),
+        F.count_if(old.isNotNull() & new.isNull()).alias("n_withdrawn"),
+        ratio(F.sum(revision), n_revised).alias("mean_revision"),
+        ratio(F.sum(F.abs(revision)), n_revised).alias("mean_absolute_revision"),
     )
 
 

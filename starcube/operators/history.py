@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcube.operators.ordered import running_total
-from starcube.scratch import materialize
+from starcube.operators.upsert import collapse
+from starcube.scratch import materialize, materialize_large
 
 # A key counts as hot if it has more rows than an average task, within these bounds.
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 25_000, 1_000_000
@@ -32,8 +33,7 @@ def version_history(
         *keys, F.struct(*order).alias("position"), F.struct(*tracked).alias("state"), "valid_from"
     )
     n_rows = log.count()
-    average = n_rows // int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_task = rows_per_task or min(max(average, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
+    rows_per_task = rows_per_task or _rows_per_task(log, n_rows)
     hot_keys, hot_rows = _hot_keys(log, keys, rows_per_task) if n_rows > rows_per_task else (None, 0)
     if hot_rows:
         ordinary = _versions(log.join(hot_keys, list(keys), "left_anti"), keys)
@@ -44,6 +44,45 @@ def version_history(
     return versions.select(*keys, F.col("version_no").cast("int"), "state.*", "valid_from", "valid_to")
 
 
+def successive_states(
+    states: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    tracked: Sequence[str],
+    rows_per_task: int | None = None,
+) -> DataFrame:
+    """Every ``state`` of a key after its first, with the ``previous`` one; both are structs of the ``tracked`` columns.
+
+    ``states`` must have a column ``batch``. Of a key's states in one batch only the last counts; with a null batch
+    each does. They are shuffled once, but for the keys that are cut into slices as in ``version_history``.
+    """
+    log = materialize_large(states.select(*dict.fromkeys([*keys, *order, *tracked, "batch"])), "states").select(
+        *keys, F.struct(*order).alias("position"), F.struct(*tracked).alias("state"), "batch"
+    )
+    n_rows = log.count()
+    rows_per_task = rows_per_task or _rows_per_task(log, n_rows)
+    hot_keys, hot_rows = _hot_keys(log, keys, rows_per_task) if n_rows > rows_per_task else (None, 0)
+    ordinary = log.join(hot_keys, list(keys), "left_anti") if hot_rows else log
+    steps = (
+        ordinary.repartition(*keys)
+        .withColumn("superseded", F.lead(F.lit(True)).over(Window.partitionBy(*keys, "batch").orderBy("position")))
+        .where("batch IS NULL OR superseded IS NULL")
+        .select(*keys, "state", F.lag("state").over(Window.partitionBy(*keys).orderBy("position")).alias("previous"))
+    )
+    if hot_rows:
+        hot = log.join(hot_keys, list(keys), "left_semi")
+        last = collapse(hot.where("batch IS NOT NULL"), [*keys, "batch"], ["position"], ["position", "state"])
+        counted = hot.where("batch IS NULL").unionByName(last.drop("n_records"))
+        sliced = _in_slices(counted, keys, 2 * hot_rows // rows_per_task)
+        steps = steps.unionByName(_neighbour(sliced, keys, "state", -1, "previous").select(*steps.columns))
+    return steps.where("previous IS NOT NULL")
+
+
+def _rows_per_task(log: DataFrame, n_rows: int) -> int:
+    average = n_rows // int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(average, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
+
+
 def _hot_keys(log: DataFrame, keys: Sequence[str], rows_per_task: int) -> tuple[DataFrame | None, int]:
     """The keys too large for one task, and about how many rows they have.
 
@@ -65,10 +104,14 @@ def _versions(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _in_slices(log: DataFrame, keys: Sequence[str], n_slices: int) -> DataFrame:
+    in_ranges = materialize(log).repartitionByRange(n_slices, *keys, "position")
+    return materialize(in_ranges.withColumn("slice", F.spark_partition_id()))
+
+
 def _sliced_versions(log: DataFrame, keys: Sequence[str], n_slices: int) -> DataFrame:
     # Copies of one state could not be cut apart, so they are folded first.
-    in_ranges = materialize(log.distinct()).repartitionByRange(n_slices, *keys, "position")
-    sliced = materialize(in_ranges.withColumn("slice", F.spark_partition_id()))
+    sliced = _in_slices(log.distinct(), keys, n_slices)
     starts = materialize(_neighbour(sliced, keys, "state", -1, "previous").where("NOT state <=> previous"))
     with_ends = _neighbour(starts, keys, "valid_from", 1, "valid_to")
     return running_total(with_ends, keys, "slice", ["position"], F.lit(1), "version_no")

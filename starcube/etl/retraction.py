@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from starcube.etl.cleaning import stamp
 from starcube.model import CODES, FIGURES, LOAD_ORDER
 from starcube.operators.reshape import union_all
+from starcube.operators.sieve import split_candidates, with_keys_of
 from starcube.operators.upsert import collapse
-from starcube.scratch import lookup_table, materialize
+from starcube.scratch import lookup_table, materialize_large
 from starcube.sinks.warehouse import Warehouse
 
 _SOURCE = ["fact_id", "issued_at", "source_id"]
@@ -26,15 +27,16 @@ def retract(
     one write of the partitions concerned, and repeating it changes nothing. Returns what was done to each cell.
     """
     retracted = lookup_table(deliveries.select("delivery_id").distinct(), "retracted")
-    sources = delivered.join(retracted, "delivery_id", "left_semi").select(*_SOURCE, "delivery_id").distinct()
-    stored = warehouse.facts.read_with_lineage()
-    affected = materialize(stored.join(sources, _SOURCE).select("fact_id", *CODES, "delivery_id"), "affected")
+    sources = delivered.join(retracted, "delivery_id", "left_semi").select(*_SOURCE, "delivery_id")
+    candidates, _ = split_candidates(warehouse.facts.read_with_lineage(), sources, _SOURCE)
+    affected = candidates.join(sources.distinct(), _SOURCE).select("fact_id", *CODES, "delivery_id")
+    affected = materialize_large(affected, "affected")
 
     # An original row has no load order, and those nulls sort before every delivered row.
     others = union_all([original.select("fact_id", *FIGURES), delivered.join(retracted, "delivery_id", "left_anti")])
-    of_affected = others.join(affected, "fact_id", "left_semi")
+    of_affected = with_keys_of(others, affected, ["fact_id"])
     fallbacks = collapse(of_affected, ["fact_id"], LOAD_ORDER, [*FIGURES, "issued_at", "source_id"])
-    cells = materialize(affected.join(fallbacks, "fact_id", "left"), "cells")
+    cells = materialize_large(affected.join(fallbacks, "fact_id", "left"), "cells")
     warehouse.replace_facts(affected, stamp(cells.where("n_records IS NOT NULL"), run_at))
     return cells.selectExpr(
         "fact_id",

@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StructType, TimestampType
 
 from starcube.model import LOAD_ORDER, schema_of
 from starcube.operators.reshape import union_all
+from starcube.operators.sieve import split_candidates
 from starcube.operators.tuning import estimated_bytes
 from starcube.operators.upsert import apply_changes, collapse
 from starcube.scratch import materialize, materialize_measured
@@ -43,7 +44,8 @@ class KeyedTable(VersionedTable):
 
     ``base`` reads the rows from before the first write, which copies them, so the table never needs them again.
     ``bucket_by`` splits every partition by the hash of that column: into ``n_buckets``, or as many as suit the size
-    of the first write. ``is_misfiled`` tells the rows whose key does not follow from the columns that place them.
+    of the first write. ``derived_key`` computes a single key from columns that include those that place the row.
+    A row with another key is misfiled.
     """
 
     # The keys of change sets up to this size on disk are broadcast, which spares the stored rows a shuffle.
@@ -63,7 +65,7 @@ class KeyedTable(VersionedTable):
         base: Callable[[], DataFrame] | None = None,
         bucket_by: str | None = None,
         n_buckets: int | None = None,
-        is_misfiled: Column | None = None,
+        derived_key: Column | None = None,
     ):
         super().__init__(spark, path, StructType([*schema, *LINEAGE]))
         self.columns = schema.names
@@ -72,7 +74,8 @@ class KeyedTable(VersionedTable):
         self._fixed = [column for column in self.columns if column not in (*keys, *update_columns)]
         self._partition_by, self._bucket_by, self._n_buckets = partition_by, bucket_by, n_buckets
         self._base = base
-        self._is_misfiled = is_misfiled
+        self._derived_key = derived_key
+        self._is_misfiled = None if derived_key is None else F.col(self._keys[0]) != derived_key
 
     def read(self) -> DataFrame:
         return self.read_with_lineage().drop(*LINEAGE.names)
@@ -169,8 +172,9 @@ class KeyedTable(VersionedTable):
         nothing = empty_table(self.spark, self.schema)
         new = nothing if new is None else self._as_written_now(union_all([nothing, new]))
         touched = self._folders_of(union_all([old, new]), self._partition_folders(self._state()[0]))
-        rows = self._to_rewrite(touched).join(old.select(*self._keys), self._keys, "left_anti").unionByName(new)
-        self._write_merged(rows, self._bucket_count(new), _EDITED, [folder.split("/")[1] for folder in touched])
+        candidates, others = split_candidates(self._to_rewrite(touched), old, self._keys)
+        rows = candidates.join(old.select(*self._keys), self._keys, "left_anti").unionByName(new)
+        self._write_merged(rows, self._bucket_count(new), _EDITED, [folder.split("/")[1] for folder in touched], others)
 
     def partitions(self) -> list[Partition]:
         """Where the merged rows are now."""
@@ -291,11 +295,31 @@ class KeyedTable(VersionedTable):
         return apply_changes(stored, changes, self._keys, [*self._updated, "n_records"], unless_older=_AGE)
 
     def _write_merged(
-        self, rows: DataFrame, n_buckets: int, kind: str = _MERGED, rewritten: Iterable[str] = ()
+        self,
+        rows: DataFrame,
+        n_buckets: int,
+        kind: str = _MERGED,
+        rewritten: Iterable[str] = (),
+        unmoved: DataFrame | None = None,
     ) -> None:
-        name = self._partition_name(n_buckets)
-        if self._is_misfiled is not None:
-            name = F.explode(F.when(self._is_misfiled, F.array(name, F.lit(_MISFILED))).otherwise(F.array(name)))
-        placed = rows.withColumn("partition", name)
+        """Write ``rows``, and the ``unmoved`` ones, which come straight from the files of their partitions."""
+        rows = self._placed(rows, n_buckets)
         # Without this, every task would write a file for every bucket.
-        self._write(placed.hint("rebalance", "partition") if n_buckets > 1 else placed, kind, "partition", rewritten)
+        rows = self._gathered(rows) if n_buckets > 1 else rows
+        rows = rows if unmoved is None else rows.unionByName(self._placed(unmoved, n_buckets))
+        self._write(rows.drop("_misfiled"), kind, "partition", rewritten)
+
+    def _placed(self, rows: DataFrame, n_buckets: int) -> DataFrame:
+        name = self._partition_name(n_buckets)
+        if self._is_misfiled is None:
+            return rows.withColumn("partition", name)
+        names = F.when(F.col("_misfiled"), F.array(name, F.lit(_MISFILED))).otherwise(F.array(name))
+        return rows.withColumn("_misfiled", self._is_misfiled).withColumn("partition", F.explode(names))
+
+    def _gathered(self, placed: DataFrame) -> DataFrame:
+        """The rows shuffled by partition. A key that can be derived again stays behind, as a hash does not compress."""
+        if self._derived_key is None:
+            return placed.hint("rebalance", "partition")
+        key, is_derived = self._keys[0], F.col("_misfiled").eqNullSafe(False)
+        gathered = placed.withColumn(key, F.when(~is_derived, F.col(key))).hint("rebalance", "partition")
+        return gathered.withColumn(key, F.when(is_derived, self._derived_key).otherwise(F.col(key)))

@@ -43,7 +43,7 @@ class VersionedTable:
         for folder in made:
             folder.make()
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder.uri}/{version}", "append" if made else "error", partition_by)
+        writer.parquet(f"{self.folder.uri}/{version}", "append" if made else "error", partition_by, "zstd")
         return version
 
     def _read(self, folders: Iterable[str]) -> DataFrame:

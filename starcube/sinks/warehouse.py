@@ -84,7 +84,7 @@ def fact_table(
         base=base,
         bucket_by=REGION.column,
         n_buckets=region_buckets,
-        is_misfiled=F.col("fact_id") != surrogate_key(CODES),
+        derived_key=surrogate_key(CODES),
     )
 
 

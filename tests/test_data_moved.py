@@ -1,10 +1,14 @@
 """How many rows the jobs on the facts shuffle and write, and into how many tasks they cut their scans."""
 
+from functools import partial
+
 import pytest
 
-from starcube.operators import tuning
+from starcube.operators import sieve, tuning
 from starcube.operators.history import successive_states
 from starcube.plans import loads
+from starcube.sinks.warehouse import Warehouse
+from starcube.sources.tables import read_star
 from tests.builders import CELL, land, members_of_default_cell, raw_fact, stored_fact, stored_member, write_tables
 from tests.comparison import rows
 from tests.work import recorded_stages
@@ -62,3 +66,25 @@ def test_shuffles_widen_with_the_input_and_the_session_gets_its_settings_back(sp
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(tuning.SPLIT_BYTES)
         raise ZeroDivisionError
     assert spark.conf.getAll == before
+
+
+def test_a_retraction_shuffles_little_more_than_its_load(spark, cells):
+    retraction = partial(loads.delivery_retraction, deliveries=spark.sql("SELECT 2L AS delivery_id"))
+    assert passes(spark, retraction, cells)[0] == 2
+
+
+@pytest.mark.parametrize("max_words", [1, 1_000])
+def test_a_sieve_loses_no_row_however_full_it_is(spark, monkeypatch, max_words):
+    monkeypatch.setattr(sieve, "_MAX_WORDS", max_words)
+    numbers, wanted = spark.range(1_000), spark.range(0, 1_000, 20).selectExpr("int(id) AS id")
+    candidates, others = sieve.split_candidates(numbers, wanted, ["id"])
+    assert rows(candidates.union(others)) == rows(numbers)
+    assert rows(sieve.with_keys_of(numbers, wanted, ["id"])) == rows(wanted)
+
+
+def test_ids_survive_the_way_into_buckets_whether_or_not_they_follow_from_the_codes(spark, tmp_path):
+    facts = [stored_fact(), stored_fact(region_key="A", fact_id="given by hand")]
+    star = read_star(spark, write_tables(tmp_path, fact_mobility=facts))
+    warehouse = Warehouse(spark, f"{tmp_path}/target", star, region_buckets=3)
+    warehouse.merge_pending_facts()
+    assert warehouse.facts.is_merged() and rows(warehouse.facts.read()) == rows(star.facts)

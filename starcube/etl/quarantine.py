@@ -21,7 +21,7 @@ from starcube.etl.validation import used_codes
 from starcube.functions.text import text_array
 from starcube.model import CODES, DIMENSIONS, FACT_HEADERS, FIGURES, LOAD_ORDER, RAW_FACTS_SCHEMA, schema_of
 from starcube.operators.tuning import computed_once
-from starcube.scratch import lookup_table, materialize
+from starcube.scratch import lookup_table, materialize_large
 from starcube.sinks.versions import SnapshotTable
 from starcube.sinks.warehouse import Warehouse
 from starcube.sources.tables import Star
@@ -51,7 +51,7 @@ def load_with_quarantine(
     once their members have arrived; those that then load leave the quarantine.
     """
     warehouse.upsert_members(stamp(usable_members(landed_members(raw_members)), run_at))
-    judged = materialize(judge_facts(raw_facts, warehouse.star()), "judged")
+    judged = materialize_large(judge_facts(raw_facts, warehouse.star()), "judged")
     warehouse.upsert_facts(stamp(storable_facts(judged.where("fault = 0")), run_at))
 
     raw_values = ", ".join(f"'{column}', {header.lower()}" for header, column in FACT_HEADERS.items())

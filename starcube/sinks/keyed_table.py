@@ -25,6 +25,8 @@ _AGE = ("issued_at", "source_id")
 _CHANGES, _MERGED, _EDITED = "changes", "merged", "edited-merged"
 _HASHED, _MISFILED = "md5-", "-misfiled"
 _MAX_BUCKETS = 1024
+# A first delivery of up to this many times the size of the base is not counted to choose the number of buckets.
+_MAX_UNCOUNTED_RATIO = 4
 
 
 class Partition(NamedTuple):
@@ -52,6 +54,8 @@ class KeyedTable(VersionedTable):
     max_broadcast_bytes = 8 * 1024 * 1024
     # A base and a first delivery up to this size together are merged in one job, as staging would cost more.
     max_unstaged_bytes = 64 * 1024 * 1024
+    # So is a first delivery above this size, whose keys would be too many to broadcast.
+    max_staged_bytes = 16 * 1024 * 1024
     rows_per_bucket = 10_000_000
 
     def __init__(
@@ -145,8 +149,11 @@ class KeyedTable(VersionedTable):
         if self.versions() or self._base is None:
             return self._read([self._write(self._change_set(rows), _CHANGES)])
         base, changes = self._base_rows(), self._change_set(rows)
-        if estimated_bytes(base) + estimated_bytes(rows) <= self.max_unstaged_bytes:
-            self._write_merged(self._merge(base, changes), self._bucket_count())
+        base_bytes, new_bytes = estimated_bytes(base), estimated_bytes(rows)
+        is_small = base_bytes + new_bytes <= self.max_unstaged_bytes
+        if is_small or self.max_staged_bytes < new_bytes <= _MAX_UNCOUNTED_RATIO * base_bytes:
+            n_buckets = self._bucket_count() if is_small else self._bucket_count(base)
+            self._write_merged(self._merge(base, changes), n_buckets)
             return self.written_since(0)
         changes, n_bytes = materialize_measured(changes, _CHANGES)
         self._write_merged(self._apply(base, changes, n_bytes), self._bucket_count(base, changes))

@@ -7,6 +7,7 @@ import pytest
 from starcube.operators import sieve, tuning
 from starcube.operators.history import successive_states
 from starcube.plans import loads
+from starcube.sinks.keyed_table import KeyedTable
 from starcube.sinks.warehouse import Warehouse
 from starcube.sources.tables import read_star
 from tests.builders import CELL, land, members_of_default_cell, raw_fact, stored_fact, stored_member, write_tables
@@ -88,3 +89,9 @@ def test_ids_survive_the_way_into_buckets_whether_or_not_they_follow_from_the_co
     warehouse = Warehouse(spark, f"{tmp_path}/target", star, region_buckets=3)
     warehouse.merge_pending_facts()
     assert warehouse.facts.is_merged() and rows(warehouse.facts.read()) == rows(star.facts)
+
+
+def test_a_large_first_delivery_is_shuffled_once_and_its_change_set_is_not_staged(spark, monkeypatch, cells):
+    for limit in ("max_unstaged_bytes", "max_staged_bytes", "max_broadcast_bytes"):
+        monkeypatch.setattr(KeyedTable, limit, 0, raising=False)
+    assert passes(spark, loads.quarantine_load, cells) == (2, 2)

@@ -186,11 +186,14 @@ def _index(
             _has_file("facts"),
             F.expr("bool_or(kind = 'manifest') AS is_listed"),
             F.expr("max(bad_line) AS bad_line"),
+            F.expr("bool_or(is_large) AS has_large_file"),
         )
     )
     index = materialize((index.where("is_listed") if listed_only else index).drop("is_listed", "line_without_id"))
     faults = index.where("bad_line IS NOT NULL").select("export_id", "bad_line")
-    index = index.where("export_id IS NOT NULL").drop("bad_line")
+    if index.where("has_large_file").isEmpty():
+        metadata_files, fact_files = (replace(files, all_small=True) for files in (metadata_files, fact_files))
+    index = index.where("export_id IS NOT NULL").drop("bad_line", "has_large_file")
     return Exports(index, faults, metadata_files, fact_files, file_format.metadata_separator)
 
 

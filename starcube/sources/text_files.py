@@ -22,7 +22,8 @@ def list_files(spark: SparkSession, path: str | list[str], file_format: str = "b
 class TextFiles:
     """Those of the ``files`` listed under ``path`` for which the expression ``export_id`` is not null.
 
-    As that expression depends on file metadata alone, the other files are never opened.
+    As that expression depends on file metadata alone, the other files are never opened. ``all_small`` says that
+    a listing has shown none of them to be large.
     """
 
     path: str | list[str]
@@ -30,6 +31,7 @@ class TextFiles:
     export_id: Column
     charset: str
     whole_file_bytes: int
+    all_small: bool = False
 
     def listing(self) -> DataFrame:
         """``export_id``, ``modified_at`` and ``is_large`` of every file. Spark does not see files of zero bytes."""
@@ -43,7 +45,7 @@ class TextFiles:
 
     @cached_property
     def has_large_files(self) -> bool:
-        return not self._select(self.files.where(self._is_large)).isEmpty()
+        return not (self.all_small or self._select(self.files.where(self._is_large)).isEmpty())
 
     def large_lines(self) -> DataFrame:
         """``export_id``, ``block`` and ``line`` of all other files. A block is read by one task, in file order."""

@@ -4,13 +4,26 @@ from functools import partial
 
 import pytest
 
+from starcube.etl.deliveries import from_exports
 from starcube.operators import sieve, tuning
 from starcube.operators.history import successive_states
 from starcube.plans import loads
 from starcube.sinks.keyed_table import KeyedTable
 from starcube.sinks.warehouse import Warehouse
+from starcube.sources.exports import read_export_folder
 from starcube.sources.tables import read_star
-from tests.builders import CELL, land, members_of_default_cell, raw_fact, stored_fact, stored_member, write_tables
+from tests.builders import (
+    CELL,
+    facts_text,
+    land,
+    members_of_default_cell,
+    metadata_text,
+    raw_fact,
+    stored_fact,
+    stored_member,
+    write_export,
+    write_tables,
+)
 from tests.comparison import rows
 from tests.work import recorded_stages
 
@@ -95,3 +108,12 @@ def test_a_large_first_delivery_is_shuffled_once_and_its_change_set_is_not_stage
     for limit in ("max_unstaged_bytes", "max_staged_bytes", "max_broadcast_bytes"):
         monkeypatch.setattr(KeyedTable, limit, 0, raising=False)
     assert passes(spark, loads.quarantine_load, cells) == (2, 2)
+
+
+def test_many_small_exports_share_a_task(spark, configure, tmp_path):
+    configure("spark.sql.files.openCostInBytes", "4m")
+    cores = spark.sparkContext.defaultParallelism
+    for export_id in range(100 * cores):
+        write_export(tmp_path, export_id, metadata_text(), facts_text({}))
+    facts = from_exports(read_export_folder(spark, str(tmp_path))).facts
+    assert facts.count() == 100 * cores and len(facts.inputFiles()) <= cores + 1

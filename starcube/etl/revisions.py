@@ -83,7 +83,7 @@ def star_as_of(star: Star, deliveries: Iterable[Deliveries], as_of: datetime, fi
     """
     if earliest_known(star, as_of) > as_of:
         raise ValueError(f"the star has rows written after {as_of}, so its state at that instant is unknown")
-    batches = [validate(each, as_of) for each in deliveries]
+    batches = [validate(_begun_before(each, as_of), as_of) for each in deliveries]
 
     def replayed(stored: DataFrame, rows: Iterable[DataFrame], keys: list[str], updates: Sequence[str]) -> DataFrame:
         return upsert(stored, union_all(rows).where(F.col("issued_at") < instant(as_of)), keys, LOAD_ORDER, updates)
@@ -91,10 +91,21 @@ def star_as_of(star: Star, deliveries: Iterable[Deliveries], as_of: datetime, fi
     member_key = ["table_name", "member_key"]
     members = replayed(star.members.select(*member_key, "title"), (b.members for b in batches), member_key, ["title"])
     facts = replayed(star.facts.select("fact_id", *CODES, *figures), (b.facts for b in batches), ["fact_id"], figures)
-    members, facts = materialize(members, "members"), materialize(facts.drop("fact_id"), "facts")
+    members, facts = materialize(members, "members"), materialize_large(facts.drop("fact_id"), "facts")
     return Star(lambda name: facts if name == FACT_TABLE else members.where(F.col("table_name") == name), star.codes)
 
 
+def _begun_before(deliveries: Deliveries, as_of: datetime) -> Deliveries:
+    """Leave out what was issued after all deliveries with a row before ``as_of``. Those are still judged whole."""
+    times = union_all(rows.select("delivery_id", "issued_at") for rows in (deliveries.members, deliveries.facts))
+    spans = times.groupBy("delivery_id").agg(F.min("issued_at").alias("begun"), F.max("issued_at").alias("ended"))
+    due = materialize(spans.where(F.col("begun") < instant(as_of)), "due")
+    end = F.timestamp_micros(F.lit(due.agg(F.unix_micros(F.max("ended"))).first()[0]).cast("long"))
+    in_time = F.isnull("issued_at") | (F.col("issued_at") <= end)
+    findings = deliveries.findings.join(due, "delivery_id", "left_semi")
+    return Deliveries(deliveries.members.where(in_time), deliveries.facts.where(in_time), findings)
+
+
 def fact_history(stored_facts: DataFrame, delivered_facts: DataFrame) -> DataFrame:
     """Every version of each cell's figures."""
     return _history(stored_facts, delivered_facts, ["fact_id"], FIGURES)

@@ -53,6 +53,14 @@ def test_past_reports_replay_both_kinds_of_delivery_through_the_gate(spark, tmp_
         loads.reports_as_of(spark, data, datetime(1990, 1, 1, tzinfo=UTC))
 
 
+def test_past_reports_judge_begun_deliveries_whole_and_later_ones_not_at_all(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "starcube")
+    landed = [raw_fact(1, 1), raw_fact(2, 2), raw_fact(3, 2, 40, region_key="unlisted"), raw_fact(4, 3, 50)]
+    data = write_tables(tmp_path, raw_members=members_of_default_cell(1) + members_of_default_cell(2), raw_facts=landed)
+    loads.reports_as_of(spark, data)
+    assert "1 deliveries passed and 1 were rejected" in caplog.messages
+
+
 def test_a_value_that_returns_was_revised_twice_and_a_repeat_within_a_delivery_not_at_all(spark, tmp_path):
     landed = [raw_fact(1, 1, 1, trips_yearly="99"), raw_fact(2, 1, 1, trips_yearly="14")]
     landed.append(raw_fact(3, delivery_id=2, issued=2, trips_yearly="10"))

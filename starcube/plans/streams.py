@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starcube.analytics.selection import total
 from starcube.model import PERIOD, REGION
+from starcube.operators.tuning import bounded_tasks
 from starcube.plans.inputs import continued_warehouse
 from starcube.scratch import scratch_path
 from starcube.sinks.keyed_table import KeyedTable
@@ -55,7 +56,8 @@ def stream_clean_archive(spark: SparkSession, data_dir: str, target: str | None
     """Append every landed fact exactly once, cleaned, to an archive."""
     target, options = _workplace(spark, target, "archive")
     archive = fact_archive(spark, f"{target}/fact_archive")
-    archive_fact_stream(stream_raw_facts(spark, data_dir, options), archive, options).awaitTermination()
+    with bounded_tasks(spark):
+        archive_fact_stream(stream_raw_facts(spark, data_dir, options), archive, options).awaitTermination()
     return archive.read()
 
 

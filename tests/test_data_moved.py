@@ -7,7 +7,7 @@ import pytest
 from starcube.etl.deliveries import from_exports
 from starcube.operators import sieve, tuning
 from starcube.operators.history import successive_states
-from starcube.plans import loads
+from starcube.plans import loads, streams
 from starcube.sinks.keyed_table import KeyedTable
 from starcube.sinks.warehouse import Warehouse
 from starcube.sources.exports import read_export_folder
@@ -117,3 +117,15 @@ def test_many_small_exports_share_a_task(spark, configure, tmp_path):
         write_export(tmp_path, export_id, metadata_text(), facts_text({}))
     facts = from_exports(read_export_folder(spark, str(tmp_path))).facts
     assert facts.count() == 100 * cores and len(facts.inputFiles()) <= cores + 1
+
+
+def tasks_on_landed_facts(spark, monkeypatch, job, folder):
+    """The fewest tasks in which a job scans the landed facts, if each of their files is worth one."""
+    monkeypatch.setattr(tuning, "SPLIT_BYTES", 6_000, raising=False)
+    with recorded_stages(spark) as stages:
+        job(spark, folder)
+    return min(stage.n_tasks for stage in stages if stage.rows_read == N_CELLS + N_FILES)
+
+
+def test_the_archive_takes_more_tasks_for_more_facts(spark, monkeypatch, cells):
+    assert tasks_on_landed_facts(spark, monkeypatch, streams.stream_clean_archive, cells) >= N_FILES

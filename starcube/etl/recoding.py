@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from starcube.etl.cleaning import add_fact_id, stamp
 from starcube.functions.text import any_of, look_up, surrogate_key
 from starcube.model import CODES, MARGIN, MEASURES, CodeBook, Dimension, Measure
-from starcube.scratch import materialize
+from starcube.operators.sieve import with_keys_of
+from starcube.scratch import materialize_large
 from starcube.sinks.warehouse import Warehouse
 
 
@@ -48,12 +49,12 @@ def recode(
         each.dimension.column: F.coalesce(look_up(each.dimension.column, each.new_keys), each.dimension.column)
         for each in recodings
     }
-    destinations = facts.where(moves).withColumns(new_codes).select(*CODES)
-    in_the_way = facts.where(~moves).join(destinations, list(CODES), "left_semi")
-    sources = materialize(facts.where(moves).unionByName(in_the_way), "sources")
+    moving = materialize_large(facts.where(moves), "moving")
+    in_the_way = with_keys_of(facts.where(~moves), moving.withColumns(new_codes).select(*CODES), CODES)
+    sources = moving.unionByName(materialize_large(in_the_way, "in_the_way"))
     cells = sources.withColumns(new_codes).groupBy(*CODES)
     combined = cells.agg(F.count("*").alias("n_sources"), *(_combined(measure, codes) for measure in MEASURES))
-    combined = materialize(stamp(add_fact_id(combined), run_at), "combined")
+    combined = materialize_large(stamp(add_fact_id(combined), run_at), "combined")
     warehouse.replace_facts(sources, combined)
 
     is_replaced = any_of(

@@ -20,6 +20,8 @@ from starcube.etl.recoding import Recoding, recode
 from starcube.etl.retraction import retract
 from starcube.etl.totals import TripTotals
 from starcube.model import CODES, LOAD_ORDER, MODE, MOTIVE, PERIOD, REGION
+from starcube.operators.reshape import union_all
+from starcube.operators.sieve import split_candidates
 from starcube.operators.upsert import upsert
 from starcube.plans.inputs import (
     DEFAULT_RUN_TIME,
@@ -275,4 +277,6 @@ def dimension_recode(
     warehouse = continued_warehouse(spark, data_dir, target)
     combined = recode(warehouse, recodings, run_at).select(*CODES, "n_sources")
     facts = warehouse.facts.read().drop("ingested_at")
-    return facts.join(combined, list(CODES), "left").selectExpr(*facts.columns, "coalesce(n_sources, 1) AS n_sources")
+    candidates, others = split_candidates(facts, combined, CODES)
+    counted = union_all([candidates.join(combined, list(CODES), "left"), others])
+    return counted.selectExpr(*facts.columns, "coalesce(n_sources, 1) AS n_sources")

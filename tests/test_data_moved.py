@@ -129,3 +129,7 @@ def tasks_on_landed_facts(spark, monkeypatch, job, folder):
 
 def test_the_archive_takes_more_tasks_for_more_facts(spark, monkeypatch, cells):
     assert tasks_on_landed_facts(spark, monkeypatch, streams.stream_clean_archive, cells) >= N_FILES
+
+
+def test_a_migration_does_not_shuffle_the_facts_that_stay(spark, cells):
+    assert passes(spark, loads.dimension_recode, cells)[0] == 0

@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructType, TimestampType
 from starcube.model import LOAD_ORDER, schema_of
 from starcube.operators.reshape import union_all
 from starcube.operators.sieve import split_candidates
-from starcube.operators.tuning import estimated_bytes
+from starcube.operators.tuning import bounded_tasks, estimated_bytes
 from starcube.operators.upsert import apply_changes, collapse
 from starcube.scratch import materialize, materialize_measured
 from starcube.sinks.versions import VersionedTable, empty_table, version_number
@@ -155,7 +155,8 @@ class KeyedTable(VersionedTable):
             n_buckets = self._bucket_count() if is_small else self._bucket_count(base)
             self._write_merged(self._merge(base, changes), n_buckets)
             return self.written_since(0)
-        changes, n_bytes = materialize_measured(changes, _CHANGES)
+        with bounded_tasks(changes.sparkSession, changes):
+            changes, n_bytes = materialize_measured(changes, _CHANGES)
         self._write_merged(self._apply(base, changes, n_bytes), self._bucket_count(base, changes))
         return changes
 

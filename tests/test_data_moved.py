@@ -133,3 +133,9 @@ def test_the_archive_takes_more_tasks_for_more_facts(spark, monkeypatch, cells):
 
 def test_a_migration_does_not_shuffle_the_facts_that_stay(spark, cells):
     assert passes(spark, loads.dimension_recode, cells)[0] == 0
+
+
+@pytest.mark.parametrize("max_unstaged_bytes", [0, 10**9])
+def test_an_upsert_takes_more_tasks_for_more_facts(spark, monkeypatch, cells, max_unstaged_bytes):
+    monkeypatch.setattr(KeyedTable, "max_unstaged_bytes", max_unstaged_bytes)
+    assert tasks_on_landed_facts(spark, monkeypatch, loads.upsert_facts, cells) >= N_FILES

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcube.model import REGION
-from starcube.scratch import materialize
+from starcube.scratch import materialize_large
 from starcube.sinks.keyed_table import KeyedTable
 from starcube.sinks.versions import SnapshotTable
 
@@ -52,8 +52,9 @@ class TripTotals:
             return
         changed = self._facts.written_since(reflected.version) if reflected else None
         if changed is None:
-            self._table.replace(self._table.read(), materialize(self._add_up(self._facts.read(), version), "totals"))
-        elif not (touched := materialize(changed.select(*self._groups).distinct(), "touched_groups")).isEmpty():
+            totals = materialize_large(self._add_up(self._facts.read(), version), "totals")
+            self._table.replace(self._table.read(), totals)
+        elif not (touched := materialize_large(changed.select(*self._groups).distinct(), "touched_groups")).isEmpty():
             totals = self._add_up(self._facts.read_around_writes(reflected.version, self._groups), version)
             # Spark moves this join below the aggregate if the groups are few enough to broadcast, and only then.
             self._table.upsert(totals.join(touched, self._groups, "left_semi"))

@@ -139,3 +139,7 @@ def test_a_migration_does_not_shuffle_the_facts_that_stay(spark, cells):
 def test_an_upsert_takes_more_tasks_for_more_facts(spark, monkeypatch, cells, max_unstaged_bytes):
     monkeypatch.setattr(KeyedTable, "max_unstaged_bytes", max_unstaged_bytes)
     assert tasks_on_landed_facts(spark, monkeypatch, loads.upsert_facts, cells) >= N_FILES
+
+
+def test_a_refresh_of_totals_takes_more_tasks_for_more_facts(spark, monkeypatch, cells):
+    assert tasks_on_landed_facts(spark, monkeypatch, loads.report_incremental_refresh, cells) >= N_FILES

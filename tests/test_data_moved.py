@@ -143,3 +143,7 @@ def test_an_upsert_takes_more_tasks_for_more_facts(spark, monkeypatch, cells, ma
 
 def test_a_refresh_of_totals_takes_more_tasks_for_more_facts(spark, monkeypatch, cells):
     assert tasks_on_landed_facts(spark, monkeypatch, loads.report_incremental_refresh, cells) >= N_FILES
+
+
+def test_a_streaming_upsert_takes_more_tasks_for_more_facts(spark, monkeypatch, cells):
+    assert tasks_on_landed_facts(spark, monkeypatch, streams.stream_fact_upsert, cells) >= N_FILES

@@ -112,6 +112,8 @@ def test_a_large_first_delivery_is_shuffled_once_and_its_change_set_is_not_stage
 
 def test_many_small_exports_share_a_task(spark, configure, tmp_path):
     configure("spark.sql.files.openCostInBytes", "4m")
+    # With a shuffle after the scan, the files written would not tell how many tasks scanned.
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
     cores = spark.sparkContext.defaultParallelism
     for export_id in range(100 * cores):
         write_export(tmp_path, export_id, metadata_text(), facts_text({}))

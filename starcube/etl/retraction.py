@@ -28,8 +28,10 @@ def retract(
     """
     retracted = lookup_table(deliveries.select("delivery_id").distinct(), "retracted")
     sources = delivered.join(retracted, "delivery_id", "left_semi").select(*_SOURCE, "delivery_id")
+    # Sizing the sieve, filling it and the join would otherwise each scan all delivered facts.
+    sources = materialize_large(sources.distinct(), "sources")
     candidates, _ = split_candidates(warehouse.facts.read_with_lineage(), sources, _SOURCE)
-    affected = candidates.join(sources.distinct(), _SOURCE).select("fact_id", *CODES, "delivery_id")
+    affected = candidates.join(sources, _SOURCE).select("fact_id", *CODES, "delivery_id")
     affected = materialize_large(affected, "affected")
 
     # An original row has no load order, and those nulls sort before every delivered row.

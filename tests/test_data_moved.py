@@ -87,6 +87,20 @@ def test_a_retraction_shuffles_little_more_than_its_load(spark, cells):
     assert passes(spark, retraction, cells)[0] == 2
 
 
+def scans_of_landed_facts(spark, job, folder):
+    """How many stages of a job read all landed facts, raw or cleaned."""
+    with recorded_stages(spark) as stages:
+        job(spark, folder)
+    return sum(stage.rows_read in (N_CELLS + N_FILES, 2 * N_CELLS + N_FILES) for stage in stages)
+
+
+def test_a_retraction_picks_out_its_rows_once_and_validates_in_one_scan(spark, cells):
+    retraction = partial(loads.delivery_retraction, deliveries=spark.sql("VALUES (1L), (2L) AS named(delivery_id)"))
+    # To clean them, to load them, to pick out the retracted ones and to find the rows to fall back on.
+    assert scans_of_landed_facts(spark, retraction, cells) == 4
+    assert scans_of_landed_facts(spark, loads.delivery_retraction, cells) == 5
+
+
 @pytest.mark.parametrize("max_words", [1, 1_000])
 def test_a_sieve_loses_no_row_however_full_it_is(spark, monkeypatch, max_words):
     monkeypatch.setattr(sieve, "_MAX_WORDS", max_words)

@@ -6,14 +6,14 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from starcube.etl import loading
+from starcube.etl import loading, validation
 from starcube.etl.deliveries import from_exports
 from starcube.etl.recoding import Recoding
 from starcube.etl.retraction import retract
 from starcube.etl.totals import TripTotals
 from starcube.model import DIMENSIONS, MODE
 from starcube.plans import loads, models, reports
-from starcube.plans.inputs import delivered_exports, usable_landed_facts
+from starcube.plans.inputs import delivered_exports, landed_deliveries, usable_landed_facts
 from starcube.sinks.database import embedded_database
 from starcube.sinks.database_star import DatabaseStar
 from starcube.sinks.warehouse import Warehouse
@@ -89,6 +89,22 @@ def test_a_retraction_restores_and_deletes_cells_once(spark, tmp_path):
     assert rows(totals.read()) == [("Y2022", 3, 5)]
 
 
+def test_a_retraction_lists_a_cell_once_for_copies_and_not_for_rows_without_codes(spark, tmp_path):
+    faulty = [raw_fact(2, 2, 1, trips_yearly="9"), raw_fact(3, 2, 1, region_key="new")]
+    faulty += [raw_fact(4, 2, 1, region_key=None), raw_fact(5, 2, 1, region_key="")]
+    data = write_tables(tmp_path, raw_members=members_of_default_cell(), raw_facts=[raw_fact(1), *faulty] * 2)
+    done = rows(loads.delivery_retraction(spark, data), "action", "source_row_id", "trips_yearly")
+    assert done == [("deleted", None, None), ("restored", 1, None)]
+
+
+@pytest.mark.parametrize("folder", ["awkward", "empty"])
+def test_rejections_do_not_depend_on_row_counts(spark, data_folders, folder):
+    data = data_folders[folder]
+    for deliveries in (landed_deliveries(spark, data), from_exports(delivered_exports(spark, data))):
+        counted = validation.verdicts(deliveries)
+        assert rows(validation.rejections_of(deliveries)) == rows(validation.rejections(counted))
+
+
 def test_a_migration_that_stopped_after_the_facts_adds_no_figure_twice(spark, tmp_path, monkeypatch):
     modes = {"V11": 1, "V12": 2, "V20": 4}
     data = write_tables(

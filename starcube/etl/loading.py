Keep fact ids out of the shuffle of a landed load

Symptom: landed_delivery_load shuffled 404 MB for 0.08 GB of input.
Evidence: The fact merge made 361 MB of that, 261 for delivered rows and 99 for stored ones. Every row carried a 32-character MD5 that does not compress, and sorting by it scattered similar rows.
Fix: With the new derive_ids option of upsert_facts, cells are matched on their codes and get their ids after the shuffle. A base with an id that does not follow from its codes is still matched on ids. Partitions are coalesced to 16 MB at most, so the denser rows do not make larger tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1360 -> 1327 s, shuffle 5.39 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.35 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 336 -> 269 MB; at 6 GB of input CPU 6054 -> 6032 s, shuffle 33.21 -> 22.22 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 8.15 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 691 -> 557 MB; with hot keys, at 1 GB of input CPU 1072 -> 1075 s, shuffle 2.41 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.62 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 336 -> 117 MB.

@@ -106,7 +106,7 @@ def load_with_summary(deliveries: Deliveries, warehouse: Warehouse, run_at: date
     before = warehouse.star()
     batch = validate(deliveries, run_at)
     record_rejections(batch, warehouse)
-    written = warehouse.upsert_members(batch.members), warehouse.upsert_facts(batch.facts)
+    written = warehouse.upsert_members(batch.members), warehouse.upsert_facts(batch.facts, derive_ids=True)
     after = warehouse.star()
 
     submitted = ", ".join(f"('{table}', {n_rows}L)" for table, n_rows in batch.rows_submitted.items())

@@ -18,6 +18,7 @@ _UNKNOWN_BYTES = 2**60
 
 _SPLIT, _OPEN_COST = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
 _WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_COALESCED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 _lock = threading.Lock()
 _open_blocks: Counter[SparkSession] = Counter()
@@ -55,6 +56,20 @@ def bounded_tasks(spark: SparkSession, *inputs: DataFrame) -> Iterator[None]:
                         spark.conf.set(name, value)
 
 
+@contextmanager
+def bounded_shuffle_reads(spark: SparkSession) -> Iterator[None]:
+    """``bounded_tasks`` in which shuffle partitions are also coalesced to at most ``SPLIT_BYTES``.
+
+    Spark goes by their compressed size, so the better rows compress, the more of them it would give a task to sort.
+    """
+    with bounded_tasks(spark):
+        with _lock:
+            _own_settings[spark].setdefault(_COALESCED, spark.conf.get(_COALESCED, None))
+            if _as_bytes(spark.conf.get(_COALESCED)) > SPLIT_BYTES:
+                spark.conf.set(_COALESCED, SPLIT_BYTES)
+        yield
+
+
 def _scanned_bytes(rows: DataFrame) -> int:
     """The size of the tables that ``rows`` are computed from, as far as it is known."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()

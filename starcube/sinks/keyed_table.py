@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from itertools import chain
 from typing import NamedTuple
 
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampType
 
 from starcube.model import LOAD_ORDER, schema_of
+from starcube.operators.natural_key import NaturalKey
 from starcube.operators.reshape import union_all
 from starcube.operators.sieve import split_candidates
-from starcube.operators.tuning import bounded_tasks, estimated_bytes
+from starcube.operators.tuning import bounded_shuffle_reads, bounded_tasks, estimated_bytes
 from starcube.operators.upsert import apply_changes, collapse
 from starcube.scratch import materialize, materialize_measured
 from starcube.sinks.versions import VersionedTable, empty_table, version_number
@@ -46,7 +48,7 @@ class KeyedTable(VersionedTable):
 
     ``base`` reads the rows from before the first write, which copies them, so the table never needs them again.
     ``bucket_by`` splits every partition by the hash of that column: into ``n_buckets``, or as many as suit the size
-    of the first write. ``derived_key`` computes a single key from columns that include those that place the row.
+    of the first write. ``natural_key`` derives a single key from columns that include those that place the row.
     A row with another key is misfiled.
     """
 
@@ -69,7 +71,7 @@ class KeyedTable(VersionedTable):
         base: Callable[[], DataFrame] | None = None,
         bucket_by: str | None = None,
         n_buckets: int | None = None,
-        derived_key: Column | None = None,
+        natural_key: NaturalKey | None = None,
     ):
         super().__init__(spark, path, StructType([*schema, *LINEAGE]))
         self.columns = schema.names
@@ -78,8 +80,8 @@ class KeyedTable(VersionedTable):
         self._fixed = [column for column in self.columns if column not in (*keys, *update_columns)]
         self._partition_by, self._bucket_by, self._n_buckets = partition_by, bucket_by, n_buckets
         self._base = base
-        self._derived_key = derived_key
-        self._is_misfiled = None if derived_key is None else F.col(self._keys[0]) != derived_key
+        self._natural_key = natural_key
+        self._is_misfiled = None if natural_key is None else F.col(self._keys[0]) != natural_key.hashed
 
     def read(self) -> DataFrame:
         return self.read_with_lineage().drop(*LINEAGE.names)
@@ -130,9 +132,12 @@ class KeyedTable(VersionedTable):
         merged, pending = self._state()
         return not pending and (bool(merged) or self._base is None)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Upsert rows that have the table's columns and those of the load order. Returns the change set."""
-        changes = self.enqueue(rows)
+    def upsert(self, rows: DataFrame, derive_keys: bool = False) -> DataFrame:
+        """Upsert rows that have the table's columns and those of the load order. Returns the change set.
+
+        With ``derive_keys``, the rows get their keys anew from the ``natural_key``, after they have been shuffled.
+        """
+        changes = self.enqueue(rows, derive_keys)
         self.merge_pending()
         return changes
 
@@ -144,16 +149,27 @@ class KeyedTable(VersionedTable):
         else:
             self._write_merged(self._as_written_now(rows), self._bucket_count(rows))
 
-    def enqueue(self, rows: DataFrame) -> DataFrame:
+    def enqueue(self, rows: DataFrame, derive_keys: bool = False) -> DataFrame:
         """Like ``upsert``, but leaves the change set pending unless the base has yet to be copied."""
+        with bounded_shuffle_reads(self.spark) if derive_keys else nullcontext():
+            return self._enqueue(rows, derive_keys)
+
+    def _enqueue(self, rows: DataFrame, derive_keys: bool) -> DataFrame:
+        changes = self._natural_key.restore(self._spelled_out_changes(rows)) if derive_keys else self._change_set(rows)
         if self.versions() or self._base is None:
-            return self._read([self._write(self._change_set(rows), _CHANGES)])
-        base, changes = self._base_rows(), self._change_set(rows)
+            return self._read([self._write(changes, _CHANGES)])
+        base = self._base_rows()
         base_bytes, new_bytes = estimated_bytes(base), estimated_bytes(rows)
         is_small = base_bytes + new_bytes <= self.max_unstaged_bytes
         if is_small or self.max_staged_bytes < new_bytes <= _MAX_UNCOUNTED_RATIO * base_bytes:
-            n_buckets = self._bucket_count() if is_small else self._bucket_count(base)
-            self._write_merged(self._merge(base, changes), n_buckets)
+            merged, n_stored = self._merge(base, changes), None
+            if derive_keys:
+                natural = self._natural_key
+                n_stored, n_restorable = base.agg(F.count("*"), F.count_if(natural.is_restorable())).first()
+                # A stored row with any other key can only be matched on that key.
+                if n_restorable == n_stored:
+                    merged = natural.restore(self._merge(natural.spell_out(base), self._spelled_out_changes(rows)))
+            self._write_merged(merged, self._bucket_count() if is_small else self._bucket_count(base, n_rows=n_stored))
             return self.written_since(0)
         with bounded_tasks(changes.sparkSession, changes):
             changes, n_bytes = materialize_measured(changes, _CHANGES)
@@ -258,13 +274,17 @@ class KeyedTable(VersionedTable):
         value = F.coalesce(F.create_map(*map(F.lit, chain(*hashed.items())))[stem], stem) if hashed else stem
         return rows.withColumn(self._partition_by, F.coalesce(self._partition_by, value)) if folders else rows
 
-    def _bucket_count(self, *first_rows: DataFrame) -> int:
-        """The number of buckets that the folder names give or, while there are none, the number for these rows."""
+    def _bucket_count(self, *first_rows: DataFrame, n_rows: int | None = None) -> int:
+        """The number of buckets that the folder names give or, while there are none, the number for these rows.
+
+        They are counted unless ``n_rows`` is known.
+        """
         if self._bucket_by is None:
             return 1
         if name := next(iter(self._partition_folders(self._state()[0])), None):
             return int(name.rpartition("of")[2]) if "." in name else 1
-        n_rows = union_all(first_rows).count() if first_rows and not self._n_buckets else 0
+        if n_rows is None:
+            n_rows = union_all(first_rows).count() if first_rows and not self._n_buckets else 0
         return min(max(self._n_buckets or math.ceil(n_rows / self.rows_per_bucket), 1), _MAX_BUCKETS)
 
     def _partition_name(self, n_buckets: int) -> Column:
@@ -286,6 +306,9 @@ class KeyedTable(VersionedTable):
         numbered = rows.withColumn("version", F.expr(f"{self._next_number()}L"))
         return collapse(numbered, self._keys, LOAD_ORDER, [*self._fixed, *self._updated])
 
+    def _spelled_out_changes(self, rows: DataFrame) -> DataFrame:
+        return self._change_set(self._natural_key.spell_out(rows))
+
     def _apply_pending(self, stored: DataFrame, pending: Sequence[str]) -> DataFrame:
         changes = self._read(pending)
         if len(pending) > 1:
@@ -326,8 +349,8 @@ class KeyedTable(VersionedTable):
 
     def _gathered(self, placed: DataFrame) -> DataFrame:
         """The rows shuffled by partition. A key that can be derived again stays behind, as a hash does not compress."""
-        if self._derived_key is None:
+        if self._natural_key is None:
             return placed.hint("rebalance", "partition")
         key, is_derived = self._keys[0], F.col("_misfiled").eqNullSafe(False)
         gathered = placed.withColumn(key, F.when(~is_derived, F.col(key))).hint("rebalance", "partition")
-        return gathered.withColumn(key, F.when(is_derived, self._derived_key).otherwise(F.col(key)))
+        return gathered.withColumn(key, F.when(is_derived, self._natural_key.hashed).otherwise(F.col(key)))

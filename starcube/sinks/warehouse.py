@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcube.functions.text import surrogate_key
 from starcube.model import (
     CODES,
     DIMENSION_SCHEMA,
@@ -25,6 +24,7 @@ from starcube.model import (
     CodeBook,
 )
 from starcube.operators.constraints import as_stored, column_profile
+from starcube.operators.natural_key import NaturalKey
 from starcube.operators.reshape import union_all
 from starcube.sinks.catalog import Namespace
 from starcube.sinks.keyed_table import KeyedTable
@@ -84,7 +84,7 @@ def fact_table(
         base=base,
         bucket_by=REGION.column,
         n_buckets=region_buckets,
-        derived_key=surrogate_key(CODES),
+        natural_key=NaturalKey("fact_id", CODES, leading=[REGION.column, PERIOD.column]),
     )
 
 
@@ -158,9 +158,13 @@ class Warehouse:
         self._publish_members()
         return changes
 
-    def upsert_facts(self, facts: DataFrame) -> DataFrame:
-        """Upsert facts by ``fact_id``. Returns the change set."""
-        changes = self.facts.upsert(checked_facts(facts))
+    def upsert_facts(self, facts: DataFrame, derive_ids: bool = False) -> DataFrame:
+        """Upsert facts by ``fact_id``. Returns the change set.
+
+        ``derive_ids`` replaces the given ids by those that follow from the codes, as cleaning makes them.
+        That keeps them out of the shuffle.
+        """
+        changes = self.facts.upsert(checked_facts(facts), derive_ids)
         self._publish_facts()
         return changes
 

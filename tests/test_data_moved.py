@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from starcube.etl.deliveries import from_exports
+from starcube.model import FACT_ID_LENGTH, POPULATION, REGION
 from starcube.operators import sieve, tuning
 from starcube.operators.history import successive_states
 from starcube.plans import loads, streams
@@ -19,6 +20,7 @@ from tests.builders import (
     members_of_default_cell,
     metadata_text,
     raw_fact,
+    raw_member,
     stored_fact,
     stored_member,
     write_export,
@@ -124,6 +126,41 @@ def test_a_large_first_delivery_is_shuffled_once_and_its_change_set_is_not_stage
     assert passes(spark, loads.quarantine_load, cells) == (2, 2)
 
 
+@pytest.fixture(scope="module")
+def listed_cells(tmp_path_factory):
+    """Made-up cells, all stored and all landed again in one delivery that lists their members."""
+    codes = [{"region_key": f"R{n // 40}", "population_key": f"P{n % 40}"} for n in range(N_CELLS)]
+    listed = sorted({(part.header, each[part.column]) for each in codes for part in (REGION, POPULATION)})
+    return write_tables(
+        tmp_path_factory.mktemp("listed_cells"),
+        fact_mobility=[stored_fact(**each, trips_yearly=1) for each in codes],
+        raw_facts=[raw_fact(n, **each, trips_yearly="2") for n, each in enumerate(codes)],
+        raw_members=members_of_default_cell() + [raw_member(n, *each) for n, each in enumerate(listed)],
+    )
+
+
+def bytes_shuffled_per_cell(spark, job, folder):
+    """In the largest shuffle of all cells."""
+    with recorded_stages(spark) as stages:
+        job(spark, folder)
+    return max(stage.bytes_shuffled for stage in stages if stage.rows_shuffled == N_CELLS) / N_CELLS
+
+
+def test_a_validated_load_shuffles_a_cell_in_fewer_bytes_than_its_id_has(spark, listed_cells):
+    assert bytes_shuffled_per_cell(spark, loads.landed_delivery_load, listed_cells) < FACT_ID_LENGTH
+
+
+def test_a_merge_that_shuffles_few_bytes_is_not_coalesced_into_one_task(spark, configure, monkeypatch, listed_cells):
+    monkeypatch.setattr(tuning, "SPLIT_BYTES", 16_000)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    configure("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    before = spark.conf.getAll
+    with recorded_stages(spark) as stages:
+        loads.landed_delivery_load(spark, listed_cells)
+    assert min(stage.n_tasks for stage in stages if stage.rows_written == N_CELLS) >= 4
+    assert spark.conf.getAll == before
+
+
 def test_many_small_exports_share_a_task(spark, configure, tmp_path):
     configure("spark.sql.files.openCostInBytes", "4m")
     # With a shuffle after the scan, the files written would not tell how many tasks scanned.

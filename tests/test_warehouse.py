@@ -68,6 +68,41 @@ def test_a_first_load_gives_the_same_at_every_size(spark, tmp_path, max_unstaged
     assert trips(Warehouse(spark, warehouse.root)) == {"A": 1, "B": None, "C": 3}
 
 
+# Made-up codes. The two cells have the same id, since a bar also separates the codes that are hashed.
+BAR_IN_REGION, BAR_IN_PERIOD = {"region_key": "A|B", "period_key": "C"}, {"region_key": "A", "period_key": "B|C"}
+ODD_BASES = {
+    "empty": [],
+    "repeats and bars": [{"region_key": "A"}, {"region_key": "A"}, {"margin_key": ""}, BAR_IN_REGION],
+    "misfiled": [{"fact_id": fact_id(region_key="A"), "region_key": "old"}],
+    "null code": [{"fact_id": fact_id(region_key="nan"), "region_key": None}],
+    "null id": [{"fact_id": None, "region_key": "A"}],
+}
+
+
+@pytest.mark.parametrize(("base", "is_staged"), [*((name, False) for name in ODD_BASES), ("repeats and bars", True)])
+def test_deriving_ids_changes_neither_the_table_nor_the_change_set(spark, tmp_path, base, is_staged):
+    stored = [stored_fact(**{name: value or "" for name, value in each.items()}) | each for each in ODD_BASES[base]]
+    cells = [*({"region_key": region} for region in ("A", "A", "nan", "", "é")), BAR_IN_REGION, BAR_IN_PERIOD]
+    landed = [stored_fact(**each, trips_yearly=n, ingested_at=RUN_AT) for n, each in enumerate(cells)]
+    star = read_star(spark, write_tables(tmp_path / "base", fact_mobility=stored))
+    facts = read_star(spark, write_tables(tmp_path / "landed", fact_mobility=landed * 2)).facts
+    facts = facts.selectExpr("*", "ingested_at AS issued_at", "bigint(trips_yearly) AS source_id", "0 AS record_no")
+
+    def outcome(derive_ids):
+        warehouse = Warehouse(spark, f"{tmp_path}/{derive_ids}", star)
+        if is_staged:
+            warehouse.facts.max_unstaged_bytes = 0
+        return rows(warehouse.upsert_facts(facts, derive_ids)), rows(warehouse.facts.read_with_lineage())
+
+    assert outcome(derive_ids=True) == outcome(derive_ids=False)
+
+
+def test_the_latest_delivery_also_wins_over_stored_rows_when_ids_are_derived(spark, warehouse):
+    warehouse.upsert_facts(delivered_facts(spark, 5, A=1, B=2))
+    warehouse.upsert_facts(delivered_facts(spark, 1, A=7).union(delivered_facts(spark, 9, B=None)), derive_ids=True)
+    assert rows(warehouse.facts.read(), "region_key", "trips_yearly") == [("A", 1), ("B", None)]
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
 def test_the_latest_delivery_wins_whenever_it_is_written(spark, warehouse, max_broadcast_bytes):
     warehouse.facts.max_broadcast_bytes = max_broadcast_bytes

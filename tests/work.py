@@ -14,6 +14,7 @@ class Stage(NamedTuple):
     rows_read: int
     rows_shuffled: int
     rows_written: int
+    bytes_shuffled: int
 
 
 @contextmanager
@@ -34,4 +35,4 @@ def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
         if stage.stageId() <= last_before:
             break
         rows = stage.inputRecords(), stage.shuffleWriteRecords(), stage.outputRecords()
-        stages.append(Stage(stage.numCompleteTasks(), *rows))
+        stages.append(Stage(stage.numCompleteTasks(), *rows, stage.shuffleWriteBytes()))

Keep fact ids out of the shuffle of a load with quarantine

Symptom: quarantine_load shuffled 395 MB for 0.08 GB of input.
Evidence: Merging the good facts made 389 MB of that, 290 for delivered rows and 99 for stored ones, each with an MD5 id that does not compress. Judging the facts shuffles next to nothing.
Fix: Upsert the good facts by their codes and derive their ids after the shuffle. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1351 -> 1249 s, shuffle 5.30 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.29 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 6137 -> 5656 s, shuffle 32.83 -> 20.96 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 7.77 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 1360 -> 1418 s, shuffle 5.60 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.54 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -52,7 +52,7 @@ def load_with_quarantine(
     """
     warehouse.upsert_members(stamp(usable_members(landed_members(raw_members)), run_at))
     judged = materialize_large(judge_facts(raw_facts, warehouse.star()), "judged")
-    warehouse.upsert_facts(stamp(storable_facts(judged.where("fault = 0")), run_at))
+    warehouse.upsert_facts(stamp(storable_facts(judged.where("fault = 0")), run_at), derive_ids=True)
 
     raw_values = ", ".join(f"'{column}', {header.lower()}" for header, column in FACT_HEADERS.items())
     set_aside = (

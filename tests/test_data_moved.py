@@ -150,6 +150,10 @@ def test_a_validated_load_shuffles_a_cell_in_fewer_bytes_than_its_id_has(spark,
     assert bytes_shuffled_per_cell(spark, loads.landed_delivery_load, listed_cells) < FACT_ID_LENGTH
 
 
+def test_a_load_with_quarantine_shuffles_a_cell_in_fewer_bytes_than_its_id_has(spark, listed_cells):
+    assert bytes_shuffled_per_cell(spark, loads.quarantine_load, listed_cells) < FACT_ID_LENGTH
+
+
 def test_a_merge_that_shuffles_few_bytes_is_not_coalesced_into_one_task(spark, configure, monkeypatch, listed_cells):
     monkeypatch.setattr(tuning, "SPLIT_BYTES", 16_000)
     configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)

@@ -245,6 +245,22 @@ def test_quarantined_facts_are_kept_once_and_load_when_their_member_arrives(spar
     assert len(quarantine_table(warehouse).superseded_locations()) == 1
 
 
+def test_a_repeated_load_with_quarantine_stores_odd_rows_once_under_their_ids(spark, tmp_path):
+    landed = [raw_fact(n, region_key=key, trips_yearly=str(n)) for n, key in enumerate(["C0", " C0 ", "A|B", None, ""])]
+    data = write_tables(
+        tmp_path,
+        fact_mobility=[stored_fact(), stored_fact(region_key="kept")],
+        raw_members=[*members_of_default_cell(), raw_member(1, REGION.header, "A|B")],
+        raw_facts=landed * 2,
+    )
+    expected = in_order((fact_id(region_key=key), key, n) for key, n in {"C0": 1, "A|B": 2, "kept": None}.items())
+    for _ in range(2):
+        quarantined = loads.quarantine_load(spark, data, f"{tmp_path}/target")
+        assert rows(quarantined, "row_id", "reason") == [(3, "null_code"), (4, "unknown_code")]
+        stored = Warehouse(spark, f"{tmp_path}/target").facts.read()
+        assert rows(stored, "fact_id", "region_key", "trips_yearly") == expected
+
+
 def test_new_attributes_need_no_change_and_are_null_for_earlier_cells(spark, tmp_path, warehouse):
     deliveries = [{"region_key": "A", "Note": "first"}, {"region_key": "B", "Source": " count "}]
     for export_id, fact in enumerate(deliveries):
